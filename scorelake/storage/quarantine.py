@@ -1,0 +1,36 @@
+"""Rejected and flagged rows, kept apart by run."""
+
+from dataclasses import dataclass
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scorelake.storage.files import write_parquet
+
+
+@dataclass(frozen=True)
+class Quarantine:
+    """The quarantine of one dataset: a Parquet folder per run id."""
+
+    spark: SparkSession
+    path: str
+
+    def replace(self, run_id: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the quarantine of this run, and return them as stored.
+
+        The run's folder is written even without rows, so that a clean rerun clears what an earlier
+        attempt left. Other runs are not touched.
+        """
+        return write_parquet(rows.withColumn("run_id", F.lit(run_id)), self._folder(run_id))
+
+    def read(self, run_id: str) -> DataFrame:
+        """Return the rows of one run."""
+        return self.spark.read.parquet(self._folder(run_id))
+
+    def read_all(self) -> DataFrame:
+        """Return the rows of all runs, with every column that any of them had."""
+        return self.spark.read.parquet(self.path, mergeSchema=True, recursiveFileLookup=True)
+
+    def _folder(self, run_id: str) -> str:
+        return f"{self.path}/run={quote(run_id, safe='')}"
