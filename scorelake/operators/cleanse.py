@@ -89,13 +89,16 @@ def drop_repeats(rows: DataFrame, *, count_copies: bool = False) -> DataFrame:
     This is an aggregation rather than a window, so copies collapse before the shuffle and a row
     that was sent a billion times costs no more than any other.
     """
-    position = position_columns(rows)
-    lineage = [name for name in rows.columns if name in LINEAGE_COLUMNS and name != "copy_count"]
-    first = column(position[0]) if len(position) == 1 else F.struct(*map(column, position))
-    kept = rows.groupBy(*map(column, data_columns(rows))).agg(
-        *(F.min_by(name, first).alias(name) for name in lineage), F.count("*").alias("copy_count")
-    )
     names = [name for name in rows.columns if name != "copy_count"]
+    content = [column(name) for name in data_columns(rows)]
+    first, *more = map(column, position_columns(rows))
+    if more:
+        # Spark sorts to aggregate a struct. A leading hash settles nearly every comparison at once.
+        first, content = F.struct(first, *more), [F.xxhash64(*content), *content]
+    kept = rows.groupBy(*content).agg(
+        *(F.min_by(name, first).alias(name) for name in names if name in LINEAGE_COLUMNS),
+        F.count("*").alias("copy_count"),
+    )
     return kept.select(*map(column, names), *(["copy_count"] if count_copies else []))
 
 

@@ -47,15 +47,19 @@ class Slices:
         self._key = F.struct(*map(column, order))
         self._cuts = self._sample_cuts(rows)
 
-    def index(self, *values: Column) -> Column:
-        """Return the slice, from 0, of each row or of other values, by binary search."""
-        key = F.struct(*values) if values else self._key
-        steps = [1 << power for power in reversed(range((self.count - 1).bit_length()))]
-
-        def advance(at: Column, step: Column) -> Column:
-            return F.when(key >= F.get(self._cuts, at + step - 1), at + step).otherwise(at)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def assign(self, rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+        """Add the slice, from 0, in which each row's order columns or its columns ``by`` fall.
+
+        This is a binary search over the cut points. Each step is a projection of its own, which
+        Spark compiles; a loop in a higher-order function would be interpreted, and far slower.
+        """
+        key = F.struct(*map(column, by)) if by else self._key
+        at = column(name)
+        rows = rows.withColumn(name, F.lit(0))
+        for power in reversed(range((self.count - 1).bit_length())):
+            is_past = key >= F.get(self._cuts, at + (2**power - 1))
+            rows = rows.withColumn(name, F.when(is_past, at + 2**power).otherwise(at))
+        return rows
 
     def cut_points(self) -> DataFrame:
         """Return the values of the order columns at which a new slice begins."""
@@ -89,7 +93,7 @@ def number_rows(
     ``order`` can be sampled more cheaply from another frame, such as one side of a join.
     """
     slices = slices or Slices(rows, order)
-    sliced = rows.withColumn(_SLICE, slices.index())
+    sliced = slices.assign(rows, _SLICE)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())  # At most MAX_SLICES rows.
     offsets = list(accumulate((sizes.get(i, 0) for i in range(slices.count)), initial=start - 1))
     offset = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), _SLICE)
@@ -153,7 +157,7 @@ def with_running(
         rows, F.broadcast(slices.cut_points().select(*group)), group, "semi", match_nulls=True
     )
     totals = (
-        split_rows.withColumn(_SLICE, slices.index())
+        slices.assign(split_rows, _SLICE)
         .groupBy(*piece)
         .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in columns.items()))
     )
@@ -165,7 +169,7 @@ def with_running(
         ),
     )
 
-    within_slice = rows.withColumn(_SLICE, slices.index()).withColumns(
+    within_slice = slices.assign(rows, _SLICE).withColumns(
         {
             name: spec.aggregate(spec.value).over(spec.window(piece, order))
             for name, spec in columns.items()

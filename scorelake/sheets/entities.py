@@ -8,63 +8,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.cleaning import Cleaned
-from scorelake.functions.names import column, translated
+from scorelake.functions.names import translated
 from scorelake.model import ENTITIES, Entity
 from scorelake.operators.cleanse import LINEAGE_COLUMNS, SHEET_POSITION, drop_repeats
 from scorelake.operators.joins import lookup
 from scorelake.operators.ordering import top_per_group
 from scorelake.session import run_together
-from scorelake.sheets.routing import SHEET_KEY, SKIPPED, USED, describe_sheets, is_data_row
-from scorelake.sheets.types import cell, convert, infer_types
+from scorelake.sheets.routing import (
+    SHEET_KEY,
+    SKIPPED,
+    USED,
+    describe_sheets,
+    is_data_row,
+    sheet_entity,
+)
+from scorelake.sheets.types import convert, narrowest_type
 from scorelake.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # Millions of workbooks can hold any number of different headers. The commonest undeclared ones
 # become columns, and the cells under all others are kept as (name, text) pairs in OTHER_CELLS.
-MAX_EXTRA_COLUMNS = 100
+MAX_EXTRA_COLUMNS = 64
 OTHER_CELLS = "other_cells"
 
 _RESERVED_NAMES = {"", OTHER_CELLS, "source_entity", "run_id", "broken_rules", *LINEAGE_COLUMNS}
+_ID_COLUMNS = {entity.name: entity.id_column for entity in ENTITIES if entity.id_column}
 
 
 @dataclass
 class _Layout:
-    """The columns of an entity's silver table."""
+    """The columns of an entity's silver table: the declared ones, then the extra ones."""
 
     entity: Entity
-    extra: dict[str, str] = field(default_factory=dict)
+    extra: list[str] = field(default_factory=list)
     has_other_cells: bool = False
 
     @property
-    def types(self) -> dict[str, str]:
-        return {**self.entity.columns, **dict(sorted(self.extra.items()))}
+    def names(self) -> list[str]:
+        return [*self.entity.columns, *self.extra]
 
-    def add(self, name: str, data_type: str, limit: int) -> None:
+    @property
+    def is_own_row(self) -> Column:
+        return F.col("entity") == self.entity.name
+
+    def add(self, name: str, limit: int) -> None:
         """Make an undeclared header a column if there is room and its name cannot be confused."""
-        taken = {known.upper() for known in (*self.types, *_RESERVED_NAMES)}
+        taken = {known.upper() for known in (*self.names, *_RESERVED_NAMES)}
         if len(self.extra) < limit and name.upper() not in taken and not name.startswith("_"):
-            self.extra[name] = data_type
+            self.extra.append(name)
         else:
             self.has_other_cells = True
 
-    def texts(self) -> list[Column]:
-        """Return the expressions that spread a routed row's cells over the columns."""
-        texts = [cell(F.lit(name)).alias(name) for name in self.types]
-        if self.has_other_cells:
-            others = F.array_sort(F.array_except("names", F.lit(list(self.types))))
-            pairs = F.transform(others, lambda n: F.struct(n.alias("name"), cell(n).alias("text")))
-            texts.append(F.filter(pairs, lambda pair: pair["text"].isNotNull()).alias(OTHER_CELLS))
-        return texts
-
-    def typed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({n: convert(column(n), kind) for n, kind in self.types.items()})
-
-
-def routed_rows(sheet_rows: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Return the rows of routed sheets, markers included, with their entity, status and names."""
-    routed = sheets.where(F.col("status") != SKIPPED).drop("sheet_name")
-    return lookup(sheet_rows.select(*SHEET_POSITION, "cells"), routed, SHEET_KEY, "inner")
+    def text(self, name: str) -> Column:
+        """Return the column of the aligned rows that holds this entity's column ``name``."""
+        return F.col(f"text_{self.names.index(name)}")
 
 
 def clean_sheets(
@@ -77,69 +75,113 @@ def clean_sheets(
     Rows without an id are rejected, also on superseded sheets. The other rows of each workbook's
     last sheet per entity are kept, once per distinct set of texts.
 
-    Headers are cleaned once per sheet, not per row. The routed rows are stored split by entity, so
-    that the work for one entity does not read the others.
+    Headers are looked at once per sheet, not per row. The cells of all entities are then read,
+    aligned and freed of repeats in one pass, and stored split by entity.
     """
     sheets = materialize(describe_sheets(sheet_rows))
     wanted = sheets.where(F.col("entity").isin([entity.name for entity in entities]))
-    routed, _ = run_together(
+    layouts, _ = run_together(
         sheet_rows.sparkSession,
-        lambda: materialize(routed_rows(sheet_rows, wanted), "entity"),
+        lambda: _choose_layouts(wanted, entities, max_extra_columns),
         lambda: _warn_about_sheets(sheets),
     )
+    rows = materialize(drop_repeats(_align(sheet_rows, wanted, layouts)), "entity")
+
+    def cleaned(layout: _Layout, extra_types: list[str]) -> Cleaned:
+        types = {**layout.entity.columns, **dict(zip(layout.extra, extra_types, strict=True))}
+        columns = [
+            *SHEET_POSITION,
+            *(convert(layout.text(name), kind).alias(name) for name, kind in types.items()),
+            *([OTHER_CELLS] if layout.has_other_cells else []),
+        ]
+        own_rows, is_kept = rows.where(layout.is_own_row), F.col("rejected_at").isNull()
+        return Cleaned(
+            delivered=sheet_rows.where(is_data_row() & (sheet_entity() == layout.entity.name)),
+            kept=own_rows.where(is_kept).select(*columns),
+            rejected=own_rows.where(~is_kept).select(*columns),
+        )
+
     return {
-        layout.entity.name: _clean(routed.where(F.col("entity") == layout.entity.name), layout)
-        for layout in _layouts(routed, entities, max_extra_columns)
+        layout.entity.name: cleaned(layout, extra_types)
+        for layout, extra_types in zip(layouts, _extra_types(rows, layouts), strict=True)
     }
 
 
-def _layouts(routed: DataFrame, entities: Sequence[Entity], limit: int) -> list[_Layout]:
-    declared = F.coalesce(
-        *(F.when(F.col("entity") == e.name, F.lit(list(e.columns))) for e in entities)
-    )
-    undeclared = infer_types(routed, F.array_except("names", declared))
-    commonest = top_per_group(
-        undeclared, ["entity"], [F.desc("sheet_count"), F.asc("column_name")], limit + 1, "place"
-    )
+def _choose_layouts(sheets: DataFrame, entities: Sequence[Entity], limit: int) -> list[_Layout]:
     layouts = {entity.name: _Layout(entity) for entity in entities}
-    for found in sorted(commonest.collect(), key=lambda found: found.place):
-        layouts[found.entity].add(found.column_name, found.inferred_type, limit)
+    undeclared = F.explode(F.array_except("names", _layout_names(list(layouts.values()))))
+    usage = sheets.select("entity", undeclared.alias("name")).groupBy("entity", "name").count()
+    commonest = top_per_group(usage, ["entity"], [F.desc("count"), F.asc("name")], limit + 1, "no")
+    for found in sorted(commonest.collect(), key=lambda found: found.no):
+        layouts[found.entity].add(found.name, limit)
     return list(layouts.values())
 
 
-def _clean(routed: DataFrame, layout: _Layout) -> Cleaned:
-    rows = routed.where(is_data_row())
-    lacks_id = F.lit(False)
-    if id_column := layout.entity.id_column:
-        lacks_id = F.array_contains("names", id_column) & cell(F.lit(id_column)).isNull()
-    columns = [*SHEET_POSITION, *layout.texts()]
-    accepted = rows.where((F.col("status") == USED) & ~lacks_id)
-    return Cleaned(
-        delivered=rows,
-        kept=layout.typed(drop_repeats(accepted.select(*columns))),
-        rejected=layout.typed(rows.where(lacks_id).select(*columns)),
+def _layout_names(layouts: Sequence[_Layout]) -> Column:
+    return F.coalesce(*(F.when(layout.is_own_row, F.lit(layout.names)) for layout in layouts))
+
+
+def _align(sheet_rows: DataFrame, sheets: DataFrame, layouts: Sequence[_Layout]) -> DataFrame:
+    """Return the rows to keep or reject, with their cells in the order of their entity's layout."""
+
+    def place_of(name: Column) -> Column:
+        """Return where a sheet has a name first, from 0, or -1."""
+        return F.array_position("names", name).cast("int") - 1
+
+    columns = _layout_names(layouts)
+    places = sheets.withColumns(
+        {
+            "places": F.transform(columns, place_of),
+            "id_place": place_of(translated(F.col("entity"), _ID_COLUMNS)),
+            "other_names": F.sort_array(F.array_except("names", columns)),
+        }
+    )
+    width = max(len(layout.names) for layout in layouts)
+    texts = [F.get("cells", F.get("places", at)).alias(f"text_{at}") for at in range(width)]
+    if any(layout.has_other_cells for layout in layouts):
+        pairs = F.transform(
+            "other_names",
+            lambda name: F.struct(name.alias("name"), F.get("cells", place_of(name)).alias("text")),
+        )
+        texts.append(F.filter(pairs, lambda pair: pair["text"].isNotNull()).alias(OTHER_CELLS))
+
+    lacks_id = (F.col("id_place") >= 0) & F.get("cells", "id_place").isNull()
+    # A rejected row carries its own position as data, so that it is never taken for a repeat.
+    rejected_at = F.when(lacks_id, F.concat_ws("/", *SHEET_POSITION)).alias("rejected_at")
+    data_rows = sheet_rows.where(is_data_row()).select(*SHEET_POSITION, "cells")
+    return (
+        lookup(data_rows, places, SHEET_KEY, "inner")
+        .where(lacks_id | (F.col("status") == USED))
+        .select(*SHEET_POSITION, "entity", rejected_at, *texts)
     )
 
 
+def _extra_types(rows: DataFrame, layouts: Sequence[_Layout]) -> Sequence[list[str]]:
+    """Return the inferred types of each layout's extra columns, from one aggregation."""
+
+    def types_of(layout: _Layout) -> Column:
+        texts = {name: F.when(layout.is_own_row, layout.text(name)) for name in layout.extra}
+        return F.array(*(narrowest_type(F.lit(name), text) for name, text in texts.items()))
+
+    if not any(layout.extra for layout in layouts):
+        return [[] for _ in layouts]
+    return rows.agg(*map(types_of, layouts)).first()
+
+
 def _warn_about_sheets(sheets: DataFrame) -> None:
     """Log one line per kind of oddity, with a count and an example."""
-    id_columns = {entity.name: entity.id_column for entity in ENTITIES if entity.id_column}
     is_routed = F.col("status") != SKIPPED
+    has_id = F.array_contains("names", translated(F.col("entity"), _ID_COLUMNS))
+    collides = F.size(F.array_distinct("names")) < F.size("names")
     oddities = {
         "are skipped, because their name is unknown": ~is_routed,
-        "lack their id column, so no row of theirs is rejected": ~F.array_contains(
-            "names", translated(F.col("entity"), id_columns)
-        ),
-        "have colliding headers, of which the leftmost counts": is_routed
-        & (F.size(F.array_distinct("names")) < F.size("names")),
+        "lack their id column, so no row of theirs is rejected": ~has_id,
+        "have colliding headers, of which the leftmost counts": is_routed & collides,
     }
-    example = F.struct(*SHEET_KEY, "sheet_name")
+    example = F.format_string("'%s' of workbook %d", "sheet_name", "workbook_id")
     tallies = sheets.agg(
         *(F.struct(F.count_if(odd), F.min(F.when(odd, example))) for odd in oddities.values())
     ).first()
-    for oddity, (count, first) in zip(oddities, tallies, strict=True):
+    for oddity, (count, one_of_them) in zip(oddities, tallies, strict=True):
         if count:
-            log.warning(
-                "%d sheets %s; the first is %r of workbook %d",
-                *(count, oddity, first.sheet_name, first.workbook_id),
-            )
+            log.warning("%d sheets %s; one is %s", count, oddity, one_of_them)

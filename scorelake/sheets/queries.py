@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from scorelake.model import TESTS
 from scorelake.operators.frames import spread
 from scorelake.sheets import routing
-from scorelake.sheets.entities import clean_sheets, routed_rows
+from scorelake.sheets.entities import clean_sheets
 from scorelake.sheets.redelivery import diff_redeliveries
 from scorelake.sheets.types import infer_types
 from scorelake.sources.tables import read_sheet_rows, read_workbook_archive
 from scorelake.sources.workbooks import decode_cells
 from scorelake.storage.files import write_parquet
 from scorelake.storage.lake import Lake
-from scorelake.storage.scratch import materialize
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +36,7 @@ def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """One type for each column of each entity, inferred from the cells of all workbooks."""
-    sheet_rows = read_sheet_rows(spark, data_dir)
-    sheets = materialize(routing.describe_sheets(sheet_rows))
-    return infer_types(routed_rows(spread(sheet_rows), sheets))
+    return infer_types(read_sheet_rows(spark, data_dir))
 
 
 def silver_tests_typed(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -39,6 +39,11 @@ def is_data_row() -> Column:
     return F.col("row_no") > 0
 
 
+def sheet_entity() -> Column:
+    """Return the entity that a row's ``sheet_name`` stands for; null if the name is unknown."""
+    return translated(light_name(F.col("sheet_name")), _ENTITY_BY_SHEET_NAME)
+
+
 def _markers(sheet_rows: DataFrame) -> DataFrame:
     names = F.transform("headers", lambda header: standard_name(header, HEADER_ALIASES))
     markers = sheet_rows.where(F.col("row_no") == 0)
@@ -46,14 +51,13 @@ def _markers(sheet_rows: DataFrame) -> DataFrame:
 
 
 def _route(sheets: DataFrame) -> DataFrame:
-    entity = translated(light_name(F.col("sheet_name")), _ENTITY_BY_SHEET_NAME)
     last_index = F.max("sheet_index").over(Window.partitionBy("workbook_id", "entity"))
     status = (
         F.when(F.col("entity").isNull(), SKIPPED)
         .when(F.col("sheet_index") < last_index, SUPERSEDED)
         .otherwise(USED)
     )
-    return sheets.withColumn("entity", entity).withColumn("status", status)
+    return sheets.withColumn("entity", sheet_entity()).withColumn("status", status)
 
 
 def describe_sheets(sheet_rows: DataFrame) -> DataFrame:

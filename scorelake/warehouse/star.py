@@ -75,21 +75,22 @@ def build_fact_tests(
     Both joins are left joins, and a type or level that is listed twice gives two facts.
     """
     require_join_columns(tests, test_details, dim_grading_group)
-    position = position_columns(tests)
     details = test_details.select(
         *map(column, data_columns(test_details)),
         F.struct(*map(column, position_columns(test_details))).alias("_detail_position"),
     )
-    results = tests.withColumn("_position", F.struct(*map(column, position)))
+    # Copies of the position columns, which no clash with a detail column can rename.
+    position = {f"_position_{i}": column(name) for i, name in enumerate(position_columns(tests))}
+    results = tests.withColumns(position)
     facts = enrich(results, details, "assessment_type")
     level = _side(facts, LEVEL_ID, LEFT_SUFFIX)
     levels = dim_grading_group.select(F.col(LEVEL_ID).alias(level), DIM_GRADING_GROUP.key)
     return number_rows(
         lookup(facts, levels, [level]),
-        ["_position", "_detail_position", DIM_GRADING_GROUP.key],
+        [*position, "_detail_position", DIM_GRADING_GROUP.key],
         "fact_test_key",
-        slices=Slices(results, ["_position"]),
-    ).drop("_position", "_detail_position")
+        slices=Slices(results, list(position)),
+    ).drop(*position, "_detail_position")
 
 
 def reporting_columns(fact_tests: DataFrame) -> DataFrame:
