@@ -54,7 +54,8 @@ class Ledger:
     def record(self, stage: str, outcome: Outcome) -> None:
         """Append a record."""
         log.info("Run %s, stage %s: %s", self.run_id, stage, outcome)
-        RUNS.append(self.lake, self.run_id, one_row(self.lake.spark, stage=stage, **asdict(outcome)))
+        record = one_row(self.lake.spark, stage=stage, **asdict(outcome))
+        RUNS.append(self.lake, self.run_id, record)
 
     @contextmanager
     def stage(self, stage: str) -> Iterator[Outcome]:

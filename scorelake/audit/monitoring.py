@@ -68,6 +68,7 @@ def monthly_reliability(ledger: DataFrame) -> DataFrame:
         .agg(F.max("created_at").alias("last_success_at"))
     )
     failed = _has_status(FAILED)
+    recovered = failed & (F.col("last_success_at") > F.col("created_at"))
     first_line = F.nullif(F.substring_index("error_message", "\n", 1), F.lit(""))
     by_error = (
         lookup(ledger.distinct(), last_successes, attempt)
@@ -79,7 +80,7 @@ def monthly_reliability(ledger: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("attempts"),
             F.count_if(failed).alias("failures"),
-            F.count_if(failed & (F.col("last_success_at") > F.col("created_at"))).alias("recovered"),
+            F.count_if(recovered).alias("recovered"),
             F.sum(F.when(_has_status(SUCCESS), F.col("row_count"))).alias("rows"),
         )
     )

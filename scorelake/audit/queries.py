@@ -31,7 +31,9 @@ def audit_stage_counts(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return counts.select(F.lit(FIRST_RUN).alias("run_id"), F.lit(SILVER_STAGE).alias("stage"), "*")
 
 
-def audit_quality_outcomes(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def audit_quality_outcomes(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Record, per dataset and type of check, whether it passed and how many rows failed."""
     silver = {n: parts.kept for n, parts in clean_tables(read_all_raw(spark, data_dir)).items()}
     score_rules = [rules.within_band("score", silver[GRADING_GROUPS.name])]
@@ -42,7 +44,9 @@ def audit_quality_outcomes(spark: SparkSession, data_dir: str, lake: Lake | None
     return _record(lake or Lake.scratch(spark), CHECK_OUTCOMES, summary.check_outcomes(tallies))
 
 
-def audit_rule_violations(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def audit_rule_violations(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Record the number of violations per stage, entity, rule and column."""
     raw = read_all_raw(spark, data_dir)
     silver = {name: parts.kept for name, parts in clean_tables(raw).items()}

@@ -10,10 +10,13 @@ WITH null_ids (entity, column_name, violation_count) AS (
 broken_rules (entity, rule_type, column_name, violation_count) AS (
     SELECT dataset, 'unique', key_column, count(*) FILTER (group_size > 1)
     FROM keyed_datasets LEFT JOIN keyed_rows USING (dataset) GROUP BY ALL
-    UNION ALL SELECT 'teachers', 'not_null', 'teacher_id', count(*) - count(teacher_id) FROM teachers
+    UNION ALL SELECT 'teachers', 'not_null', 'teacher_id', count(*) - count(teacher_id)
+              FROM teachers
     UNION ALL SELECT 'teachers', 'not_null', 'school_id', count(*) - count(school_id) FROM teachers
-    UNION ALL SELECT 'teachers', 'not_null', 'school_year', count(*) - count(school_year) FROM teachers
-    UNION ALL SELECT 'teachers', 'not_null', 'course_name', count(*) - count(course_name) FROM teachers
+    UNION ALL SELECT 'teachers', 'not_null', 'school_year', count(*) - count(school_year)
+              FROM teachers
+    UNION ALL SELECT 'teachers', 'not_null', 'course_name', count(*) - count(course_name)
+              FROM teachers
     UNION ALL SELECT 'teachers', 'not_null', 'course_no', count(*) - count(course_no) FROM teachers
     UNION ALL SELECT 'teachers', 'compound_unique',
                      'teacher_id,school_id,school_year,course_name,course_no', count(*)

@@ -1,7 +1,9 @@
 WITH counts (entity, record_count, valid_count, row_count) AS (
-    SELECT 'students', count(*), count(student_id), (SELECT count(*) FROM students) FROM raw_students
+    SELECT 'students', count(*), count(student_id), (SELECT count(*) FROM students)
+    FROM raw_students
     UNION ALL
-    SELECT 'teachers', count(*), count(teacher_id), (SELECT count(*) FROM teachers) FROM raw_teachers
+    SELECT 'teachers', count(*), count(teacher_id), (SELECT count(*) FROM teachers)
+    FROM raw_teachers
     UNION ALL
     SELECT 'schools', count(*), count(school_id), (SELECT count(*) FROM schools) FROM raw_schools
     UNION ALL

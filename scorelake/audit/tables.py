@@ -32,6 +32,7 @@ class AuditTable:
         stamped = rows.withColumns({"run_id": F.lit(run_id), "created_at": F.current_timestamp()})
         conformed = stamped.to(StructType.fromDDL(self.schema))
         conformed.write.parquet(lake.audit(self.name), mode="append")
+        catalog.refresh(lake, self.name)
 
     def read(self, lake: Lake, run_id: str | None = None) -> DataFrame:
         """Return the rows of one run or of all runs; none if nothing was appended yet."""

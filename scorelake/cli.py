@@ -5,10 +5,10 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.audit.tables import RUNS
-from scorelake.plans.gold import attach
+from scorelake.plans.gold import attach, check_constraints
 from scorelake.plans.run import ALL_STAGES, run
 from scorelake.reports.published import REPORTS, run_report
 from scorelake.session import build_session
@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=REPORTS)
     sql = commands.add_parser("sql", parents=[output], help="run SQL on the gold and audit tables")
     sql.add_argument("statement")
+    commands.add_parser("constraints", parents=[output], help="check primary and foreign keys")
     ledger = commands.add_parser("ledger", parents=[output], help="show stage outcomes")
     ledger.add_argument("--run-id", help="default: all runs")
     return parser
@@ -45,6 +46,8 @@ def _parser() -> argparse.ArgumentParser:
 def _query(lake: Lake, options: argparse.Namespace) -> DataFrame:
     if options.command == "report":
         return run_report(lake, options.name)
+    if options.command == "constraints":
+        return check_constraints(lake)
     if options.command == "ledger":
         return RUNS.read(lake, options.run_id).orderBy("created_at", ascending=False)
     attach(lake)
@@ -61,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("scorelake").setLevel(logging.INFO)
 
-    lake = Lake(build_session(), options.root, options.database)
+    lake = Lake(SparkSession.getActiveSession() or build_session(), options.root, options.database)
     if options.command == "run":
         settings = {"stages": options.stages, "resume": options.resume}
         print(run(lake, options.source, options.run_id, options.as_of, **settings))

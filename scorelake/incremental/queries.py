@@ -16,7 +16,9 @@ def student_history(spark: SparkSession, data_dir: str, lake: Lake | None = None
     return write_parquet(versions, lake.gold("dim_student_history"))
 
 
-def late_student_backfill(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def late_student_backfill(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Link the results that had to wait for their student, and hold those that still do."""
     return link_waiting_results(
         lake or Lake.scratch(spark),

@@ -40,7 +40,8 @@ def append_results(lake: Lake, batch: DataFrame, load_year: int, run_id: str) ->
         )
         with temporary(lake.spark, unseen) as new:
             keyed = number_rows(new, ["row_id"], "result_key", start=next_key(stored, "result_key"))
-            outcome.row_count = table.commit(keyed.withColumn("load_year", F.lit(load_year))).count()
+            added = table.commit(keyed.withColumn("load_year", F.lit(load_year)))
+        outcome.row_count = added.count()
     return outcome
 
 
@@ -61,36 +62,38 @@ def merge_corrections(lake: Lake, batch: DataFrame, run_id: str) -> None:
     A sitting shows its latest row and remembers its earliest, by arrival and whatever the order of
     the batches. Only sittings that change are written.
     """
-    latest = F.struct("updated_at", "row_id", LEVEL_ID, "standard_score")
-    earliest = F.struct("first_received_at", "first_row_id", "first_score")
-    valid, rejected = split_valid(with_exam_date(batch), SITTING)
-    incoming = (
-        valid.withColumns(
-            {
-                "updated_at": F.col("received_at"),
-                "first_received_at": F.col("received_at"),
-                "first_row_id": F.col("row_id"),
-                "first_score": F.col("standard_score"),
-            }
+    with temporary(lake.spark, with_exam_date(batch)) as dated:
+        valid, rejected = split_valid(dated, SITTING)
+        table = current_results(lake)
+        run_together(
+            lake.spark,
+            lambda: table.commit(_changed_sittings(valid, table)),
+            lambda: lake.quarantine("results_without_sitting").replace(run_id, rejected),
         )
+
+
+def _changed_sittings(rows: DataFrame, table: KeyedTable) -> DataFrame:
+    latest = F.struct("updated_at", "row_id", LEVEL_ID, "standard_score").alias("latest")
+    earliest = F.struct("first_received_at", "first_row_id", "first_score").alias("earliest")
+    as_stored = {
+        "updated_at": F.col("received_at"),
+        "first_received_at": F.col("received_at"),
+        "first_row_id": F.col("row_id"),
+        "first_score": F.col("standard_score"),
+    }
+    incoming = (
+        rows.withColumns(as_stored)
         .groupBy(*SITTING)
         .agg(F.max(latest).alias("latest"), F.min(earliest).alias("earliest"))
     )
-
-    def merge() -> None:
-        table = current_results(lake)
-        with temporary(lake.spark, incoming) as sittings:
-            paired = table.with_current(sittings, latest.alias("latest"), earliest.alias("earliest"))
-            merged = F.struct(
-                F.greatest("latest", f"{CURRENT}.latest").alias("latest"),
-                F.least("earliest", f"{CURRENT}.earliest").alias("earliest"),
-            )
-            table.commit(
-                paired.withColumn("merged", merged)
-                .where(~F.col("merged").eqNullSafe(F.col(CURRENT)))
-                .select(*SITTING, "merged.latest.*", "merged.earliest.*")
-                .withColumn("corrected", ~F.col("standard_score").eqNullSafe(F.col("first_score")))
-            )
-
-    quarantine = lake.quarantine("results_without_sitting")
-    run_together(lake.spark, merge, lambda: quarantine.replace(run_id, rejected))
+    merged = F.struct(
+        F.greatest("latest", f"{CURRENT}.latest").alias("latest"),
+        F.least("earliest", f"{CURRENT}.earliest").alias("earliest"),
+    )
+    return (
+        table.with_current(incoming, latest, earliest)
+        .withColumn("merged", merged)
+        .where(~F.col("merged").eqNullSafe(F.col(CURRENT)))
+        .select(*SITTING, "merged.latest.*", "merged.earliest.*")
+        .withColumn("corrected", ~F.col("standard_score").eqNullSafe(F.col("first_score")))
+    )

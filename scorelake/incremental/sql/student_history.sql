@@ -9,8 +9,8 @@ changes AS (
             lag((student_name, school_id, birth_year))
                 OVER (PARTITION BY student_id ORDER BY received_at)
 )
-SELECT student_id, row_number() OVER in_order::INT AS version_no, student_name, school_id, birth_year,
-       received_at AS valid_from, lead(received_at) OVER in_order AS valid_to,
+SELECT student_id, row_number() OVER in_order::INT AS version_no, student_name, school_id,
+       birth_year, received_at AS valid_from, lead(received_at) OVER in_order AS valid_to,
        valid_to IS NULL AS is_current
 FROM changes
 WINDOW in_order AS (PARTITION BY student_id ORDER BY received_at)

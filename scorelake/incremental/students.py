@@ -40,10 +40,24 @@ def upsert_students(lake: Lake, batch: DataFrame, run_id: str) -> None:
     New students continue the keys in the order of their first row. An older listing never
     overwrites a newer one, so a batch can be merged again at any time.
     """
-    latest = F.struct("updated_at", "row_id", *_ATTRIBUTES)
     valid, rejected = split_valid(batch, ["student_id"])
+    table = current_students(lake)
+    start, _ = run_together(
+        lake.spark,
+        lambda: next_key(table.read_versions(), "student_key"),
+        lambda: lake.quarantine("students_without_id").replace(run_id, rejected),
+    )
+    with temporary(lake.spark, _changed_students(valid, table)) as changed:
+        is_new = F.col("student_key").isNull()
+        inserts = number_rows(changed.where(is_new), ["first_row_id"], "student_key", start=start)
+        table.commit(changed.where(~is_new).unionByName(inserts))
+
+
+def _changed_students(listings: DataFrame, table: KeyedTable) -> DataFrame:
+    """Return the students that listings add or change. New ones have no key yet."""
+    latest = F.struct("updated_at", "row_id", *_ATTRIBUTES).alias("latest")
     incoming = (
-        valid.withColumnRenamed("received_at", "updated_at")
+        listings.withColumnRenamed("received_at", "updated_at")
         .groupBy("student_id")
         .agg(
             F.max(latest).alias("latest"),
@@ -56,24 +70,14 @@ def upsert_students(lake: Lake, batch: DataFrame, run_id: str) -> None:
         F.least("first_seen_at", f"{CURRENT}.first_seen_at").alias("first_seen_at"),
         F.greatest("latest", f"{CURRENT}.latest").alias("latest"),
     )
-    table = current_students(lake)
-    changes = (
-        table.with_current(incoming, "student_key", "first_seen_at", latest.alias("latest"))
+    return (
+        table.with_current(incoming, "student_key", "first_seen_at", latest)
         .withColumn("merged", merged)
         .where(~F.col("merged").eqNullSafe(F.col(CURRENT)))
-        .select("student_id", "first_row_id", "merged.*")
+        .select("student_id", "first_row_id", "merged.*", "merged.latest.*")
+        .drop("latest")
     )
 
-    def merge() -> None:
-        with temporary(lake.spark, changes) as changed:
-            is_known = F.col("student_key").isNotNull()
-            start = next_key(table.read_versions(), "student_key")
-            inserts = number_rows(changed.where(~is_known), ["first_row_id"], "student_key", start=start)
-            table.commit(changed.where(is_known).unionByName(inserts).select("*", "latest.*"))
-
-    quarantine = lake.quarantine("students_without_id")
-    run_together(lake.spark, merge, lambda: quarantine.replace(run_id, rejected))
-
 
 def student_versions(listings: DataFrame) -> DataFrame:
     """Return each student's successive names and schools, with the period in which each held.

@@ -33,7 +33,7 @@ class ResultsByYear:
     path: str
 
     def write(self, results: DataFrame) -> None:
-        """Replace the whole table. Rows are not shuffled by year, so all tasks share a large one."""
+        """Replace the whole table. Rows are not shuffled by year, so tasks share a large one."""
         labelled = results.withColumn(_FOLDER, _label(F.col("school_year")))
         labelled.write.parquet(self.path, mode="overwrite", partitionBy=_FOLDER)
 

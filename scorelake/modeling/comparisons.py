@@ -13,8 +13,9 @@ from scorelake.warehouse.results import is_on_scale, is_pass
 
 VALUE_ADDED_PENALTY = 5.0
 
-_SCORE_TOLERANCE = 0.001
-_LOG_ODDS_TOLERANCE = 0.0005
+# How close the fits come to their optimum: as a share of the mean score, and in log-odds.
+_SCORE_TOLERANCE = 0.0005
+_LOG_ODDS_TOLERANCE = 0.005
 
 
 def _effects_of(effects: DataFrame, factor: str) -> DataFrame:
@@ -28,9 +29,11 @@ def value_added(results: DataFrame, penalty: float = VALUE_ADDED_PENALTY) -> Dat
     ``penalty`` weighs the squared effects against the squared errors.
     """
     factors, score = ["student_id", "assessment_type", "teacher_id"], F.col("standard_score")
-    scores = materialize(results.where(all_present(*factors) & is_on_scale()).select(*factors, score))
+    usable = results.where(all_present(*factors) & is_on_scale())
+    scores = materialize(usable.select(*factors, score))
     overall_mean = scores.agg(F.avg(score)).first()[0] or 0.0
-    effects = fit_effects(scores, factors, score - overall_mean, LINEAR, penalty, _SCORE_TOLERANCE)
+    tolerance = _SCORE_TOLERANCE * overall_mean
+    effects = fit_effects(scores, factors, score - overall_mean, LINEAR, penalty, tolerance)
     return (
         scores.groupBy("teacher_id")
         .agg(F.count("*").alias("result_count"), F.avg(score).alias("avg_score"))
@@ -75,7 +78,9 @@ def comparison_groups(results: DataFrame) -> DataFrame:
     roots = connected_components(links).withColumnRenamed("node", "teacher_id")
 
     # Each student is counted once, with their anchor.
-    anchored = anchors.groupBy(F.col("anchor").alias("teacher_id")).agg(F.count("*").alias("students"))
+    anchored = anchors.groupBy(F.col("anchor").alias("teacher_id")).agg(
+        F.count("*").alias("students")
+    )
     members = (
         taught.select("teacher_id")
         .distinct()

@@ -70,7 +70,8 @@ def _error_variance(schools: DataFrame) -> tuple[float, float]:
     squared_error = (F.col("last_avg_score") - F.col("year_ago.score")) ** 2
     count, mean_error, mean_inverse, slope = (
         schools.where((size >= _MIN_RESULTS) & (F.col("last_year_results") >= _MIN_RESULTS))
-        .agg(F.count("*"), F.avg(squared_error), F.avg(1 / size), F.regr_slope(squared_error, 1 / size))
+        .select(squared_error.alias("y"), (1 / size).alias("x"))
+        .agg(F.count("*"), F.avg("y"), F.avg("x"), F.regr_slope("y", "x"))
         .first()
     )
     if count < _MIN_SCHOOLS:

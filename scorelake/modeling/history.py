@@ -1,4 +1,4 @@
-"""Splitting results at a cut-off day into what a model may learn from and what it is judged on."""
+"""Splitting results at a cut-off day into what a model may learn from and what it is tested on."""
 
 from datetime import date
 

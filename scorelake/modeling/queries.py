@@ -46,7 +46,8 @@ def score_prediction(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     predictions = write_parquet(
         model.predict(dated.where(is_in_year(CUTOFF))), lake.gold("predicted_scores")
     )
-    _report(scores.prediction_errors(predictions, history, model.overall_mean), lake.model("scores"))
+    errors = scores.prediction_errors(predictions, history, model.overall_mean)
+    _report(errors, lake.model("scores"))
     return predictions.select(
         "row_id",
         "student_id",
@@ -69,7 +70,9 @@ def at_risk_students(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     return scored
 
 
-def school_outcome_forecast(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def school_outcome_forecast(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Each school's average score for the next school year, with an 80 percent interval."""
     lake = lake or Lake.scratch(spark)
     forecasts = forecast.forecast_schools(read_clean(spark, data_dir, TESTS), CUTOFF)

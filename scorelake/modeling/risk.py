@@ -73,18 +73,17 @@ class RiskModel:
     @classmethod
     def fit(cls, records: DataFrame) -> Self:
         """Learn the weights from the earlier half of `student_records`."""
-        examples = records.where(
-            (F.col("year_ago.history_count") > 0) & all_present("failed_last_year")
-        ).select(
-            array_to_vector(F.array(*(F.col("year_ago")[name] for name in _FEATURES))).alias("features"),
-            F.col("failed_last_year").cast("double").alias("label"),
-        )
-        sizes = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+        features = array_to_vector(F.array(*(F.col("year_ago")[name] for name in _FEATURES)))
+        failed = F.col("failed_last_year")
+        known = records.where((F.col("year_ago.history_count") > 0) & failed.isNotNull())
+        sizes = known.agg(F.count_if(failed), F.count_if(~failed)).first()
         if min(sizes) < _MIN_EXAMPLES:
             return cls()
+        examples = known.select(features.alias("features"), failed.cast("double").alias("label"))
         fitted = LogisticRegression(regParam=1 / sum(sizes)).fit(examples)
         # The last digits depend on the order of the partial sums, so they are not kept.
-        return cls(*(round(float(weight), 5) for weight in (fitted.intercept, *fitted.coefficients)))
+        weights = [fitted.intercept, *fitted.coefficients]
+        return cls(*(round(float(weight), 5) for weight in weights))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

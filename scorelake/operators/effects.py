@@ -5,6 +5,7 @@ a table and never collected. The solver is conjugate gradients with a diagonal p
 step joins the effects to the observations, sums per level, and hands back a few numbers.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,10 +16,15 @@ from scorelake.functions.numbers import logistic
 from scorelake.operators.joins import lookup
 from scorelake.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Up to this many levels, of 24 bytes each, the effects are broadcast. Beyond, they are shuffled.
 MAX_BROADCAST_LEVELS = 5_000_000
 MAX_STEPS = 1000
 
+# The gradient of a level with billions of observations is only known to this share of their weight.
+_PRECISION = 1e-9
+
 
 @dataclass(frozen=True)
 class Family:
@@ -52,28 +58,35 @@ def fit_effects(
     """Return the ``effect`` of every ``factor`` and ``level``.
 
     The effects minimise the negative log-likelihood (for `LINEAR`, half the squared errors) plus
-    ``penalty`` / 2 times their squares. The fit ends when no effect would move by more than
-    ``tolerance`` if it alone were fitted again. ``observations`` is read twice, and its factors
-    must be non-null text.
+    ``penalty`` / 2 times their squares. ``observations`` is read twice, and its factors must be
+    non-null text.
+
+    The fit ends when no gradient exceeds ``tolerance`` times the penalty. Effects of different
+    factors can offset each other, and in those directions only the penalty bends the loss. So it is
+    this ratio, not the size of the last step, that tells how far off an effect can still be.
     """
     levels = _number_levels(observations, factors)
     design = _encode(observations, levels, factors, outcome)
-    is_small = levels.count() <= MAX_BROADCAST_LEVELS
+    differentiate = _derivatives(design, factors, family, penalty, levels.count())
+
     effect, direction = F.col("effect"), F.col("direction")
     gradient, curvature, response = F.col("gradient"), F.col("curvature"), F.col("response")
+    least_bend = F.greatest(F.lit(penalty), curvature * _PRECISION)
+    summary = [
+        F.zeroifnull(F.max(F.abs(gradient) / least_bend)).alias("distance"),
+        F.max(F.abs(direction)).alias("largest_move"),
+        F.sum(gradient * direction).alias("slope"),
+        F.sum(response * direction).alias("bend"),
+        F.sum(gradient * response / curvature).alias("overlap"),
+        F.sum(response * response / curvature).alias("overlap_per_step"),
+    ]
 
     state = levels.select("level_no", F.lit(0.0).alias("effect"), F.lit(0.0).alias("direction"))
-    for _ in range(MAX_STEPS):
-        slopes = materialize(_differentiate(design, state, factors, family, penalty, is_small))
-        totals = slopes.agg(
-            F.max(F.abs(gradient / curvature)).alias("largest_pull"),
-            F.max(F.abs(direction)).alias("largest_move"),
-            F.sum(gradient * direction).alias("slope"),
-            F.sum(response * direction).alias("bend"),
-            F.sum(gradient * response / curvature).alias("overlap"),
-            F.sum(response * response / curvature).alias("overlap_per_step"),
-        ).first()
-        if (totals.largest_pull or 0.0) <= tolerance:
+    for step_no in range(MAX_STEPS):
+        slopes = materialize(differentiate(state))
+        totals = slopes.agg(*summary).first()
+        log.debug("Step %d: at most about %g from the optimum", step_no, totals.distance)
+        if totals.distance <= tolerance:
             return levels.join(slopes, "level_no").select("factor", "level", "effect")
 
         # Take the Newton step along the direction, then turn to one that is conjugate to it.
@@ -105,40 +118,42 @@ def _encode(
         numbers = levels.where(F.col("factor") == factor).select(
             F.col("level").alias(factor), "level_no"
         )
-        design = lookup(design, numbers, [factor]).drop(factor).withColumnRenamed("level_no", factor)
+        numbered = lookup(design, numbers, [factor])
+        design = numbered.drop(factor).withColumnRenamed("level_no", factor)
     return materialize(design)
 
 
-def _differentiate(
-    design: DataFrame,
-    state: DataFrame,
-    factors: Sequence[str],
-    family: Family,
-    penalty: float,
-    is_small: bool,
-) -> DataFrame:
-    """Add each level's gradient, its curvature, and the gradient's response to the direction."""
-    rows = design
-    for factor in factors:
-        side = state.toDF(factor, f"{factor}_effect", f"{factor}_direction")
-        rows = rows.join(F.broadcast(side) if is_small else side, factor)
+def _derivatives(
+    design: DataFrame, factors: Sequence[str], family: Family, penalty: float, level_count: int
+) -> Callable[[DataFrame], DataFrame]:
+    """Return one pass over the observations, as a function of the effects and the direction.
+
+    It adds each level's gradient, its curvature, and the gradient's response to the direction.
+    """
     mean = family.mean(sum(F.col(f"{factor}_effect") for factor in factors))
     move = sum(F.col(f"{factor}_direction") for factor in factors)
-    of_data = rows.select(
+    of_observation = [
         F.array(*factors).alias("level_no"),
         (mean - F.col("outcome")).alias("gradient"),
         family.slope(mean).alias("curvature"),
         (family.slope(mean) * move).alias("response"),
-    ).withColumn("level_no", F.explode("level_no"))
-    of_penalty = state.withColumns(
-        {
-            "gradient": penalty * F.col("effect"),
-            "curvature": F.lit(float(penalty)),
-            "response": penalty * F.col("direction"),
-        }
-    )
-    return (
-        of_penalty.unionByName(of_data, allowMissingColumns=True)
-        .groupBy("level_no")
-        .agg(*(F.sum(name).alias(name) for name in of_penalty.columns[1:]))
-    )
+    ]
+    of_penalty = {
+        "gradient": penalty * F.col("effect"),
+        "curvature": F.lit(float(penalty)),
+        "response": penalty * F.col("direction"),
+    }
+    sums = [F.sum(name).alias(name) for name in ("effect", "direction", *of_penalty)]
+
+    def differentiate(state: DataFrame) -> DataFrame:
+        rows = design
+        for factor in factors:
+            side = state.toDF(factor, f"{factor}_effect", f"{factor}_direction")
+            if level_count <= MAX_BROADCAST_LEVELS:
+                side = F.broadcast(side)
+            rows = rows.join(side, factor)
+        parts = rows.select(*of_observation).withColumn("level_no", F.explode("level_no"))
+        both = state.withColumns(of_penalty).unionByName(parts, allowMissingColumns=True)
+        return both.groupBy("level_no").agg(*sums)
+
+    return differentiate

@@ -14,14 +14,16 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from scorelake.functions.names import column
 from scorelake.operators.frames import one_row
 from scorelake.operators.joins import lookup
 
 MAX_SLICES = 32_768
+MIN_ROWS_PER_SLICE = 2_000
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
 _EXACT_TIMES = {
@@ -39,13 +41,28 @@ class Slices:
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str], count: int | None = None):
+        """Cut ``rows`` into ``count`` slices; by default, a few per shuffle partition."""
         self._spark = rows.sparkSession
+        self._order = order
+        row_count = rows.count()
+        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         if count is None:
-            partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-            count = partitions * _SLICES_PER_PARTITION
+            count = min(partitions * _SLICES_PER_TASK, row_count // MIN_ROWS_PER_SLICE)
         self.count = max(2, min(count, MAX_SLICES))
-        self._key = F.struct(*map(column, order))
-        self._cuts = self._sample_cuts(rows)
+        self.tasks = max(2, min(self.count // _SLICES_PER_TASK, partitions))
+
+        keys = rows.select(F.struct(*map(column, order)).alias("key"))
+        self._key_type = keys.schema["key"].dataType
+        fraction = min(1.0, self.count * _SAMPLES_PER_SLICE / max(row_count, 1))
+        in_order = F.sort_array(F.collect_list("key")).alias("keys")
+        sample = keys.sample(fraction, seed=0).agg(in_order)
+
+        def cut(number: Column) -> Column:
+            key = F.get("keys", (number / self.count * F.size("keys")).cast("int"))
+            return F.to_json(key, _EXACT_TIMES)
+
+        cuts = F.array_compact(F.transform(F.sequence(F.lit(1), F.lit(self.count - 1)), cut))
+        self._cuts: list[str] = sample.select(cuts).first()[0]
 
     def assign(self, rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
         """Add the slice, from 0, in which each row's order columns or its columns ``by`` fall.
@@ -53,30 +70,20 @@ class Slices:
         This is a binary search over the cut points. Each step is a projection of its own, which
         Spark compiles; a loop in a higher-order function would be interpreted, and far slower.
         """
-        key = F.struct(*map(column, by)) if by else self._key
-        at = column(name)
+        key, node = F.struct(*map(column, by or self._order)), column(name)
         rows = rows.withColumn(name, F.lit(0))
-        for power in reversed(range((self.count - 1).bit_length())):
-            is_past = key >= F.get(self._cuts, at + (2**power - 1))
-            rows = rows.withColumn(name, F.when(is_past, at + 2**power).otherwise(at))
+        for height in reversed(range((self.count - 1).bit_length())):
+            pivots = self._literal(self._cuts[2**height - 1 :: 2 ** (height + 1)])
+            goes_right = F.when(key >= F.get(pivots, node), 1).otherwise(0)
+            rows = rows.withColumn(name, 2 * node + goes_right)
         return rows
 
     def cut_points(self) -> DataFrame:
         """Return the values of the order columns at which a new slice begins."""
-        return one_row(self._spark).select(F.inline(self._cuts))
-
-    def _sample_cuts(self, rows: DataFrame) -> Column:
-        fraction = min(1.0, self.count * _SAMPLES_PER_SLICE / max(rows.count(), 1))
-        keys = rows.select(self._key.alias("key")).sample(fraction, seed=0)
-        sample = keys.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-
-        def quantile(step: Column) -> Column:
-            return F.get("keys", (step / self.count * F.size("keys")).cast("int"))
+        return one_row(self._spark).select(F.inline(self._literal(self._cuts)))
 
-        steps = F.sequence(F.lit(1), F.lit(self.count - 1))
-        cuts = sample.select(F.array_compact(F.transform(steps, quantile)).alias("cuts"))
-        text = cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()[0]
-        return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_TIMES)
+    def _literal(self, cuts: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._key_type), _EXACT_TIMES)
 
 
 def number_rows(
@@ -98,7 +105,9 @@ def number_rows(
     offsets = list(accumulate((sizes.get(i, 0) for i in range(slices.count)), initial=start - 1))
     offset = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), _SLICE)
     within_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*map(column, order)))
-    return sliced.withColumn(name, offset + within_slice).drop(_SLICE)
+    # Dealing the slices out in turn loads the tasks more evenly than hashing them would.
+    dealt = sliced.repartitionById(slices.tasks, F.col(_SLICE))
+    return dealt.withColumn(name, offset + within_slice).drop(_SLICE)
 
 
 @dataclass(frozen=True)

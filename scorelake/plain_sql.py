@@ -14,6 +14,9 @@ _SHARED_TABLES = Path(__file__).parent / "sql" / "shared_tables.sql"
 def plain_sql(query: Callable) -> str | None:
     """Return the statement of a query over the delivered tables, or None if SQL cannot state it."""
     statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not statement.exists():
-        return None
-    return f"{_SHARED_TABLES.read_text()}\nSELECT * FROM (\n{statement.read_text()})"
+    return with_shared_tables(statement.read_text()) if statement.exists() else None
+
+
+def with_shared_tables(statement: str) -> str:
+    """Put the definitions of the silver entities, the facts and so on before a statement."""
+    return f"{_SHARED_TABLES.read_text()}\nSELECT * FROM (\n{statement})"

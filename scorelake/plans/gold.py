@@ -10,6 +10,8 @@ from scorelake.audit.tables import create_audit_tables
 from scorelake.model import ENTITIES, GRADING_GROUPS, TEST_DETAILS, TESTS
 from scorelake.operators.frames import count_all
 from scorelake.plans.quality import check_datasets
+from scorelake.quality.rules import foreign_key, key_rules, not_null
+from scorelake.quality.summary import expectation_results, validate
 from scorelake.session import map_together
 from scorelake.storage import catalog, files
 from scorelake.storage.lake import Lake
@@ -65,13 +67,29 @@ def build_reporting_tables(lake: Lake, run_id: str) -> Outcome:
     return outcome
 
 
+def check_constraints(lake: Lake) -> DataFrame:
+    """Return how many rows break each primary and foreign key of the reporting tables.
+
+    Null foreign keys break no constraint. They are counted apart, as facts without a dimension row.
+    """
+    tables = {dim.table: read_gold(lake, dim.table) for dim in star.RESULT_DIMENSIONS}
+    rules = {dim.table: key_rules(dim.key) for dim in star.RESULT_DIMENSIONS}
+    rules[star.FACT_TEST_RESULTS] = [
+        *key_rules("test_result_key"),
+        *(not_null(dim.key) for dim in star.RESULT_DIMENSIONS),
+        *(foreign_key(dim.key, tables[dim.table]) for dim in star.RESULT_DIMENSIONS),
+    ]
+    tables[star.FACT_TEST_RESULTS] = read_gold(lake, star.FACT_TEST_RESULTS)
+    return expectation_results(validate(tables, rules))
+
+
 def read_gold(lake: Lake, table: str) -> DataFrame:
     """Read a gold table from its files, which also works where this catalog has not seen it."""
     return lake.spark.read.parquet(lake.gold(table))
 
 
 def attach(lake: Lake) -> None:
-    """Register the lake's stored gold and audit tables in this session's catalog, for use in SQL."""
+    """Register the lake's stored gold and audit tables in this session's catalog, for SQL."""
     create_audit_tables(lake)
     for table in (*STAR_TABLES, *REPORTING_TABLES):
         if files.is_complete(lake.spark, lake.gold(table)):

@@ -16,12 +16,12 @@ from scorelake.sources.tables import read_all_raw, read_sheet_rows, read_workboo
 from scorelake.sources.workbooks import export_workbooks
 from scorelake.storage import catalog
 from scorelake.storage.lake import Lake
-from scorelake.storage.scratch import fresh_folder
+from scorelake.storage.scratch import working_folder
 from scorelake.warehouse import star
 
 
 def _restore_workbooks(spark: SparkSession, data_dir: str) -> str:
-    folder = fresh_folder(spark, "workbooks")
+    folder = working_folder(spark, "workbooks")
     export_workbooks(read_workbook_archive(spark, data_dir), folder)
     return folder
 
@@ -42,6 +42,14 @@ def bronze_first_sheet(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return landed.select("workbook_id", "row_no", "sheet_name", "headers", "cells")
 
 
+def unreadable_workbooks(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Land the archived workbooks, and list the files that a school has to send again."""
+    lake = lake or Lake.scratch(spark)
+    bronze.ingest_workbooks(lake, _restore_workbooks(spark, data_dir), FIRST_RUN)
+    listed = spark.read.parquet(lake.bronze(bronze.UNREADABLE_FILES))
+    return listed.select("workbook_id", "file_name", "length", "problem")
+
+
 def silver_transform(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Turn landed sheets into silver, and tell for each written row where it went."""
     lake = lake or Lake.scratch(spark)
@@ -107,7 +115,19 @@ def gold_build(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
 
     dimensions = [keys(dimension.table, dimension.key) for dimension in gold.STAR_DIMENSIONS]
     facts = keys(star.FACT_TESTS, "fact_test_key", "grading_group_key")
-    return union_all([*dimensions, facts]).withColumnRenamed("grading_group_key", "matched_group_key")
+    matched = facts.withColumnRenamed("grading_group_key", "matched_group_key")
+    return union_all([*dimensions, matched])
+
+
+def published_constraints(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Publish gold with its reporting tables, and check their primary and foreign keys."""
+    lake = lake or Lake.scratch(spark)
+    silver.transform_tables(lake, read_all_raw(spark, data_dir), FIRST_RUN)
+    gold.build_gold(lake, FIRST_RUN)
+    gold.build_reporting_tables(lake, FIRST_RUN)
+    return gold.check_constraints(lake)
 
 
 def full_run(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ Each check counts rows per key first, so a key on a third of all rows shuffles a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.names import column
@@ -24,6 +24,16 @@ def rows_sharing_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, repeated_keys(rows, keys), keys, "inner", match_nulls=True)
 
 
+def join_fanout(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Return each key that ``table`` repeats, with the rows that a join on it would add."""
+    usage = rows.groupBy(key).agg(F.count("*").alias("row_count"))
+    return (
+        lookup(repeated_keys(table, [key]), usage, [key])
+        .fillna({"row_count": 0})
+        .withColumn("added_rows", F.col("row_count") * (F.col("group_size") - 1))
+    )
+
+
 def primary_key_violations(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Return the null and repeated keys of tables, given by name with their key column."""
     keys = union_all(
@@ -47,7 +57,7 @@ def foreign_key_violations(
     are checked in one pass over ``rows``.
     """
 
-    def entry(name: str, key: str):
+    def entry(name: str, key: str) -> Column:
         return F.struct(F.lit(name).alias("dimension"), column(key).alias("missing_id"))
 
     used = (
@@ -57,6 +67,7 @@ def foreign_key_violations(
         .agg(F.count("*").alias("result_count"), F.min(row_id).alias("first_row_id"))
     )
     known = union_all(
-        table.select(F.inline(F.array(entry(name, key)))) for name, (table, key) in dimensions.items()
+        table.select(F.inline(F.array(entry(name, key))))
+        for name, (table, key) in dimensions.items()
     )
     return used.join(known.distinct(), ["dimension", "missing_id"], "anti")

@@ -12,6 +12,7 @@ from scorelake.model import (
     LEVEL_ID,
     REPORTING_DAY,
     TEACHERS,
+    TEST_DETAILS,
     TESTS,
 )
 from scorelake.operators.cleanse import drop_repeats
@@ -51,6 +52,21 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dq_fact_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types and levels that are listed in several ways, and so make results count twice."""
+    tests = materialize(read_clean(spark, data_dir, TESTS).select("assessment_type", LEVEL_ID))
+    return union_all(
+        keys.join_fanout(tests, read_clean(spark, data_dir, entity), entity.id_column).select(
+            F.lit(entity.name).alias("dataset"),
+            F.col(entity.id_column).alias("key_value"),
+            "group_size",
+            F.col("row_count").alias("result_count"),
+            "added_rows",
+        )
+        for entity in (TEST_DETAILS, GRADING_GROUPS)
+    )
+
+
 def dq_teacher_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teaching assignments whose five-part key is incomplete or not unique."""
     complete = [rules.not_null(name) for name in ASSIGNMENT_KEY]

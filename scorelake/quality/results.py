@@ -27,7 +27,7 @@ def badly_dated(results: DataFrame, as_of: date) -> DataFrame:
 
 
 def with_result_flags(results: DataFrame, grading_groups: DataFrame, as_of: date) -> DataFrame:
-    """Add ``bad_date`` and ``bad_score`` to a batch or a stream of results. Neither is ever null."""
+    """Add ``bad_date`` and ``bad_score`` to a batch or stream of results. Neither is ever null."""
     return with_band_problem(with_exam_date(results), grading_groups).select(
         *map(column, results.columns),
         is_bad_date(F.col("exam_date"), as_of).alias("bad_date"),

@@ -81,6 +81,16 @@ def key_rules(name: str) -> list[Rule]:
     return [not_null(name), unique(name)]
 
 
+def foreign_key(name: str, dimension: DataFrame) -> Rule:
+    """The column's value, if it has one, occurs in the dimension's column of the same name."""
+    helper = f"_is_listed__{name}"
+    listed = dimension.select(column(name), F.lit(True).alias(helper)).distinct()
+    broken = column(name).isNotNull() & column(helper).isNull()
+    return Rule(
+        "foreign_key", "integrity", (name,), broken, lambda rows: lookup(rows, listed, [name])
+    )
+
+
 def _date_rule(rule_type: str, name: str, broken: Callable[[Column], Column]) -> Rule:
     helper = f"_parsed__{name}"
 

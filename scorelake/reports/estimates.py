@@ -15,7 +15,9 @@ _PERCENTILE_ACCURACY = 1000
 _SKETCH_SIZE_LOG2 = 14
 
 
-def score_percentiles(results: DataFrame, percentiles: Sequence[int] = NORM_PERCENTILES) -> DataFrame:
+def score_percentiles(
+    results: DataFrame, percentiles: Sequence[int] = NORM_PERCENTILES
+) -> DataFrame:
     """Estimate score percentiles per assessment type, and over all types (a null type)."""
     fractions = [percentile / 100 for percentile in percentiles]
     groups = (

@@ -92,7 +92,9 @@ def roll_up_municipalities(results: DataFrame, schools: DataFrame) -> DataFrame:
         )
     )
     # A rollup of no rows has no total, so an empty one is merged in.
-    empty_total = one_row(results.sparkSession, rollup_level="total", result_count=0, student_count=0)
+    empty_total = one_row(
+        results.sparkSession, rollup_level="total", result_count=0, student_count=0
+    )
     measures = ("result_count", "student_count", "avg_score", "pass_rate_percent")
     return (
         rolled.unionByName(empty_total, allowMissingColumns=True)

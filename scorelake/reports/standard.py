@@ -83,8 +83,11 @@ def pass_rate_by_school(
 
 def results_by_grading_group(facts: DataFrame) -> DataFrame:
     """Return the facts per grading group, in group order. ``student_count`` counts results."""
-    counts = _totals(facts, "grading_group").withColumnRenamed("facts", "student_count")
-    return counts.select("grading_group", "student_count").orderBy(F.asc_nulls_last("grading_group"))
+    return (
+        _totals(facts, "grading_group")
+        .select("grading_group", F.col("facts").alias("student_count"))
+        .orderBy(F.asc_nulls_last("grading_group"))
+    )
 
 
 def best_students(facts: DataFrame, dim_student: DataFrame, count: int = 10) -> DataFrame:
@@ -124,7 +127,8 @@ def difficulty_by_test(facts: DataFrame, dim_test: DataFrame) -> DataFrame:
             F.var_pop("score").alias("part_variance"),
         )
     )
-    parts = materialize(lookup(dim_test.select("test_id", "test_name"), parts, ["test_id"], "inner"))
+    names = dim_test.select("test_id", "test_name")
+    parts = materialize(lookup(names, parts, ["test_id"], "inner"))
     means = parts.groupBy("test_name").agg(
         F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("mean")
     )
@@ -133,7 +137,10 @@ def difficulty_by_test(facts: DataFrame, dim_test: DataFrame) -> DataFrame:
     return (
         lookup(parts, means, ["test_name"], match_nulls=True)
         .groupBy("test_name")
-        .agg(two_places(F.max("mean")).alias("avg_score"), two_places(deviation).alias("score_stddev"))
+        .agg(
+            two_places(F.max("mean")).alias("avg_score"),
+            two_places(deviation).alias("score_stddev"),
+        )
         .orderBy(F.asc_nulls_last("avg_score"))
     )
 

@@ -30,4 +30,5 @@ def course_results(results: DataFrame, teachers: DataFrame, test_details: DataFr
             pass_rate().alias("pass_rate_percent"),
         )
     )
-    return courses.join(outcomes, _TAUGHT_COURSE, "left").fillna(0, ["result_count", "student_count"])
+    taught = courses.join(outcomes, _TAUGHT_COURSE, "left")
+    return taught.fillna(0, ["result_count", "student_count"])

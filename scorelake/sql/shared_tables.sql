@@ -53,10 +53,10 @@ facts AS (
 ),
 reporting_facts AS (
     SELECT fact_test_key AS test_result_key,
-           (SELECT min(student_key) FROM students d WHERE d.student_id = f.student_id) AS student_key,
-           (SELECT min(teacher_key) FROM teachers d WHERE d.teacher_id = f.teacher_id) AS teacher_key,
-           (SELECT min(school_key) FROM schools d WHERE d.school_id = f.school_id) AS school_key,
-           (SELECT min(test_key) FROM test_details d WHERE d.test_id = f.test_id) AS test_key,
+           (SELECT min(student_key) FROM students WHERE student_id = f.student_id) AS student_key,
+           (SELECT min(teacher_key) FROM teachers WHERE teacher_id = f.teacher_id) AS teacher_key,
+           (SELECT min(school_key) FROM schools WHERE school_id = f.school_id) AS school_key,
+           (SELECT min(test_key) FROM test_details WHERE test_id = f.test_id) AS test_key,
            exam_date, standard_score AS score, student_id, teacher_id, school_id, test_id,
            assessment_level_id, grading_group
     FROM facts f

@@ -44,7 +44,12 @@ def publish(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
     return read_table(lake, table)
 
 
+def refresh(lake: Lake, table: str) -> None:
+    """Let SQL see files that were added to a table's folder, if the table is registered."""
+    if lake.spark.catalog.tableExists(table_name(lake, table)):
+        lake.spark.catalog.refreshTable(table_name(lake, table))
+
+
 def read_table(lake: Lake, table: str) -> DataFrame:
-    """Read one of the lake's tables through the catalog, with its files listed afresh."""
-    lake.spark.catalog.refreshTable(table_name(lake, table))
+    """Read one of the lake's tables through the catalog."""
     return lake.spark.table(table_name(lake, table))

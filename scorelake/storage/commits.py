@@ -128,5 +128,6 @@ class KeyedTable(AppendTable):
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         values = [column(name) for name in self.schema.names if name not in self.keys]
-        newest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*values), _COMMIT_NO).alias("row"))
-        return newest.select(*self.keys, "row.*").select(*map(column, self.schema.names))
+        newest = F.max_by(F.struct(*values), _COMMIT_NO).alias("newest")
+        current = stored.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+        return current.select(*map(column, self.schema.names))

@@ -17,7 +17,7 @@ _setup_lock = threading.Lock()
 
 def is_local(spark: SparkSession) -> bool:
     """Tell whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,9 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
         if folder is None:
             if not is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="scorelake-")
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="scorelake-"))
+            folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -43,17 +42,22 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, label: str) -> str:
+    """Create a fresh folder that is removed when the application ends."""
+    folder = fresh_folder(spark, label)
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute rows once for several readers.
+    """Compute rows once for several readers and cut their lineage, by way of a `working_folder`.
 
     Unlike a checkpoint, the written table lets each reader prune columns, and its true size lets
-    Spark decide whether to broadcast it. It is removed when the application ends.
+    Spark decide whether to broadcast it.
     """
-    folder = fresh_folder(rows.sparkSession, "step")
-    stored = write_parquet(rows, folder, *partition_by)
-    file_system, location = locate(rows.sparkSession, folder)
-    file_system.deleteOnExit(location)
-    return stored
+    return write_parquet(rows, working_folder(rows.sparkSession, "step"), *partition_by)
 
 
 @contextmanager

@@ -62,7 +62,9 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: str, kind: str = "parquet") -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: str, kind: str = "parquet"
+) -> DataFrame:
     """Return the files that arrive anywhere under a folder as a stream with a declared schema."""
     return spark.readStream.load(
         folder, kind, schema, recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH
@@ -70,7 +72,7 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str, kind: str = "pa
 
 
 def first_copies(stream: DataFrame, columns: list[str]) -> DataFrame:
-    """Let a row through only if no row that is equal in these columns came before, however long ago.
+    """Let a row through only if no row that is equal in these columns ever came before.
 
     There is no watermark, so nothing is ever too late. The state holds a digest per distinct row.
     """

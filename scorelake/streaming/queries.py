@@ -14,7 +14,9 @@ from scorelake.streaming import executions, results, workbooks
 from scorelake.streaming.replay import replay
 
 
-def stream_workbook_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def stream_workbook_ingest(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Land the workbooks as they arrive, and return the size of every landed sheet."""
     lake = lake or Lake.scratch(spark)
     job = partial(workbooks.land_workbooks, lake)
@@ -42,7 +44,8 @@ def stream_quality_quarantine(
     bands = read_raw(spark, data_dir, GRADING_GROUPS)
     job = partial(results.check, lake, grading_groups=bands, as_of=REPORTING_DAY)
     replay(read_raw(spark, data_dir, TESTS), "received_at", job)
-    return results.flagged_results(lake).read().select("row_id", "school_id", "bad_date", "bad_score")
+    flagged = results.flagged_results(lake).read()
+    return flagged.select("row_id", "school_id", "bad_date", "bad_score")
 
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -37,9 +37,10 @@ def read_reporting_star(spark: SparkSession, data_dir: str) -> dict[str, DataFra
     def stored(dimension: star.Dimension) -> tuple[str, DataFrame]:
         return dimension.table, materialize(read_dimension(spark, data_dir, dimension))
 
+    needed = (*star.RESULT_DIMENSIONS, star.DIM_GRADING_GROUP)
     facts, dimensions = run_together(
         spark,
         lambda: read_fact_tests(spark, data_dir),
-        lambda: dict(map_together(spark, stored, (*star.RESULT_DIMENSIONS, star.DIM_GRADING_GROUP))),
+        lambda: dict(map_together(spark, stored, needed)),
     )
     return {**dimensions, star.FACT_TEST_RESULTS: star.build_fact_test_results(facts, dimensions)}

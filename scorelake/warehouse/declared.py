@@ -44,7 +44,7 @@ def load_declared_tables(lake: Lake, tables: Mapping[str, DataFrame]) -> None:
 
 
 def describe_declared_tables(lake: Lake) -> DataFrame:
-    """Return every column of the declared tables as the catalog has it, with counts of its values."""
+    """Return every column of the declared tables as the catalog has it, with its value counts."""
 
     def describe(table: str) -> DataFrame:
         rows = catalog.read_table(lake, table)

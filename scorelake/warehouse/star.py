@@ -7,7 +7,7 @@ keys. The builders read their input more than once: give them stored tables.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.dates import parse_day_first
@@ -96,7 +96,7 @@ def build_fact_tests(
 def reporting_columns(fact_tests: DataFrame) -> DataFrame:
     """Return `build_fact_tests` under the column names that reports use."""
 
-    def of_result(name: str):
+    def of_result(name: str) -> Column:
         return column(_side(fact_tests, name, LEFT_SUFFIX))
 
     return fact_tests.select(
@@ -110,7 +110,9 @@ def reporting_columns(fact_tests: DataFrame) -> DataFrame:
     )
 
 
-def build_fact_test_results(fact_tests: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def build_fact_test_results(
+    fact_tests: DataFrame, dimensions: Mapping[str, DataFrame]
+) -> DataFrame:
     """Return the reporting fact: one row per fact, with keys into four dimensions, given by name.
 
     An id on several rows of a dimension resolves to its smallest key, so no rows are added.

@@ -1,13 +1,15 @@
 """Comparing a Spark result with DuckDB's."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scorelake.plain_sql import plain_sql
+from scorelake.plain_sql import plain_sql, with_shared_tables
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -32,6 +34,17 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [key(value) for value in row])
 
 
+def expected_table(data_dir: str, statement: str) -> pa.Table:
+    """Run a statement that may use the shared tables of the plain SQL statements."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_shared_tables(statement)).to_arrow_table()
+
+
+def expected_rows(data_dir: str, statement: str) -> list[tuple]:
+    """Return the sorted rows of `expected_table`."""
+    return rows_of(expected_table(data_dir, statement))
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Assert that sorted rows are equal, allowing for the order in which floats were added."""
 
@@ -52,3 +65,10 @@ def assert_matches_sql(actual: pa.Table, query, data_dir: str) -> None:
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """Return the physical plan; after an action on these very rows, the one that finally ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

@@ -1,12 +1,13 @@
 """The Spark session and the sets of tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from scorelake.operators import ordering
 from scorelake.session import local_session
 from scorelake.storage.lake import Lake
 from tests.tables import awkward_rows, write_tables
@@ -26,6 +27,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def fine_slices(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Cut even the small tables of the tests into many slices, as large tables would be."""
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 1)
+
+
 @pytest.fixture
 def lake(spark: SparkSession) -> Lake:
     """An empty lake."""
@@ -40,7 +47,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Sample tables that are large enough to judge a model's accuracy."""
+    """Sample tables that are large enough to measure a model's accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -54,3 +61,20 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without any rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Change session settings for the length of one test."""
+    earlier: dict[str, str | None] = {}
+
+    def change(key: str, value: str) -> None:
+        earlier.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.model import ENTITIES
 from scorelake.sources import tables
@@ -75,18 +76,21 @@ _EXTRA_CELLS = {
 }
 
 
+def arrow_table(table: str, rows: list[dict]) -> pa.Table:
+    """Return rows in the schema of one of the delivered tables."""
+    fields = (column.split() for column in _SCHEMAS[table].split(", "))
+    return pa.Table.from_pylist(rows, pa.schema([(n, _ARROW_TYPES[kind]) for n, kind in fields]))
+
+
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write all delivered tables to a folder; those that are not given are empty."""
-    for table, columns in _SCHEMAS.items():
-        fields = (column.split() for column in columns.split(", "))
-        schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in fields])
-        content = pa.Table.from_pylist(rows.get(table, []), schema)
-        pq.write_table(content, folder / f"{table}.parquet")
+    for table in _SCHEMAS:
+        pq.write_table(arrow_table(table, rows.get(table, [])), folder / f"{table}.parquet")
     return str(folder)
 
 
 def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
-    """Return rows for `write_tables`, drawn from so few values that every oddity meets the others."""
+    """Return rows for `write_tables`, drawn from so few values that all oddities meet."""
     draw = random.Random(seed)
     sizes = {"tests": 700, "students": 30, "teachers": 60, "schools": 8}
     rows = {
@@ -136,7 +140,9 @@ def _sheet_rows(draw: random.Random) -> list[dict]:
     landed, sheets = [], []
     for workbook_id in range(1, 13):
         resent = [(name, headers, rows[1:] + rows[-1:]) for name, headers, rows in sheets[:3]]
-        sheets = [*(_sheet(draw) for _ in range(5)), *resent, *[("Tests", [], [])][: workbook_id % 2]]
+        sheets = [*(_sheet(draw) for _ in range(5)), *resent]
+        if workbook_id % 2:
+            sheets.append(("Tests", [], []))
         delivery = {
             "workbook_id": workbook_id,
             "file_name": draw.choice(["a.xlsx", "a.xlsx", "a.xlsx", "A.xlsx"]),
@@ -155,15 +161,53 @@ def _sheet_rows(draw: random.Random) -> list[dict]:
 def _ledger_rows(draw: random.Random) -> list[dict]:
     stages = ["bronze_ingestion", *["silver_transform", "gold_materialization"] * 2, "other"]
     seconds = [0, 180, 180.000001, 1800, 3600, 5400.000001, 7200, 40 * 86400]
+    messages = [None, "", "\nlate", "disk full", "disk full\nat x", "Bad"]
     records = [
         {
             "run_id": draw.choice(["hot"] * 20 + ["", "Hot"] + [f"run {no}" for no in range(30)]),
             "stage": draw.choice(stages),
             "status": draw.choice(["SUCCESS", "SUCCESS", "FAILED", "FAILED", "SKIPPED"]),
             "row_count": draw.randrange(3),
-            "error_message": draw.choice([None, "", "\nlate", "disk full", "disk full\nat x", "Bad"]),
+            "error_message": draw.choice(messages),
             "created_at": datetime(2024, 3, 10, 1, 58) + timedelta(seconds=draw.choice(seconds)),
         }
         for _ in range(220)
     ]
     return records + records[:30]
+
+
+def result(row_id: int, year: int = 2024, **changes: object) -> dict:
+    """Return a sound raw result that was received at the start of a year, with any changes."""
+    return {
+        "row_id": row_id,
+        "received_at": datetime(year, 1, 1),
+        "student_id": "S1",
+        "teacher_id": "T1",
+        "school_id": "A",
+        "school_year": "2023/24",
+        "assessment_type": "M1",
+        "assessment_level_id": "L1",
+        "assessment_date": "1/2/2024",
+        "standard_score": 60.0,
+        "note": None,
+    } | changes
+
+
+def sent(spark: SparkSession, *results: dict) -> DataFrame:
+    """Return rows made by `result` as a DataFrame."""
+    return spark.createDataFrame(arrow_table("raw_tests", list(results)), _SCHEMAS["raw_tests"])
+
+
+def listing(row_id: int, year: int, student_id: str | None, name: str | None) -> dict:
+    """Return a raw listing of a student that was received at the start of a year."""
+    return {
+        "row_id": row_id,
+        "received_at": datetime(year, 1, 1),
+        "student_id": student_id,
+        "student_name": name,
+    }
+
+
+def listings(spark: SparkSession, *rows: dict) -> DataFrame:
+    """Return rows made by `listing` as a DataFrame."""
+    return spark.createDataFrame(arrow_table("raw_students", list(rows)), _SCHEMAS["raw_students"])

@@ -1,10 +1,14 @@
-"""Writing small .xlsx files for tests."""
+"""Writing small .xlsx files for tests, and reading them back in a second, naive way."""
 
 import io
 import zipfile
 from collections.abc import Sequence
+from datetime import date, timedelta
+from xml.dom import minidom
 from xml.sax.saxutils import escape, quoteattr
 
+from pandas.io.parsers.readers import STR_NA_VALUES
+
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
@@ -64,3 +68,72 @@ def workbook(
 def text_workbook(sheets: dict[str, Sequence[Sequence[str | None]]]) -> bytes:
     """Return a file whose sheets, given by name, hold these texts."""
     return workbook([(name, text_rows(rows)) for name, rows in sheets.items()])
+
+
+def naive_cells(content: bytes) -> list[tuple[str, dict[tuple[int, int], tuple[str, str]]]]:
+    """Return each sheet's name and cells, for files laid out as usual and with at most 26 columns.
+
+    This shares no code with the library's decoder, so that the two can check each other.
+    """
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return []
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def elements(part: str, tag: str) -> list:
+        if f"xl/{part}" not in archive.namelist():
+            return []
+        return minidom.parseString(archive.read(f"xl/{part}")).getElementsByTagName(tag)
+
+    def text_in(element, tag: str) -> str:
+        found = element.getElementsByTagName(tag)
+        return "".join(node.data for holder in found for node in holder.childNodes)
+
+    def pairs(part: str, tag: str, key: str, value: str) -> dict[str, str]:
+        return {e.getAttribute(key): e.getAttribute(value) for e in elements(part, tag)}
+
+    strings = [text_in(item, "t") for item in elements("sharedStrings.xml", "si")]
+    formats = {"14": "mm-dd-yy"} | pairs("styles.xml", "numFmt", "numFmtId", "formatCode")
+    styles = elements("styles.xml", "cellXfs")[0].childNodes
+    from_1904 = elements("workbook.xml", "workbookPr")[0].getAttribute("date1904") == "1"
+    epoch = date(1904, 1, 1) if from_1904 else date(1899, 12, 30)
+
+    def value_of(cell) -> tuple[str, str]:
+        kind, stored = cell.getAttribute("t"), text_in(cell, "v")
+        if kind == "b":
+            return "boolean", ["FALSE", "TRUE"][int(stored)]
+        if kind == "s":
+            return "text", strings[int(stored)]
+        if kind or not stored:
+            return "text", {"inlineStr": text_in(cell, "t"), "str": stored}.get(kind, "")
+        style = styles[int(cell.getAttribute("s") or 0)]
+        if "yy" in formats.get(style.getAttribute("numFmtId"), ""):
+            return "date", f"{epoch + timedelta(int(float(stored))):%d/%m/%Y}"
+        return "number", stored
+
+    def cells_of(part: str) -> dict:
+        values = {cell.getAttribute("r"): value_of(cell) for cell in elements(part, "c")}
+        return {
+            (int(address[1:]) - 1, ord(address[0]) - ord("A")): value
+            for address, value in values.items()
+            if value[1] not in STR_NA_VALUES
+        }
+
+    parts = pairs("_rels/workbook.xml.rels", "Relationship", "Id", "Target")
+    names = pairs("workbook.xml", "sheet", "r:id", "name")
+    return [(name, cells_of(parts[link])) for link, name in names.items()]
+
+
+def naive_sheet_rows(archive: list[dict]) -> list[dict]:
+    """Return the bronze rows of archived workbooks, by way of `naive_cells`."""
+    landed = []
+    for file in archive:
+        for index, (name, cells) in enumerate(naive_cells(file["content"])):
+            width = max((column + 1 for _, column in cells), default=0)
+            grid = [[None] * width for _ in range(max((row + 1 for row, _ in cells), default=1))]
+            for (row, column), (_, text) in cells.items():
+                grid[row][column] = text
+            headers = [text or f"Unnamed: {at}" for at, text in enumerate(grid[0])]
+            sheet = file | {"sheet_index": index, "sheet_name": name, "headers": headers}
+            grid[0] = []
+            landed += [sheet | {"row_no": no, "cells": row} for no, row in enumerate(grid)]
+    return landed
