@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scorelake.operators.frames import no_rows
 from scorelake.storage import catalog, files
 from scorelake.storage.lake import Lake
 
@@ -36,7 +37,8 @@ class AuditTable:
 
     def read(self, lake: Lake, run_id: str | None = None) -> DataFrame:
         """Return the rows of one run or of all runs; none if nothing was appended yet."""
-        files.make_folder(lake.spark, lake.audit(self.name))
+        if not files.exists(lake.spark, lake.audit(self.name)):
+            return no_rows(lake.spark, StructType.fromDDL(self.schema))
         rows = lake.spark.read.schema(self.schema).parquet(lake.audit(self.name))
         return rows if run_id is None else rows.where(F.col("run_id") == run_id)
 

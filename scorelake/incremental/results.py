@@ -30,17 +30,19 @@ def append_results(lake: Lake, batch: DataFrame, load_year: int, run_id: str) ->
     """Append the results that the table does not hold yet, continuing its keys, and audit them.
 
     Stored results are recognised by a digest, so the check reads only that column of the table.
+    It first narrows the table to the batch's digests, which for a small batch needs no shuffle.
     """
     with Ledger(lake, run_id).stage(APPEND_STAGE) as outcome:
         table = appended_results(lake)
         stored = table.read()
         distinct = drop_repeats(nan_to_null(batch).select("row_id", "received_at", *TESTS.columns))
-        unseen = distinct.withColumn("digest", row_digest(distinct, list(TESTS.columns))).join(
-            stored.select("digest"), "digest", "anti"
-        )
-        with temporary(lake.spark, unseen) as new:
-            keyed = number_rows(new, ["row_id"], "result_key", start=next_key(stored, "result_key"))
-            added = table.commit(keyed.withColumn("load_year", F.lit(load_year)))
+        digested = distinct.withColumn("digest", row_digest(distinct, list(TESTS.columns)))
+        with temporary(lake.spark, digested) as incoming:
+            known = stored.select("digest").join(incoming, "digest", "semi")
+            with temporary(lake.spark, incoming.join(known, "digest", "anti")) as new:
+                start = next_key(stored, "result_key")
+                keyed = number_rows(new, ["row_id"], "result_key", start=start)
+                added = table.commit(keyed.withColumn("load_year", F.lit(load_year)))
         outcome.row_count = added.count()
     return outcome
 

@@ -91,10 +91,12 @@ def drop_repeats(rows: DataFrame, *, count_copies: bool = False) -> DataFrame:
     """
     names = [name for name in rows.columns if name != "copy_count"]
     content = [column(name) for name in data_columns(rows)]
-    first, *more = map(column, position_columns(rows))
-    if more:
+    if position_columns(rows) == list(TABLE_POSITION):
+        first = column(*TABLE_POSITION)
+    else:
+        first = F.struct(*(name for name in LINEAGE_COLUMNS if name in names))
         # Spark sorts to aggregate a struct. A leading hash settles nearly every comparison at once.
-        first, content = F.struct(first, *more), [F.xxhash64(*content), *content]
+        content.insert(0, F.xxhash64(*content))
     kept = rows.groupBy(*content).agg(
         *(F.min_by(name, first).alias(name) for name in names if name in LINEAGE_COLUMNS),
         F.count("*").alias("copy_count"),

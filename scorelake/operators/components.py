@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.operators.joins import lookup
-from scorelake.storage.scratch import materialize
+from scorelake.storage.scratch import step_store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,11 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That one is its ``root``. Roots themselves get no row.
     """
-    ends = edges.columns
+    ends, store = edges.columns, step_store(edges.sparkSession)
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    links = store(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = store(_small_star(_large_star(links)))
     return links
 
 

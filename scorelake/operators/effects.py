@@ -6,7 +6,7 @@ step joins the effects to the observations, sums per level, and hands back a few
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.numbers import logistic
 from scorelake.operators.joins import lookup
-from scorelake.storage.scratch import materialize
+from scorelake.storage.scratch import materialize, step_store
 
 log = logging.getLogger(__name__)
 
-# Up to this many levels, of 24 bytes each, the effects are broadcast. Beyond, they are shuffled.
+# A factor's effects are broadcast up to this many levels, of 24 bytes each, and shuffled beyond.
 MAX_BROADCAST_LEVELS = 5_000_000
 MAX_STEPS = 1000
 
@@ -67,7 +67,10 @@ def fit_effects(
     """
     levels = _number_levels(observations, factors)
     design = _encode(observations, levels, factors, outcome)
-    differentiate = _derivatives(design, factors, family, penalty, levels.count())
+    level_counts = dict(levels.groupBy("factor").count().collect())
+    sizes = {factor: level_counts.get(factor, 0) for factor in factors}
+    differentiate = _derivatives(design, sizes, family, penalty)
+    store = step_store(observations.sparkSession)
 
     effect, direction = F.col("effect"), F.col("direction")
     gradient, curvature, response = F.col("gradient"), F.col("curvature"), F.col("response")
@@ -81,13 +84,13 @@ def fit_effects(
         F.sum(response * response / curvature).alias("overlap_per_step"),
     ]
 
-    state = levels.select("level_no", F.lit(0.0).alias("effect"), F.lit(0.0).alias("direction"))
+    state = levels.drop("level").withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
     for step_no in range(MAX_STEPS):
-        slopes = materialize(differentiate(state))
+        slopes = store(differentiate(state))
         totals = slopes.agg(*summary).first()
         log.debug("Step %d: at most about %g from the optimum", step_no, totals.distance)
         if totals.distance <= tolerance:
-            return levels.join(slopes, "level_no").select("factor", "level", "effect")
+            return levels.join(slopes, ["factor", "level_no"]).select("factor", "level", "effect")
 
         # Take the Newton step along the direction, then turn to one that is conjugate to it.
         step = momentum = 0.0
@@ -97,6 +100,7 @@ def fit_effects(
             if abs(step) < limit:
                 momentum = (totals.overlap + step * totals.overlap_per_step) / totals.bend
         state = slopes.select(
+            "factor",
             "level_no",
             (effect + step * direction).alias("effect"),
             (momentum * direction - (gradient + step * response) / curvature).alias("direction"),
@@ -124,11 +128,12 @@ def _encode(
 
 
 def _derivatives(
-    design: DataFrame, factors: Sequence[str], family: Family, penalty: float, level_count: int
+    design: DataFrame, factors: Mapping[str, int], family: Family, penalty: float
 ) -> Callable[[DataFrame], DataFrame]:
     """Return one pass over the observations, as a function of the effects and the direction.
 
     It adds each level's gradient, its curvature, and the gradient's response to the direction.
+    ``factors`` gives each factor's number of levels.
     """
     mean = family.mean(sum(F.col(f"{factor}_effect") for factor in factors))
     move = sum(F.col(f"{factor}_direction") for factor in factors)
@@ -143,17 +148,26 @@ def _derivatives(
         "curvature": F.lit(float(penalty)),
         "response": penalty * F.col("direction"),
     }
+    # The factor is summed as a number, because an aggregate of text would make Spark sort.
+    names = F.lit(list(factors))
+    of_penalty["factor"] = F.array_position(names, F.col("factor"))
     sums = [F.sum(name).alias(name) for name in ("effect", "direction", *of_penalty)]
 
     def differentiate(state: DataFrame) -> DataFrame:
         rows = design
-        for factor in factors:
-            side = state.toDF(factor, f"{factor}_effect", f"{factor}_direction")
+        for factor, level_count in factors.items():
+            side = state.where(F.col("factor") == factor).drop("factor")
+            side = side.toDF(factor, f"{factor}_effect", f"{factor}_direction")
             if level_count <= MAX_BROADCAST_LEVELS:
                 side = F.broadcast(side)
             rows = rows.join(side, factor)
         parts = rows.select(*of_observation).withColumn("level_no", F.explode("level_no"))
-        both = state.withColumns(of_penalty).unionByName(parts, allowMissingColumns=True)
-        return both.groupBy("level_no").agg(*sums)
+        return (
+            state.withColumns(of_penalty)
+            .unionByName(parts, allowMissingColumns=True)
+            .groupBy("level_no")
+            .agg(*sums)
+            .withColumn("factor", F.element_at(names, F.col("factor").cast("int")))
+        )
 
     return differentiate

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorelake.functions.names import column
 
@@ -25,6 +26,12 @@ def one_row(spark: SparkSession, **values: object) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(*(F.lit(v).alias(name) for name, v in values.items()))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Return an empty frame with these columns."""
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in schema}
+    return one_row(spark, **nulls).limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats.
 

@@ -24,6 +24,7 @@ from scorelake.sheets.routing import (
 )
 from scorelake.sheets.types import convert, narrowest_type
 from scorelake.storage.scratch import materialize
+from scorelake.warehouse.star import SURROGATE_KEYS
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,15 @@ log = logging.getLogger(__name__)
 MAX_EXTRA_COLUMNS = 64
 OTHER_CELLS = "other_cells"
 
-_RESERVED_NAMES = {"", OTHER_CELLS, "source_entity", "run_id", "broken_rules", *LINEAGE_COLUMNS}
+# Names that the stages give to columns of their own.
+_RESERVED_NAMES = {
+    *LINEAGE_COLUMNS,
+    *SURROGATE_KEYS,
+    OTHER_CELLS,
+    "source_entity",
+    "run_id",
+    "broken_rules",
+}
 _ID_COLUMNS = {entity.name: entity.id_column for entity in ENTITIES if entity.id_column}
 
 
@@ -55,7 +64,8 @@ class _Layout:
     def add(self, name: str, limit: int) -> None:
         """Make an undeclared header a column if there is room and its name cannot be confused."""
         taken = {known.upper() for known in (*self.names, *_RESERVED_NAMES)}
-        if len(self.extra) < limit and name.upper() not in taken and not name.startswith("_"):
+        is_clear = name and not name.startswith("_") and name.upper() not in taken
+        if is_clear and len(self.extra) < limit:
             self.extra.append(name)
         else:
             self.has_other_cells = True

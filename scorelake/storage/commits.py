@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from scorelake.functions.names import column
+from scorelake.operators.frames import no_rows
 from scorelake.operators.joins import lookup
 from scorelake.storage import files
 
@@ -53,8 +54,7 @@ class AppendTable:
     def _scan(self, folders: list[str]) -> DataFrame:
         stored = StructType([*self.schema, StructField(_COMMIT_NO, LongType())])
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, stored)
         return self.spark.read.schema(stored).parquet(*folders)
 
     def _folder(self, kind: str, number: int) -> str:

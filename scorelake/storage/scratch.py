@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +61,12 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return write_parquet(rows, working_folder(rows.sparkSession, "step"), *partition_by)
 
 
+def step_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """Return a `materialize` for iterative jobs, which keeps only the last two steps on disk."""
+    folders = cycle([working_folder(spark, "step"), working_folder(spark, "step")])
+    return lambda rows: write_parquet(rows, next(folders))
+
+
 @contextmanager
 def temporary(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize rows for the length of a block, for jobs that go through many batches.

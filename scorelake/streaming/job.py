@@ -32,7 +32,7 @@ class StreamJob:
     name: str
     writer: DataStreamWriter
 
-    def start(self, interval: str = "0 seconds") -> StreamingQuery:
+    def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new files at this interval."""
         return self._start(self.writer.trigger(processingTime=interval))
 
@@ -67,7 +67,13 @@ def read_arrivals(
 ) -> DataFrame:
     """Return the files that arrive anywhere under a folder as a stream with a declared schema."""
     return spark.readStream.load(
-        folder, kind, schema, recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH
+        folder,
+        kind,
+        schema,
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=MAX_BYTES_PER_BATCH,
+        # By default Spark ignores a file that arrives with a modification time over a week old.
+        maxFileAge="36500d",
     )
 
 

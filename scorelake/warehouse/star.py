@@ -55,6 +55,7 @@ DIM_TEST = Dimension("dim_test", TEST_DETAILS, "test_key", "test_id")
 
 # The dimensions that fact_test_results has keys into.
 RESULT_DIMENSIONS = (DIM_STUDENT, DIM_TEACHER, DIM_SCHOOL, DIM_TEST)
+SURROGATE_KEYS = ("fact_test_key", DIM_GRADING_GROUP.key, *(dim.key for dim in RESULT_DIMENSIONS))
 
 
 def require_join_columns(

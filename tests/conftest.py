@@ -20,6 +20,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # The tests are many short jobs, for which the optimising compiler does not pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            " -XX:+UseParallelGC -XX:MetaspaceSize=512m"
+        ),
     }
     session = local_session(3, settings)
     session.sparkContext.setLogLevel("ERROR")

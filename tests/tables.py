@@ -70,6 +70,10 @@ _EXTRA_CELLS = {
     "Retake": ["TRUE", "FALSE", None],
     "Entered On": ["1/2/2024", None],
     "PRÜFER `x`": ["12", None],
+    "Grading Group Key": ["3"],
+    "School ID": ["A"],
+    "Test ID": ["X"],
+    "Assessment Level ID": ["L1"],
     "Row No": ["9", None],
     " ": ["stray", None],
     "Spare": [None],

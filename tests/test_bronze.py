@@ -10,11 +10,12 @@ import pytest
 from scorelake.audit.ledger import Ledger
 from scorelake.plans import bronze, queries
 from scorelake.sheets.queries import workbook_cells
-from scorelake.sources.tables import WORKBOOKS_SCHEMA
+from scorelake.sources.tables import WORKBOOKS_SCHEMA, read_workbook_archive
 from scorelake.sources.workbooks import export_workbooks, file_listing, read_workbook_files
 from scorelake.streaming import workbooks as workbook_stream
 from scorelake.streaming.queries import stream_workbook_ingest
 from tests.comparison import rows_of
+from tests.tables import write_tables
 from tests.workbooks import naive_cells, naive_sheet_rows, text_workbook
 
 TWO_ROWS = text_workbook({"Schools": [["School ID"], ["A"], ["B"]]})
@@ -47,6 +48,12 @@ def test_landed_rows_equal_those_of_a_naive_reader(spark, sample_dir, archive, l
     assert audited.row_count == sum(row["row_no"] > 0 for row in expected)
 
 
+def test_an_archive_table_lands_like_a_folder(spark, sample_dir, archive, lake):
+    bronze.ingest_archive(lake, read_workbook_archive(spark, sample_dir), "run")
+    landed = bronze.read_bronze(lake)
+    assert rows_of(landed) == picked(naive_sheet_rows(archive), landed.columns)
+
+
 def test_first_sheets_equal_those_of_a_naive_reader(spark, sample_dir, archive):
     expected = [
         row | {"headers": [header.strip().lower() for header in row["headers"]]}

@@ -9,10 +9,10 @@ from pyspark.errors import AnalysisException
 from scorelake.audit.ledger import Ledger, Outcome
 from scorelake.audit.tables import RUNS
 from scorelake.model import SCHOOLS
-from scorelake.plans import gold, quality, silver
-from scorelake.plans.run import run, run_stages
+from scorelake.plans import bronze, gold, quality, silver
+from scorelake.plans.run import ALL_STAGES, run, run_stages
 from scorelake.sheets.entities import clean_sheets
-from scorelake.sources.tables import SHEET_ROWS_SCHEMA
+from scorelake.sources.tables import SHEET_ROWS_SCHEMA, read_sheet_rows
 from scorelake.storage import catalog
 from scorelake.storage.files import write_parquet
 from tests.comparison import rows_of
@@ -64,6 +64,17 @@ def test_extra_columns_are_typed_and_no_cell_is_lost_beyond_their_limit(spark, c
         assert f"1 sheets {warning}" in caplog.text
 
 
+def test_awkward_headers_pass_through_all_later_stages(lake, awkward_dir):
+    write_parquet(read_sheet_rows(lake.spark, awkward_dir), lake.bronze(bronze.ALL_SHEETS))
+    run(lake, "unused", stages=ALL_STAGES[1:])
+    results = lake.spark.read.parquet(lake.silver("tests"))
+    facts = gold.read_gold(lake, "fact_test_results")
+    assert "room_no." in results.columns
+    assert facts.count() == gold.read_gold(lake, "fact_tests").count() >= results.count()
+    ids = ["student_id", "school_id", "assessment_level_id"]
+    assert rows_of(facts.select(ids).distinct()) == rows_of(results.select(ids).distinct())
+
+
 def test_a_failure_of_silver_is_audited_and_raised(lake):
     with pytest.raises(AnalysisException):
         silver.transform_sheets(lake, lake.spark.range(1), "run")

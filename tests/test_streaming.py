@@ -1,5 +1,6 @@
 """Streams under late rows, restarts and crashes."""
 
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +15,8 @@ from tests.tables import arrow_table, result
 def deliver(job: StreamJob, folder: Path, *rows: dict, table: str = "raw_tests") -> None:
     file = folder / f"{len(list(folder.iterdir()))}.parquet"
     pq.write_table(arrow_table(table, list(rows)), file)
+    # Each file is a month older than the one before, as after a copy that keeps file times.
+    os.utime(file, (0, (12 - int(file.stem)) * 30 * 86_400))
     job.drain()
 
 
