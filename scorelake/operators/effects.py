@@ -24,6 +24,7 @@ MAX_STEPS = 1000
 
 # The gradient of a level with billions of observations is only known to this share of their weight.
 _PRECISION = 1e-9
+_LEVEL_KEY = ["factor_no", "level_no"]
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,8 @@ def fit_effects(
     """
     levels = _number_levels(observations, factors)
     design = _encode(observations, levels, factors, outcome)
-    level_counts = dict(levels.groupBy("factor").count().collect())
-    sizes = {factor: level_counts.get(factor, 0) for factor in factors}
+    level_counts = dict(levels.groupBy("factor_no").count().collect())
+    sizes = {factor: level_counts.get(no, 0) for no, factor in enumerate(factors)}
     differentiate = _derivatives(design, sizes, family, penalty)
     store = step_store(observations.sparkSession)
 
@@ -84,13 +85,13 @@ def fit_effects(
         F.sum(response * response / curvature).alias("overlap_per_step"),
     ]
 
-    state = levels.drop("level").withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+    state = levels.select(*_LEVEL_KEY, F.lit(0.0).alias("effect"), F.lit(0.0).alias("direction"))
     for step_no in range(MAX_STEPS):
         slopes = store(differentiate(state))
         totals = slopes.agg(*summary).first()
         log.debug("Step %d: at most about %g from the optimum", step_no, totals.distance)
         if totals.distance <= tolerance:
-            return levels.join(slopes, ["factor", "level_no"]).select("factor", "level", "effect")
+            return levels.join(slopes, _LEVEL_KEY).select("factor", "level", "effect")
 
         # Take the Newton step along the direction, then turn to one that is conjugate to it.
         step = momentum = 0.0
@@ -100,8 +101,7 @@ def fit_effects(
             if abs(step) < limit:
                 momentum = (totals.overlap + step * totals.overlap_per_step) / totals.bend
         state = slopes.select(
-            "factor",
-            "level_no",
+            *_LEVEL_KEY,
             (effect + step * direction).alias("effect"),
             (momentum * direction - (gradient + step * response) / curvature).alias("direction"),
         )
@@ -110,8 +110,12 @@ def fit_effects(
 
 def _number_levels(observations: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Give each level a number, which is cheaper to join on. Storing the numbers fixes them."""
-    levels = observations.unpivot([], list(factors), "factor", "level").distinct()
-    return materialize(levels.withColumn("level_no", F.monotonically_increasing_id()))
+    levels = observations.select(F.posexplode(F.array(*factors)).alias("factor_no", "level"))
+    return materialize(
+        levels.distinct()
+        .withColumn("factor", F.get(F.lit(list(factors)), "factor_no"))
+        .withColumn("level_no", F.monotonically_increasing_id())
+    )
 
 
 def _encode(
@@ -138,7 +142,7 @@ def _derivatives(
     mean = family.mean(sum(F.col(f"{factor}_effect") for factor in factors))
     move = sum(F.col(f"{factor}_direction") for factor in factors)
     of_observation = [
-        F.array(*factors).alias("level_no"),
+        F.array(*factors).alias("level_nos"),
         (mean - F.col("outcome")).alias("gradient"),
         family.slope(mean).alias("curvature"),
         (family.slope(mean) * move).alias("response"),
@@ -148,26 +152,20 @@ def _derivatives(
         "curvature": F.lit(float(penalty)),
         "response": penalty * F.col("direction"),
     }
-    # The factor is summed as a number, because an aggregate of text would make Spark sort.
-    names = F.lit(list(factors))
-    of_penalty["factor"] = F.array_position(names, F.col("factor"))
     sums = [F.sum(name).alias(name) for name in ("effect", "direction", *of_penalty)]
 
     def differentiate(state: DataFrame) -> DataFrame:
         rows = design
-        for factor, level_count in factors.items():
-            side = state.where(F.col("factor") == factor).drop("factor")
+        for factor_no, (factor, level_count) in enumerate(factors.items()):
+            side = state.where(F.col("factor_no") == factor_no).drop("factor_no")
             side = side.toDF(factor, f"{factor}_effect", f"{factor}_direction")
             if level_count <= MAX_BROADCAST_LEVELS:
                 side = F.broadcast(side)
             rows = rows.join(side, factor)
-        parts = rows.select(*of_observation).withColumn("level_no", F.explode("level_no"))
-        return (
-            state.withColumns(of_penalty)
-            .unionByName(parts, allowMissingColumns=True)
-            .groupBy("level_no")
-            .agg(*sums)
-            .withColumn("factor", F.element_at(names, F.col("factor").cast("int")))
+        parts = rows.select(*of_observation).select(
+            F.posexplode("level_nos").alias(*_LEVEL_KEY), *of_penalty
         )
+        both = state.withColumns(of_penalty).unionByName(parts, allowMissingColumns=True)
+        return both.groupBy(*_LEVEL_KEY).agg(*sums)
 
     return differentiate

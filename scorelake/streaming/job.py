@@ -1,5 +1,6 @@
 """What all streams share: a file source, a checkpoint in the lake, and state kept on disk."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_start_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class StreamJob:
         if is_local(spark):
             # Streams cannot coalesce shuffle partitions, and each has a state store of its own.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with _defaults(spark, settings):
+        with _start_lock, _defaults(spark, settings):
             return writer.start(checkpointLocation=self.lake.stream_checkpoint(self.name))
 
 

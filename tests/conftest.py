@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from scorelake.operators import ordering
 from scorelake.session import local_session
 from scorelake.storage.lake import Lake
+from tests.answers import Answer, run_query
 from tests.tables import awkward_rows, write_tables
 
 
@@ -26,16 +28,39 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             " -XX:+UseParallelGC -XX:MetaspaceSize=512m"
         ),
     }
-    session = local_session(3, settings)
+    session = local_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def fine_slices(monkeypatch: pytest.MonkeyPatch) -> None:
+@pytest.fixture(scope="session", autouse=True)
+def fine_slices() -> Iterator[None]:
     """Cut even the small tables of the tests into many slices, as large tables would be."""
-    monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 1)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "MIN_ROWS_PER_SLICE", 1)
+        yield
+
+
+@pytest.fixture(scope="module")
+def answered(request: pytest.FixtureRequest, spark: SparkSession) -> dict[tuple, Future]:
+    """Run the queries of a module's selected tests side by side, as most of their time is idle."""
+    cases = [
+        item.callspec.params["answer"]
+        for item in request.session.items
+        if item.module is request.module and "answer" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (query, tables): pool.submit(run_query, spark, query, request.getfixturevalue(tables))
+            for query, tables in cases
+        }
+
+
+@pytest.fixture
+def answer(request: pytest.FixtureRequest, answered: dict[tuple, Future]) -> Answer:
+    """The answer that the `answers` mark asks for. A query's error is raised here."""
+    return answered[request.param].result()
 
 
 @pytest.fixture

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scorelake.modeling import queries
 from scorelake.operators import effects
 from scorelake.operators.components import connected_components
+from tests.answers import answers
 from tests.comparison import expected_rows, rows_of
 
 
@@ -39,11 +40,10 @@ def groups_by_search(links: list[set]) -> list[set]:
     return groups
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_value_added_is_the_ridge_optimum(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@answers(queries.teacher_value_added, on=["sample_dir", "awkward_dir"])
+def test_value_added_is_the_ridge_optimum(answer):
     rows = expected_rows(
-        data_dir,
+        answer.data_dir,
         "SELECT student_id, assessment_type, teacher_id, standard_score FROM results"
         " WHERE standard_score BETWEEN 0 AND 100",
     )
@@ -53,7 +53,7 @@ def test_value_added_is_the_ridge_optimum(spark, request, tables):
     ridge = design.T @ design + 5 * np.eye(len(columns))
     optimum = scores.mean() + np.linalg.solve(ridge, design.T @ (scores - scores.mean()))
 
-    teachers = rows_of(queries.teacher_value_added(spark, data_dir))
+    teachers = rows_of(answer.table)
     assert [teacher for teacher, *_ in teachers] == sorted({row[2] for row in rows})
     for teacher, count, average, adjusted in teachers:
         own = scores[design[:, columns[2, teacher]] == 1]
@@ -61,16 +61,17 @@ def test_value_added_is_the_ridge_optimum(spark, request, tables):
         assert adjusted == pytest.approx(optimum[columns[2, teacher]], rel=3e-4)
 
 
-def test_difficulty_is_the_rasch_optimum(spark, awkward_dir):
+@answers(queries.test_difficulty_calibration, on=["sample_dir", "awkward_dir"])
+def test_difficulty_is_the_rasch_optimum(answer):
     rows = expected_rows(
-        awkward_dir, "SELECT student_id, assessment_type, standard_score >= 55 FROM results"
+        answer.data_dir, "SELECT student_id, assessment_type, standard_score >= 55 FROM results"
     )
     rows = [row for row in rows if None not in row]
     design, columns = one_hot([row[:2] for row in rows])
     passed = np.array([row[2] for row in rows])
     chances = 1 / (1 + np.exp(-dense_logistic(design, passed)))
 
-    assessments = rows_of(queries.test_difficulty_calibration(spark, awkward_dir))
+    assessments = rows_of(answer.table)
     assert [assessment for assessment, *_ in assessments] == sorted({row[1] for row in rows})
     for assessment, count, passes, chance in assessments:
         own = passed[design[:, columns[1, assessment]] == 1]
@@ -107,13 +108,12 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark):
     assert rows_of(found) == sorted(expected)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_comparison_groups(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@answers(queries.teacher_comparison_groups, on=["sample_dir", "awkward_dir"])
+def test_comparison_groups(answer):
     teachers_of_students = [
         set(teachers)
         for (teachers,) in expected_rows(
-            data_dir,
+            answer.data_dir,
             "SELECT list(teacher_id) FROM raw_tests"
             " WHERE (student_id || teacher_id) IS NOT NULL GROUP BY student_id",
         )
@@ -123,4 +123,4 @@ def test_comparison_groups(spark, request, tables):
         for group in groups_by_search(teachers_of_students)
         for teacher in group
     ]
-    assert rows_of(queries.teacher_comparison_groups(spark, data_dir)) == sorted(expected)
+    assert rows_of(answer.table) == sorted(expected)

@@ -12,6 +12,7 @@ from scorelake.modeling import forecast, queries, risk, scores
 from scorelake.modeling.history import CUTOFF, is_history
 from scorelake.storage.scratch import materialize
 from scorelake.warehouse.results import with_exam_date
+from tests.answers import answers
 from tests.comparison import assert_same_rows, expected_rows, rows_of
 
 HISTORY = "standard_score BETWEEN 0 AND 100 AND exam_date < DATE '2024-08-01'"
@@ -23,9 +24,10 @@ def evaluation(lake, model: str):
     return lake.spark.read.parquet(f"{lake.model(model)}/evaluation").first()
 
 
-def test_predicted_scores_beat_each_students_past_mean(spark, medium_dir, lake):
-    predictions = queries.score_prediction(spark, medium_dir, lake)
-    predicted = dict(rows_of(predictions.select("row_id", "predicted_score")))
+@answers(queries.score_prediction, on=["medium_dir"])
+def test_predicted_scores_beat_each_students_past_mean(spark, medium_dir, answer):
+    lake = answer.lake
+    predicted = dict(rows_of(answer.table.select(["row_id", "predicted_score"])))
     targets = expected_rows(
         medium_dir,
         f"""SELECT row_id, standard_score,
@@ -44,20 +46,21 @@ def test_predicted_scores_beat_each_students_past_mean(spark, medium_dir, lake):
     assert dict(rows_of(again.select("row_id", "predicted_score"))) == predicted
 
 
-def test_every_result_of_the_target_year_gets_a_prediction(spark, awkward_dir):
-    predictions = rows_of(queries.score_prediction(spark, awkward_dir))
+@answers(queries.score_prediction, on=["awkward_dir"])
+def test_every_result_of_the_target_year_gets_a_prediction(answer):
+    predictions = rows_of(answer.table)
     assert [row[:4] for row in predictions] == expected_rows(
-        awkward_dir,
+        answer.data_dir,
         "SELECT row_id, student_id, assessment_type, standard_score FROM results"
         f" WHERE {TARGET_YEAR}",
     )
     assert all(0 <= row[4] <= 100 for row in predictions)
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
-def test_risks(spark, request, lake, tables):
-    data_dir = request.getfixturevalue(tables)
-    students = rows_of(queries.at_risk_students(spark, data_dir, lake))
+@answers(queries.at_risk_students, on=["medium_dir", "awkward_dir"])
+def test_risks(spark, medium_dir, answer):
+    data_dir, lake = answer.data_dir, answer.lake
+    students = rows_of(answer.table)
     facts = expected_rows(
         data_dir,
         f"""SELECT student_id, count(*) FILTER ({HISTORY}) AS n,
@@ -67,7 +70,7 @@ def test_risks(spark, request, lake, tables):
     )
     assert_same_rows([row[:4] for row in students], facts)
     assert all(0 <= row[4] <= 1 for row in students)
-    if tables == "medium_dir":
+    if data_dir == medium_dir:
         assessed = [row[2:] for row in students if row[3] is not None]
         model_error = mean((chance - failed) ** 2 for _, failed, chance in assessed)
         baseline_error = mean((share - failed) ** 2 for share, failed, _ in assessed)
@@ -77,10 +80,10 @@ def test_risks(spark, request, lake, tables):
         assert risk.RiskModel.load(spark, lake.model("risk")) != risk.RiskModel()
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
-def test_school_forecasts(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    schools = rows_of(queries.school_outcome_forecast(spark, data_dir))
+@answers(queries.school_outcome_forecast, on=["medium_dir", "awkward_dir"])
+def test_school_forecasts(medium_dir, answer):
+    data_dir = answer.data_dir
+    schools = rows_of(answer.table)
     facts = expected_rows(
         data_dir,
         f"""SELECT school_id,
@@ -91,7 +94,7 @@ def test_school_forecasts(spark, request, tables):
     )
     assert_same_rows([row[:3] for row in schools], [row[:3] for row in facts])
     assert all(0 <= low <= score <= high <= 100 for *_, score, low, high in schools)
-    if tables == "medium_dir":
+    if data_dir == medium_dir:
         assessed = [row[1:] for row, (*_, size) in zip(schools, facts, strict=True) if size >= 30]
         baseline_error = mean(abs(last - actual) for last, actual, *_ in assessed)
         model_error = mean(abs(score - actual) for _, actual, score, *_ in assessed)
@@ -99,10 +102,10 @@ def test_school_forecasts(spark, request, tables):
         assert 0.7 <= mean(low <= actual <= high for _, actual, _, low, high in assessed) <= 0.93
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
-def test_recommendations_are_the_lowest_of_all_courses(spark, request, lake, tables):
-    data_dir = request.getfixturevalue(tables)
-    recommended = rows_of(queries.learning_recommendations(spark, data_dir, lake))
+@answers(queries.learning_recommendations, on=["medium_dir", "awkward_dir"])
+def test_recommendations_are_the_lowest_of_all_courses(spark, medium_dir, answer):
+    data_dir, lake = answer.data_dir, answer.lake
+    recommended = rows_of(answer.table)
     of_courses = (
         "FROM results JOIN courses USING (assessment_type)"
         " WHERE (student_id || course_name) IS NOT NULL AND"
@@ -123,7 +126,7 @@ def test_recommendations_are_the_lowest_of_all_courses(spark, request, lake, tab
         for priority, (score, course) in enumerate(sorted(options)[:2], start=1)
     ]
 
-    if tables == "medium_dir":
+    if data_dir == medium_dir:
         means = defaultdict(dict)
         columns = "student_id, course_name, avg(standard_score)"
         statement = f"SELECT {columns} {of_courses} {TARGET_SCORES} GROUP BY ALL"
@@ -137,6 +140,20 @@ def test_recommendations_are_the_lowest_of_all_courses(spark, request, lake, tab
         assert len(was_weak) > 1000 and mean(was_weak) > 0.66
 
 
+@answers(
+    queries.score_prediction,
+    queries.at_risk_students,
+    queries.school_outcome_forecast,
+    queries.learning_recommendations,
+    queries.teacher_value_added,
+    queries.test_difficulty_calibration,
+    queries.teacher_comparison_groups,
+    on=["empty_dir"],
+)
+def test_models_of_no_results_are_empty(answer):
+    assert answer.table.num_rows == 0
+
+
 def test_scores_after_the_cutoff_change_no_model(spark, sample_dir, lake):
     real = materialize(read_clean(spark, sample_dir, TESTS))
     score = F.col("standard_score")
