@@ -25,7 +25,7 @@ def _record(lake: Lake, table: AuditTable, rows: DataFrame) -> DataFrame:
 def audit_stage_counts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Account for every input row of silver per entity, and record the totals in the ledger."""
     with Ledger(lake or Lake.scratch(spark), FIRST_RUN).stage(SILVER_STAGE) as outcome:
-        counts = materialize(account_for_rows(clean_tables(read_all_raw(spark, data_dir))))
+        counts = materialize(account_for_rows(read_all_raw(spark, data_dir)))
         outcome.count_split(*counts.agg(F.sum("record_count"), F.sum("invalid_count")).first())
         outcome.row_count = outcome.record_count
     return counts.select(F.lit(FIRST_RUN).alias("run_id"), F.lit(SILVER_STAGE).alias("stage"), "*")

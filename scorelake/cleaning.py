@@ -15,9 +15,8 @@ from scorelake.sources.tables import read_raw
 
 @dataclass(frozen=True)
 class Cleaned:
-    """An entity's rows as delivered, those that silver keeps, and those rejected."""
+    """The rows of an entity that silver keeps, and those that it rejects."""
 
-    delivered: DataFrame
     kept: DataFrame
     rejected: DataFrame
 
@@ -26,7 +25,7 @@ def clean_table(rows: DataFrame, entity: Entity) -> Cleaned:
     """Clean a typed table of an entity. Its headers are standardised, and extra columns stay."""
     rows = rename_columns(rows, lambda header: standard_header(header, HEADER_ALIASES))
     valid, rejected = split_valid(rows, [entity.id_column] if entity.id_column else [])
-    return Cleaned(delivered=rows, kept=drop_repeats(valid), rejected=rejected)
+    return Cleaned(kept=drop_repeats(valid), rejected=rejected)
 
 
 def clean_tables(tables: Mapping[str, DataFrame]) -> dict[str, Cleaned]:
@@ -40,13 +39,13 @@ def read_clean(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return clean_table(read_raw(spark, data_dir, entity), entity).kept
 
 
-def account_for_rows(cleaned: Mapping[str, Cleaned]) -> DataFrame:
+def account_for_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Return one row per entity that splits its input into invalid, repeated and kept rows."""
     sizes = union_all(
         rows.agg(F.lit(entity).alias("entity"), F.count("*").alias(name))
-        for entity, parts in cleaned.items()
+        for entity, parts in clean_tables(tables).items()
         for name, rows in (
-            ("record_count", parts.delivered),
+            ("record_count", tables[entity]),
             ("invalid_count", parts.rejected),
             ("row_count", parts.kept),
         )

@@ -8,6 +8,7 @@ Both operators read their input more than once, so give them a stored table, or
 cheap to derive from one and gives the same rows each time.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -92,22 +93,24 @@ def number_rows(
     name: str,
     *,
     start: int = 1,
-    slices: Slices | None = None,
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add a bigint column that numbers all rows without gaps, in the given order.
 
-    The numbers do not depend on how the input is split. ``slices`` may be passed where a prefix of
-    ``order`` can be sampled more cheaply from another frame, such as one side of a join.
+    The numbers do not depend on how the input is split. To number the result of joins with small
+    tables, pass the joins as ``expand`` and the order of one row's matches as ``then_by``. The rows
+    are then shuffled before the joins widen and multiply them.
     """
-    slices = slices or Slices(rows, order)
+    slices = Slices(rows, order)
     sliced = slices.assign(rows, _SLICE)
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())  # At most MAX_SLICES rows.
+    sizes = dict(expand(sliced).groupBy(_SLICE).count().collect())  # At most MAX_SLICES rows.
     offsets = list(accumulate((sizes.get(i, 0) for i in range(slices.count)), initial=start - 1))
-    offset = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), _SLICE)
-    within_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*map(column, order)))
+    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), _SLICE)
+    within_slice = Window.partitionBy(_SLICE).orderBy(*map(column, [*order, *then_by]))
     # Dealing the slices out in turn loads the tasks more evenly than hashing them would.
-    dealt = sliced.repartitionById(slices.tasks, F.col(_SLICE))
-    return dealt.withColumn(name, offset + within_slice).drop(_SLICE)
+    dealt = expand(sliced.repartitionById(slices.tasks, F.col(_SLICE)))
+    return dealt.withColumn(name, offset + F.row_number().over(within_slice)).drop(_SLICE)
 
 
 @dataclass(frozen=True)

@@ -1,22 +1,32 @@
 """The queries stated once more in plain DuckDB SQL, without any regard for scale.
 
 Each statement lies in the ``sql`` folder beside its query, under the query's name. They document
-exactly what a query returns, and the tests compare the Spark jobs with them.
+exactly what a query returns, and the tests compare the Spark jobs with them. Where SQL can state
+only part of a query, such as the input of a model, that part lies in ``sql/parts``.
 """
 
 import inspect
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 _SHARED_TABLES = Path(__file__).parent / "sql" / "shared_tables.sql"
 
 
 def plain_sql(query: Callable) -> str | None:
     """Return the statement of a query over the delivered tables, or None if SQL cannot state it."""
-    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return with_shared_tables(statement.read_text()) if statement.exists() else None
+    path = _sql_folder(query) / f"{query.__name__}.sql"
+    return _with_shared_tables(path) if path.exists() else None
 
 
-def with_shared_tables(statement: str) -> str:
-    """Put the definitions of the silver entities, the facts and so on before a statement."""
-    return f"{_SHARED_TABLES.read_text()}\nSELECT * FROM (\n{statement})"
+def part_sql(queries: ModuleType, name: str) -> str:
+    """Return one of the partial statements beside a module of queries."""
+    return _with_shared_tables(_sql_folder(queries) / "parts" / f"{name}.sql")
+
+
+def _sql_folder(code: Callable | ModuleType) -> Path:
+    return Path(inspect.getfile(code)).parent / "sql"
+
+
+def _with_shared_tables(path: Path) -> str:
+    return f"{_SHARED_TABLES.read_text()}\nSELECT * FROM (\n{path.read_text()})"

@@ -99,6 +99,12 @@ flagged_rows AS (
     UNION ALL SELECT 'teachers', row_id FROM checked_teachers WHERE incomplete OR duplicated
     UNION ALL SELECT 'tests', row_id FROM badly_dated
 ),
+split_results AS (
+    SELECT *, standard_score BETWEEN 0 AND 100 AS on_scale,
+           on_scale AND exam_date < DATE '2024-08-01' AS is_history,
+           exam_date BETWEEN DATE '2024-08-01' AND DATE '2025-07-31' AS in_target_year
+    FROM results
+),
 sheets AS (
     SELECT *, CASE WHEN entity IS NULL THEN 'skipped'
                    WHEN sheet_index < max(sheet_index) OVER (PARTITION BY workbook_id, entity)

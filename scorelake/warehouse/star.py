@@ -24,7 +24,7 @@ from scorelake.model import (
 )
 from scorelake.operators.cleanse import OnMissing, data_columns, has_columns, position_columns
 from scorelake.operators.joins import LEFT_SUFFIX, RIGHT_SUFFIX, enrich, lookup
-from scorelake.operators.ordering import Slices, number_rows
+from scorelake.operators.ordering import number_rows
 
 FACT_TESTS = "fact_tests"
 FACT_TEST_RESULTS = "fact_test_results"
@@ -80,17 +80,21 @@ def build_fact_tests(
         *map(column, data_columns(test_details)),
         F.struct(*map(column, position_columns(test_details))).alias("_detail_position"),
     )
+
+    def with_matches(results: DataFrame) -> DataFrame:
+        facts = enrich(results, details, "assessment_type")
+        level = _side(facts, LEVEL_ID, LEFT_SUFFIX)
+        levels = dim_grading_group.select(F.col(LEVEL_ID).alias(level), DIM_GRADING_GROUP.key)
+        return lookup(facts, levels, [level])
+
     # Copies of the position columns, which no clash with a detail column can rename.
     position = {f"_position_{i}": column(name) for i, name in enumerate(position_columns(tests))}
-    results = tests.withColumns(position)
-    facts = enrich(results, details, "assessment_type")
-    level = _side(facts, LEVEL_ID, LEFT_SUFFIX)
-    levels = dim_grading_group.select(F.col(LEVEL_ID).alias(level), DIM_GRADING_GROUP.key)
     return number_rows(
-        lookup(facts, levels, [level]),
-        [*position, "_detail_position", DIM_GRADING_GROUP.key],
+        tests.withColumns(position),
+        list(position),
         "fact_test_key",
-        slices=Slices(results, list(position)),
+        expand=with_matches,
+        then_by=["_detail_position", DIM_GRADING_GROUP.key],
     ).drop(*position, "_detail_position")
 
 

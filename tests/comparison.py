@@ -9,16 +9,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scorelake.plain_sql import plain_sql, with_shared_tables
+from scorelake.plain_sql import plain_sql
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """Return an in-process DuckDB connection with a view for each delivered table."""
-    connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(path.stem)
-    return connection
+def expected_table(data_dir: str, statement: str) -> pa.Table:
+    """Run a statement in an in-process DuckDB that has a view for each delivered table."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -34,12 +34,6 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [key(value) for value in row])
 
 
-def expected_table(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement that may use the shared tables of the plain SQL statements."""
-    with connect(data_dir) as connection:
-        return connection.sql(with_shared_tables(statement)).to_arrow_table()
-
-
 def expected_rows(data_dir: str, statement: str) -> list[tuple]:
     """Return the sorted rows of `expected_table`."""
     return rows_of(expected_table(data_dir, statement))
@@ -60,8 +54,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def assert_matches_sql(actual: pa.Table, query, data_dir: str) -> None:
     """Assert that a query's result has the columns, types and rows of its plain SQL statement."""
-    with connect(data_dir) as connection:
-        expected = connection.sql(plain_sql(query)).to_arrow_table()
+    expected = expected_table(data_dir, plain_sql(query))
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert_same_rows(rows_of(actual), rows_of(expected))

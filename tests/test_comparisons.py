@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scorelake.modeling import queries
 from scorelake.operators import effects
 from scorelake.operators.components import connected_components
+from scorelake.plain_sql import part_sql
 from tests.answers import answers
 from tests.comparison import expected_rows, rows_of
 
@@ -42,12 +43,8 @@ def groups_by_search(links: list[set]) -> list[set]:
 
 @answers(queries.teacher_value_added, on=["sample_dir", "awkward_dir"])
 def test_value_added_is_the_ridge_optimum(answer):
-    rows = expected_rows(
-        answer.data_dir,
-        "SELECT student_id, assessment_type, teacher_id, standard_score FROM results"
-        " WHERE standard_score BETWEEN 0 AND 100",
-    )
-    rows = [row for row in rows if None not in row]
+    rows = expected_rows(answer.data_dir, part_sql(queries, "modelled_scores"))
+    rows = [row for row in rows if None not in row and 0 <= row[3] <= 100]
     design, columns = one_hot([row[:3] for row in rows])
     scores = np.array([row[3] for row in rows])
     ridge = design.T @ design + 5 * np.eye(len(columns))
@@ -63,12 +60,9 @@ def test_value_added_is_the_ridge_optimum(answer):
 
 @answers(queries.test_difficulty_calibration, on=["sample_dir", "awkward_dir"])
 def test_difficulty_is_the_rasch_optimum(answer):
-    rows = expected_rows(
-        answer.data_dir, "SELECT student_id, assessment_type, standard_score >= 55 FROM results"
-    )
-    rows = [row for row in rows if None not in row]
+    rows = expected_rows(answer.data_dir, part_sql(queries, "modelled_scores"))
     design, columns = one_hot([row[:2] for row in rows])
-    passed = np.array([row[2] for row in rows])
+    passed = np.array([row[3] >= 55 for row in rows])
     chances = 1 / (1 + np.exp(-dense_logistic(design, passed)))
 
     assessments = rows_of(answer.table)
@@ -110,14 +104,8 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark):
 
 @answers(queries.teacher_comparison_groups, on=["sample_dir", "awkward_dir"])
 def test_comparison_groups(answer):
-    teachers_of_students = [
-        set(teachers)
-        for (teachers,) in expected_rows(
-            answer.data_dir,
-            "SELECT list(teacher_id) FROM raw_tests"
-            " WHERE (student_id || teacher_id) IS NOT NULL GROUP BY student_id",
-        )
-    ]
+    lists = expected_rows(answer.data_dir, part_sql(queries, "teachers_per_student"))
+    teachers_of_students = [set(teachers) for (teachers,) in lists]
     expected = [
         (teacher, min(group), len(group), sum(own <= group for own in teachers_of_students))
         for group in groups_by_search(teachers_of_students)

@@ -5,7 +5,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from scorelake.quality.queries import quarantine_review_sample
+from scorelake.plain_sql import part_sql
+from scorelake.quality import queries as quality_queries
 from scorelake.quality.results import sample_per_group
 from scorelake.reports import estimates, queries
 from tests.comparison import expected_rows, rows_of
@@ -25,9 +26,9 @@ def assert_percentiles_are_close(estimated: list[tuple], scores: list[tuple]) ->
 
 
 def test_percentiles_of_awkward_rows(spark, awkward_dir):
-    scores = expected_rows(awkward_dir, "SELECT assessment_type, standard_score FROM results")
+    scores = expected_rows(awkward_dir, part_sql(queries, "scores_per_assessment"))
     estimated = rows_of(queries.approx_score_percentiles(spark, awkward_dir))
-    assert_percentiles_are_close(estimated, [pair for pair in scores if None not in pair])
+    assert_percentiles_are_close(estimated, scores)
 
 
 def test_percentiles_of_many_different_scores(spark):
@@ -38,12 +39,8 @@ def test_percentiles_of_many_different_scores(spark):
 
 
 def test_small_distinct_counts_are_exact(spark, awkward_dir):
-    assert rows_of(queries.approx_distinct_students(spark, awkward_dir)) == expected_rows(
-        awkward_dir,
-        "SELECT school_id, school_year, count(*), count(DISTINCT student_id) FROM raw_tests"
-        " WHERE (student_id || school_id || school_year) IS NOT NULL"
-        " GROUP BY CUBE (school_id, school_year)",
-    )
+    exact = expected_rows(awkward_dir, part_sql(queries, "exact_distinct_students"))
+    assert rows_of(queries.approx_distinct_students(spark, awkward_dir)) == exact
 
 
 def test_large_distinct_counts_are_close_and_unmoved_by_repeats(spark):
@@ -57,12 +54,8 @@ def test_large_distinct_counts_are_close_and_unmoved_by_repeats(spark):
 
 
 def test_the_sample_holds_up_to_five_flagged_results_per_school(spark, awkward_dir):
-    flagged = expected_rows(
-        awkward_dir,
-        "SELECT school_id, count(*) OVER (PARTITION BY school_id), row_id, assessment_date"
-        " FROM badly_dated",
-    )
-    sample = rows_of(quarantine_review_sample(spark, awkward_dir))
+    flagged = expected_rows(awkward_dir, part_sql(quality_queries, "badly_dated_per_school"))
+    sample = rows_of(quality_queries.quarantine_review_sample(spark, awkward_dir))
     drawn = {(school_id, *rest) for school_id, _, *rest in sample}
     assert len(drawn) == len(sample) and drawn <= set(flagged)
     assert {row[:2] for row in sample} == {

@@ -1,9 +1,13 @@
 """Row numbers and running aggregates must equal plain windows, without their skew."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from scorelake.operators import ordering
+from scorelake.operators.joins import lookup
 from scorelake.operators.ordering import (
     Slices,
     max_before,
@@ -45,12 +49,21 @@ def test_numbering_no_rows(skewed):
     assert number_rows(skewed.limit(0), ["position"], "key").count() == 0
 
 
-def test_numbering_with_as_many_slices_as_a_large_cluster_would_use(skewed):
-    slices = Slices(skewed, ["position"], count=1_000_000)
-    numbered = number_rows(skewed.select("position"), ["position"], "key", slices=slices)
+def test_numbering_with_as_many_slices_as_a_large_cluster_would_use(skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "Slices", partial(Slices, count=1_000_000))
+    numbered = number_rows(skewed.select("position"), ["position"], "key")
     assert [key for _, key in rows_of(numbered)] == list(range(1, 5001))
 
 
+def test_joined_rows_are_numbered_without_shuffling_the_joined_columns(spark):
+    matches = spark.sql("VALUES (1L, 'b'), (1L, 'a'), (2L, 'c') AS t(id, match)")
+    join = partial(lookup, table=matches, keys=["id"])
+    numbered = number_rows(spark.range(3), ["id"], "key", expand=join, then_by=["match"])
+    plan = plan_of(numbered)
+    assert plan.count("- Exchange") == 1 and plan.index("Join") < plan.index("- Exchange")
+    assert rows_of(numbered) == [(0, None, 1), (1, "a", 2), (1, "b", 3), (2, "c", 4)]
+
+
 def test_slices_split_a_hot_group_evenly(skewed):
     sliced = Slices(skewed, ["group", "position"], count=10).assign(skewed, "slice")
     sizes = dict(rows_of(sliced.groupBy("slice").count()))

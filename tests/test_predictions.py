@@ -10,14 +10,15 @@ from scorelake.cleaning import read_clean
 from scorelake.model import TEST_DETAILS, TESTS
 from scorelake.modeling import forecast, queries, risk, scores
 from scorelake.modeling.history import CUTOFF, is_history
+from scorelake.plain_sql import part_sql
 from scorelake.storage.scratch import materialize
 from scorelake.warehouse.results import with_exam_date
 from tests.answers import answers
 from tests.comparison import assert_same_rows, expected_rows, rows_of
 
-HISTORY = "standard_score BETWEEN 0 AND 100 AND exam_date < DATE '2024-08-01'"
-TARGET_YEAR = "exam_date BETWEEN DATE '2024-08-01' AND DATE '2025-07-31'"
-TARGET_SCORES = f"standard_score BETWEEN 0 AND 100 AND {TARGET_YEAR}"
+
+def expected(data_dir: str, part: str) -> list[tuple]:
+    return expected_rows(data_dir, part_sql(queries, part))
 
 
 def evaluation(lake, model: str):
@@ -28,14 +29,11 @@ def evaluation(lake, model: str):
 def test_predicted_scores_beat_each_students_past_mean(spark, medium_dir, answer):
     lake = answer.lake
     predicted = dict(rows_of(answer.table.select(["row_id", "predicted_score"])))
-    targets = expected_rows(
-        medium_dir,
-        f"""SELECT row_id, standard_score,
-                   coalesce(past, (SELECT avg(standard_score) FROM results WHERE {HISTORY}))
-            FROM results LEFT JOIN (SELECT student_id, avg(standard_score) AS past FROM results
-                                    WHERE {HISTORY} GROUP BY ALL) USING (student_id)
-            WHERE {TARGET_SCORES}""",
-    )
+    targets = [
+        (row_id, score, past)
+        for row_id, *_, score, past in expected(medium_dir, "target_results")
+        if score is not None and 0 <= score <= 100
+    ]
     model_error = mean((predicted[row_id] - score) ** 2 for row_id, score, _ in targets) ** 0.5
     baseline_error = mean((past - score) ** 2 for _, score, past in targets) ** 0.5
     assert model_error < 0.9 * baseline_error
@@ -49,11 +47,8 @@ def test_predicted_scores_beat_each_students_past_mean(spark, medium_dir, answer
 @answers(queries.score_prediction, on=["awkward_dir"])
 def test_every_result_of_the_target_year_gets_a_prediction(answer):
     predictions = rows_of(answer.table)
-    assert [row[:4] for row in predictions] == expected_rows(
-        answer.data_dir,
-        "SELECT row_id, student_id, assessment_type, standard_score FROM results"
-        f" WHERE {TARGET_YEAR}",
-    )
+    targets = expected(answer.data_dir, "target_results")
+    assert [row[:4] for row in predictions] == [row[:4] for row in targets]
     assert all(0 <= row[4] <= 100 for row in predictions)
 
 
@@ -61,13 +56,7 @@ def test_every_result_of_the_target_year_gets_a_prediction(answer):
 def test_risks(spark, medium_dir, answer):
     data_dir, lake = answer.data_dir, answer.lake
     students = rows_of(answer.table)
-    facts = expected_rows(
-        data_dir,
-        f"""SELECT student_id, count(*) FILTER ({HISTORY}) AS n,
-                   count(*) FILTER ({HISTORY} AND standard_score < 55) / n,
-                   avg(standard_score) FILTER ({TARGET_SCORES}) < 55
-            FROM results WHERE student_id IS NOT NULL GROUP BY student_id HAVING n > 0""",
-    )
+    facts = expected(data_dir, "student_outcomes")
     assert_same_rows([row[:4] for row in students], facts)
     assert all(0 <= row[4] <= 1 for row in students)
     if data_dir == medium_dir:
@@ -84,14 +73,7 @@ def test_risks(spark, medium_dir, answer):
 def test_school_forecasts(medium_dir, answer):
     data_dir = answer.data_dir
     schools = rows_of(answer.table)
-    facts = expected_rows(
-        data_dir,
-        f"""SELECT school_id,
-                   coalesce(avg(standard_score) FILTER ({HISTORY} AND exam_date >= '2023-08-01'),
-                            avg(standard_score) FILTER ({HISTORY})) AS last,
-                   avg(standard_score) FILTER ({TARGET_SCORES}), count(*) FILTER ({TARGET_SCORES})
-            FROM results WHERE school_id IS NOT NULL GROUP BY school_id HAVING last IS NOT NULL""",
-    )
+    facts = expected(data_dir, "school_outcomes")
     assert_same_rows([row[:3] for row in schools], [row[:3] for row in facts])
     assert all(0 <= low <= score <= high <= 100 for *_, score, low, high in schools)
     if data_dir == medium_dir:
@@ -106,11 +88,8 @@ def test_school_forecasts(medium_dir, answer):
 def test_recommendations_are_the_lowest_of_all_courses(spark, medium_dir, answer):
     data_dir, lake = answer.data_dir, answer.lake
     recommended = rows_of(answer.table)
-    of_courses = (
-        "FROM results JOIN courses USING (assessment_type)"
-        " WHERE (student_id || course_name) IS NOT NULL AND"
-    )
-    taken = expected_rows(data_dir, f"SELECT student_id, course_name {of_courses} {HISTORY}")
+    outcomes = expected(data_dir, "course_outcomes")
+    taken = [(student, course) for student, course, in_history, _ in outcomes if in_history]
     students, courses = map(set, zip(*taken, strict=True))
     every_pair = spark.createDataFrame(
         [(student, course) for student in students for course in courses],
@@ -128,10 +107,9 @@ def test_recommendations_are_the_lowest_of_all_courses(spark, medium_dir, answer
 
     if data_dir == medium_dir:
         means = defaultdict(dict)
-        columns = "student_id, course_name, avg(standard_score)"
-        statement = f"SELECT {columns} {of_courses} {TARGET_SCORES} GROUP BY ALL"
-        for student, course, score in expected_rows(data_dir, statement):
-            means[student][course] = score
+        for student, course, _, score in outcomes:
+            if score is not None:
+                means[student][course] = score
         was_weak = [
             means[student][course] < mean(means[student].values())
             for student, priority, course, _ in recommended
