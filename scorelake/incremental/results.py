@@ -37,12 +37,14 @@ def append_results(lake: Lake, batch: DataFrame, load_year: int, run_id: str) ->
         stored = table.read()
         distinct = drop_repeats(nan_to_null(batch).select("row_id", "received_at", *TESTS.columns))
         digested = distinct.withColumn("digest", row_digest(distinct, list(TESTS.columns)))
-        with temporary(lake.spark, digested) as incoming:
-            known = stored.select("digest").join(incoming, "digest", "semi")
-            with temporary(lake.spark, incoming.join(known, "digest", "anti")) as new:
-                start = next_key(stored, "result_key")
-                keyed = number_rows(new, ["row_id"], "result_key", start=start)
-                added = table.commit(keyed.withColumn("load_year", F.lit(load_year)))
+        digests = stored.select("digest")
+        with (
+            temporary(lake.spark, digested) as incoming,
+            temporary(lake.spark, digests.join(incoming, "digest", "semi")) as known,
+        ):
+            new = incoming.join(known, "digest", "anti")
+            keyed = number_rows(new, ["row_id"], "result_key", start=next_key(stored, "result_key"))
+            added = table.commit(keyed.withColumn("load_year", F.lit(load_year)))
         outcome.row_count = added.count()
     return outcome
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorelake.model import TESTS
 from scorelake.operators.frames import one_row
 from scorelake.sources.tables import raw_schema
+from scorelake.storage.files import write_parquet
 
 _FOLDER = "school_year_label"
 
@@ -34,13 +35,19 @@ class ResultsByYear:
 
     def write(self, results: DataFrame) -> None:
         """Replace the whole table. Rows are not shuffled by year, so tasks share a large one."""
-        labelled = results.withColumn(_FOLDER, _label(F.col("school_year")))
-        labelled.write.parquet(self.path, mode="overwrite", partitionBy=_FOLDER)
+        self._overwrite(results, "static")
 
     def reload(self, results: DataFrame, school_year: str | None) -> None:
-        """Replace one year with its rows in ``results``, even with none. Other files stay."""
+        """Replace one year with its rows in ``results``, even with none. Other years' files stay.
+
+        The old files are only replaced once all new ones are written.
+        """
         rows = results.where(F.col("school_year").eqNullSafe(school_year))
-        rows.write.parquet(f"{self.path}/{_FOLDER}={self._label_of(school_year)}", mode="overwrite")
+        if rows.isEmpty():
+            # A dynamic overwrite only touches the folders that it has rows for.
+            write_parquet(rows.limit(0), f"{self.path}/{_FOLDER}={self._label_of(school_year)}")
+        else:
+            self._overwrite(rows, "dynamic")
 
     def read(self, *school_years: str | None) -> DataFrame:
         """Return the results of all years, or read just the folders of the given ones."""
@@ -49,5 +56,9 @@ class ResultsByYear:
             rows = rows.where(F.col(_FOLDER).isin([self._label_of(year) for year in school_years]))
         return rows.drop(_FOLDER)
 
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.withColumn(_FOLDER, _label(F.col("school_year"))).write.partitionBy(_FOLDER)
+        writer.option("partitionOverwriteMode", mode).parquet(self.path, mode="overwrite")
+
     def _label_of(self, school_year: str | None) -> str:
         return one_row(self.spark, label=_label(F.lit(school_year).cast("string"))).first().label

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from scorelake.storage.lake import Lake
+from tests.comparison import plan_of
 
 
 @dataclass(frozen=True)
@@ -19,13 +20,15 @@ class Answer:
     data_dir: str
     lake: Lake
     table: pa.Table
+    plan: str
 
 
 def run_query(spark: SparkSession, query: Callable, data_dir: str) -> Answer:
     """Run a query in a lake of its own."""
     lake = Lake.scratch(spark)
     arguments = {"lake": lake} if "lake" in signature(query).parameters else {}
-    return Answer(query, data_dir, lake, query(spark, data_dir, **arguments).toArrow())
+    result = query(spark, data_dir, **arguments)
+    return Answer(query, data_dir, lake, result.toArrow(), plan_of(result))
 
 
 def answers(*queries: Callable, on: Sequence[str]) -> pytest.MarkDecorator:

@@ -1,8 +1,6 @@
 """Comparing a Spark result with DuckDB's."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -62,6 +60,4 @@ def assert_matches_sql(actual: pa.Table, query, data_dir: str) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     """Return the physical plan; after an action on these very rows, the one that finally ran."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()

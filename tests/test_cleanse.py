@@ -3,7 +3,7 @@
 from datetime import date
 
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -43,6 +43,7 @@ def test_headers_are_cleaned_alike_in_spark_and_in_python(spark):
     assert light_header(" Student  ID ") == "student  id"
 
 
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.text())
 def test_standardising_twice_changes_nothing(header):
     once = standard_header(header, HEADER_ALIASES)

@@ -2,6 +2,9 @@
 
 from datetime import date, datetime
 
+import pytest
+from pyspark.errors import PySparkException
+
 from scorelake.audit.tables import RUNS
 from scorelake.incremental import results, students
 from scorelake.incremental.batches import yearly_batches
@@ -84,3 +87,14 @@ def test_reloading_a_year_leaves_the_files_of_the_others(spark, tmp_path):
     assert rows_of(table.read().select("row_id")) == [(0,), (2,), (3,), (5,), (10,)]
     assert rows_of(table.read("", "2024/25").select("row_id")) == [(3,), (10,)]
     assert untouched and sorted(tmp_path.glob("*2023*/*")) == untouched
+
+
+def test_a_reload_that_fails_midway_keeps_the_old_year(spark, tmp_path):
+    table = ResultsByYear(spark, str(tmp_path))
+    table.write(sent(spark, result(1)))
+    failing = spark.range(0, 9, 1, 9).selectExpr(
+        "if(id < 8, id, raise_error('stop')) row_id", "'2023/24' school_year"
+    )
+    with pytest.raises(PySparkException):
+        table.reload(failing, "2023/24")
+    assert rows_of(table.read().select("row_id")) == [(1,)]
