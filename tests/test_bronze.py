@@ -130,6 +130,13 @@ def test_a_missing_source_fails_and_is_audited(lake, tmp_path):
     assert "absent" in record.error_message
 
 
+def test_two_files_with_one_id_are_refused(lake, tmp_path):
+    for name in ("workbook-7--a.xlsx", "workbook-7--b.xlsx"):
+        (tmp_path / name).write_bytes(TWO_ROWS)
+    with pytest.raises(ValueError, match="workbook id 7"):
+        bronze.ingest_workbooks(lake, str(tmp_path), "run")
+
+
 def test_a_stream_lists_each_unreadable_file_once(lake, tmp_path):
     for name, content in {"empty.xlsx": b"", "cut.xlsx": TWO_ROWS[:99], "a.xlsx": TWO_ROWS}.items():
         (tmp_path / name).write_bytes(content)
