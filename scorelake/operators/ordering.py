@@ -27,6 +27,7 @@ MIN_ROWS_PER_SLICE = 2_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
+_WHOLE = "_whole"
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -158,8 +159,12 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates per group, as a window would, with large groups split over tasks.
 
-    Null is a value of ``group`` like any other, and sorts first in ``order``.
+    Null is a value of ``group`` like any other, and sorts first in ``order``. Without any group
+    columns, all rows form one group.
     """
+    if not group:
+        as_one = rows.withColumn(_WHOLE, F.lit(0))
+        return with_running(as_one, [_WHOLE], order, columns).drop(_WHOLE)
     slices = Slices(rows, [*group, *order])
     piece = [*group, _SLICE]
     carried = {name: f"_carried_{name}" for name in columns}
