@@ -1,9 +1,9 @@
 """A generative model of how voters behave, which turns their votes into probabilities.
 
-The true label is hidden. Given it, the voters form a tree in which each one's chance of voting also
-depends on its parent's vote, so voters that copy each other are not counted twice. The tree (Chow
-and Liu, 1968) and the chances are learned together by expectation maximisation. This is data
-programming (Ratner et al., 2016); known labels help, but none are needed.
+The true label is hidden. Given it, the voters form a forest in which a voter's chance of voting may
+also depend on its parent's vote, so voters that copy each other are not counted twice. The forest
+(after Chow and Liu, 1968) and the chances are learned together by expectation maximisation. This is
+data programming (Ratner et al., 2016); known labels help, but none are needed.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 
 MAX_VOTERS = 20
-ITERATIONS = 30
+ITERATIONS = 100
+MIN_CORRELATION = 0.25
 
 # Imagined texts of each class, on which a voter votes this often if it is right and if it is wrong.
 _PRIOR_TEXTS = 2.0
@@ -23,38 +24,58 @@ _PRIOR_RIGHT, _PRIOR_WRONG = 0.2, 0.02
 class LabelModel:
     """``joint[y, i, a, j, b]`` is the probability of label y, vote a by i and vote b by j.
 
-    A vote is 1 and an abstention 0. Voter 0 is the root of the tree, and its own parent.
+    A vote is 1 and an abstention 0.
     """
 
     joint: np.ndarray
-    parents: np.ndarray
     says_toxic: np.ndarray
 
     def posterior(self, ballots: np.ndarray) -> np.ndarray:
         """Return the probability that a text is toxic, for ballots with one bit per voter."""
-        votes = _votes(ballots, len(self.parents))
-        single = np.einsum("yiaia->yia", self.joint)
-        log_joint = np.log(single[:, 0, votes[:, 0]])
-        for voter, parent in list(enumerate(self.parents))[1:]:
-            log_joint += np.log(self.joint[:, voter, votes[:, voter], parent, votes[:, parent]])
-            log_joint -= np.log(single[:, parent, votes[:, parent]])
+        votes, single = _votes(ballots, len(self.says_toxic)), self._single
+        classes = single[:, 0].sum(axis=1, keepdims=True)
+        log_joint = np.log(classes)
+        for voter, parent in enumerate(self.parents):
+            both = self.joint[:, voter, votes[:, voter], parent, votes[:, parent]]
+            given = classes if parent == voter else single[:, parent, votes[:, parent]]
+            log_joint = log_joint + np.log(both / given)
         return np.exp(log_joint[1] - np.logaddexp(*log_joint))
 
     @property
     def accuracies(self) -> np.ndarray:
         """How often each voter is right when it votes."""
-        clean, toxic = np.einsum("yiaia->yia", self.joint)[:, :, 1]
+        clean, toxic = self._single[:, :, 1]
         return np.where(self.says_toxic, toxic, clean) / (clean + toxic)
 
     @property
     def correlations(self) -> np.ndarray:
-        """How much each two voters agree beyond what the label explains, from -1 to 1."""
-        both = self.joint[:, :, 1, :, 1]
-        alone, classes = np.einsum("yii->yi", both), self.joint[:, 0, :, 0].sum(axis=(1, 2))
-        covariance = both.sum(axis=0) - np.einsum("yi,yj,y->ij", alone, alone, 1 / classes)
+        """How much each two voters vote together beyond what the label explains, from -1 to 1."""
+        alone, classes = self._single[:, :, 1], self._single[:, 0].sum(axis=1)
+        explained = np.einsum("yi,yj,y->ij", alone, alone, 1 / classes)
+        covariance = self.joint[:, :, 1, :, 1].sum(axis=0) - explained
         deviations = np.sqrt(covariance.diagonal())
         return covariance / np.outer(deviations, deviations)
 
+    @property
+    def parents(self) -> np.ndarray:
+        """Each voter's parent in the forest of the strongest correlations; a root is its own.
+
+        Weak ones are left out. Modelled too, they could stand in for the label itself.
+        """
+        correlations, parents = self.correlations, np.arange(len(self.says_toxic))
+        reached = parents == 0
+        while not reached.all():
+            crossing = np.where(np.outer(reached, ~reached), correlations, -np.inf)
+            parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
+            reached[child] = True
+            if crossing.max() >= MIN_CORRELATION:
+                parents[child] = parent
+        return parents
+
+    @property
+    def _single(self) -> np.ndarray:
+        return np.einsum("yiaia->yia", self.joint)
+
 
 def fit_label_model(
     ballots: np.ndarray, counts: np.ndarray, labels: np.ndarray, says_toxic: Sequence[bool]
@@ -72,12 +93,12 @@ def fit_label_model(
 
     indicators = np.stack([1 - votes, votes], axis=2).reshape(-1, 2 * len(says_toxic)).astype(float)
     prior = _prior_counts(says_toxic)
-    toxic = np.where(votes @ np.where(says_toxic, 1, -1) > 0, 0.8, 0.01)
+    toxic = np.where(votes @ np.where(says_toxic, 1, -1) > 0, 0.99, 0.01)
     for _ in range(ITERATIONS):
         toxic = np.where(unknown, toxic, labels)
         seen = [(indicators.T * (weights * share)) @ indicators for share in (1 - toxic, toxic)]
         joint = (prior + np.reshape(seen, prior.shape)) / (weights.sum() + 2 * _PRIOR_TEXTS)
-        model = LabelModel(joint, _strongest_tree(joint), says_toxic)
+        model = LabelModel(joint, says_toxic)
         toxic = model.posterior(ballots)
     return model
 
@@ -93,17 +114,3 @@ def _prior_counts(says_toxic: np.ndarray) -> np.ndarray:
     for voter in range(len(says_toxic)):
         pairs[:, voter, :, voter] = single[:, voter, :, None] * np.eye(2)
     return _PRIOR_TEXTS * pairs
-
-
-def _strongest_tree(joint: np.ndarray) -> np.ndarray:
-    """Return the parents in the tree with the most mutual information, given the label."""
-    single = np.einsum("yiaia->yia", joint)
-    apart = np.einsum("yia,yjb,y->yiajb", single, single, 1 / single[:, 0].sum(axis=1))
-    information = (joint * np.log(np.maximum(joint, 1e-300) / apart)).sum(axis=(0, 2, 4))
-    parents = np.zeros(len(information), int)
-    in_tree = np.arange(len(information)) == 0
-    while not in_tree.all():
-        crossing = np.where(np.outer(in_tree, ~in_tree), information, -np.inf)
-        parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], in_tree[child] = parent, True
-    return parents
