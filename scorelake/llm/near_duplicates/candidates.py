@@ -89,6 +89,8 @@ def remaining_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
         & (F.col("size") <= F.col("most_room"))
     )
     partners = prefixes.select("unit", F.struct("node", "root", "size", "room").alias("partner"))
+    # Were both joins to share a shuffle, Spark could split a hot shingle in neither.
+    outsiders = materialize(outsiders.select(prefixes.columns))
     pairs = lookup(outsiders, partners, ["unit"], "inner").where(
         (F.col("root") != F.col("partner.root"))
         & (F.col("room") >= F.col("partner.size"))
