@@ -84,16 +84,14 @@ def _sweep(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     key, level ``d`` holds the prefix last pushed at depth ``d``, unless its interval has ended. The
     sorted keys are swept in even slices, each of which starts with the stack that the others leave.
     """
-    one_order = F.lit(0).alias("sweep")
     opening = F.struct("key", F.lit(1).alias("step"))
     closing = F.struct(F.concat("key", F.lit(_AFTER_ALL)).alias("key"), F.lit(-1).alias("step"))
     prefixes = prefixes.groupBy("key").agg(F.max("entry").alias("entry"))
-    edges = materialize(prefixes.select(one_order, "entry", F.inline(F.array(opening, closing))))
-    depths = with_running(edges, ["sweep"], ["key"], {"depth": sum_before(F.col("step"))})
+    edges = materialize(prefixes.select("entry", F.inline(F.array(opening, closing))))
+    depths = with_running(edges, [], ["key"], {"depth": sum_before(F.col("step"))})
     pushes = depths.where(F.col("step") == 1).drop("step")
 
     # A push has no place, so it sorts before the probes of the same key.
-    probes = probes.select("*", one_order)
     events = materialize(pushes.unionByName(probes, allowMissingColumns=True))
     deepest = events.agg(F.max("depth")).first()[0] or 0
     levels = {
@@ -101,6 +99,6 @@ def _sweep(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
         for depth in range(deepest + 1)
     }
     stack = F.filter(F.array(*levels), lambda pushed: F.startswith("key", pushed.key))
-    swept = with_running(events, ["sweep"], ["key", "place"], levels)
+    swept = with_running(events, [], ["key", "place"], levels)
     found = swept.select("place", stack.alias("stack"))
     return found.where(F.col("place").isNotNull() & (F.size("stack") > 0))
