@@ -11,16 +11,19 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
 
     Words that occur exactly once on each side are anchors, of which the longest run that keeps its
     order is taken. The gaps between anchors are then aligned in the same way, as words that were
-    ambiguous become unique there. Words at which a gap begins or ends alike match at once.
+    ambiguous become unique there. Equal words next to an anchor match at once. Those at the ends of
+    the text do so only if it is as long as the template, as it may else have been cut anywhere.
     """
     pairs: list[Pair] = []
     gaps = [(0, len(text), 0, len(template))]
+    is_whole = len(text) == len(template)
     while gaps:
         start, end, first, last = gaps.pop()
-        while start < end and first < last and text[start] == template[first]:
+        from_left, from_right = is_whole or start > 0, is_whole or end < len(text)
+        while from_left and start < end and first < last and text[start] == template[first]:
             pairs.append((start, first))
             start, first = start + 1, first + 1
-        while start < end and first < last and text[end - 1] == template[last - 1]:
+        while from_right and start < end and first < last and text[end - 1] == template[last - 1]:
             end, last = end - 1, last - 1
             pairs.append((end, last))
         if start == end or first == last:

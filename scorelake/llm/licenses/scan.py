@@ -109,7 +109,7 @@ class _Matcher:
         wanted, least = self._words[template], self._templates[template].min_coverage
         vocabulary, slack = set(wanted), len(wanted) // 4 + 1
         low, high = words.firsts[text : text + 2].tolist()
-        for start in sorted(starts):
+        for start in starts:
             left = max(start - slack, low)
             window = words.hashes[left : min(start + len(wanted) + slack, high)].tolist()
             if sum(word in vocabulary for word in window) / len(wanted) < least:
@@ -119,7 +119,6 @@ class _Matcher:
                 first, last = left + pairs[0][0], left + pairs[-1][0]
                 misfit = len(wanted) + (last - first + 1) - 3 * len(pairs)
                 yield _Alignment(misfit, template, first, last, len(pairs) / len(wanted))
-                low = last + 1
 
     def _described(self, words: Words, text: int, alignments: list[_Alignment]) -> list[tuple]:
         firsts = np.array([alignment.first for alignment in alignments], np.int64)

@@ -51,7 +51,7 @@ def test_edited_mixed_and_odd_documents(spark):
         " ".join(reversed(body.split())),
         "the MIT License, and CC BY-NC 4.0 for the pictures",
         "Apache License, Version 1.1",
-        "all rights reserved " * 2000,
+        "all rights reserved " * 2000 + body * 3,
     ]
     rows = with_odd_rows(texts)
     docs = frame(spark, rows, *RESULTS)
@@ -59,7 +59,7 @@ def test_edited_mixed_and_odd_documents(spark):
     licenses = [row[0] for row in found]
     assert licenses[:7] == ["MIT", "Apache-2.0", "MIT", None, None, "CC-BY-NC-4.0", None]
     assert 0.95 < found[2][2] < 1
-    assert [len(row[3]) for row in found[:8]] == [1, 2, 1, 0, 0, 2, 0, 2000]
+    assert [len(row[3]) for row in found[:8]] == [1, 2, 1, 0, 0, 2, 0, 2003]
     assert found[8:13] == [(None, None, None, [])] * 5
     for at in (0, 13, 14):
         (match,) = found[at][3]
