@@ -70,6 +70,17 @@ def text_workbook(sheets: dict[str, Sequence[Sequence[str | None]]]) -> bytes:
     return workbook([(name, text_rows(rows)) for name, rows in sheets.items()])
 
 
+def garbled(content: bytes, method: int, sheet: int = 1) -> bytes:
+    """Pack a file anew by a compression method, and overwrite some of a sheet's packed bytes."""
+    source, buffer = zipfile.ZipFile(io.BytesIO(content)), io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", method) as archive:
+        for name in source.namelist():
+            archive.writestr(name, source.read(name))
+        member = archive.getinfo(f"xl/sheets/{sheet}.xml")
+    start = member.header_offset + len(member.FileHeader()) + 12
+    return buffer.getvalue()[:start] + b"\xff" * 20 + buffer.getvalue()[start + 20 :]
+
+
 def naive_cells(content: bytes) -> list[tuple[str, dict[tuple[int, int], tuple[str, str]]]]:
     """Return each sheet's name and cells, for files laid out as usual and with at most 26 columns.
 
