@@ -3,9 +3,13 @@
 There is one effect per level of each factor, so the unknowns grow with the data. They are kept in
 a table and never collected. The solver is conjugate gradients with a diagonal preconditioner: each
 step joins the effects to the observations, sums per level, and hands back a few numbers.
+
+The observations are stored once, in buckets of the first factor, so its join moves only effects. A
+level with a large share of them is dealt over several buckets, to each of which its effect is sent.
 """
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,16 +18,18 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.numbers import logistic
 from scorelake.operators.joins import lookup
-from scorelake.storage.scratch import materialize, step_store
+from scorelake.storage.scratch import bucketed, materialize, step_store
 
 log = logging.getLogger(__name__)
 
 # A factor's effects are broadcast up to this many levels, of 24 bytes each, and shuffled beyond.
 MAX_BROADCAST_LEVELS = 5_000_000
 MAX_STEPS = 1000
+MIN_ROWS_PER_BUCKET = 50_000
 
 # The gradient of a level with billions of observations is only known to this share of their weight.
 _PRECISION = 1e-9
+_PARTS_PER_BUCKET = 16
 _LEVEL_KEY = ["factor_no", "level_no"]
 
 
@@ -59,20 +65,37 @@ def fit_effects(
     """Return the ``effect`` of every ``factor`` and ``level``.
 
     The effects minimise the negative log-likelihood (for `LINEAR`, half the squared errors) plus
-    ``penalty`` / 2 times their squares. ``observations`` is read twice, and its factors must be
-    non-null text.
+    ``penalty`` / 2 times their squares. The factors must be non-null text, and that with the most
+    levels should come first.
 
     The fit ends when no gradient exceeds ``tolerance`` times the penalty. Effects of different
     factors can offset each other, and in those directions only the penalty bends the loss. So it is
     this ratio, not the size of the last step, that tells how far off an effect can still be.
     """
-    levels = _number_levels(observations, factors)
-    design = _encode(observations, levels, factors, outcome)
+    spark = observations.sparkSession
+    totals = F.count("*").alias("weight"), F.sum(outcome.cast("double")).alias("outcome")
+    cells = materialize(observations.groupBy(*factors).agg(*totals))
+    cell_count, partitions = cells.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(1, min(partitions, cell_count // MIN_ROWS_PER_BUCKET))
+    levels = _number_levels(cells, factors, math.ceil(cell_count / buckets / _PARTS_PER_BUCKET))
     level_counts = dict(levels.groupBy("factor_no").count().collect())
     sizes = {factor: level_counts.get(no, 0) for no, factor in enumerate(factors)}
-    differentiate = _derivatives(design, sizes, family, penalty)
-    store = step_store(observations.sparkSession)
 
+    with bucketed(_encode(cells, levels, factors), [factors[0], "part"], buckets) as design:
+        differentiate = _derivatives(design, sizes, family, penalty)
+        longest_move = family.longest_step / len(factors)
+        solved = _descend(levels, differentiate, longest_move, penalty, tolerance)
+    return levels.join(solved, _LEVEL_KEY).select("factor", "level", "effect")
+
+
+def _descend(
+    levels: DataFrame,
+    differentiate: Callable[[DataFrame], DataFrame],
+    longest_move: float,
+    penalty: float,
+    tolerance: float,
+) -> DataFrame:
+    store = step_store(levels.sparkSession)
     effect, direction = F.col("effect"), F.col("direction")
     gradient, curvature, response = F.col("gradient"), F.col("curvature"), F.col("response")
     least_bend = F.greatest(F.lit(penalty), curvature * _PRECISION)
@@ -85,50 +108,56 @@ def fit_effects(
         F.sum(response * response / curvature).alias("overlap_per_step"),
     ]
 
-    state = levels.select(*_LEVEL_KEY, F.lit(0.0).alias("effect"), F.lit(0.0).alias("direction"))
+    start = F.lit(0.0).alias("effect"), F.lit(0.0).alias("direction")
+    state = levels.select(*_LEVEL_KEY, "parts", *start)
     for step_no in range(MAX_STEPS):
         slopes = store(differentiate(state))
         totals = slopes.agg(*summary).first()
         log.debug("Step %d: at most about %g from the optimum", step_no, totals.distance)
         if totals.distance <= tolerance:
-            return levels.join(slopes, _LEVEL_KEY).select("factor", "level", "effect")
+            return slopes
 
         # Take the Newton step along the direction, then turn to one that is conjugate to it.
         step = momentum = 0.0
         if totals.bend > 0:
-            limit = family.longest_step / (len(factors) * totals.largest_move)
+            limit = longest_move / totals.largest_move
             step = max(-limit, min(limit, -totals.slope / totals.bend))
             if abs(step) < limit:
                 momentum = (totals.overlap + step * totals.overlap_per_step) / totals.bend
         state = slopes.select(
             *_LEVEL_KEY,
+            "parts",
             (effect + step * direction).alias("effect"),
             (momentum * direction - (gradient + step * response) / curvature).alias("direction"),
         )
     raise ArithmeticError(f"The effects did not settle within {MAX_STEPS} steps")
 
 
-def _number_levels(observations: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Give each level a number, which is cheaper to join on. Storing the numbers fixes them."""
-    levels = observations.select(F.posexplode(F.array(*factors)).alias("factor_no", "level"))
+def _number_levels(cells: DataFrame, factors: Sequence[str], part_size: int) -> DataFrame:
+    """Give each level a number, which is cheaper to join on, and the ``parts`` that its cells fill.
+
+    Storing the numbers fixes them.
+    """
+    levels = cells.select(F.posexplode(F.array(*factors)).alias("factor_no", "level"))
     return materialize(
-        levels.distinct()
+        levels.groupBy("factor_no", "level")
+        .agg(F.ceil(F.count("*") / part_size).alias("parts"))
         .withColumn("factor", F.get(F.lit(list(factors)), "factor_no"))
         .withColumn("level_no", F.monotonically_increasing_id())
     )
 
 
-def _encode(
-    observations: DataFrame, levels: DataFrame, factors: Sequence[str], outcome: Column
-) -> DataFrame:
-    design = observations.select(*factors, outcome.cast("double").alias("outcome"))
+def _encode(cells: DataFrame, levels: DataFrame, factors: Sequence[str]) -> DataFrame:
+    design = cells
     for factor in factors:
         numbers = levels.where(F.col("factor") == factor).select(
-            F.col("level").alias(factor), "level_no"
+            F.col("level").alias(factor), "level_no", "parts"
         )
-        numbered = lookup(design, numbers, [factor])
-        design = numbered.drop(factor).withColumnRenamed("level_no", factor)
-    return materialize(design)
+        design = lookup(design, numbers, [factor])
+        if factor == factors[0]:
+            design = design.withColumn("part", F.pmod(F.xxhash64(*factors), F.col("parts")))
+        design = design.drop(factor, "parts").withColumnRenamed("level_no", factor)
+    return design
 
 
 def _derivatives(
@@ -143,29 +172,33 @@ def _derivatives(
     move = sum(F.col(f"{factor}_direction") for factor in factors)
     of_observation = [
         F.array(*factors).alias("level_nos"),
-        (mean - F.col("outcome")).alias("gradient"),
-        family.slope(mean).alias("curvature"),
-        (family.slope(mean) * move).alias("response"),
+        (F.col("weight") * mean - F.col("outcome")).alias("gradient"),
+        (F.col("weight") * family.slope(mean)).alias("curvature"),
+        (F.col("weight") * family.slope(mean) * move).alias("response"),
     ]
     of_penalty = {
         "gradient": penalty * F.col("effect"),
         "curvature": F.lit(float(penalty)),
         "response": penalty * F.col("direction"),
     }
-    sums = [F.sum(name).alias(name) for name in ("effect", "direction", *of_penalty)]
+    sums = [F.sum(name).alias(name) for name in ("parts", "effect", "direction", *of_penalty)]
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
 
     def differentiate(state: DataFrame) -> DataFrame:
         rows = design
         for factor_no, (factor, level_count) in enumerate(factors.items()):
-            side = state.where(F.col("factor_no") == factor_no).drop("factor_no")
-            side = side.toDF(factor, f"{factor}_effect", f"{factor}_direction")
+            side = state.where(F.col("factor_no") == factor_no).select(
+                F.col("level_no").alias(factor),
+                *(F.col(name).alias(f"{factor}_{name}") for name in ("effect", "direction")),
+                *([] if factor_no else [each_part]),
+            )
             if level_count <= MAX_BROADCAST_LEVELS:
                 side = F.broadcast(side)
-            rows = rows.join(side, factor)
-        parts = rows.select(*of_observation).select(
+            rows = rows.join(side, [factor] if factor_no else [factor, "part"])
+        terms = rows.select(*of_observation).select(
             F.posexplode("level_nos").alias(*_LEVEL_KEY), *of_penalty
         )
-        both = state.withColumns(of_penalty).unionByName(parts, allowMissingColumns=True)
+        both = state.withColumns(of_penalty).unionByName(terms, allowMissingColumns=True)
         return both.groupBy(*_LEVEL_KEY).agg(*sums)
 
     return differentiate

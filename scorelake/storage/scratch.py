@@ -3,17 +3,19 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorelake.storage.files import locate, write_parquet
+from scorelake.storage.files import locate, qualified, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -44,14 +46,30 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def working_folder(spark: SparkSession, label: str) -> str:
-    """Create a fresh folder that is removed when the application ends."""
+    """Create a fresh folder that is removed when its `scratch_scope` or the application ends."""
     folder = fresh_folder(spark, label)
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders that a block made when it ends. Nothing may read them later."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once for several readers and cut their lineage, by way of a `working_folder`.
 
@@ -67,6 +85,21 @@ def step_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: write_parquet(rows, next(folders))
 
 
+@contextmanager
+def bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> Iterator[DataFrame]:
+    """Store rows for the length of a block so that joins on ``keys`` do not shuffle them."""
+    spark, table = rows.sparkSession, f"scorelake_step_{uuid.uuid4().hex}"
+    folder = qualified(spark, fresh_folder(spark, "step"))
+    file_system, location = locate(spark, folder)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    try:
+        writer.saveAsTable(table, "parquet", path=folder)
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        file_system.delete(location, True)
+
+
 @contextmanager
 def temporary(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize rows for the length of a block, for jobs that go through many batches.

@@ -1,6 +1,7 @@
 """The distributed solvers, against dense or brute-force solutions."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from scorelake.operators import effects
 from scorelake.operators.components import connected_components
 from scorelake.plain_sql import part_sql
 from tests.answers import answers
-from tests.comparison import expected_rows, rows_of
+from tests.comparison import expected_rows, plan_of, rows_of
 
 
 def one_hot(observations: list[tuple]) -> tuple[np.ndarray, dict[tuple[int, str], int]]:
@@ -77,7 +78,15 @@ def test_the_fit_without_broadcasts_copes_with_hot_levels_that_always_fail(
     spark, monkeypatch, configure
 ):
     monkeypatch.setattr(effects, "MAX_BROADCAST_LEVELS", 0)
+    monkeypatch.setattr(effects, "MIN_ROWS_PER_BUCKET", 1)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans, store = [], effects.step_store(spark)
+
+    def noting_store(rows):
+        plans.append(plan_of(rows))
+        return store(rows)
+
+    monkeypatch.setattr(effects, "step_store", lambda _: noting_store)
     attempts = spark.range(3000).selectExpr(
         "if(id % 3 = 0, 'hot', string(id % 50)) student",
         "string(least(id % 7, 4)) paper",
@@ -90,6 +99,9 @@ def test_the_fit_without_broadcasts_copes_with_hot_levels_that_always_fail(
     fitted = effects.fit_effects(attempts, factors, F.col("passed"), effects.LOGISTIC, 1.0, 5e-4)
     for factor, level, effect in rows_of(fitted):
         assert effect == pytest.approx(optimum[columns[factors.index(factor), level]], abs=5e-3)
+    assert "Bucketed: true" in plans[-1]
+    shuffled_by_student = re.findall(r"Exchange hashpartitioning\(student#", plans[-1])
+    assert len(shuffled_by_student) == 1, "the effects move, and the observations stay"
 
 
 def test_components_of_a_long_chain_a_hub_and_pairs(spark):
