@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scorelake.functions.numbers import clamp
 from scorelake.model import MAX_SCORE, MIN_SCORE
 from scorelake.modeling.history import is_in_year, score_if, years_from
-from scorelake.operators.frames import all_present
+from scorelake.operators.frames import all_present, one_row
 from scorelake.storage.scratch import materialize
 from scorelake.warehouse.results import with_exam_date
 
@@ -17,11 +17,12 @@ COVERAGE = 0.8
 
 # How much a result from before the latest year counts, against one from that year.
 _OLDER_WEIGHT = 1 / 16
-# A school's past forecast says something about errors if this many results stand on either side.
-_MIN_RESULTS = 20
-_MIN_SCHOOLS = 10
-# The error variance as (drift, noise per result), where too few schools are there to learn it from.
-_DEFAULT_VARIANCE = (4.0, 400.0)
+# A school's past error weighs a quarter if this many results stand on its weaker side.
+_FEW_RESULTS = 20
+# What is assumed of the error variance beforehand: its drift, and its noise per result. The fit
+# starts from one imagined school of each of these sizes whose error is just that.
+_PRIOR_DRIFT, _PRIOR_NOISE = 4.0, 400.0
+_PRIOR_SIZES = (25.0, 100.0, 400.0)
 
 
 def forecast_schools(results: DataFrame, cutoff: date, coverage: float = COVERAGE) -> DataFrame:
@@ -65,20 +66,28 @@ def forecast_schools(results: DataFrame, cutoff: date, coverage: float = COVERAG
 
 
 def _error_variance(schools: DataFrame) -> tuple[float, float]:
-    """Fit last year's squared errors as drift + noise / size."""
-    size = F.col("year_ago.size")
-    squared_error = (F.col("last_avg_score") - F.col("year_ago.score")) ** 2
-    count, mean_error, mean_inverse, slope = (
-        schools.where((size >= _MIN_RESULTS) & (F.col("last_year_results") >= _MIN_RESULTS))
-        .select(squared_error.alias("y"), (1 / size).alias("x"))
-        .agg(F.count("*"), F.avg("y"), F.avg("x"), F.regr_slope("y", "x"))
-        .first()
+    """Fit last year's squared errors of all schools as drift + noise / size.
+
+    This is weighted least squares, in which a school with few results on either side counts for
+    little, and no school for more than one.
+    """
+    size, results = F.col("year_ago.size"), F.col("last_year_results")
+    observed = schools.where((size > 0) & (results > 0)).select(
+        size,
+        F.least(size, results).alias("fewest"),
+        ((F.col("last_avg_score") - F.col("year_ago.score")) ** 2).alias("y"),
     )
-    if count < _MIN_SCHOOLS:
-        return _DEFAULT_VARIANCE
-    noise = min(max(slope or 0.0, 0.0), mean_error / mean_inverse)
+    sizes = one_row(schools.sparkSession).select(F.explode(F.lit(list(_PRIOR_SIZES))).alias("size"))
+    imagined = sizes.select("size", "size", _PRIOR_DRIFT + _PRIOR_NOISE / F.col("size"))
+
+    x, y = 1 / F.col("size"), F.col("y")
+    weight = (F.col("fewest") / (F.col("fewest") + _FEW_RESULTS)) ** 2
+    means = (F.sum(weight * value) / F.sum(weight) for value in (x, y, x * x, x * y))
+    mean_x, mean_y, mean_xx, mean_xy = observed.union(imagined).agg(*means).first()
+    slope = (mean_xy - mean_x * mean_y) / (mean_xx - mean_x**2)
+    noise = min(max(slope, 0.0), mean_y / mean_x)
     # The last digits depend on the order of the partial sums, so they are not kept.
-    return round(mean_error - noise * mean_inverse, 4), round(noise, 4)
+    return round(mean_y - noise * mean_x, 4), round(noise, 4)
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

@@ -20,8 +20,10 @@ from scorelake.operators.frames import all_present, one_row
 from scorelake.storage.files import write_parquet
 from scorelake.warehouse.results import with_exam_date
 
-# With fewer examples than this of either outcome, the default weights are safer than fitted ones.
-_MIN_EXAMPLES = 25
+# What is assumed beforehand: four points of margin are one log-odds. The fit starts from one
+# imagined student with each of these margins, who fails and passes in just those shares.
+_PRIOR_SLOPE = -0.25
+_PRIOR_MARGINS = (-12.0, -4.0, 4.0, 12.0)
 _FEATURES = ("margin", "recent_margin", "fail_share")
 
 
@@ -63,24 +65,30 @@ def student_records(results: DataFrame, cutoff: date) -> DataFrame:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """The weights of a logistic regression. By default, four points of margin are one log-odds."""
+    """The weights of a logistic regression."""
 
-    intercept: float = 0.0
-    margin: float = -0.25
-    recent_margin: float = 0.0
-    fail_share: float = 0.0
+    intercept: float
+    margin: float
+    recent_margin: float
+    fail_share: float
 
     @classmethod
     def fit(cls, records: DataFrame) -> Self:
-        """Learn the weights from the earlier half of `student_records`."""
-        features = array_to_vector(F.array(*(F.col("year_ago")[name] for name in _FEATURES)))
+        """Learn the weights from the earlier half of `student_records`.
+
+        A few imagined students keep the fit defined if there are no examples, or only one outcome.
+        """
         failed = F.col("failed_last_year")
-        known = records.where((F.col("year_ago.history_count") > 0) & failed.isNotNull())
-        sizes = known.agg(F.count_if(failed), F.count_if(~failed)).first()
-        if min(sizes) < _MIN_EXAMPLES:
-            return cls()
-        examples = known.select(features.alias("features"), failed.cast("double").alias("label"))
-        fitted = LogisticRegression(regParam=1 / sum(sizes)).fit(examples)
+        known = records.where((F.col("year_ago.history_count") > 0) & failed.isNotNull()).select(
+            F.array(*(F.col("year_ago")[name] for name in _FEATURES)).alias("features"),
+            failed.cast("double").alias("label"),
+            F.lit(1.0).alias("weight"),
+        )
+        examples = known.union(_imagined_students(records.sparkSession))
+        penalty = 1 / (known.count() + len(_PRIOR_MARGINS))
+        fitted = LogisticRegression(regParam=penalty, weightCol="weight").fit(
+            examples.withColumn("features", array_to_vector("features"))
+        )
         # The last digits depend on the order of the partial sums, so they are not kept.
         weights = [fitted.intercept, *fitted.coefficients]
         return cls(*(round(float(weight), 5) for weight in weights))
@@ -106,6 +114,13 @@ class RiskModel:
         )
 
 
+def _imagined_students(spark: SparkSession) -> DataFrame:
+    margins = one_row(spark).select(F.explode(F.lit(list(_PRIOR_MARGINS))).alias("margin"))
+    chance = logistic(_PRIOR_SLOPE * F.col("margin"))
+    outcomes = F.explode(F.create_map(F.lit(1.0), chance, F.lit(0.0), 1 - chance))
+    return margins.select(F.array("margin", "margin", chance), outcomes)
+
+
 def risk_errors(scored: DataFrame) -> DataFrame:
     """Return the Brier score of the risks, and that of simply using each past share of failures."""
     outcome = F.col("failed_next_year").cast("double")

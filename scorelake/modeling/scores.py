@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions.numbers import clamp, repeatable_sum
@@ -13,9 +13,9 @@ from scorelake.model import MAX_SCORE, MIN_SCORE, PASS_MARK
 from scorelake.modeling.history import is_history
 from scorelake.operators.frames import all_present
 from scorelake.operators.joins import lookup
-from scorelake.operators.ordering import number_rows, top_per_group
+from scorelake.operators.ordering import number_rows, sum_before, top_per_group, with_running
 from scorelake.storage.files import write_parquet
-from scorelake.storage.scratch import materialize
+from scorelake.storage.scratch import materialize, scratch_scope, step_store
 from scorelake.warehouse.results import is_on_scale, with_course, with_exam_date
 
 
@@ -51,17 +51,27 @@ class ScoreModel:
 
     @classmethod
     def fit(cls, history: DataFrame, path: str, terms: Sequence[Term] = PREDICTION_TERMS) -> Self:
-        """Fit each term in turn to what the earlier ones leave unexplained, and store the model."""
-        score = F.col("standard_score")
+        """Fit each term in turn to what the earlier ones leave unexplained, and store the model.
+
+        What is left is carried forward with only the ids that later terms need, so each term costs
+        one aggregation and one join, in which a hot id is split.
+        """
+        score, residual = F.col("standard_score"), F.col("residual")
         mean = F.coalesce(F.try_divide(repeatable_sum(score), F.count(score)), F.lit(PASS_MARK))
         overall = write_parquet(history.agg(mean.alias("mean")), f"{path}/overall")
         model = cls(overall.first()["mean"], {})
-        for term in terms:
-            effect = repeatable_sum(score - F.col("expected")) / (F.count(score) + term.prior)
-            groups = model._expected(history.where(all_present(*term.keys))).groupBy(*term.keys)
-            model.effects[term] = write_parquet(
-                groups.agg(effect.alias("effect")), f"{path}/{term.name}"
-            )
+        rows = history.withColumn("residual", score - model.overall_mean)
+        with scratch_scope(history.sparkSession):
+            store = step_store(history.sparkSession)
+            for done, term in enumerate(terms, start=1):
+                effect = repeatable_sum(residual) / (F.count(residual) + term.prior)
+                groups = rows.where(all_present(*term.keys)).groupBy(*term.keys)
+                model.effects[term] = write_parquet(
+                    groups.agg(effect.alias("effect")), f"{path}/{term.name}"
+                )
+                if ids := sorted({key for later in terms[done:] for key in later.keys}):
+                    left = (residual - F.zeroifnull("effect")).alias("residual")
+                    rows = store(lookup(rows, model.effects[term], term.keys).select(*ids, left))
         return model
 
     @classmethod
@@ -111,22 +121,60 @@ def prediction_errors(predictions: DataFrame, history: DataFrame, overall_mean:
 def recommend_courses(dated: DataFrame, cutoff: date, model_path: str, count: int = 2) -> DataFrame:
     """Return the courses in which each student's predicted score is lowest, by ``priority``.
 
-    ``dated`` comes from `model_input`. Any course can be recommended, yet students are not paired
-    with all courses: those that a student never took differ only in their course effect, so it is
-    enough to try the courses taken and the few that are hardest for everyone.
+    ``dated`` comes from `model_input`. Ties go to the first course by name. Any course can be
+    recommended, yet students are not paired with all courses: those that a student never took
+    differ only in their course effect, so it is enough to try the courses taken and a few others.
     """
     pair = ["student_id", "course_name"]
     history = dated.where(all_present(*pair) & is_history(cutoff))
     model = ScoreModel.fit(history, model_path, RECOMMENDATION_TERMS)
 
     taken = model.effects[APTITUDE].select(*pair)
-    hardest_first = number_rows(model.effects[COURSE], ["effect", "course_name"], "hardness")
-    ranks = F.sequence(F.lit(1), F.count("*") + count)
-    wanted = taken.groupBy("student_id").agg(F.explode(ranks).alias("hardness"))
-    hardest = lookup(wanted, hardest_first, ["hardness"], "inner").select(*pair)
-
-    candidates = model.predict(taken.unionByName(hardest).distinct())
+    candidates = model.predict(taken.unionByName(_likely_courses(model, count)).distinct())
     order = [F.col("predicted_score"), F.col("course_name")]
     return top_per_group(candidates, ["student_id"], order, count, "priority").select(
         "student_id", "priority", "course_name", "predicted_score"
     )
+
+
+def _likely_courses(model: ScoreModel, count: int) -> DataFrame:
+    """Return students and courses among which are each student's first ``count`` untaken ones.
+
+    Those are the hardest courses, or the first by name among those that tie at an end of the scale.
+    The order of hardness is cut into blocks of 1, 2, 4 and so on courses, each sorted by name. The
+    courses that tie at the bottom are the hardest so many, and so fill one block per binary digit.
+    """
+    courses, students = model.effects[COURSE], model.effects[STUDENT]
+    total, easiest = courses.agg(F.count("*"), F.max("effect")).first()
+    levels = range(total.bit_length() + 1)
+
+    def block(level: int, number: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), number.cast("bigint").alias("number"))
+
+    holding = F.array(*(block(level, F.shiftright("hardness", level)) for level in levels))
+    by_name = Window.partitionBy("block").orderBy("course_name")
+    listed = (
+        number_rows(courses, ["effect", "course_name"], "hardness", start=0)
+        .select("course_name", F.explode(holding).alias("block"))
+        .withColumn("place", F.row_number().over(by_name))
+    )
+
+    usual = model.overall_mean + F.col("effect")
+    limits = students.select("student_id", "effect", (MIN_SCORE - usual).alias("limit"))
+    merged = limits.unionByName(courses.selectExpr("effect AS limit"), allowMissingColumns=True)
+    at_bottom = {"tied": sum_before(F.col("student_id").isNull().cast("int"))}
+    placed = with_running(merged, [], ["limit", "student_id"], at_bottom)
+    depth = (F.count("*") + count).alias("depth")
+    depths = model.effects[APTITUDE].groupBy("student_id").agg(depth)
+
+    hardest = F.transform(F.sequence(F.lit(0), F.col("depth") - 1), lambda number: block(0, number))
+    digits = {level: F.shiftright("tied", level) for level in levels}
+    bottom = [F.when(digit % 2 == 1, block(level, digit - 1)) for level, digit in digits.items()]
+    top = F.when(usual + F.lit(easiest) >= MAX_SCORE, block(levels[-1], F.lit(0)))
+    places = F.sequence(F.lit(1), F.least("depth", 2 ** F.col("block.level")).cast("int"))
+    wanted = (
+        placed.join(depths, "student_id")
+        .withColumn("block", F.explode(F.concat(hardest, F.array_compact(F.array(*bottom, top)))))
+        .select("student_id", "block", F.explode(places).alias("place"))
+    )
+    return lookup(wanted, listed, ["block", "place"], "inner").select("student_id", "course_name")

@@ -1,0 +1,38 @@
+"""Measuring how evenly shuffles spread rows over tasks."""
+
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+# Makes small tables behave like large ones: nothing is broadcast, and partitions count as skewed.
+SMALL_CLUSTER = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "32k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
+
+@contextmanager
+def largest_task_share(spark: SparkSession, rows: int) -> Iterator[Callable[[], float]]:
+    """Yield a function for the most shuffled rows that a task of the block read, over ``rows``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def share() -> float:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = (store.taskList(stage, 0, 1000) for job in jobs for stage in job.stageIds)
+        metrics = (tasks.apply(at).taskMetrics() for tasks in stages for at in range(tasks.size()))
+        return max(own.get().shuffleReadMetrics().recordsRead() for own in metrics) / rows
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield share
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

@@ -15,6 +15,8 @@ from scorelake.storage.scratch import materialize
 from scorelake.warehouse.results import with_exam_date
 from tests.answers import answers
 from tests.comparison import assert_same_rows, expected_rows, rows_of
+from tests.tables import result, sent
+from tests.tasks import SMALL_CLUSTER, largest_task_share
 
 
 def expected(data_dir: str, part: str) -> list[tuple]:
@@ -66,7 +68,8 @@ def test_risks(spark, medium_dir, answer):
         assert model_error < 0.95 * baseline_error
         reported = evaluation(lake, "risk")
         assert reported == pytest.approx((len(assessed), model_error, baseline_error))
-        assert risk.RiskModel.load(spark, lake.model("risk")) != risk.RiskModel()
+        records = spark.read.parquet(lake.gold("risk_features"))
+        assert rows_of(risk.RiskModel.load(spark, lake.model("risk")).score(records)) == students
 
 
 @answers(queries.school_outcome_forecast, on=["medium_dir", "awkward_dir"])
@@ -150,3 +153,54 @@ def test_scores_after_the_cutoff_change_no_model(spark, sample_dir, lake):
         ]
 
     assert outputs(altered) == outputs(real)
+
+
+def test_a_tiny_history_moves_the_fitted_models(spark):
+    def fitted(*two_years: float) -> tuple[risk.RiskModel, float]:
+        days = ("1/2/2023", "1/2/2024")
+        rows = [result(1, assessment_date=d, standard_score=s) for d, s in zip(days, two_years)]
+        results = sent(spark, *rows)
+        school = forecast.forecast_schools(results, CUTOFF).first()
+        model = risk.RiskModel.fit(risk.student_records(results, CUTOFF))
+        return model, school.forecast_high - school.forecast_low
+
+    (falling, wide), (steady, narrow) = fitted(70.0, 40.0), fitted(60.0, 60.0)
+    assert falling.intercept != steady.intercept and falling.margin > steady.margin
+    assert wide > narrow
+
+
+def test_courses_that_tie_at_an_end_of_the_scale_are_recommended_by_name(spark, lake):
+    means = {"A": 50.0, "B": 48.0, "C": 46.0, "D": 44.0, "E": 42.0, "F": 40.0, "Y": 2.0, "Z": 95.0}
+    taken = [(f"S{no}", *course) for no in range(200) for course in means.items()]
+    taken += [("weak", "Z", 5.0), ("strong", "Y", 100.0)] * 30
+    taken += [("mixed", "Z", 0.0)] * 90 + [("mixed", "A", 60.0)] * 10
+    dated = spark.createDataFrame(taken, "student_id string, course_name string, s double").select(
+        *("student_id", "course_name", F.col("course_name").alias("assessment_type")),
+        *(F.col("s").alias("standard_score"), F.date_sub(F.lit(CUTOFF), 1).alias("exam_date")),
+    )
+    found = scores.recommend_courses(materialize(dated), CUTOFF, lake.model("courses"))
+    assert rows_of(found.where("student_id NOT LIKE 'S%'")) == [
+        ("mixed", 1, "B", 0.0),
+        ("mixed", 2, "C", 0.0),
+        ("strong", 1, "A", 100.0),
+        ("strong", 2, "B", 100.0),
+        ("weak", 1, "A", 0.0),
+        ("weak", 2, "B", 0.0),
+    ]
+
+
+def test_a_student_and_a_school_with_a_third_of_the_results_load_no_task(spark, lake, configure):
+    for setting in SMALL_CLUSTER.items():
+        configure(*setting)
+    history = materialize(
+        spark.range(0, 60_000, 1, 16).selectExpr(
+            "if(id % 3 = 0, 'hot', string(id % 5000)) student_id",
+            "if(id % 3 = 0, 'hot', string(id % 500)) school_id",
+            "double(pmod(hash(id), 100)) standard_score",
+        )
+    )
+    terms = [scores.SCHOOL, scores.STUDENT, scores.Term("both", ("school_id", "student_id"), 1)]
+    with largest_task_share(spark, 60_000) as share:
+        model = scores.ScoreModel.fit(history, lake.model("scores"), terms)
+        model.predict(history).write.format("noop").mode("append").save()
+    assert 0 < share() < 0.2
