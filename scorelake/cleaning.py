@@ -1,6 +1,6 @@
 """Cleaning of typed entities: rows without an id are rejected, then repeats are dropped."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +8,30 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.names import standard_header
 from scorelake.model import ENTITIES, HEADER_ALIASES, Entity
-from scorelake.operators.cleanse import drop_repeats, rename_columns, split_valid
+from scorelake.operators.cleanse import (
+    LINEAGE_COLUMNS,
+    TABLE_LINEAGE,
+    drop_repeats,
+    rename_columns,
+    split_valid,
+)
 from scorelake.operators.frames import union_all
 from scorelake.sources.tables import read_raw
+from scorelake.storage.years import YEAR_LABEL
+from scorelake.warehouse.star import DETAIL_POSITION, SURROGATE_KEYS
+
+SENT_SUFFIX = "_sent"
+
+# Names that the stages give to columns of their own.
+_RESERVED_NAMES = (
+    *LINEAGE_COLUMNS,
+    *SURROGATE_KEYS,
+    DETAIL_POSITION,
+    YEAR_LABEL,
+    "source_entity",
+    "run_id",
+    "broken_rules",
+)
 
 
 @dataclass(frozen=True)
@@ -21,11 +42,34 @@ class Cleaned:
     rejected: DataFrame
 
 
-def clean_table(rows: DataFrame, entity: Entity) -> Cleaned:
-    """Clean a typed table of an entity. Its headers are standardised, and extra columns stay."""
-    rows = rename_columns(rows, lambda header: standard_header(header, HEADER_ALIASES))
+def column_names(entity: Entity, headers: Iterable[str]) -> dict[str, str]:
+    """Return the silver column of each standardised header that the entity does not declare.
+
+    It is the header itself, followed by `SENT_SUFFIX` if that would be empty, would look like one
+    of the stages' own columns, or would be the same to Spark as another column.
+    """
+    taken = {name.upper() for name in (*entity.columns, *_RESERVED_NAMES)}
+    names = {}
+    for header in sorted(set(headers) - set(entity.columns)):
+        name = header + SENT_SUFFIX if header[:1] in ("", "_") else header
+        while name.upper() in taken:
+            name += SENT_SUFFIX
+        taken.add(name.upper())
+        names[header] = name
+    return names
+
+
+def clean_table(rows: DataFrame, entity: Entity, lineage: Sequence[str] = TABLE_LINEAGE) -> Cleaned:
+    """Clean a typed table of an entity. Its headers are standardised, and extra columns stay.
+
+    Only columns that have exactly the names in ``lineage`` are left out when rows are compared.
+    """
+    data = {name: standard_header(name, HEADER_ALIASES) for name in set(rows.columns) - {*lineage}}
+    extra = column_names(entity, data.values())
+    names = {name: extra.get(header, header) for name, header in data.items()}
+    rows = rename_columns(rows, lambda name: names.get(name, name))
     valid, rejected = split_valid(rows, [entity.id_column] if entity.id_column else [])
-    return Cleaned(kept=drop_repeats(valid), rejected=rejected)
+    return Cleaned(kept=drop_repeats(valid, lineage), rejected=rejected)
 
 
 def clean_tables(tables: Mapping[str, DataFrame]) -> dict[str, Cleaned]:

@@ -3,16 +3,19 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.audit.tables import RUNS
-from scorelake.plans.gold import attach, check_constraints
+from scorelake.plans.gold import check_constraints
 from scorelake.plans.run import ALL_STAGES, run
+from scorelake.plans.validation import VALIDATION_RESULTS
 from scorelake.reports.published import REPORTS, run_report
 from scorelake.session import build_session
 from scorelake.storage.lake import Lake
+from scorelake.warehouse.published import attach, restore
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -32,12 +35,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--as-of", type=date.fromisoformat, help="YYYY-MM-DD (default: today)")
     load.add_argument("--stages", nargs="+", choices=ALL_STAGES, default=ALL_STAGES)
     load.add_argument("--resume", action="store_true", help="skip what this run id has finished")
+    load.add_argument("--by-year", action="store_true", help="split facts by school year")
+    back = commands.add_parser("restore", parents=[lake], help="republish an earlier run's gold")
+    back.add_argument("--run-id", required=True)
 
     report = commands.add_parser("report", parents=[output], help="run a standard report")
     report.add_argument("name", choices=REPORTS)
+    report.add_argument("--years", nargs="+", default=[], help="such as 2024/25 (default: all)")
     sql = commands.add_parser("sql", parents=[output], help="run SQL on the gold and audit tables")
     sql.add_argument("statement")
     commands.add_parser("constraints", parents=[output], help="check primary and foreign keys")
+    commands.add_parser("validation", parents=[output], help="show each run's expectations")
     ledger = commands.add_parser("ledger", parents=[output], help="show stage outcomes")
     ledger.add_argument("--run-id", help="default: all runs")
     return parser
@@ -45,9 +53,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _query(lake: Lake, options: argparse.Namespace) -> DataFrame:
     if options.command == "report":
-        return run_report(lake, options.name)
+        return run_report(lake, options.name, *options.years)
     if options.command == "constraints":
         return check_constraints(lake)
+    if options.command == "validation":
+        return lake.run_results(VALIDATION_RESULTS).read_all()
     if options.command == "ledger":
         return RUNS.read(lake, options.run_id).orderBy("created_at", ascending=False)
     attach(lake)
@@ -67,7 +77,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     lake = Lake(SparkSession.getActiveSession() or build_session(), options.root, options.database)
     if options.command == "run":
         settings = {"stages": options.stages, "resume": options.resume}
+        lake = replace(lake, by_year=options.by_year)
         print(run(lake, options.source, options.run_id, options.as_of, **settings))
+    elif options.command == "restore":
+        restore(lake, options.run_id)
     elif options.output:
         _query(lake, options).write.parquet(options.output)
     else:

@@ -7,8 +7,14 @@ _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_plain_number(text: Column, data_type: str = "double") -> Column:
-    """Read digits with an optional minus and fraction; null for other text, such as '61,5'."""
-    return F.when(text.rlike(_PLAIN_DECIMAL), text).try_cast(data_type)
+    """Read digits with an optional minus and fraction; null for other text, such as '61,5'.
+
+    An integer may have a fraction of zeros, as spreadsheets often write it.
+    """
+    plain = F.when(text.rlike(_PLAIN_DECIMAL), text)
+    if data_type in ("int", "bigint"):
+        plain = F.regexp_replace(plain, r"\.0+\z", "")
+    return plain.try_cast(data_type)
 
 
 def percent(part: Column, whole: Column) -> Column:

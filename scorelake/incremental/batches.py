@@ -1,4 +1,4 @@
-"""Splitting a backlog into load batches, and continuing surrogate keys across them."""
+"""Splitting a backlog into load batches."""
 
 from datetime import date
 
@@ -16,8 +16,3 @@ def yearly_batches(rows: DataFrame) -> list[tuple[int, DataFrame]]:
         return rows.where((received_at >= first_day) & (received_at < F.add_months(first_day, 12)))
 
     return [(year, received_in(year)) for year in years]
-
-
-def next_key(stored: DataFrame, key: str) -> int:
-    """Return the key that follows the highest one so far; 1 for an empty table."""
-    return (stored.agg(F.max(key)).first()[0] or 0) + 1

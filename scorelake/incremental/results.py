@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.audit.ledger import Ledger, Outcome
+from scorelake.functions.dates import parse_day_first
 from scorelake.functions.digests import row_digest
-from scorelake.incremental.batches import next_key
 from scorelake.model import LEVEL_ID, TESTS
 from scorelake.operators.cleanse import drop_repeats, nan_to_null, split_valid
 from scorelake.operators.ordering import number_rows
 from scorelake.session import run_together
 from scorelake.sources.tables import raw_schema
-from scorelake.storage.commits import CURRENT, AppendTable, KeyedTable
+from scorelake.storage.commits import CURRENT, AppendTable, KeyedTable, by_month
 from scorelake.storage.lake import Lake
-from scorelake.storage.scratch import temporary
+from scorelake.storage.scratch import materialize, scratch_scope, temporary
 from scorelake.warehouse.results import with_exam_date
 
 APPEND_STAGE = "results_append"
@@ -23,27 +23,27 @@ SITTING = ["student_id", "assessment_type", "exam_date"]
 def appended_results(lake: Lake) -> AppendTable:
     """Return the table of all distinct results, each with the key that it got on arrival."""
     schema = f"result_key bigint, load_year int, {raw_schema(TESTS)}, digest binary"
-    return AppendTable(lake.spark, lake.gold("appended_results"), schema)
+    part = by_month(parse_day_first(F.col("assessment_date")))
+    return AppendTable(lake.spark, lake.gold("appended_results"), schema, part, "result_key")
 
 
 def append_results(lake: Lake, batch: DataFrame, load_year: int, run_id: str) -> Outcome:
     """Append the results that the table does not hold yet, continuing its keys, and audit them.
 
-    Stored results are recognised by a digest, so the check reads only that column of the table.
-    It first narrows the table to the batch's digests, which for a small batch needs no shuffle.
+    Stored results are recognised by a digest, so the check reads only that column, and only of the
+    batch's exam months. It first narrows those to the batch's digests, which for a small batch
+    needs no shuffle.
     """
     with Ledger(lake, run_id).stage(APPEND_STAGE) as outcome:
         table = appended_results(lake)
-        stored = table.read()
         distinct = drop_repeats(nan_to_null(batch).select("row_id", "received_at", *TESTS.columns))
         digested = distinct.withColumn("digest", row_digest(distinct, list(TESTS.columns)))
-        digests = stored.select("digest")
-        with (
-            temporary(lake.spark, digested) as incoming,
-            temporary(lake.spark, digests.join(incoming, "digest", "semi")) as known,
-        ):
+        with scratch_scope(lake.spark):
+            incoming = materialize(digested)
+            stored = table.read(near=incoming).select("digest")
+            known = materialize(stored.join(incoming, "digest", "semi"))
             new = incoming.join(known, "digest", "anti")
-            keyed = number_rows(new, ["row_id"], "result_key", start=next_key(stored, "result_key"))
+            keyed = number_rows(new, ["row_id"], "result_key", start=table.next_key())
             added = table.commit(keyed.withColumn("load_year", F.lit(load_year)))
         outcome.row_count = added.count()
     return outcome
@@ -57,7 +57,8 @@ def current_results(lake: Lake) -> KeyedTable:
         "first_score double, corrected boolean, updated_at timestamp_ntz, "
         "first_received_at timestamp_ntz, first_row_id bigint"
     )
-    return KeyedTable(lake.spark, lake.gold("current_results"), schema, SITTING)
+    part = by_month(F.col("exam_date"))
+    return KeyedTable(lake.spark, lake.gold("current_results"), schema, SITTING, part)
 
 
 def merge_corrections(lake: Lake, batch: DataFrame, run_id: str) -> None:

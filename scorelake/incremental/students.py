@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.incremental.batches import next_key
 from scorelake.model import TESTS
 from scorelake.operators.cleanse import drop_repeats, nan_to_null, split_valid
 from scorelake.operators.frames import all_present
@@ -15,9 +14,8 @@ from scorelake.operators.ordering import (
     sum_before,
     with_running,
 )
-from scorelake.session import run_together
 from scorelake.sources.tables import raw_schema
-from scorelake.storage.commits import CURRENT, KeyedTable, SnapshotTable
+from scorelake.storage.commits import CURRENT, KeyedTable, SnapshotTable, by_hash
 from scorelake.storage.lake import Lake
 from scorelake.storage.scratch import materialize, temporary
 from scorelake.warehouse.results import ARRIVAL_ORDER
@@ -31,7 +29,8 @@ def current_students(lake: Lake) -> KeyedTable:
         "student_id string, student_key bigint, student_name string, school_id string, "
         "birth_year int, first_seen_at timestamp_ntz, updated_at timestamp_ntz, row_id bigint"
     )
-    return KeyedTable(lake.spark, lake.gold("dim_student_current"), schema, ["student_id"])
+    path, part = lake.gold("dim_student_current"), by_hash("student_id", lake.key_buckets)
+    return KeyedTable(lake.spark, path, schema, ["student_id"], part, "student_key")
 
 
 def upsert_students(lake: Lake, batch: DataFrame, run_id: str) -> None:
@@ -42,11 +41,8 @@ def upsert_students(lake: Lake, batch: DataFrame, run_id: str) -> None:
     """
     valid, rejected = split_valid(batch, ["student_id"])
     table = current_students(lake)
-    start, _ = run_together(
-        lake.spark,
-        lambda: next_key(table.read_versions(), "student_key"),
-        lambda: lake.quarantine("students_without_id").replace(run_id, rejected),
-    )
+    start = table.next_key()
+    lake.quarantine("students_without_id").replace(run_id, rejected)
     with temporary(lake.spark, _changed_students(valid, table)) as changed:
         is_new = F.col("student_key").isNull()
         inserts = number_rows(changed.where(is_new), ["first_row_id"], "student_key", start=start)

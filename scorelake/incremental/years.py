@@ -2,28 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.model import TESTS
-from scorelake.operators.frames import one_row
 from scorelake.sources.tables import raw_schema
 from scorelake.storage.files import write_parquet
-
-_FOLDER = "school_year_label"
-
-
-def _label(school_year: Column) -> Column:
-    """Return a distinct folder name for each year, such as ``2024~2F25`` for 2024/25.
-
-    Spark would store null and the empty text in one folder and read both back as null. So the year
-    stays a column of the files, and only this label partitions them.
-    """
-    return (
-        F.when(school_year.isNull(), "(none)")
-        .when(school_year == "", "(blank)")
-        .otherwise(F.translate(F.url_encode(school_year), "%*", "~!"))
-    )
+from scorelake.storage.years import YEAR_LABEL, label_of, of_years, write_by_year, year_label
 
 
 @dataclass(frozen=True)
@@ -34,8 +19,8 @@ class ResultsByYear:
     path: str
 
     def write(self, results: DataFrame) -> None:
-        """Replace the whole table. Rows are not shuffled by year, so tasks share a large one."""
-        self._overwrite(results, "static")
+        """Replace the whole table."""
+        write_by_year(results, self.path)
 
     def reload(self, results: DataFrame, school_year: str | None) -> None:
         """Replace one year with its rows in ``results``, even with none. Other years' files stay.
@@ -45,20 +30,14 @@ class ResultsByYear:
         rows = results.where(F.col("school_year").eqNullSafe(school_year))
         if rows.isEmpty():
             # A dynamic overwrite only touches the folders that it has rows for.
-            write_parquet(rows.limit(0), f"{self.path}/{_FOLDER}={self._label_of(school_year)}")
+            folder = f"{self.path}/{YEAR_LABEL}={label_of(self.spark, school_year)}"
+            write_parquet(rows.limit(0), folder)
         else:
-            self._overwrite(rows, "dynamic")
+            labelled = rows.withColumn(YEAR_LABEL, year_label(F.col("school_year")))
+            writer = labelled.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, mode="overwrite", partitionBy=YEAR_LABEL)
 
     def read(self, *school_years: str | None) -> DataFrame:
         """Return the results of all years, or read just the folders of the given ones."""
-        rows = self.spark.read.schema(f"{raw_schema(TESTS)}, {_FOLDER} string").parquet(self.path)
-        if school_years:
-            rows = rows.where(F.col(_FOLDER).isin([self._label_of(year) for year in school_years]))
-        return rows.drop(_FOLDER)
-
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.withColumn(_FOLDER, _label(F.col("school_year"))).write.partitionBy(_FOLDER)
-        writer.option("partitionOverwriteMode", mode).parquet(self.path, mode="overwrite")
-
-    def _label_of(self, school_year: str | None) -> str:
-        return one_row(self.spark, label=_label(F.lit(school_year).cast("string"))).first().label
+        reader = self.spark.read.schema(f"{raw_schema(TESTS)}, {YEAR_LABEL} string")
+        return of_years(reader.parquet(self.path), *school_years)

@@ -14,8 +14,9 @@ log = logging.getLogger(__name__)
 
 # Columns that say where and when a row arrived. They are no part of what the row says.
 TABLE_POSITION = ("row_id",)
+TABLE_LINEAGE = (*TABLE_POSITION, "received_at")
 SHEET_POSITION = ("workbook_id", "sheet_index", "row_no")
-LINEAGE_COLUMNS = (*TABLE_POSITION, *SHEET_POSITION, "received_at", "copy_count")
+LINEAGE_COLUMNS = (*TABLE_LINEAGE, *SHEET_POSITION)
 
 
 class OnMissing(StrEnum):
@@ -27,7 +28,7 @@ class OnMissing(StrEnum):
 
 
 def data_columns(rows: DataFrame) -> list[str]:
-    """Return the names of all columns but the lineage."""
+    """Return all columns but the lineage of cleaned rows, in which no data has such a name."""
     return [name for name in rows.columns if name not in LINEAGE_COLUMNS]
 
 
@@ -83,25 +84,30 @@ def split_valid(rows: DataFrame, required: Sequence[str]) -> tuple[DataFrame, Da
     return rows.where(valid), rows.where(~valid)
 
 
-def drop_repeats(rows: DataFrame, *, count_copies: bool = False) -> DataFrame:
-    """Keep the first of the rows that are equal in all data columns, null equal to null.
+def drop_repeats(
+    rows: DataFrame, lineage: Sequence[str] = TABLE_LINEAGE, *, count_as: str | None = None
+) -> DataFrame:
+    """Keep the first of the rows that are equal in all columns but ``lineage``, null equal to null.
+
+    The first is the least by those lineage columns that the rows have. ``count_as`` names a new
+    column for the number of copies.
 
     This is an aggregation rather than a window, so copies collapse before the shuffle and a row
     that was sent a billion times costs no more than any other.
     """
-    names = [name for name in rows.columns if name != "copy_count"]
-    content = [column(name) for name in data_columns(rows)]
-    if position_columns(rows) == list(TABLE_POSITION):
+    lineage = [name for name in lineage if name in rows.columns]
+    content = [column(name) for name in rows.columns if name not in lineage]
+    if lineage[:1] == list(TABLE_POSITION):
         first = column(*TABLE_POSITION)
     else:
-        first = F.struct(*(name for name in LINEAGE_COLUMNS if name in names))
+        first = F.struct(*map(column, lineage))
         # Spark sorts to aggregate a struct. A leading hash settles nearly every comparison at once.
         content.insert(0, F.xxhash64(*content))
     kept = rows.groupBy(*content).agg(
-        *(F.min_by(name, first).alias(name) for name in names if name in LINEAGE_COLUMNS),
-        F.count("*").alias("copy_count"),
+        *(F.min_by(column(name), first).alias(name) for name in lineage),
+        F.count("*").alias(count_as or "_copies"),
     )
-    return kept.select(*map(column, names), *(["copy_count"] if count_copies else []))
+    return kept.select(*map(column, rows.columns), *([count_as] if count_as else []))
 
 
 def union_rejects(rejects: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,96 +1,92 @@
 """The gold stages: build the star schema and publish it as Parquet files and catalog tables.
 
-Tables are replaced one by one. It is the stage's SUCCESS record that marks them as consistent.
+Each stage publishes its tables as one release, so a failed build leaves readers the previous ones.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorelake.audit.ledger import GOLD_STAGE, REPORTING_STAGE, Ledger, Outcome
-from scorelake.audit.tables import create_audit_tables
-from scorelake.model import ENTITIES, GRADING_GROUPS, TEST_DETAILS, TESTS
+from scorelake.model import GRADING_GROUPS, TEST_DETAILS, TESTS
 from scorelake.operators.frames import count_all
 from scorelake.plans.quality import check_datasets
-from scorelake.quality.rules import foreign_key, key_rules, not_null
+from scorelake.plans.silver import read_silver
+from scorelake.plans.validation import validate_run
+from scorelake.quality.rules import LINKED, foreign_key, key_rules, linked
 from scorelake.quality.summary import expectation_results, validate
-from scorelake.session import map_together
-from scorelake.storage import catalog, files
+from scorelake.session import map_together, run_together
 from scorelake.storage.lake import Lake
+from scorelake.storage.scratch import scratch_scope
 from scorelake.warehouse import star
-
-STAR_DIMENSIONS = (star.DIM_STUDENT, star.DIM_TEACHER, star.DIM_SCHOOL, star.DIM_GRADING_GROUP)
-STAR_TABLES = (*(dimension.table for dimension in STAR_DIMENSIONS), star.FACT_TESTS)
-REPORTING_TABLES = (star.DIM_TEST.table, star.FACT_TEST_RESULTS)
-
-
-def read_silver(lake: Lake) -> dict[str, DataFrame]:
-    """Read all six silver datasets, by name. A missing one raises."""
-    names = [entity.name for entity in ENTITIES]
-    frames = map_together(lake.spark, lambda n: lake.spark.read.parquet(lake.silver(n)), names)
-    return dict(zip(names, frames, strict=True))
+from scorelake.warehouse.published import (
+    STAR_DIMENSIONS,
+    STAR_TABLES,
+    read_gold,
+    reporting_releases,
+    star_releases,
+)
 
 
-def build_gold(lake: Lake, run_id: str) -> Outcome:
-    """Replace the four dimensions and ``fact_tests``, and audit the rows of all five.
+def build_gold(lake: Lake, run_id: str, silver: Mapping[str, DataFrame] | None = None) -> Outcome:
+    """Publish the four dimensions and ``fact_tests``, and audit the rows of all five.
 
-    Silver is checked before anything is replaced, so incomplete input leaves gold as it was.
+    ``silver`` has the six clean entities by name. By default they are the lake's own.
     """
     with Ledger(lake, run_id).stage(GOLD_STAGE) as outcome:
-        silver = read_silver(lake)
+        silver = silver or read_silver(lake)
         tests, test_details = silver[TESTS.name], silver[TEST_DETAILS.name]
         star.require_join_columns(tests, test_details, silver[GRADING_GROUPS.name])
+        with star_releases(lake).publish(run_id) as write:
 
-        def publish(dimension: star.Dimension) -> None:
-            rows = dimension.build(silver[dimension.entity.name])
-            published = catalog.publish(lake, dimension.table, rows)
-            if dimension is star.DIM_GRADING_GROUP:
-                facts = star.build_fact_tests(tests, test_details, published)
-                catalog.publish(lake, star.FACT_TESTS, facts)
+            def build(dimension: star.Dimension) -> list[DataFrame]:
+                stored = write(dimension.table, dimension.build(silver[dimension.entity.name]))
+                if dimension is not star.DIM_GRADING_GROUP:
+                    return [stored]
+                facts = star.build_fact_tests(tests, test_details, stored)
+                return [stored, write(star.FACT_TESTS, facts)]
 
-        map_together(lake.spark, publish, STAR_DIMENSIONS)
-        outcome.row_count = count_all(catalog.read_table(lake, table) for table in STAR_TABLES)
+            built = map_together(lake.spark, build, STAR_DIMENSIONS)
+            outcome.row_count = count_all(table for tables in built for table in tables)
     return outcome
 
 
 def build_reporting_tables(lake: Lake, run_id: str) -> Outcome:
-    """Replace ``dim_test`` and ``fact_test_results``, and audit their rows.
+    """Publish ``dim_test`` and ``fact_test_results``, and audit their rows.
 
-    Facts whose score does not fit their level are then copied to quarantine.
+    Facts whose score does not fit their level are then copied to quarantine, and the results of
+    `validate_run` are stored. Neither stops anything.
     """
-    with Ledger(lake, run_id).stage(REPORTING_STAGE) as outcome:
-        gold = {table: read_gold(lake, table) for table in STAR_TABLES}
-        dim_test = star.DIM_TEST.build(lake.spark.read.parquet(lake.silver(TEST_DETAILS.name)))
-        gold[star.DIM_TEST.table] = catalog.publish(lake, star.DIM_TEST.table, dim_test)
-        facts = star.build_fact_test_results(gold[star.FACT_TESTS], gold)
-        catalog.publish(lake, star.FACT_TEST_RESULTS, facts)
-        check_datasets(lake, run_id, REPORTING_STAGE, [star.FACT_TEST_RESULTS])
-        outcome.row_count = count_all(catalog.read_table(lake, table) for table in REPORTING_TABLES)
+    spark = lake.spark
+    with Ledger(lake, run_id).stage(REPORTING_STAGE) as outcome, scratch_scope(spark):
+        gold, silver = {table: read_gold(lake, table) for table in STAR_TABLES}, read_silver(lake)
+        with reporting_releases(lake).publish(run_id) as write:
+            dim_test = write(star.DIM_TEST.table, star.DIM_TEST.build(silver[TEST_DETAILS.name]))
+            gold[star.DIM_TEST.table] = dim_test
+            facts = star.build_fact_test_results(gold[star.FACT_TESTS], gold)
+            facts = write(star.FACT_TEST_RESULTS, facts)
+        outcome.row_count, *_ = run_together(
+            spark,
+            lambda: count_all([dim_test, facts]),
+            lambda: check_datasets(lake, run_id, REPORTING_STAGE, [star.FACT_TEST_RESULTS]),
+            lambda: validate_run(lake, run_id, silver, facts),
+        )
     return outcome
 
 
 def check_constraints(lake: Lake) -> DataFrame:
     """Return how many rows break each primary and foreign key of the reporting tables.
 
-    Null foreign keys break no constraint. They are counted apart, as facts without a dimension row.
+    Null foreign keys break no constraint. The expectation ``linked`` counts them, and always holds.
     """
     tables = {dim.table: read_gold(lake, dim.table) for dim in star.RESULT_DIMENSIONS}
     rules = {dim.table: key_rules(dim.key) for dim in star.RESULT_DIMENSIONS}
     rules[star.FACT_TEST_RESULTS] = [
         *key_rules("test_result_key"),
-        *(not_null(dim.key) for dim in star.RESULT_DIMENSIONS),
+        *(linked(dim.key) for dim in star.RESULT_DIMENSIONS),
         *(foreign_key(dim.key, tables[dim.table]) for dim in star.RESULT_DIMENSIONS),
     ]
     tables[star.FACT_TEST_RESULTS] = read_gold(lake, star.FACT_TEST_RESULTS)
-    return expectation_results(validate(tables, rules))
-
-
-def read_gold(lake: Lake, table: str) -> DataFrame:
-    """Read a gold table from its files, which also works where this catalog has not seen it."""
-    return lake.spark.read.parquet(lake.gold(table))
-
-
-def attach(lake: Lake) -> None:
-    """Register the lake's stored gold and audit tables in this session's catalog, for SQL."""
-    create_audit_tables(lake)
-    for table in (*STAR_TABLES, *REPORTING_TABLES):
-        if files.is_complete(lake.spark, lake.gold(table)):
-            catalog.create_table(lake, table, lake.gold(table))
+    results = expectation_results(validate(tables, rules))
+    return results.withColumn("success", F.col("success") | (F.col("expectation") == LINKED))

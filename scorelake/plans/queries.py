@@ -1,5 +1,7 @@
 """The stage jobs, run on a folder of delivered tables. Each returns what it stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,20 +11,26 @@ from scorelake.model import ENTITIES, LEVEL_ID, REPORTING_DAY, Entity
 from scorelake.operators.cleanse import SHEET_POSITION
 from scorelake.operators.frames import union_all
 from scorelake.plans import bronze, gold, quality, silver
+from scorelake.plans.lineage import trace_rows
 from scorelake.plans.run import STAR_STAGES, run
+from scorelake.plans.validation import VALIDATION_RESULTS
+from scorelake.reports.published import yearly_reports
 from scorelake.reports.standard import school_summary
 from scorelake.session import map_together
+from scorelake.sheets.routing import is_data_row
 from scorelake.sources.tables import read_all_raw, read_sheet_rows, read_workbook_archive
 from scorelake.sources.workbooks import export_workbooks
 from scorelake.storage import catalog
 from scorelake.storage.lake import Lake
+from scorelake.storage.landing import problem
 from scorelake.storage.scratch import working_folder
 from scorelake.warehouse import star
+from scorelake.warehouse.published import STAR_DIMENSIONS
 
 
-def _restore_workbooks(spark: SparkSession, data_dir: str) -> str:
+def _restore_workbooks(spark: SparkSession, data_dir: str, table: str = "workbooks") -> str:
     folder = working_folder(spark, "workbooks")
-    export_workbooks(read_workbook_archive(spark, data_dir), folder)
+    export_workbooks(read_workbook_archive(spark, data_dir, table), folder)
     return folder
 
 
@@ -38,7 +46,7 @@ def bronze_first_sheet(spark: SparkSession, data_dir: str, lake: Lake | None = N
     lake = lake or Lake.scratch(spark)
     source = _restore_workbooks(spark, data_dir)
     bronze.ingest_workbooks(lake, source, FIRST_RUN, first_sheet_only=True)
-    landed = bronze.read_bronze(lake, bronze.FIRST_SHEETS)
+    landed = bronze.read_bronze(lake, bronze.FIRST_SHEETS).where(is_data_row())
     return landed.select("workbook_id", "row_no", "sheet_name", "headers", "cells")
 
 
@@ -46,15 +54,25 @@ def unreadable_workbooks(spark: SparkSession, data_dir: str, lake: Lake | None =
     """Land the archived workbooks, and list the files that a school has to send again."""
     lake = lake or Lake.scratch(spark)
     bronze.ingest_workbooks(lake, _restore_workbooks(spark, data_dir), FIRST_RUN)
-    listed = spark.read.parquet(lake.bronze(bronze.UNREADABLE_FILES))
-    return listed.select("workbook_id", "file_name", "length", "problem")
+    return bronze.landing(lake).unreadable().select("workbook_id", "file_name", "length", "problem")
+
+
+def irregular_workbook_intake(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Land the files from schools with unusual tools, and give each one's rows or its problem."""
+    lake = lake or Lake.scratch(spark)
+    source = _restore_workbooks(spark, data_dir, "irregular_workbooks")
+    bronze.ingest_workbooks(lake, source, FIRST_RUN)
+    why = F.when(F.col("data_rows").isNull(), problem()).alias("problem")
+    return bronze.landing(lake).manifest().select("workbook_id", "file_name", "data_rows", why)
 
 
 def silver_transform(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Turn landed sheets into silver, and tell for each written row where it went."""
     lake = lake or Lake.scratch(spark)
     silver.transform_sheets(lake, read_sheet_rows(spark, data_dir), FIRST_RUN)
-    datasets = gold.read_silver(lake)
+    datasets = silver.read_silver(lake)
 
     def kept(entity: Entity) -> DataFrame:
         entity_id = F.col(entity.id_column) if entity.id_column else F.lit(None).cast("string")
@@ -113,7 +131,7 @@ def gold_build(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
             F.lit(table).alias("table_name"), F.col(key).alias("surrogate_key"), "row_id", *more
         )
 
-    dimensions = [keys(dimension.table, dimension.key) for dimension in gold.STAR_DIMENSIONS]
+    dimensions = [keys(dimension.table, dimension.key) for dimension in STAR_DIMENSIONS]
     facts = keys(star.FACT_TESTS, "fact_test_key", "grading_group_key")
     matched = facts.withColumnRenamed("grading_group_key", "matched_group_key")
     return union_all([*dimensions, matched])
@@ -147,3 +165,32 @@ def workbooks_to_school_report(
     run(lake, _restore_workbooks(spark, data_dir), FIRST_RUN, stages=stages)
     facts = star.reporting_columns(catalog.read_table(lake, star.FACT_TESTS))
     return school_summary(facts, catalog.read_table(lake, star.DIM_SCHOOL.table))
+
+
+def run_validation_results(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Run all stages on the archived workbooks, and return the run's results per expectation."""
+    lake = lake or Lake.scratch(spark)
+    run(lake, _restore_workbooks(spark, data_dir), FIRST_RUN, REPORTING_DAY)
+    results = lake.run_results(VALIDATION_RESULTS).read(FIRST_RUN)
+    return results.select("run_id", *results.drop("run_id").columns)
+
+
+def partitioned_year_reports(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Publish silver and gold split by school year, and answer each year's standard reports."""
+    lake = replace(lake or Lake.scratch(spark), by_year=True)
+    silver.transform_tables(lake, read_all_raw(spark, data_dir), FIRST_RUN)
+    gold.build_gold(lake, FIRST_RUN)
+    gold.build_reporting_tables(lake, FIRST_RUN)
+    return yearly_reports(lake)
+
+
+def row_lineage(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Take landed sheets to gold, and tell what became of each of their rows."""
+    lake, sheet_rows = lake or Lake.scratch(spark), read_sheet_rows(spark, data_dir)
+    silver.transform_sheets(lake, sheet_rows, FIRST_RUN)
+    gold.build_gold(lake, FIRST_RUN)
+    return trace_rows(lake, sheet_rows, FIRST_RUN).drop("run_id")

@@ -23,7 +23,7 @@ from scorelake.sources.tables import read_raw
 from scorelake.storage.lake import Lake
 from scorelake.storage.scratch import materialize
 from scorelake.warehouse import star
-from scorelake.warehouse.adhoc import read_counted_facts, read_fact_tests
+from scorelake.warehouse.adhoc import read_counted_facts, read_fact_inputs
 
 SAMPLE_SIZE = 5
 SAMPLE_SEED = 42
@@ -31,7 +31,7 @@ SAMPLE_SEED = 42
 
 def tests_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of every result, with the number of times it was sent."""
-    return drop_repeats(read_raw(spark, data_dir, TESTS), count_copies=True)
+    return drop_repeats(read_raw(spark, data_dir, TESTS), count_as="copy_count")
 
 
 def tests_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +107,12 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_score_band(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Quarantine and return the facts whose score is missing or outside their level's band."""
     lake = lake or Lake.scratch(spark)
-    checked = bands.with_band_problem(
-        read_fact_tests(spark, data_dir), read_raw(spark, data_dir, GRADING_GROUPS)
-    )
-    failing = checked.where(F.col("reason").isNotNull())
+    levels = read_raw(spark, data_dir, GRADING_GROUPS)
+
+    def only_failing(rows: DataFrame) -> DataFrame:
+        return bands.with_band_problem(rows, levels).where(F.col("reason").isNotNull())
+
+    failing = star.build_some_facts(*read_fact_inputs(spark, data_dir), only_failing)
     stored = lake.quarantine(star.FACT_TESTS).replace(FIRST_RUN, failing)
     return stored.select(
         "fact_test_key", "row_id", LEVEL_ID, "standard_score", "score_min", "score_max", "reason"
@@ -140,13 +142,8 @@ def score_regrade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows checked, rows unexpected and success for each key and completeness expectation."""
-    expectations = {
-        **{entity.name: rules.key_rules(entity.id_column) for entity in rules.SINGLE_KEY_ENTITIES},
-        TEACHERS.name: [rules.unique(*ASSIGNMENT_KEY)],
-        TESTS.name: [rules.not_null("assessment_date")],
-    }
     silver = {entity.name: read_clean(spark, data_dir, entity) for entity in ENTITIES}
-    return summary.expectation_results(summary.validate(silver, expectations))
+    return summary.expectation_results(summary.validate(silver, rules.silver_expectations()))
 
 
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

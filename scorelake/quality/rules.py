@@ -25,6 +25,7 @@ from scorelake.quality.bands import band_problem, level_bands
 from scorelake.quality.keys import repeated_keys
 
 BROKEN_RULES = "broken_rules"
+LINKED = "linked"
 
 # The entities that should have one row per id. Teachers have one per assignment.
 SINGLE_KEY_ENTITIES = (STUDENTS, SCHOOLS, TEST_DETAILS, GRADING_GROUPS)
@@ -81,6 +82,11 @@ def key_rules(name: str) -> list[Rule]:
     return [not_null(name), unique(name)]
 
 
+def linked(name: str) -> Rule:
+    """A foreign key has a value. Unlike with `not_null`, it is no fault if it has none."""
+    return Rule(LINKED, "coverage", (name,), column(name).isNull())
+
+
 def foreign_key(name: str, dimension: DataFrame) -> Rule:
     """The column's value, if it has one, occurs in the dimension's column of the same name."""
     helper = f"_is_listed__{name}"
@@ -137,6 +143,15 @@ def silver_rules(as_of: date) -> dict[str, list[Rule]]:
     return rules
 
 
+def silver_expectations() -> dict[str, list[Rule]]:
+    """Return the expectations on keys and completeness that validation reports, by dataset."""
+    return {
+        **{entity.name: key_rules(entity.id_column) for entity in SINGLE_KEY_ENTITIES},
+        TEACHERS.name: [unique(*ASSIGNMENT_KEY)],
+        TESTS.name: [not_null("assessment_date")],
+    }
+
+
 def flag_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the struct ``broken_rules``, with one boolean per rule, in a single plan."""
     prepared = rows

@@ -1,26 +1,71 @@
 """The standard reports, answered from a lake's published gold tables."""
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scorelake.plans.gold import read_gold
+from scorelake.operators.frames import union_all
 from scorelake.reports import standard
+from scorelake.session import map_together
 from scorelake.storage.lake import Lake
 from scorelake.warehouse import star
+from scorelake.warehouse.published import read_gold
+
+
+class Report(NamedTuple):
+    """A report, the columns that name and measure its rows, and the dimension that it reads."""
+
+    answer: Callable[..., DataFrame]
+    label: str
+    value: str
+    dimension: star.Dimension | None = None
+
 
-# Each report, and the dimensions that it reads beside the reporting fact.
 REPORTS = {
-    "avg_score_by_school": (standard.average_by_school, [star.DIM_SCHOOL]),
-    "grade_distribution": (standard.results_by_grading_group, []),
-    "top_students": (standard.best_students, [star.DIM_STUDENT]),
-    "avg_score_by_teacher": (standard.average_by_teacher, [star.DIM_TEACHER]),
-    "school_pass_rate": (standard.pass_rate_by_school, [star.DIM_SCHOOL]),
-    "test_difficulty": (standard.difficulty_by_test, [star.DIM_TEST]),
-    "monthly_trend": (standard.average_by_month, []),
+    "avg_score_by_school": Report(
+        standard.average_by_school, "school_name", "avg_score", star.DIM_SCHOOL
+    ),
+    "grade_distribution": Report(
+        standard.results_by_grading_group, "grading_group", "student_count"
+    ),
+    "top_students": Report(standard.best_students, "student_name", "avg_score", star.DIM_STUDENT),
+    "avg_score_by_teacher": Report(
+        standard.average_by_teacher, "teacher_name", "avg_student_score", star.DIM_TEACHER
+    ),
+    "school_pass_rate": Report(
+        standard.pass_rate_by_school, "school_name", "pass_rate_percent", star.DIM_SCHOOL
+    ),
+    "test_difficulty": Report(standard.difficulty_by_test, "test_name", "avg_score", star.DIM_TEST),
+    "monthly_trend": Report(standard.average_by_month, "exam_month", "avg_score"),
 }
 
 
-def run_report(lake: Lake, name: str) -> DataFrame:
-    """Return one of `REPORTS`."""
-    report, dimensions = REPORTS[name]
-    tables = [star.FACT_TEST_RESULTS, *(dimension.table for dimension in dimensions)]
-    return report(*(read_gold(lake, table) for table in tables))
+def run_report(
+    lake: Lake, name: str, *school_years: str | None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Return one of `REPORTS` over the facts of the given school years, or over all facts.
+
+    In a lake that is split by year, the files of other years are not read.
+    """
+    report = REPORTS[name]
+    dimensions = [read_gold(lake, report.dimension.table)] if report.dimension else []
+    return report.answer(read_gold(lake, star.FACT_TEST_RESULTS, *school_years), *dimensions, by=by)
+
+
+def yearly_reports(lake: Lake, *school_years: str | None) -> DataFrame:
+    """Return all reports for each of the given school years, or for every year, as one table."""
+
+    def rows_of(name: str) -> DataFrame:
+        return run_report(lake, name, *school_years, by=["school_year"]).withColumns(
+            {
+                "report": F.lit(name),
+                "label": F.col(REPORTS[name].label).cast("string"),
+                "report_value": F.col(REPORTS[name].value).cast("double"),
+            }
+        )
+
+    return union_all(map_together(lake.spark, rows_of, REPORTS)).select(
+        "school_year", "report", "label", "student_id", "report_value", "score_stddev"
+    )

@@ -4,6 +4,8 @@
 each fact with every dimension row of its id, so an id that is listed twice counts twice, and
 groups by name, so namesakes merge. The pairs are never built: facts are first added up per id, and
 those totals are joined to the dimension, which keeps a very large school from skewing the join.
+
+With ``by``, such as the school year, a report is answered for each group of facts in a single pass.
 """
 
 from collections.abc import Sequence
@@ -15,17 +17,18 @@ from scorelake.functions.dates import month_of
 from scorelake.functions.numbers import percent, two_places
 from scorelake.model import PASS_MARK
 from scorelake.operators.joins import lookup
+from scorelake.operators.ordering import top_per_group
 from scorelake.storage.scratch import materialize
 from scorelake.warehouse.star import FACT_COUNT, with_fact_count
 
 _TOTALS = ("facts", "scored", "score_sum", "passed")
 
 
-def _totals(facts: DataFrame, key: str | Column, pass_mark: float = PASS_MARK) -> DataFrame:
+def _totals(facts: DataFrame, *keys: str | Column, pass_mark: float = PASS_MARK) -> DataFrame:
     count, score = F.col(FACT_COUNT), F.col("score")
     return (
         with_fact_count(facts)
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(
             F.sum(count).alias("facts"),
             F.sum(F.when(score.isNotNull(), count)).alias("scored"),
@@ -40,10 +43,12 @@ def _totals_by_name(
     dimension: DataFrame,
     natural_id: str,
     names: Sequence[str],
+    by: Sequence[str],
     pass_mark: float = PASS_MARK,
 ) -> DataFrame:
-    pairs = lookup(dimension, _totals(facts, natural_id, pass_mark), [natural_id], "inner")
-    return pairs.groupBy(*names).agg(*(F.sum(total).alias(total) for total in _TOTALS))
+    totals = _totals(facts, *by, natural_id, pass_mark=pass_mark)
+    pairs = lookup(dimension, totals, [natural_id], "inner")
+    return pairs.groupBy(*by, *names).agg(*(F.sum(total).alias(total) for total in _TOTALS))
 
 
 def _mean() -> Column:
@@ -55,11 +60,12 @@ def _pass_rate() -> Column:
 
 
 def school_summary(
-    facts: DataFrame, dim_school: DataFrame, pass_mark: float = PASS_MARK
+    facts: DataFrame, dim_school: DataFrame, pass_mark: float = PASS_MARK, by: Sequence[str] = ()
 ) -> DataFrame:
     """Return the results, average score and pass rate per school name. A null score fails."""
     schools = dim_school.select("school_id", "school_name")
-    return _totals_by_name(facts, schools, "school_id", ["school_name"], pass_mark).select(
+    return _totals_by_name(facts, schools, "school_id", ["school_name"], by, pass_mark).select(
+        *by,
         "school_name",
         F.col("facts").alias("result_count"),
         _mean().alias("avg_score"),
@@ -67,51 +73,59 @@ def school_summary(
     )
 
 
-def average_by_school(facts: DataFrame, dim_school: DataFrame) -> DataFrame:
+def average_by_school(facts: DataFrame, dim_school: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Return the average score per school name, highest first."""
-    averages = school_summary(facts, dim_school).select("school_name", "avg_score")
-    return averages.orderBy(F.desc_nulls_last("avg_score"))
+    averages = school_summary(facts, dim_school, by=by).select(*by, "school_name", "avg_score")
+    return averages.orderBy(*by, F.desc_nulls_last("avg_score"))
 
 
 def pass_rate_by_school(
-    facts: DataFrame, dim_school: DataFrame, pass_mark: float = PASS_MARK
+    facts: DataFrame, dim_school: DataFrame, pass_mark: float = PASS_MARK, by: Sequence[str] = ()
 ) -> DataFrame:
     """Return the percentage of results that reach the pass mark per school name, highest first."""
-    rates = school_summary(facts, dim_school, pass_mark).select("school_name", "pass_rate_percent")
-    return rates.orderBy(F.desc("pass_rate_percent"))
+    return (
+        school_summary(facts, dim_school, pass_mark, by)
+        .select(*by, "school_name", "pass_rate_percent")
+        .orderBy(*by, F.desc("pass_rate_percent"))
+    )
 
 
-def results_by_grading_group(facts: DataFrame) -> DataFrame:
+def results_by_grading_group(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Return the facts per grading group, in group order. ``student_count`` counts results."""
     return (
-        _totals(facts, "grading_group")
-        .select("grading_group", F.col("facts").alias("student_count"))
-        .orderBy(F.asc_nulls_last("grading_group"))
+        _totals(facts, *by, "grading_group")
+        .select(*by, "grading_group", F.col("facts").alias("student_count"))
+        .orderBy(*by, F.asc_nulls_last("grading_group"))
     )
 
 
-def best_students(facts: DataFrame, dim_student: DataFrame, count: int = 10) -> DataFrame:
+def best_students(
+    facts: DataFrame, dim_student: DataFrame, count: int = 10, by: Sequence[str] = ()
+) -> DataFrame:
     """Return the students with the highest average score; ties go to the lower id, then name."""
     student = ["student_id", "student_name"]
-    return (
-        _totals_by_name(facts, dim_student.select(*student), "student_id", student)
-        .select(*student, _mean().alias("avg_score"))
-        .orderBy(F.desc_nulls_last("avg_score"), *map(F.asc_nulls_last, student))
-        .limit(count)
-    )
+    totals = _totals_by_name(facts, dim_student.select(*student), "student_id", student, by)
+    averages = totals.select(*by, *student, _mean().alias("avg_score"))
+    order = [F.desc_nulls_last("avg_score"), *map(F.asc_nulls_last, student)]
+    if by:
+        ranked = top_per_group(averages, by, order, count, "place")
+        return ranked.orderBy(*by, "place").drop("place")
+    return averages.orderBy(*order).limit(count)
 
 
-def average_by_teacher(facts: DataFrame, dim_teacher: DataFrame) -> DataFrame:
+def average_by_teacher(
+    facts: DataFrame, dim_teacher: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Return the average score of the students per teacher name, highest first."""
     teachers = dim_teacher.select("teacher_id", "teacher_name")
     return (
-        _totals_by_name(facts, teachers, "teacher_id", ["teacher_name"])
-        .select("teacher_name", _mean().alias("avg_student_score"))
-        .orderBy(F.desc_nulls_last("avg_student_score"))
+        _totals_by_name(facts, teachers, "teacher_id", ["teacher_name"], by)
+        .select(*by, "teacher_name", _mean().alias("avg_student_score"))
+        .orderBy(*by, F.desc_nulls_last("avg_student_score"))
     )
 
 
-def difficulty_by_test(facts: DataFrame, dim_test: DataFrame) -> DataFrame:
+def difficulty_by_test(facts: DataFrame, dim_test: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Return the mean and sample deviation of the scores per test name, hardest first.
 
     Deviations are pooled from each test's own mean and variance. A sum of squared scores would need
@@ -119,7 +133,7 @@ def difficulty_by_test(facts: DataFrame, dim_test: DataFrame) -> DataFrame:
     """
     parts = (
         with_fact_count(facts)
-        .groupBy("test_id", FACT_COUNT)
+        .groupBy(*by, "test_id", FACT_COUNT)
         .agg(
             (F.count("score") * F.col(FACT_COUNT)).alias("scored"),
             (F.sum("score") * F.col(FACT_COUNT)).alias("score_sum"),
@@ -127,28 +141,27 @@ def difficulty_by_test(facts: DataFrame, dim_test: DataFrame) -> DataFrame:
             F.var_pop("score").alias("part_variance"),
         )
     )
-    names = dim_test.select("test_id", "test_name")
+    names, test = dim_test.select("test_id", "test_name"), [*by, "test_name"]
     parts = materialize(lookup(names, parts, ["test_id"], "inner"))
-    means = parts.groupBy("test_name").agg(
-        F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("mean")
-    )
+    mean = F.try_divide(F.sum("score_sum"), F.sum("scored"))
+    means = parts.groupBy(*test).agg(mean.alias("mean"))
     spread = F.col("scored") * (F.col("part_variance") + (F.col("part_mean") - F.col("mean")) ** 2)
     deviation = F.sqrt(F.try_divide(F.sum(spread), F.sum("scored") - 1))
     return (
-        lookup(parts, means, ["test_name"], match_nulls=True)
-        .groupBy("test_name")
+        lookup(parts, means, test, match_nulls=True)
+        .groupBy(*test)
         .agg(
             two_places(F.max("mean")).alias("avg_score"),
             two_places(deviation).alias("score_stddev"),
         )
-        .orderBy(F.asc_nulls_last("avg_score"))
+        .orderBy(*by, F.asc_nulls_last("avg_score"))
     )
 
 
-def average_by_month(facts: DataFrame) -> DataFrame:
+def average_by_month(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Return the average score per exam month, oldest first. Undated facts come last."""
     return (
-        _totals(facts, month_of(F.col("exam_date")).alias("exam_month"))
-        .select("exam_month", _mean().alias("avg_score"))
-        .orderBy(F.asc_nulls_last("exam_month"))
+        _totals(facts, *by, month_of(F.col("exam_date")).alias("exam_month"))
+        .select(*by, "exam_month", _mean().alias("avg_score"))
+        .orderBy(*by, F.asc_nulls_last("exam_month"))
     )

@@ -7,76 +7,56 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.cleaning import Cleaned
-from scorelake.functions.names import translated
+from scorelake.cleaning import Cleaned, column_names
 from scorelake.model import ENTITIES, Entity
-from scorelake.operators.cleanse import LINEAGE_COLUMNS, SHEET_POSITION, drop_repeats
+from scorelake.operators.cleanse import SHEET_POSITION, drop_repeats
 from scorelake.operators.joins import lookup
-from scorelake.operators.ordering import top_per_group
 from scorelake.session import run_together
-from scorelake.sheets.routing import SHEET_KEY, SKIPPED, USED, describe_sheets, is_data_row
+from scorelake.sheets.routing import (
+    SHEET_KEY,
+    SKIPPED,
+    USED,
+    describe_sheets,
+    id_header,
+    is_data_row,
+    lacks_id,
+    place_of,
+)
 from scorelake.sheets.types import convert, narrowest_type
 from scorelake.storage.scratch import materialize
-from scorelake.warehouse.star import SURROGATE_KEYS
 
 log = logging.getLogger(__name__)
 
-# Millions of workbooks can hold any number of different headers. The commonest undeclared ones
-# become columns, and the cells under all others are kept as (name, text) pairs in OTHER_CELLS.
-MAX_EXTRA_COLUMNS = 64
-OTHER_CELLS = "other_cells"
 
-# Names that the stages give to columns of their own.
-_RESERVED_NAMES = {
-    *LINEAGE_COLUMNS,
-    *SURROGATE_KEYS,
-    OTHER_CELLS,
-    "source_entity",
-    "run_id",
-    "broken_rules",
-}
-_ID_COLUMNS = {entity.name: entity.id_column for entity in ENTITIES if entity.id_column}
-
-
-@dataclass
+@dataclass(frozen=True)
 class _Layout:
-    """The columns of an entity's silver table: the declared ones, then the extra ones."""
+    """The columns of an entity's silver table: the declared ones, then those of extra headers."""
 
     entity: Entity
-    extra: list[str] = field(default_factory=list)
-    has_other_cells: bool = False
+    extra: dict[str, str] = field(default_factory=dict)
 
     @property
-    def names(self) -> list[str]:
+    def headers(self) -> list[str]:
         return [*self.entity.columns, *self.extra]
 
     @property
     def is_own_row(self) -> Column:
         return F.col("entity") == self.entity.name
 
-    def add(self, name: str, limit: int) -> None:
-        """Make an undeclared header a column if there is room and its name cannot be confused."""
-        taken = {known.upper() for known in (*self.names, *_RESERVED_NAMES)}
-        is_clear = name and not name.startswith("_") and name.upper() not in taken
-        if is_clear and len(self.extra) < limit:
-            self.extra.append(name)
-        else:
-            self.has_other_cells = True
-
-    def text(self, name: str) -> Column:
-        """Return the column of the aligned rows that holds this entity's column ``name``."""
-        return F.col(f"text_{self.names.index(name)}")
+    def text(self, header: str) -> Column:
+        """Return the column of the aligned rows that holds this entity's cells under a header."""
+        return F.col(f"text_{self.headers.index(header)}")
 
 
 def clean_sheets(
-    sheet_rows: DataFrame,
-    entities: Sequence[Entity] = ENTITIES,
-    max_extra_columns: int = MAX_EXTRA_COLUMNS,
+    sheet_rows: DataFrame, entities: Sequence[Entity] = ENTITIES
 ) -> dict[str, Cleaned]:
     """Turn landed sheet rows into clean, typed entities, by name.
 
     Rows without an id are rejected, also on superseded sheets. The other rows of each workbook's
-    last sheet per entity are kept, once per distinct set of texts.
+    last sheet per entity are kept, once per distinct set of texts. Every undeclared header becomes
+    a column, named by `column_names`, of the narrowest type that fits all its cells. Cells that do
+    not fit a declared type become null, and are counted in a warning.
 
     Headers are looked at once per sheet, not per row. The cells of all entities are then read,
     aligned and freed of repeats in one pass, and stored split by entity.
@@ -85,95 +65,88 @@ def clean_sheets(
     wanted = sheets.where(F.col("entity").isin([entity.name for entity in entities]))
     layouts, _ = run_together(
         sheet_rows.sparkSession,
-        lambda: _choose_layouts(wanted, entities, max_extra_columns),
+        lambda: _find_layouts(wanted, entities),
         lambda: _warn_about_sheets(sheets),
     )
-    rows = materialize(drop_repeats(_align(sheet_rows, wanted, layouts)), "entity")
-
-    def cleaned(layout: _Layout, extra_types: list[str]) -> Cleaned:
-        types = {**layout.entity.columns, **dict(zip(layout.extra, extra_types, strict=True))}
-        columns = [
-            *SHEET_POSITION,
-            *(convert(layout.text(name), kind).alias(name) for name, kind in types.items()),
-            *([OTHER_CELLS] if layout.has_other_cells else []),
-        ]
+    rows = materialize(drop_repeats(_align(sheet_rows, wanted, layouts), SHEET_POSITION), "entity")
+    inferred = _infer_types(rows, layouts)
+
+    def cleaned(layout: _Layout) -> Cleaned:
+        def typed(header: str) -> Column:
+            found = inferred.get((layout.entity.name, header), "string")
+            value = convert(layout.text(header), layout.entity.columns.get(header, found))
+            return value.alias(layout.extra.get(header, header))
+
+        columns = [*SHEET_POSITION, *map(typed, layout.headers)]
         own_rows, is_kept = rows.where(layout.is_own_row), F.col("rejected_at").isNull()
         return Cleaned(
             kept=own_rows.where(is_kept).select(*columns),
             rejected=own_rows.where(~is_kept).select(*columns),
         )
 
-    return {
-        layout.entity.name: cleaned(layout, extra_types)
-        for layout, extra_types in zip(layouts, _extra_types(rows, layouts), strict=True)
-    }
-
+    return {layout.entity.name: cleaned(layout) for layout in layouts}
 
-def _choose_layouts(sheets: DataFrame, entities: Sequence[Entity], limit: int) -> list[_Layout]:
-    layouts = {entity.name: _Layout(entity) for entity in entities}
-    undeclared = F.explode(F.array_except("names", _layout_names(list(layouts.values()))))
-    usage = sheets.select("entity", undeclared.alias("name")).groupBy("entity", "name").count()
-    commonest = top_per_group(usage, ["entity"], [F.desc("count"), F.asc("name")], limit + 1, "no")
-    for found in sorted(commonest.collect(), key=lambda found: found.no):
-        layouts[found.entity].add(found.name, limit)
-    return list(layouts.values())
 
-
-def _layout_names(layouts: Sequence[_Layout]) -> Column:
-    return F.coalesce(*(F.when(layout.is_own_row, F.lit(layout.names)) for layout in layouts))
+def _find_layouts(sheets: DataFrame, entities: Sequence[Entity]) -> list[_Layout]:
+    # These rows are the schema: there is one per column of silver.
+    found = sheets.select("entity", F.explode("names")).distinct().collect()
+    return [
+        _Layout(entity, column_names(entity, (name for own, name in found if own == entity.name)))
+        for entity in entities
+    ]
 
 
 def _align(sheet_rows: DataFrame, sheets: DataFrame, layouts: Sequence[_Layout]) -> DataFrame:
     """Return the rows to keep or reject, with their cells in the order of their entity's layout."""
-
-    def place_of(name: Column) -> Column:
-        """Return where a sheet has a name first, from 0, or -1."""
-        return F.array_position("names", name).cast("int") - 1
-
-    columns = _layout_names(layouts)
-    places = sheets.withColumns(
-        {
-            "places": F.transform(columns, place_of),
-            "id_place": place_of(translated(F.col("entity"), _ID_COLUMNS)),
-            "other_names": F.sort_array(F.array_except("names", columns)),
-        }
-    )
-    width = max(len(layout.names) for layout in layouts)
+    headers = F.coalesce(*(F.when(layout.is_own_row, F.lit(layout.headers)) for layout in layouts))
+    places = sheets.withColumn("places", F.transform(headers, place_of))
+    width = max(len(layout.headers) for layout in layouts)
     texts = [F.get("cells", F.get("places", at)).alias(f"text_{at}") for at in range(width)]
-    if any(layout.has_other_cells for layout in layouts):
-        pairs = F.transform(
-            "other_names",
-            lambda name: F.struct(name.alias("name"), F.get("cells", place_of(name)).alias("text")),
-        )
-        texts.append(F.filter(pairs, lambda pair: pair["text"].isNotNull()).alias(OTHER_CELLS))
 
-    lacks_id = (F.col("id_place") >= 0) & F.get("cells", "id_place").isNull()
     # A rejected row carries its own position as data, so that it is never taken for a repeat.
-    rejected_at = F.when(lacks_id, F.concat_ws("/", *SHEET_POSITION)).alias("rejected_at")
+    rejected_at = F.when(lacks_id(), F.concat_ws("/", *SHEET_POSITION)).alias("rejected_at")
     data_rows = sheet_rows.where(is_data_row()).select(*SHEET_POSITION, "cells")
     return (
         lookup(data_rows, places, SHEET_KEY, "inner")
-        .where(lacks_id | (F.col("status") == USED))
+        .where(lacks_id() | (F.col("status") == USED))
         .select(*SHEET_POSITION, "entity", rejected_at, *texts)
     )
 
 
-def _extra_types(rows: DataFrame, layouts: Sequence[_Layout]) -> Sequence[list[str]]:
-    """Return the inferred types of each layout's extra columns, from one aggregation."""
+def _infer_types(rows: DataFrame, layouts: Sequence[_Layout]) -> dict[tuple[str, str], str]:
+    """Return the narrowest type by entity and header, and warn of cells that miss a declared one.
 
-    def types_of(layout: _Layout) -> Column:
-        texts = {name: F.when(layout.is_own_row, layout.text(name)) for name in layout.extra}
-        return F.array(*(narrowest_type(F.lit(name), text) for name, text in texts.items()))
+    The cells are grouped by header, so the aggregation is the same for any number of columns.
+    """
 
-    if not any(layout.extra for layout in layouts):
-        return [[] for _ in layouts]
-    return rows.agg(*map(types_of, layouts)).first()
+    def cells_of(layout: _Layout) -> Column:
+        def cell(header: str, kind: str) -> Column:
+            text = layout.text(header)
+            misfit = convert(text, kind).isNull().alias("misfit")
+            return F.struct(F.lit(header).alias("header"), text.alias("text"), misfit)
+
+        kinds = {name: kind for name, kind in layout.entity.columns.items() if kind != "string"}
+        kinds |= dict.fromkeys(layout.extra, "string")
+        return F.when(layout.is_own_row, F.array(*map(cell, kinds, kinds.values())))
+
+    text = F.col("text")
+    columns = (
+        rows.select("entity", F.inline(F.coalesce(*map(cells_of, layouts))))
+        .where(text.isNotNull())
+        .groupBy("entity", "header")
+        .agg(narrowest_type(F.col("header"), text), F.count_if("misfit"))
+        .collect()
+    )
+    for entity, header, _, misfits in columns:
+        if misfits:
+            log.warning("%d cells of %s.%s miss its type and become null", misfits, entity, header)
+    return {(entity, header): kind for entity, header, kind, _ in columns}
 
 
 def _warn_about_sheets(sheets: DataFrame) -> None:
     """Log one line per kind of oddity, with a count and an example."""
     is_routed = F.col("status") != SKIPPED
-    has_id = F.array_contains("names", translated(F.col("entity"), _ID_COLUMNS))
+    has_id = F.array_contains("names", id_header())
     collides = F.size(F.array_distinct("names")) < F.size("names")
     oddities = {
         "are skipped, because their name is unknown": ~is_routed,

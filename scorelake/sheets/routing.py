@@ -32,6 +32,7 @@ EXPECTED_COLUMNS = (
 )
 
 _ENTITY_BY_SHEET_NAME = {name: entity.name for entity in ENTITIES for name in entity.sheet_names}
+_ID_COLUMNS = {entity.name: entity.id_column for entity in ENTITIES if entity.id_column}
 
 
 def is_data_row() -> Column:
@@ -44,6 +45,21 @@ def sheet_entity() -> Column:
     return translated(light_name(F.col("sheet_name")), _ENTITY_BY_SHEET_NAME)
 
 
+def id_header() -> Column:
+    """Return the id column of a sheet's ``entity``; null for results, which have none."""
+    return translated(F.col("entity"), _ID_COLUMNS)
+
+
+def place_of(name: Column) -> Column:
+    """Return where a sheet of `describe_sheets` has a name first, from 0, or -1."""
+    return F.array_position("names", name).cast("int") - 1
+
+
+def lacks_id() -> Column:
+    """Tell whether a data row, joined to its sheet, has an id column without a value."""
+    return (F.col("id_place") >= 0) & F.get("cells", "id_place").isNull()
+
+
 def _markers(sheet_rows: DataFrame) -> DataFrame:
     names = F.transform("headers", lambda header: standard_name(header, HEADER_ALIASES))
     markers = sheet_rows.where(F.col("row_no") == 0)
@@ -64,9 +80,10 @@ def describe_sheets(sheet_rows: DataFrame) -> DataFrame:
     """Return one row per sheet, with its entity, its status and its standard column ``names``.
 
     A sheet is skipped if its name is unknown, superseded if a later sheet of its workbook feeds
-    the same entity, and otherwise used.
+    the same entity, and otherwise used. ``id_place`` is the `place_of` its id column.
     """
-    return _route(_markers(sheet_rows).drop("headers"))
+    sheets = _route(_markers(sheet_rows).drop("headers"))
+    return sheets.withColumn("id_place", place_of(id_header()))
 
 
 def routing_report(sheet_rows: DataFrame) -> DataFrame:

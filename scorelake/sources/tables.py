@@ -33,9 +33,11 @@ def read_all_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {entity.name: read_raw(spark, data_dir, entity) for entity in ENTITIES}
 
 
-def read_workbook_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archive of delivered files: one row per workbook, with its bytes."""
-    return spark.read.schema(WORKBOOKS_SCHEMA).parquet(f"{data_dir}/workbooks.parquet")
+def read_workbook_archive(
+    spark: SparkSession, data_dir: str, table: str = "workbooks"
+) -> DataFrame:
+    """Read an archive of delivered files: one row per workbook, with its bytes."""
+    return spark.read.schema(WORKBOOKS_SCHEMA).parquet(f"{data_dir}/{table}.parquet")
 
 
 def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Registering a lake's Parquet folders as catalog tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from scorelake.storage import files
 from scorelake.storage.lake import Lake
+from scorelake.storage.years import YEAR_LABEL
 
 
 def _identifier(name: str) -> str:
@@ -36,12 +40,24 @@ def create_table(lake: Lake, table: str, path: str, columns: str | None = None)
     )
 
 
-def publish(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
-    """Replace a gold table, as files and in the catalog, with one write. Return it as published."""
+def point(lake: Lake, tables: Mapping[str, tuple[str, StructType]]) -> None:
+    """Make tables, given by name with a folder and its schema, read from those folders.
+
+    All are first registered under other names, so that what remains is to swap names. The folders
+    that they read until now are left as they are.
+    """
     create_database(lake)
-    path = files.qualified(lake.spark, lake.gold(table))
-    rows.write.saveAsTable(table_name(lake, table), format="parquet", mode="overwrite", path=path)
-    return read_table(lake, table)
+    sql, staged = lake.spark.sql, {table: table_name(lake, f"{table}__next") for table in tables}
+    for table, (path, schema) in tables.items():
+        split = f"PARTITIONED BY ({YEAR_LABEL})" if YEAR_LABEL in schema.names else ""
+        columns, location = schema.toNullable().toDDL(), _location(lake, path)
+        sql(f"DROP TABLE IF EXISTS {staged[table]}")
+        sql(f"CREATE TABLE {staged[table]} ({columns}) USING parquet {split} {location}")
+        if split:
+            sql(f"ALTER TABLE {staged[table]} RECOVER PARTITIONS")
+    for table in tables:
+        sql(f"DROP TABLE IF EXISTS {table_name(lake, table)}")
+        sql(f"ALTER TABLE {staged[table]} RENAME TO {table_name(lake, table)}")
 
 
 def refresh(lake: Lake, table: str) -> None:

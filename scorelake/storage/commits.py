@@ -1,10 +1,13 @@
 """Parquet tables that change by adding numbered folders, one per batch.
 
 Readers only see folders whose write has finished, so a load that stops midway leaves the table as
-it was. A batch writes only its own rows, however large the table has become.
+it was. A batch writes only its own rows. Each folder is split into parts, such as exam months, and
+a batch reads only the parts that its own rows fall into.
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +21,39 @@ from scorelake.storage import files
 CURRENT = "current"
 
 _COMMIT_NO = "commit_no"
+_PART = "part"
+
+
+def by_month(day: Column) -> Column:
+    """Return a part per month, and part 0 for rows without a day."""
+    return F.zeroifnull(100 * F.year(day) + F.month(day))
+
+
+def by_hash(key: str, buckets: int) -> Column:
+    """Return one of a fixed number of parts."""
+    return F.pmod(F.xxhash64(key), buckets)
 
 
 class AppendTable:
-    """A table to which each commit appends rows. It allows one writer at a time."""
+    """A table to which each commit appends rows. It allows one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    ``part`` gives each row's part as a number from 0; without it there is a single one.
+    ``numbered_by`` names a column of surrogate keys, whose highest value is noted with each commit.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        part: Column | None = None,
+        numbered_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self.part = part
+        self.numbered_by = numbered_by
 
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store rows under the next commit number, or under ``number``, and return them as stored.
@@ -39,23 +66,41 @@ class AppendTable:
         folder = self._folder("commit", number)
         if not files.is_complete(self.spark, folder):
             self._write(rows, folder, number)
+        if self.numbered_by:
+            files.touch(self.spark, f"{folder}/_next-key-{self.next_key()}")
         return self._scan([folder]).drop(_COMMIT_NO)
 
-    def read(self) -> DataFrame:
-        """Return the rows of all commits."""
-        folders = [self._folder("commit", number) for number in self._finished("commit")]
-        return self._scan(folders).drop(_COMMIT_NO)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """Return the rows of all commits, or only of the parts that the rows ``near`` fall into."""
+        parts = self._part_folders("commit", self._parts_of(near)).values()
+        return self._scan([path for own in parts for path in own.values()]).drop(_COMMIT_NO)
+
+    def next_key(self) -> int:
+        """Return the key that follows the highest one so far; 1 for an empty table.
+
+        Rows are read only of a commit whose writer stopped before it could note its keys.
+        """
+        notes = files.matching(self.spark, f"{self.path}/commit-*/_next-key-*")
+        noted, key = max(map(_last_numbers, notes), default=(-1, 1))
+        if later := [self._folder("commit", n) for n in self._finished("commit") if n > noted]:
+            key = max(key, (self._scan(later).agg(F.max(self.numbered_by)).first()[0] or 0) + 1)
+        return key
 
     def _write(self, rows: DataFrame, folder: str, number: int) -> None:
         typed = [column(field.name).cast(field.dataType) for field in self.schema]
         stamped = rows.select(*typed, F.lit(number).cast("bigint").alias(_COMMIT_NO))
-        stamped.write.parquet(folder, mode="overwrite")
+        if self.part is None:
+            stamped = stamped.withColumn(_PART, F.lit(0))
+        else:
+            stamped = stamped.withColumn(_PART, self.part).hint("rebalance", _PART)
+        writer = stamped.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=_PART)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         stored = StructType([*self.schema, StructField(_COMMIT_NO, LongType())])
         if not folders:
             return no_rows(self.spark, stored)
-        return self.spark.read.schema(stored).parquet(*folders)
+        return self.spark.read.schema(stored).parquet(*folders, recursiveFileLookup=True)
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}-{number:010d}"
@@ -64,11 +109,31 @@ class AppendTable:
         markers = files.matching(self.spark, f"{self.path}/{kind}-*/{files.SUCCESS_MARKER}")
         return [int(re.search(r"(\d+)/[^/]+$", marker)[1]) for marker in markers]
 
+    def _parts_of(self, rows: DataFrame | None) -> set[int] | None:
+        if rows is None or self.part is None:
+            return None
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
+
+    def _part_folders(self, kind: str, parts: Collection[int] | None) -> dict[int, dict[int, str]]:
+        """Return the finished folders of some or all parts, by part and then by number."""
+        finished, folders = set(self._finished(kind)), defaultdict(dict)
+        for path in files.matching(self.spark, f"{self.path}/{kind}-*/{_PART}=*"):
+            number, part = _last_numbers(path)
+            if number in finished and (parts is None or part in parts):
+                folders[part][number] = path
+        return folders
+
+
+def _last_numbers(path: str) -> tuple[int, int]:
+    """Return the numbers that end the last two segments of a path."""
+    first, second = re.search(r"(\d+)/\D+(\d+)$", path).groups()
+    return int(first), int(second)
+
 
 class SnapshotTable(AppendTable):
     """A table that each commit replaces whole."""
 
-    def read(self) -> DataFrame:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
         """Return the rows of the latest commit."""
         folders = [self._folder("commit", number) for number in self._finished("commit")[-1:]]
         return self._scan(folders).drop(_COMMIT_NO)
@@ -77,39 +142,49 @@ class SnapshotTable(AppendTable):
 class KeyedTable(AppendTable):
     """A table in which each commit inserts or replaces rows by key.
 
-    A commit must hold a key at most once. Every ``compact_after`` commits the current rows are
-    written out as a new base, which bounds the outdated rows that readers have to pass over.
+    A commit must hold a key at most once, and a row's part must follow from its key. A part that
+    has more than ``compact_after`` folders is written out anew as one, which bounds the outdated
+    rows that readers have to pass over. Other parts are left alone.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: list[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: list[str],
+        part: Column | None = None,
+        numbered_by: str | None = None,
+        compact_after: int = 32,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, part, numbered_by)
         self.keys = keys
         self.compact_after = compact_after
 
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Insert or replace rows, with the guarantees of `AppendTable.commit`."""
         stored = super().commit(rows, number)
-        if len(self._live_folders()) > self.compact_after:
+        parts = self._live_folders(None).values()
+        if crowded := [path for own in parts if len(own) > self.compact_after for path in own]:
             latest = max(self._finished("commit"))
-            self._write(self.read(), self._folder("base", latest), latest)
+            self._write(self._newest(self._scan(crowded)), self._folder("base", latest), latest)
         return stored
 
-    def read(self) -> DataFrame:
-        """Return the current row of every key."""
-        return self._newest(self.read_versions())
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """Return the current row of every key, or of those in the parts of the rows ``near``."""
+        return self._newest(self.read_versions(near))
 
-    def read_versions(self) -> DataFrame:
-        """Return the current rows along with outdated ones. This is a plain scan."""
-        return self._scan(self._live_folders())
+    def read_versions(self, near: DataFrame | None = None) -> DataFrame:
+        """Return the rows of `read` along with outdated ones. This is a plain scan."""
+        parts = self._live_folders(self._parts_of(near))
+        return self._scan([path for own in parts.values() for path in own])
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """Return the current rows that match ``wanted``, a frame of some or all key columns.
+        """Return the current rows that match ``wanted``, a frame of key columns that give the part.
 
         Other keys are dropped first, so that only the wanted ones are grouped.
         """
-        stored = self.read_versions()
+        stored = self.read_versions(near=wanted)
         return self._newest(lookup(stored, wanted, wanted.columns, "semi", match_nulls=True))
 
     def with_current(self, rows: DataFrame, *values: str | Column) -> DataFrame:
@@ -118,13 +193,29 @@ class KeyedTable(AppendTable):
         known = known.select(*self.keys, F.struct(*values).alias(CURRENT))
         return lookup(rows, known, self.keys, match_nulls=True)
 
-    def _live_folders(self) -> list[str]:
-        bases = self._finished("base")[-1:]
-        commits = [number for number in self._finished("commit") if number > max(bases, default=-1)]
-        return [
-            *(self._folder("base", number) for number in bases),
-            *(self._folder("commit", number) for number in commits),
-        ]
+    def superseded(self) -> list[str]:
+        """Return the folders that no new reader needs, for a retention job to remove.
+
+        The latest commit is never among them, as a stream may still replay it.
+        """
+        live = {path for own in self._live_folders(None).values() for path in own}
+        latest = max(self._finished("commit"), default=-1)
+        return sorted(
+            path
+            for kind in ("base", "commit")
+            for own in self._part_folders(kind, None).values()
+            for number, path in own.items()
+            if path not in live and number < latest
+        )
+
+    def _live_folders(self, parts: Collection[int] | None) -> dict[int, list[str]]:
+        bases, commits = (self._part_folders(kind, parts) for kind in ("base", "commit"))
+        live = {}
+        for part in {*bases, *commits}:
+            base = max(bases[part], default=-1)
+            later = [path for number, path in commits[part].items() if number > base]
+            live[part] = [bases[part][base], *later] if bases[part] else later
+        return live
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         values = [column(name) for name in self.schema.names if name not in self.keys]

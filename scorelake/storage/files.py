@@ -49,15 +49,10 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
         raise OSError(f"Could not move {path} into {folder}")
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """Return the ``uri`` of every file that Spark listed for a scan, empty files included.
-
-    Unlike ``DataFrame.inputFiles``, this leaves the listing in the JVM, where it already is.
-    """
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file. On every file system, it appears at once or not at all."""
+    file_system, location = locate(spark, path)
+    file_system.create(location).close()
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

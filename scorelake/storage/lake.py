@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from scorelake.storage.quarantine import Quarantine
+from scorelake.storage.runs import RunTable
 from scorelake.storage.scratch import fresh_folder
 
 
@@ -15,11 +15,18 @@ class Lake:
     """An output root, and the catalog database in which its gold tables are published.
 
     One run at a time may write to a lake.
+
+    Attributes:
+        by_year: whether the stages store results and facts in one folder per school year.
+        key_buckets: the parts of the tables that are merged by student or by run. A small batch
+            reads only its own parts. This must stay the same for the life of a lake.
     """
 
     spark: SparkSession
     root: str
     database: str = "gold"
+    by_year: bool = False
+    key_buckets: int = 32
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -50,6 +57,10 @@ class Lake:
         """Return the folder in which a stream keeps its progress and state."""
         return f"{self.root}/streams/{stream}"
 
-    def quarantine(self, dataset: str) -> Quarantine:
+    def quarantine(self, dataset: str) -> RunTable:
         """Return the quarantine of a dataset."""
-        return Quarantine(self.spark, f"{self.root}/quarantine/{dataset}")
+        return RunTable(self.spark, f"{self.root}/quarantine/{dataset}")
+
+    def run_results(self, name: str) -> RunTable:
+        """Return what each run found out about its own output."""
+        return RunTable(self.spark, self.audit(name))

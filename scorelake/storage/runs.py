@@ -1,4 +1,4 @@
-"""Rejected and flagged rows, kept apart by run."""
+"""Rows that are kept apart by run, such as quarantines and validation results."""
 
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -6,24 +6,30 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.storage.files import write_parquet
+from scorelake.operators.frames import no_rows
+from scorelake.storage.files import is_complete, write_parquet
 
 
 @dataclass(frozen=True)
-class Quarantine:
-    """The quarantine of one dataset: a Parquet folder per run id."""
+class RunTable:
+    """A dataset with a Parquet folder per run id."""
 
     spark: SparkSession
     path: str
 
     def replace(self, run_id: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the quarantine of this run, and return them as stored.
+        """Make ``rows`` the rows of this run, and return them as stored.
 
         The run's folder is written even without rows, so that a clean rerun clears what an earlier
         attempt left. Other runs are not touched.
         """
         return write_parquet(rows.withColumn("run_id", F.lit(run_id)), self._folder(run_id))
 
+    def clear(self, run_id: str) -> None:
+        """Leave this run without rows, if an earlier attempt stored any."""
+        if is_complete(self.spark, self._folder(run_id)):
+            self.replace(run_id, no_rows(self.spark, self.read(run_id).schema))
+
     def read(self, run_id: str) -> DataFrame:
         """Return the rows of one run."""
         return self.spark.read.parquet(self._folder(run_id))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scorelake.audit.ledger import FAILED, GOLD_STAGE, SUCCESS
 from scorelake.sources.tables import RUN_LEDGER_SCHEMA
-from scorelake.storage.commits import KeyedTable
+from scorelake.storage.commits import KeyedTable, by_hash
 from scorelake.storage.lake import Lake
 from scorelake.streaming.job import StreamJob, first_copies, merge_batches, read_arrivals
 
@@ -25,7 +25,8 @@ _SCHEMA = (
 
 
 def _table(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.spark, lake.audit("run_executions"), _SCHEMA, _KEY)
+    part = by_hash("run_id", lake.key_buckets)
+    return KeyedTable(lake.spark, lake.audit("run_executions"), _SCHEMA, _KEY, part)
 
 
 def _is_live() -> Column:

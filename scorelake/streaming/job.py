@@ -28,11 +28,12 @@ _start_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start. Each start resumes where the last one stopped."""
+    """A stream that is ready to start. Each start runs ``prepare``, then resumes the stream."""
 
     lake: Lake
     name: str
     writer: DataStreamWriter
+    prepare: Callable[[], None] | None = None
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new files at this interval."""
@@ -43,6 +44,8 @@ class StreamJob:
         self._start(self.writer.trigger(availableNow=True)).awaitTermination()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        if self.prepare:
+            self.prepare()
         spark, settings = self.lake.spark, dict(_STATE_SETTINGS)
         if is_local(spark):
             # Streams cannot coalesce shuffle partitions, and each has a state store of its own.
@@ -79,6 +82,13 @@ def read_arrivals(
     )
 
 
+def files_of_batch(lake: Lake, stream: str, batch_id: int) -> DataFrame:
+    """Return the ``uri`` of every file of a micro-batch, as its file source has logged them."""
+    log = f"{lake.stream_checkpoint(stream)}/sources/0/{{{batch_id},{batch_id}.compact}}"
+    entries = lake.spark.read.schema("path string, batchId bigint").json(log)
+    return entries.where(entries.batchId == batch_id).select(entries.path.alias("uri"))
+
+
 def first_copies(stream: DataFrame, columns: list[str]) -> DataFrame:
     """Let a row through only if no row that is equal in these columns ever came before.
 

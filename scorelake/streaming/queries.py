@@ -21,7 +21,7 @@ def stream_workbook_ingest(
     lake = lake or Lake.scratch(spark)
     job = partial(workbooks.land_workbooks, lake)
     replay(read_workbook_archive(spark, data_dir), "received_at", job, export_workbooks)
-    sheets = workbooks.landed_rows(lake).read().groupBy(*SHEET_KEY, "sheet_name")
+    sheets = workbooks.read_landed(lake).groupBy(*SHEET_KEY, "sheet_name")
     return sheets.agg(
         F.max(F.size("headers")).alias("column_count"),
         F.count_if(is_data_row()).alias("data_rows"),
@@ -61,9 +61,8 @@ def stream_school_pass_rate(
 ) -> DataFrame:
     """Keep each school's pass rate current, letting a corrected score replace the earlier one."""
     lake = lake or Lake.scratch(spark)
-    job = partial(results.track_pass_rates, lake, schools=read_raw(spark, data_dir, SCHOOLS))
-    replay(read_raw(spark, data_dir, TESTS), "received_at", job)
-    return results.pass_rates(lake).read()
+    replay(read_raw(spark, data_dir, TESTS), "received_at", partial(results.track_pass_rates, lake))
+    return results.read_pass_rates(lake, read_raw(spark, data_dir, SCHOOLS))
 
 
 def stream_run_sessions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -3,42 +3,74 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.plans.bronze import unreadable_files
+from scorelake.operators.joins import lookup
+from scorelake.sources.folders import with_content
 from scorelake.sources.tables import SHEET_ROWS_SCHEMA
 from scorelake.sources.workbooks import (
     BINARY_FILE_SCHEMA,
     decode_rows,
     describe_files,
-    file_listing,
-    read_workbook_files,
+    describe_uris,
+    list_workbooks,
 )
 from scorelake.storage.commits import AppendTable
 from scorelake.storage.lake import Lake
-from scorelake.streaming.job import StreamJob, read_arrivals
+from scorelake.storage.landing import Landing, problem
+from scorelake.storage.scratch import scratch_scope
+from scorelake.streaming.job import StreamJob, files_of_batch, read_arrivals
 
+_STREAM = "land_workbooks"
+# The paths that Spark's file source passes over.
+_HIDDEN = r"(?:\A|/)(?:\.|_(?!metadata|common_metadata)[^/=]*(?:/|\z))"
 
-def landed_rows(lake: Lake) -> AppendTable:
-    """Return the bronze table of the streamed workbooks."""
+
+def _rows(lake: Lake) -> AppendTable:
     return AppendTable(lake.spark, lake.bronze("streamed_sheet_rows"), SHEET_ROWS_SCHEMA)
 
 
-def unreadable(lake: Lake) -> AppendTable:
-    """Return the list of the streamed files that gave no rows."""
+def _unreadable(lake: Lake) -> AppendTable:
     schema = "workbook_id bigint, file_name string, path string, length bigint, problem string"
     return AppendTable(lake.spark, lake.bronze("streamed_unreadable_files"), schema)
 
 
+def _hidden(lake: Lake) -> Landing:
+    return Landing(lake.spark, lake.bronze("streamed_hidden_sheet_rows"))
+
+
+def read_landed(lake: Lake) -> DataFrame:
+    """Return the bronze rows of the streamed workbooks."""
+    return _rows(lake).read().unionByName(_hidden(lake).rows())
+
+
+def read_unreadable(lake: Lake) -> DataFrame:
+    """Return the streamed files that gave no rows, each with its ``problem``."""
+    return _unreadable(lake).read().unionByName(_hidden(lake).unreadable().drop("received_at"))
+
+
 def land_workbooks(lake: Lake, source: str) -> StreamJob:
-    """Append the sheets of each file that arrives under ``source``, and list unreadable files."""
+    """Append the sheets of each file that arrives under ``source``, and list unreadable files.
+
+    A batch looks only at its own files. Spark does not report those whose name or folder starts
+    with a dot or an underscore, so they are landed each time that the stream starts.
+    """
 
     def on_batch(workbooks: DataFrame, batch_id: int) -> None:
-        landed = landed_rows(lake).commit(decode_rows(workbooks), batch_id)
-        # An empty file starts a batch but is no row of it, so those are found in the listing.
-        listing = file_listing(read_workbook_files(lake.spark, source), source)
-        empty = listing.where(F.col("length") == 0).join(unreadable(lake).read(), "path", "anti")
-        arrived = empty.unionByName(workbooks.drop("content"))
-        unreadable(lake).commit(unreadable_files(arrived, landed), batch_id)
+        landed = _rows(lake).commit(decode_rows(workbooks), batch_id)
+        # An empty file belongs to a batch but is no row of it.
+        arrived = describe_uris(files_of_batch(lake, _STREAM, batch_id), source)
+        failed = arrived.join(landed.where(F.col("row_no") == 0), "workbook_id", "anti")
+        sized = lookup(failed, workbooks.select("path", "length"), ["path"]).fillna({"length": 0})
+        _unreadable(lake).commit(sized.withColumn("problem", problem()), batch_id)
+
+    def land_hidden() -> None:
+        with scratch_scope(lake.spark):
+            hidden = list_workbooks(lake.spark, source).where(F.col("path").rlike(_HIDDEN))
+            table = _hidden(lake)
+            known = table.manifest().select(*hidden.columns)
+            new = hidden.join(known, "path", "anti")
+            if not new.isEmpty():
+                table.load(known.union(new), lambda files: decode_rows(with_content(files, source)))
 
     scan = read_arrivals(lake.spark, source, BINARY_FILE_SCHEMA, "binaryFile")
     writer = describe_files(scan, source).writeStream.foreachBatch(on_batch)
-    return StreamJob(lake, "land_workbooks", writer)
+    return StreamJob(lake, _STREAM, writer, prepare=land_hidden)

@@ -20,27 +20,36 @@ def read_dimension(spark: SparkSession, data_dir: str, dimension: star.Dimension
     return dimension.build(materialize(read_clean(spark, data_dir, dimension.entity)))
 
 
-def read_fact_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return ``fact_tests`` of the delivered tables."""
-    inputs = run_together(
+def read_fact_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Store and return the clean results, the clean test details and the grading dimension."""
+    return run_together(
         spark,
         lambda: materialize(read_clean(spark, data_dir, TESTS)),
         lambda: materialize(read_clean(spark, data_dir, TEST_DETAILS)),
         lambda: materialize(read_dimension(spark, data_dir, star.DIM_GRADING_GROUP)),
     )
-    return star.build_fact_tests(*inputs)
 
 
 def read_reporting_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Return ``fact_test_results`` and its dimensions of the delivered tables, by table name."""
 
+    def around_facts() -> dict[str, DataFrame]:
+        tests, details, levels = read_fact_inputs(spark, data_dir)
+        facts, dim_test = run_together(
+            spark,
+            lambda: star.build_fact_tests(tests, details, levels),
+            lambda: materialize(star.DIM_TEST.build(details)),
+        )
+        names = star.FACT_TESTS, star.DIM_TEST.table, star.DIM_GRADING_GROUP.table
+        return dict(zip(names, (facts, dim_test, levels), strict=True))
+
     def stored(dimension: star.Dimension) -> tuple[str, DataFrame]:
         return dimension.table, materialize(read_dimension(spark, data_dir, dimension))
 
-    needed = (*star.RESULT_DIMENSIONS, star.DIM_GRADING_GROUP)
-    facts, dimensions = run_together(
-        spark,
-        lambda: read_fact_tests(spark, data_dir),
-        lambda: dict(map_together(spark, stored, needed)),
+    people_and_places = (star.DIM_STUDENT, star.DIM_TEACHER, star.DIM_SCHOOL)
+    tables, others = run_together(
+        spark, around_facts, lambda: map_together(spark, stored, people_and_places)
     )
-    return {**dimensions, star.FACT_TEST_RESULTS: star.build_fact_test_results(facts, dimensions)}
+    tables.update(others)
+    facts = star.build_fact_test_results(tables.pop(star.FACT_TESTS), tables)
+    return {**tables, star.FACT_TEST_RESULTS: facts}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorelake.operators.cleanse import LINEAGE_COLUMNS
 from scorelake.storage.lake import Lake
 from scorelake.warehouse import declared, star
-from scorelake.warehouse.adhoc import read_dimension, read_fact_tests, read_reporting_star
+from scorelake.warehouse.adhoc import read_dimension, read_fact_inputs, read_reporting_star
 
 
 def dim_student(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +35,13 @@ def dim_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result with its test details, its grading group's key and a key of its own."""
-    return read_fact_tests(spark, data_dir).drop(*LINEAGE_COLUMNS)
+    facts = star.build_fact_tests(*read_fact_inputs(spark, data_dir))
+    return facts.drop(*LINEAGE_COLUMNS, star.DETAIL_POSITION)
 
 
 def fact_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting fact: keys into four dimensions, the exam date and the score."""
-    return read_reporting_star(spark, data_dir)[star.FACT_TEST_RESULTS]
+    return read_reporting_star(spark, data_dir)[star.FACT_TEST_RESULTS].drop("school_year")
 
 
 def declared_tables_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

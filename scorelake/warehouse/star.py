@@ -4,7 +4,7 @@ Surrogate keys run from 1 to N in source order, so a rebuild from the same input
 keys. The builders read their input more than once: give them stored tables.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,7 @@ FACT_TEST_RESULTS = "fact_test_results"
 
 # How many facts a row stands for, in a frame that holds equal facts as one row.
 FACT_COUNT = "fact_count"
+DETAIL_POSITION = "detail_position"
 
 
 @dataclass(frozen=True)
@@ -73,29 +74,54 @@ def build_fact_tests(
 ) -> DataFrame:
     """Return every result with its test details, its grading group's key and a key of its own.
 
-    Both joins are left joins, and a type or level that is listed twice gives two facts.
+    Both joins are left joins, and a type or level that is listed twice gives two facts. A fact has
+    the position of its result in the source, and that of its details as `DETAIL_POSITION`.
     """
     require_join_columns(tests, test_details, dim_grading_group)
-    details = test_details.select(
-        *map(column, data_columns(test_details)),
-        F.struct(*map(column, position_columns(test_details))).alias("_detail_position"),
-    )
-
-    def with_matches(results: DataFrame) -> DataFrame:
-        facts = enrich(results, details, "assessment_type")
-        level = _side(facts, LEVEL_ID, LEFT_SUFFIX)
-        levels = dim_grading_group.select(F.col(LEVEL_ID).alias(level), DIM_GRADING_GROUP.key)
-        return lookup(facts, levels, [level])
-
-    # Copies of the position columns, which no clash with a detail column can rename.
-    position = {f"_position_{i}": column(name) for i, name in enumerate(position_columns(tests))}
+    position = _position_copies(tests)
     return number_rows(
         tests.withColumns(position),
         list(position),
         "fact_test_key",
-        expand=with_matches,
-        then_by=["_detail_position", DIM_GRADING_GROUP.key],
-    ).drop(*position, "_detail_position")
+        expand=lambda results: _with_matches(results, test_details, dim_grading_group),
+        then_by=[DETAIL_POSITION, DIM_GRADING_GROUP.key],
+    ).drop(*position)
+
+
+def build_some_facts(
+    tests: DataFrame,
+    test_details: DataFrame,
+    dim_grading_group: DataFrame,
+    choose: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Return the few rows of `build_fact_tests` that ``choose`` keeps by the columns of results.
+
+    All facts have to be numbered, but only their positions and the columns that ``choose`` reads
+    are shuffled for that. The other columns are joined to the chosen facts alone.
+    """
+    identity = [*position_columns(tests), DETAIL_POSITION, DIM_GRADING_GROUP.key]
+    numbered = choose(build_fact_tests(tests, test_details, dim_grading_group))
+    chosen = _with_matches(choose(tests), test_details, dim_grading_group)
+    keys = numbered.select(*map(column, identity), "fact_test_key")
+    return lookup(chosen, keys, identity, "inner", match_nulls=True)
+
+
+def _position_copies(tests: DataFrame) -> dict[str, Column]:
+    """Return copies of the position columns, which no clash with a detail column can rename."""
+    return {f"_position_{at}": column(name) for at, name in enumerate(position_columns(tests))}
+
+
+def _with_matches(
+    results: DataFrame, test_details: DataFrame, dim_grading_group: DataFrame
+) -> DataFrame:
+    details = test_details.select(
+        *map(column, data_columns(test_details)),
+        F.struct(*map(column, position_columns(test_details))).alias(DETAIL_POSITION),
+    )
+    facts = enrich(results, details, "assessment_type")
+    level = _side(facts, LEVEL_ID, LEFT_SUFFIX)
+    levels = dim_grading_group.select(F.col(LEVEL_ID).alias(level), DIM_GRADING_GROUP.key)
+    return lookup(facts, levels, [level])
 
 
 def reporting_columns(fact_tests: DataFrame) -> DataFrame:
@@ -110,7 +136,7 @@ def reporting_columns(fact_tests: DataFrame) -> DataFrame:
         of_result("standard_score").alias("score"),
         *(of_result(name).alias(name) for name in ("student_id", "teacher_id", "school_id")),
         column(_side(fact_tests, "test_id", RIGHT_SUFFIX)).alias("test_id"),
-        of_result(LEVEL_ID).alias(LEVEL_ID),
+        *(of_result(name).alias(name) for name in ("school_year", LEVEL_ID)),
         DIM_GRADING_GROUP.key,
     )
 

@@ -1,6 +1,7 @@
 """Landing workbooks, in a batch and as a stream. The damaged files are made up for these tests."""
 
 import os
+import zipfile
 from datetime import datetime
 from pathlib import Path
 
@@ -10,15 +11,22 @@ import pytest
 from scorelake.audit.ledger import Ledger
 from scorelake.plans import bronze, queries
 from scorelake.sheets.queries import workbook_cells
+from scorelake.sources.folders import with_content
 from scorelake.sources.tables import WORKBOOKS_SCHEMA, read_workbook_archive
-from scorelake.sources.workbooks import export_workbooks, file_listing, read_workbook_files
+from scorelake.sources.workbooks import decode_rows, export_workbooks, list_workbooks
 from scorelake.streaming import workbooks as workbook_stream
 from scorelake.streaming.queries import stream_workbook_ingest
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.tables import write_tables
-from tests.workbooks import naive_cells, naive_sheet_rows, text_workbook
+from tests.workbooks import garbled, naive_cells, naive_sheet_rows, text_workbook
 
 TWO_ROWS = text_workbook({"Schools": [["School ID"], ["A"], ["B"]]})
+SOUND_FILES = ["a.xlsx", "_final.xlsx", ".draft.xlsx", "_late/b.xlsx", "x/y/[c].XLSX", "_k=v.xlsx"]
+UNSOUND_FILES = {
+    "_empty": (b"", "empty"),
+    "a.xlsx._COPYING_": (TWO_ROWS, "unfinished upload"),
+    "lzma.xlsx": (garbled(TWO_ROWS, zipfile.ZIP_LZMA), "damaged or not a workbook"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +86,7 @@ def test_unreadable_files_are_listed_with_their_problem(spark, tmp_path):
 def test_a_restarted_stream_lands_what_a_batch_would(spark, sample_dir, archive, lake):
     expected = naive_sheet_rows(archive)
     sheets = stream_workbook_ingest(spark, sample_dir, lake).collect()
-    landed = workbook_stream.landed_rows(lake).read().drop("received_at")
+    landed = workbook_stream.read_landed(lake).drop("received_at")
     assert rows_of(landed) == picked(expected, landed.columns)
     assert sum(sheet.data_rows + 1 for sheet in sheets) == len(expected)
     filled = [cell for row in expected for cell in row["cells"] if cell is not None]
@@ -91,7 +99,7 @@ def test_any_file_name_survives_the_folder(spark, tmp_path):
     rows = [(no - 1, name, datetime(2025, 1, 1), b"x" * no) for no, name in enumerate(names)]
     folder = str(tmp_path / "in box+ü")
     export_workbooks(spark.createDataFrame(rows, WORKBOOKS_SCHEMA), folder)
-    listing = file_listing(read_workbook_files(spark, folder), folder)
+    listing = list_workbooks(spark, folder)
     found = rows_of(listing.select("workbook_id", "file_name", "length"))
     assert found == [(no - 1, name, no) for no, name in enumerate(names)]
 
@@ -106,7 +114,7 @@ def test_a_load_is_skipped_only_if_it_is_complete_and_the_source_unchanged(lake,
     for name, content in {"a.xlsx": TWO_ROWS, "empty.xlsx": b"", "cut.xlsx": TWO_ROWS[:99]}.items():
         (tmp_path / name).write_bytes(content)
     assert load() == ("SUCCESS", 2)
-    unreadable = lake.spark.read.parquet(lake.bronze(bronze.UNREADABLE_FILES))
+    unreadable = bronze.landing(lake).unreadable()
     lengths = rows_of(unreadable.select("file_name", "length"))
     assert lengths == [("cut.xlsx", 99), ("empty.xlsx", 0)]
 
@@ -116,7 +124,7 @@ def test_a_load_is_skipped_only_if_it_is_complete_and_the_source_unchanged(lake,
 
     os.utime(tmp_path / "a.xlsx", (86_400, 86_400))
     assert load() == ("SUCCESS", 2)
-    (target / "_SUCCESS").unlink()
+    max(target.glob("load=*/_SUCCESS")).unlink()
     assert load() == ("SUCCESS", 2)
     assert rows_of(bronze.read_bronze(lake).select("received_at")) == [(datetime(1970, 1, 2),)] * 3
     assert Ledger(lake, "run").records().count() == 5
@@ -137,10 +145,66 @@ def test_two_files_with_one_id_are_refused(lake, tmp_path):
         bronze.ingest_workbooks(lake, str(tmp_path), "run")
 
 
-def test_a_stream_lists_each_unreadable_file_once(lake, tmp_path):
+def test_a_stream_lists_each_unreadable_file_once(lake, tmp_path, configure):
+    configure("spark.sql.streaming.fileSource.log.compactInterval", "2")
     for name, content in {"empty.xlsx": b"", "cut.xlsx": TWO_ROWS[:99], "a.xlsx": TWO_ROWS}.items():
         (tmp_path / name).write_bytes(content)
         workbook_stream.land_workbooks(lake, str(tmp_path)).drain()
-    listed = workbook_stream.unreadable(lake).read().select("file_name", "problem")
+    listed = workbook_stream.read_unreadable(lake).select("file_name", "problem")
     assert rows_of(listed) == [("cut.xlsx", "damaged or not a workbook"), ("empty.xlsx", "empty")]
-    assert workbook_stream.landed_rows(lake).read().count() == 3
+    assert workbook_stream.read_landed(lake).count() == 3
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_every_file_is_either_landed_or_listed(lake, tmp_path, as_stream):
+    contents = {name: content for name, (content, _) in UNSOUND_FILES.items()}
+    for name, content in (dict.fromkeys(SOUND_FILES, TWO_ROWS) | contents).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    problems = [(name, problem) for name, (_, problem) in UNSOUND_FILES.items()]
+    if as_stream:
+        for _ in range(2):
+            workbook_stream.land_workbooks(lake, str(tmp_path)).drain()
+        landed, listed = workbook_stream.read_landed(lake), workbook_stream.read_unreadable(lake)
+        # A stream waits for an upload to finish.
+        problems.remove(("a.xlsx._COPYING_", "unfinished upload"))
+    else:
+        bronze.ingest_workbooks(lake, str(tmp_path), "run")
+        landed, listed = bronze.read_bronze(lake), bronze.landing(lake).unreadable()
+    names = sorted(Path(name).name for name in SOUND_FILES)
+    assert rows_of(landed.groupBy("file_name").count()) == [(name, 3) for name in names]
+    assert rows_of(listed.select("path", "problem")) == problems
+
+
+def test_only_new_and_changed_files_are_decoded_and_old_rows_go(spark, lake, tmp_path):
+    table = bronze.landing(lake)
+
+    def load(**schools: str) -> tuple[list[str], list[str]]:
+        for name, school in schools.items():
+            (tmp_path / name).write_bytes(text_workbook({"Schools": [["School ID"], [school]]}))
+        listing, opened = list_workbooks(spark, str(tmp_path)), []
+        assert "LocalTableScan" not in plan_of(listing)
+
+        def decode(new):
+            opened.extend(path for (path,) in rows_of(new.select("path")))
+            return decode_rows(with_content(new, str(tmp_path)))
+
+        table.load(listing, decode)
+        return opened, [cell for (cell,) in rows_of(table.rows().selectExpr("explode(cells)"))]
+
+    assert load(a="A", b="B") == (["a", "b"], ["A", "B"])
+    assert load(c="C") == (["c"], ["A", "B", "C"])
+    (tmp_path / "a").unlink()
+    assert load(b="Renamed") == (["b"], ["C", "Renamed"])
+    (tmp_path / "c").unlink()
+    assert load() == ([], ["Renamed"])
+
+
+def test_each_irregular_workbook_has_rows_or_a_problem(spark, medium_dir):
+    sent = pq.read_table(f"{medium_dir}/irregular_workbooks.parquet")
+    intake = rows_of(queries.irregular_workbook_intake(spark, medium_dir))
+    assert [row[:2] for row in intake] == rows_of(sent.select(["workbook_id", "file_name"]))
+    assert {(rows is None, problem is None) for *_, rows, problem in intake} == {
+        (True, False),
+        (False, True),
+    }

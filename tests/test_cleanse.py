@@ -14,6 +14,7 @@ from scorelake.functions.names import WHITE_SPACE, light_header, standard_header
 from scorelake.functions.numbers import parse_plain_number, percent, two_places
 from scorelake.model import GRADING_GROUPS, HEADER_ALIASES
 from scorelake.operators.cleanse import (
+    SHEET_POSITION,
     OnMissing,
     drop_repeats,
     has_columns,
@@ -115,8 +116,21 @@ def test_the_first_copy_keeps_its_own_lineage_and_a_second_pass_drops_nothing(sp
         " AS t(workbook_id, sheet_index, row_no, received_at, note)"
     )
     expected = [(1, 3, 9, "late", None), (3, 0, 1, "late", "x")]
-    assert rows_of(drop_repeats(rows)) == expected
-    assert rows_of(drop_repeats(drop_repeats(rows, count_copies=True))) == expected
+    lineage = [*SHEET_POSITION, "received_at"]
+    assert rows_of(drop_repeats(rows, lineage)) == expected
+    again = drop_repeats(drop_repeats(rows, lineage), lineage, count_as="copies")
+    assert rows_of(again) == [(*row, 1) for row in expected]
+
+
+def test_delivered_columns_are_data_even_if_they_are_named_like_lineage(spark):
+    delivered = spark.sql(
+        "VALUES (1, 'L1', 1, 5, 7), (2, 'L1', 2, 5, 7), (3, 'L1', 1, 6, 7), (4, 'L1', 1, 5, 8),"
+        " (5, 'L1', 1, 5, 7) AS t(row_id, assessment_level_id, `Row No`, `Copy Count`, `Row ID`)"
+    )
+    kept = clean_table(delivered, GRADING_GROUPS).kept
+    assert kept.columns[2:] == ["row_no_sent", "copy_count", "row_id_sent"]
+    assert rows_of(kept) == rows_of(delivered)[:4]
+    assert drop_repeats(spark.sql("VALUES (1), (2) AS t(row_no)")).count() == 2
 
 
 def test_rejects_with_clashing_types_are_stacked_as_text(spark):

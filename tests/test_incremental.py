@@ -1,6 +1,7 @@
 """Loads that change a stored table batch by batch."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -60,6 +61,34 @@ def test_student_keys_survive_updates_and_replays(spark, lake):
     assert rows_of(lake.quarantine("students_without_id").read_all().select("row_id")) == [(3,)]
 
 
+def test_a_small_batch_reads_only_the_parts_that_it_touches(spark, lake):
+    def load(numbers: range, score: float) -> None:
+        days = {number: f"{1 + number % 10}/{1 + number // 10}/2024" for number in numbers}
+        rows = (result(no, assessment_date=day, standard_score=score) for no, day in days.items())
+        batch = sent(spark, *rows)
+        results.append_results(lake, batch, 2024, "run")
+        results.merge_corrections(lake, batch.withColumn("row_id", batch.row_id + score), "run")
+        listed = listings(spark, *(listing(no, 2024, f"S{no // 10}", "Al") for no in numbers))
+        students.upsert_students(lake, listed, "run")
+
+    load(range(10), 40.0)
+    touched = {(path.parts[-3], path.name) for path in Path(lake.root).rglob("part=*")}
+    load(range(10, 50), 40.0)
+    others = {
+        path: path.read_bytes()
+        for path in Path(lake.root).rglob("part=*/*.parquet")
+        if (path.parts[-4], path.parts[-2]) not in touched
+    }
+    assert len({path.parts[-4] for path in others}) == 3
+    for path in others:
+        path.write_text("made up for this test: not Parquet")
+    load(range(10), 70.0)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert results.appended_results(lake).read().count() == 60
+    assert results.current_results(lake).read().where("corrected").count() == 10
+
+
 def test_a_pending_result_is_linked_by_a_later_run(spark, lake):
     arrived = sent(spark, result(1, 2023), result(2, student_id="S9"), result(3, student_id=None))
     waiting = students.link_waiting_results(lake, arrived, listings(spark))

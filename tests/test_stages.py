@@ -9,12 +9,13 @@ from pyspark.errors import AnalysisException
 from scorelake.audit.ledger import Ledger, Outcome
 from scorelake.audit.tables import RUNS
 from scorelake.model import SCHOOLS
-from scorelake.plans import bronze, gold, quality, silver
+from scorelake.plans import gold, quality, silver
 from scorelake.plans.run import ALL_STAGES, run, run_stages
 from scorelake.sheets.entities import clean_sheets
 from scorelake.sources.tables import SHEET_ROWS_SCHEMA, read_sheet_rows
 from scorelake.storage import catalog
 from scorelake.storage.files import write_parquet
+from scorelake.warehouse.published import read_gold
 from tests.comparison import rows_of
 
 SILVER = {
@@ -46,7 +47,7 @@ def landed(spark, *sheets: tuple[str, list[str], list[list[str | None]]]):
     return spark.createDataFrame(rows, SHEET_ROWS_SCHEMA)
 
 
-def test_extra_columns_are_typed_and_no_cell_is_lost_beyond_their_limit(spark, caplog):
+def test_extra_columns_are_typed_and_a_reserved_name_gets_a_suffix(spark, caplog):
     sheet_rows = landed(
         spark,
         ("School", ["School ID", "Size", "Opened", "Rare"], [["A", "12", "1/2/1990", "kept"]]),
@@ -54,23 +55,35 @@ def test_extra_columns_are_typed_and_no_cell_is_lost_beyond_their_limit(spark, c
         ("Schools", ["Row No"], [["7"]]),
         ("Read me", [], []),
     )
-    kept = clean_sheets(sheet_rows, [SCHOOLS], max_extra_columns=2)["schools"].kept
-    assert rows_of(kept.selectExpr("school_id", "opened", "size", "other_cells.text")) == [
-        (None, None, None, ["7"]),
-        ("A", date(1990, 2, 1), 12.0, ["kept"]),
-        ("B", None, 1.5, []),
+    kept = clean_sheets(sheet_rows, [SCHOOLS])["schools"].kept
+    assert rows_of(kept.select("school_id", "opened", "size", "rare", "row_no_sent")) == [
+        (None, None, None, None, 7),
+        ("A", date(1990, 2, 1), 12.0, "kept", None),
+        ("B", None, 1.5, None, None),
     ]
     for warning in ("are skipped", "lack their id column", "have colliding headers"):
         assert f"1 sheets {warning}" in caplog.text
 
 
+def test_two_hundred_extra_headers_reach_gold_and_cells_that_do_not_fit_are_counted(lake, caplog):
+    numbers = list(range(200))
+    headers = ["Student ID", "Birth Year", *(f"Extra {number}" for number in numbers)]
+    rows = [[name, year, *map(str, numbers)] for name, year in (("S1", "2010.0"), ("S2", "2010.5"))]
+    silver.transform_sheets(lake, landed(lake.spark, ("Students", headers, rows)), "run")
+    gold.build_gold(lake, "run")
+    columns = ["birth_year", *(f"extra_{number}" for number in numbers)]
+    students = catalog.read_table(lake, "dim_student").select(columns)
+    assert rows_of(students) == [(None, *numbers), (2010, *numbers)]
+    assert "1 cells of students.birth_year" in caplog.text
+
+
 def test_awkward_headers_pass_through_all_later_stages(lake, awkward_dir):
-    write_parquet(read_sheet_rows(lake.spark, awkward_dir), lake.bronze(bronze.ALL_SHEETS))
-    run(lake, "unused", stages=ALL_STAGES[1:])
+    silver.transform_sheets(lake, read_sheet_rows(lake.spark, awkward_dir), "run")
+    run(lake, "unused", "run", stages=ALL_STAGES[2:])
     results = lake.spark.read.parquet(lake.silver("tests"))
-    facts = gold.read_gold(lake, "fact_test_results")
+    facts = read_gold(lake, "fact_test_results")
     assert "room_no." in results.columns
-    assert facts.count() == gold.read_gold(lake, "fact_tests").count() >= results.count()
+    assert facts.count() == read_gold(lake, "fact_tests").count() >= results.count()
     ids = ["student_id", "school_id", "assessment_level_id"]
     assert rows_of(facts.select(ids).distinct()) == rows_of(results.select(ids).distinct())
 
@@ -104,6 +117,21 @@ def test_quality_skips_what_is_missing_and_leaves_silver_alone(lake, caplog):
     assert rows_of(counts) == [(3, 7, 4, 3)]
 
 
+def test_a_rerun_clears_the_quarantine_of_a_dataset_that_it_cannot_check(lake, tmp_path):
+    datasets = ["students", "tests"]
+    for dataset in datasets:
+        write_parquet(lake.spark.sql(SILVER[dataset]), lake.silver(dataset))
+
+    def flagged() -> list[int]:
+        quality.check_quality(lake, "run", date(2025, 1, 1), datasets)
+        return [lake.quarantine(dataset).read("run").count() for dataset in datasets]
+
+    assert flagged() == [2, 1]
+    write_parquet(lake.spark.range(1), lake.silver("students"))
+    Path(lake.silver("tests")).rename(tmp_path / "offline")
+    assert flagged() == [0, 0]
+
+
 def test_quality_raises_on_a_dataset_that_exists_but_cannot_be_read(lake):
     folder = Path(lake.silver("students"))
     folder.mkdir(parents=True)
@@ -126,7 +154,7 @@ def test_gold_fails_early_on_incomplete_silver_and_can_be_built_twice(lake):
     assert [gold.build_gold(lake, "run").row_count for _ in range(2)] == [8, 8]
     students = [("S1", "x", 1), ("S1", "y", 2), ("S2", "z", 3)]
     assert rows_of(catalog.read_table(lake, "dim_student")) == students
-    assert rows_of(gold.read_gold(lake, "dim_student")) == students
+    assert rows_of(read_gold(lake, "dim_student")) == students
     assert rows_of(RUNS.read(lake).groupBy("status").count()) == [("FAILED", 2), ("SUCCESS", 2)]
 
 

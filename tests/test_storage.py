@@ -5,9 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from scorelake.session import run_together
 from scorelake.storage.commits import AppendTable, KeyedTable, SnapshotTable
-from scorelake.storage.scratch import materialize, shared_folder, temporary
+from scorelake.storage.scratch import materialize, scratch_scope, shared_folder, temporary
 from tests.comparison import rows_of
 
 SCHEMA = "k string, v int"
@@ -48,6 +50,29 @@ def test_the_latest_commit_wins_also_across_a_compaction(spark, tmp_path):
     assert rows_of(current.select("k", "current.v")) == [(None, 3), ("c", None)]
 
 
+def test_only_crowded_parts_are_compacted_and_what_they_replace_can_be_removed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], F.length("k"), compact_after=2)
+    for values in ("('a', 1), ('bb', 1)", "('a', 2)", "('c', 3)", "('ddd', 4)"):
+        table.commit(pairs(spark, values))
+    assert [path.name for path in tmp_path.glob("base-*/part=*")] == ["part=1"]
+    assert [path.rpartition("/")[2] for path in table.superseded()] == ["part=1"] * 3
+    needed = {Path(file).parent.parts[-2:] for file in table.read().inputFiles()}
+    assert needed.isdisjoint(Path(folder).parts[-2:] for folder in table.superseded())
+    assert rows_of(table.read()) == [("a", 2), ("bb", 1), ("c", 3), ("ddd", 4)]
+
+
+def test_the_next_key_is_known_without_reading_rows_and_survives_a_stop(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, numbered_by="v")
+    assert table.next_key() == 1
+    for values in ("('a', 7)", "('b', 3)"):
+        table.commit(pairs(spark, values))
+    for file in tmp_path.rglob("*.parquet"):
+        file.write_text("made up for this test: not Parquet")
+    assert table.next_key() == 8
+    AppendTable(spark, str(tmp_path), SCHEMA).commit(pairs(spark, "('not noted', 9)"))
+    assert table.next_key() == 10
+
+
 def test_a_rerun_replaces_only_its_own_quarantine(spark, lake):
     quarantine = lake.quarantine("tests")
     run_ids = ["007", "..", "a/b", "a%2Fb", "manual__2025-01-01T06:00:00+00:00", "prüfung"]
@@ -65,6 +90,9 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     before = set(Path(named).iterdir())
     with temporary(spark, spark.range(3)) as stored:
         assert stored.count() == 3
+    with scratch_scope(spark):
+        (stored,) = run_together(spark, lambda: materialize(spark.range(3)))
+        assert stored.count() == 3
     assert set(Path(named).iterdir()) == before
 
 

@@ -64,13 +64,22 @@ def test_only_a_newer_row_corrects_a_sitting_and_a_replay_counts_nothing_twice(
     spark, lake, tmp_path
 ):
     schools = spark.sql("SELECT 1L row_id, 'A' school_id, 'North' school_name")
-    job = results.track_pass_rates(lake, str(tmp_path), schools)
+    job = results.track_pass_rates(lake, str(tmp_path))
     deliver(job, tmp_path, result(1, standard_score=10.0), result(2, student_id="S2"))
-    assert rows_of(results.pass_rates(lake).read()) == [("A", "North", 2, 1, 50.0)]
+    assert rows_of(results.read_pass_rates(lake, schools)) == [("A", "North", 2, 1, 50.0)]
     outdated = result(4, 2023, student_id="S2", standard_score=10.0)
     deliver(job, tmp_path, result(3, 2025), outdated, result(5, school_id="unlisted"))
     crash_and_restart(job)
-    assert rows_of(results.pass_rates(lake).read()) == [("A", "North", 2, 2, 100.0)]
+    assert rows_of(results.read_pass_rates(lake, schools)) == [("A", "North", 2, 2, 100.0)]
+
+
+def test_a_school_that_is_listed_late_has_lost_no_sitting(spark, lake, tmp_path):
+    schools = spark.sql("SELECT 1L row_id, 'A' school_id, 'North' school_name")
+    job = results.track_pass_rates(lake, str(tmp_path))
+    deliver(job, tmp_path, result(1, standard_score=10.0))
+    assert rows_of(results.read_pass_rates(lake, schools.limit(0))) == []
+    deliver(job, tmp_path, result(2, 2025))
+    assert rows_of(results.read_pass_rates(lake, schools)) == [("A", "North", 1, 1, 100.0)]
 
 
 def test_a_late_record_joins_two_executions(lake, tmp_path):
