@@ -44,7 +44,10 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] | None = None)
 
     The one match is the most restrictive, and then the best covered and the first. A reservation of
     rights is chosen only if there is no licence beside it, as many licences begin with one. Without
-    a match, as for a null or empty text, the three columns are null. Nothing is shuffled.
+    a match, as for a null or empty text, the three columns are null.
+
+    Each row is judged alone and whole, however long or often repeated, and nothing is shuffled. No
+    rows give no rows. Other columns pass through, unless they are named like a result.
     """
     matcher = _Matcher(standard_templates() if templates is None else templates)
     matched = with_column_once(docs, "matches", text_function(matcher, _MATCHES_TYPE)(whole_text()))
@@ -107,7 +110,7 @@ class _Matcher:
     ) -> Iterator[_Alignment]:
         """Align a template around each place at which a seed says that it would start."""
         wanted, least = self._words[template], self._templates[template].min_coverage
-        vocabulary, slack = set(wanted), len(wanted) // 4 + 1
+        vocabulary, slack = set(wanted), max(len(wanted) // 4, 1)
         low, high = words.firsts[text : text + 2].tolist()
         for start in starts:
             left = max(start - slack, low)

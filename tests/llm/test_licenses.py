@@ -34,11 +34,11 @@ def test_words_that_repeat_are_aligned_within_the_gaps_between_anchors():
     assert align("-a-X-a-", "aXa") == [(1, 0), (3, 1), (5, 2)]
 
 
-def test_every_template_is_told_from_its_relatives(spark):
-    texts = [f"{prose(at, 30)} {own.text} {prose(-at, 30)}" for at, own in enumerate(TEMPLATES)]
+def test_every_template_is_told_from_its_relatives_and_its_own_copies(spark):
+    texts = [" ".join([prose(1, 30), *[own.text] * 3, prose(2, 30)]) for own in TEMPLATES]
     docs = frame(spark, list(enumerate(texts)))
     found = [(*row[:3], len(row[3])) for row in added(docs, find_licenses(docs), *RESULTS)]
-    assert found == [(template.license, template.category, 1.0, 1) for template in TEMPLATES]
+    assert found == [(template.license, template.category, 1.0, 3) for template in TEMPLATES]
 
 
 def test_edited_mixed_and_odd_documents(spark):
