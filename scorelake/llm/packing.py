@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.operators.joins import lookup
 from scorelake.storage.scratch import materialize
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
@@ -48,7 +49,8 @@ def pack(
     ``sequence_id``, which has ``capacity`` tokens. Other columns of the input are not returned.
 
     Every row is packed, also if its id is null or repeats. A document whose length is null or not
-    positive has one empty piece without a sequence. Equal lengths are placed in order of id.
+    positive has one empty piece without a sequence. Equal lengths are placed in order of id, and no
+    rows give no rows.
 
     The pieces are dealt by hash into shards of about ``pieces_per_shard``, which are packed apart.
     Each has the corpus's mix of lengths, so only its last few sequences are poorly filled. The
@@ -76,6 +78,29 @@ def pack(
     return packed.unionByName(pieces.where(~has_tokens).drop("copy"), allowMissingColumns=True)
 
 
+def assemble(placed: DataFrame, docs: DataFrame, padding: int = 0) -> DataFrame:
+    """Return the sequences that `pack` has planned, from one row of ``token_ids`` per ``doc_id``.
+
+    Each has its ``token_ids``, padded to its capacity, and the ``doc_ids`` and ``lengths`` of its
+    pieces in order, by which attention can be kept within documents.
+    """
+    own = F.slice("token_ids", (F.col("first_token") + 1).cast("int"), "n_tokens").alias("own")
+    pieces = F.sort_array(F.collect_list(F.struct("position", "doc_id", "n_tokens", own)))
+    tokens = F.flatten("pieces.own")
+    padded = F.concat(tokens, F.array_repeat(F.lit(padding), F.col("capacity") - F.size(tokens)))
+    return (
+        lookup(placed.where("n_tokens > 0"), docs.select("doc_id", "token_ids"), ["doc_id"])
+        .groupBy("sequence_id", "capacity")
+        .agg(pieces.alias("pieces"))
+        .select(
+            "sequence_id",
+            padded.alias("token_ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.n_tokens").alias("lengths"),
+        )
+    )
+
+
 def _pieces(docs: DataFrame, longest: int) -> DataFrame:
     """Cut documents to the longest length. Equal rows are numbered, so that they spread out."""
     length = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0)).alias("length")

@@ -1,4 +1,4 @@
-"""Counting tokens with a SentencePiece model or a ``tokenizers`` file."""
+"""Encoding texts and counting their tokens, with a SentencePiece model or a ``tokenizers`` file."""
 
 import hashlib
 import os
@@ -45,6 +45,15 @@ class Tokenizer:
         """Open a file in ``folder``; by default, in the one that TOKENIZER_DIR names."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], file_name))
 
+    def encode(self, text: Column) -> Column:
+        """Return the token ids of a text that is not null."""
+        counter = self._counter(self._vocabulary)
+
+        def token_ids(texts: pa.Array) -> pa.Array:
+            return pa.array(counter.encode(texts), pa.list_(pa.int32()))
+
+        return text_function(token_ids, "array<int>")(text)
+
     def count(self, text: Column) -> Column:
         """Return the number of tokens of a text that is not null."""
         return text_function(self._counter(self._vocabulary), "bigint")(text)
@@ -63,9 +72,11 @@ class _JsonCounter:
         model.no_padding()
         return model
 
+    def encode(self, texts: pa.Array) -> list[list[int]]:
+        return [self._model.encode(own, add_special_tokens=False).ids for own in texts.to_pylist()]
+
     def __call__(self, texts: pa.Array) -> pa.Array:
-        encoded = (self._model.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array(map(len, encoded), pa.int64())
+        return pa.array(map(len, self.encode(texts)), pa.int64())
 
 
 class _PieceCounter:
@@ -83,10 +94,12 @@ class _PieceCounter:
         self._memo: dict[bytes, int] = {}
         self._memo_bytes = 0
 
+    def encode(self, texts: pa.Array) -> list[list[int]]:
+        return self._model.encode(texts.to_pylist(), num_threads=1)
+
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._cuts is None or not self._fence:
-            encoded = self._model.encode(texts.to_pylist(), num_threads=1)
-            return pa.array(map(len, encoded), pa.int64())
+            return pa.array(map(len, self.encode(texts)), pa.int64())
 
         spaced = pc.replace_substring(texts.cast(pa.string()), _SPACE_MARK, " ")
         data, offsets = utf8(pc.binary_join_element_wise("", spaced, " "))

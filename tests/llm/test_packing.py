@@ -5,8 +5,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from scorelake.llm.packing import best_fit, pack, sequence_costs
+from scorelake.llm.columns import whole_text
+from scorelake.llm.packing import assemble, best_fit, pack, sequence_costs
+from scorelake.llm.tokenizer import Tokenizer
 from tests.comparison import rows_of
+from tests.llm.corpus import frame, prose
 
 COSTS = {4: 6.0, 10: 11.0, 20: 30.0}
 
@@ -63,6 +66,24 @@ def test_odd_rows_are_packed_whole_whatever_the_partitioning(spark):
     assert max(shards.values()) < 1100, "the repeated row is spread over the shards"
 
 
+def test_assembled_sequences_hold_every_document_token_for_token(spark):
+    tokenizer = Tokenizer.named("piece_bpe_32k.model")
+    docs = frame(spark, [(size, prose(size, size)) for size in range(12)]).withColumns(
+        {"token_ids": tokenizer.encode(whole_text()), "n_tokens": tokenizer.count(whole_text())}
+    )
+    found = []
+    for _, tokens, doc_ids, lengths in rows_of(assemble(pack(docs, COSTS), docs, padding=-1)):
+        assert len(tokens) in COSTS and set(tokens[sum(lengths) :]) <= {-1}
+        for doc_id, length in zip(doc_ids, lengths, strict=True):
+            found.append((doc_id, tokens[:length]))
+            tokens = tokens[length:]
+    assert sorted(found) == sorted(
+        (doc_id, tokens[first : first + 20])
+        for doc_id, tokens in rows_of(docs.select("doc_id", "token_ids"))
+        for first in range(0, len(tokens), 20)
+    )
+
+
 def test_no_documents_give_no_pieces_and_no_lengths_are_refused(spark):
     docs = spark.sql("SELECT 1 doc_id, 1 n_tokens LIMIT 0")
     assert pack(docs).count() == 0
