@@ -53,7 +53,9 @@ def find_contamination(
     contaminated if it has hits and they make up ``min_hit_percent`` of its words.
 
     A null or empty text has no words, be it a document's or an item's. An item whose ``item_id`` is
-    null gives hits but is not listed.
+    null gives hits but is not listed, and a repeated one is listed once. Each document is searched
+    whole, however long or often repeated. No documents give no rows, and no items give no hits.
+    Other columns pass through, unless they are named like a result.
 
     The benchmark is measured and broadcast in blocks of about ``block_bytes``, and the corpus is
     scanned once per block. With a single block, nothing is shuffled.

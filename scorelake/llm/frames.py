@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorelake.llm.columns import spare_name, whole_text
 from scorelake.operators.joins import lookup
 
-FILTER_WORDS = 1 << 22
+FILTER_WORDS = 1 << 20
 
 
 def sample_texts(docs: DataFrame, size: int) -> DataFrame:
@@ -23,7 +23,7 @@ def screen(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, Data
     """Split rows, without a shuffle, into those whose key may be in a stored table and the rest.
 
     This broadcasts a Bloom filter, which has at most `FILTER_WORDS` rows whatever the table's size.
-    Beyond some fifty million keys it fills up, and more and more rows fall into the first part.
+    Beyond some ten million keys it fills up, and more and more rows fall into the first part.
     """
     word, bits = spare_name(rows, "word"), spare_name(rows, "bits")
     hashed = F.xxhash64(key)

@@ -15,7 +15,8 @@ from scorelake.llm.near_duplicates.shingles import EPSILON, Similarity
 from scorelake.operators.components import connected_components
 from scorelake.operators.joins import lookup
 from scorelake.operators.ordering import top_per_group
-from scorelake.storage.scratch import materialize
+from scorelake.storage.files import write_parquet
+from scorelake.storage.scratch import materialize, scratch_scope, working_folder
 
 DEFAULT_SIMILARITY = Similarity()
 
@@ -25,7 +26,8 @@ def label_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARIT
 
     A text without words is a duplicate of equal texts only, and a null text equals an empty one.
     Rows are classed by their text alone, so ids may repeat or be null; a class in which all ids are
-    null has a null id.
+    null has a null id. Long texts are compared whole, and no rows give no rows. Other columns pass
+    through, unless they are named like a result.
     """
     key, found = spare_name(docs, "digest"), spare_name(docs, "class")
     classes = _shared_classes(docs, similarity).toDF(key, found)
@@ -40,7 +42,8 @@ def label_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARIT
 def drop_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """Keep exactly one row of each class: that with the lowest ``doc_id``, nulls last.
 
-    Of rows that tie in their id, that with the lowest digest of its text stays.
+    Of rows that tie in their id, that with the lowest digest of its text stays. Odd rows are
+    classed as by `label_duplicates`, and all columns pass through.
     """
     key, found, place = (spare_name(docs, label) for label in ("digest", "class", "place"))
     classes = _shared_classes(docs, similarity).toDF(key, found)
@@ -54,6 +57,12 @@ def drop_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
 
 def _shared_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Return the digest of each text whose class has several rows, with a summary of that class."""
+    result_folder = working_folder(docs.sparkSession, "classes")
+    with scratch_scope(docs.sparkSession):
+        return write_parquet(_find_classes(docs, similarity), result_folder)
+
+
+def _find_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", digest(whole_text()).alias("digest"), whole_text().alias("text"))
     sketches = materialize(
         texts.withColumn("buckets", similarity.buckets(F.col("text")))
@@ -75,7 +84,7 @@ def _shared_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rooted = candidates.with_roots(sketches.drop("buckets"), roots)
     summary = F.struct("root", F.min("first_id").alias("first_id"), F.sum("copies").alias("copies"))
     classes = rooted.groupBy("root").agg(summary.alias("class")).where("class.copies > 1")
-    return materialize(lookup(rooted, classes, ["root"], "inner").select("digest", "class"))
+    return lookup(rooted, classes, ["root"], "inner").select("digest", "class")
 
 
 def _components(

@@ -38,6 +38,9 @@ def find_personal_data(docs: DataFrame, weights: Weights | None = None) -> DataF
     are sorted by start and then by kind. In ``masked_text`` each span, or run of overlapping spans,
     is replaced by a mark such as ``[EMAIL]``. A null or empty text has no spans and stays as it is.
 
+    Each row is judged alone and whole, however long or often repeated, and no rows give no rows.
+    Other columns pass through, unless they are named like a result.
+
     Without ``weights``, a tagger is first trained on `labelled_examples` of these documents.
     """
     if weights is None:

@@ -65,7 +65,8 @@ def find_secrets(
     Offsets count code points from 0, and the end is exclusive. A rule runs only on the documents
     that hold the trigrams it needs; one that needs none runs on all, and all rules run on a row
     without a ``doc_id``. Rows that share an id are each judged by their own text. A null or empty
-    text has no secrets.
+    text has no secrets, a long one is scanned whole, and no rows give no rows. Other columns pass
+    through; an earlier ``secrets`` is replaced.
 
     ``index`` is a stored `build_index` of these documents. Without it, the trigrams that the rules
     ask for are indexed first.

@@ -25,6 +25,9 @@ def count_tokens(
     null as empty, after ``normalize``. Only contents that it lacks are encoded, each once, and are
     then appended to it in one commit. A run that stops midway leaves the cache as it was. One run
     at a time may use a cache with a given tokenizer.
+
+    Long texts are never truncated, repeated rows each get their count, and no rows give no rows.
+    Other columns pass through, null or not; an earlier ``n_tokens`` is replaced.
     """
     spark = docs.sparkSession
     cache = AppendTable(spark, f"{cache_dir}/{tokenizer.version}", "digest binary, n_tokens bigint")

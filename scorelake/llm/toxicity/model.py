@@ -76,7 +76,9 @@ def train(
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from the threshold on and else 0.
 
-    A null or empty text gets the lowest score that the model gives.
+    A null or empty text gets the lowest score that the model gives. A long text is scored whole,
+    equal texts score alike whatever else their rows hold, and no rows give no rows. Other columns
+    pass through, unless they are named like a result. Nothing is shuffled.
     """
     scores = text_function(model.classifier.scores, "double")
     scored = with_column_once(docs, "score", scores(whole_text()))

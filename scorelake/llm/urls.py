@@ -34,6 +34,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     and all subdomains if the URL's path starts with its own. The longest rule wins; of equally long
     ones that with the longer host, and then a block. Where none fits, the rule is null and the
     verdict is ``default``. A rule without a host or verdict is ignored, and a null path fits all.
+
+    Every page keeps its row, however long or often repeated its URL, and no pages give no rows.
+    Other columns pass through, unless they are named like a result.
     """
     ruled_host, ruled_path = ascii_lower(whole_text("host")), whole_text("path")
     rules = rules.where((ruled_host != "") & F.col("verdict").isin(ALLOW, BLOCK))
