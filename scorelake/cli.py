@@ -9,6 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.audit.tables import RUNS
+from scorelake.incremental.gold import publish
+from scorelake.incremental.refresh import refresh
+from scorelake.incremental.versions import Version
 from scorelake.plans.gold import check_constraints
 from scorelake.plans.run import ALL_STAGES, run
 from scorelake.plans.validation import VALIDATION_RESULTS
@@ -22,6 +25,10 @@ def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--root", required=True, help="the folder that holds all output")
     lake.add_argument("--database", default="gold", help="the catalog database (default: gold)")
+    source = argparse.ArgumentParser(add_help=False, parents=[lake])
+    source.add_argument("--source", required=True, help="the folder of .xlsx files")
+    source.add_argument("--run-id", help="default: a fresh UUID")
+    source.add_argument("--as-of", type=date.fromisoformat, help="YYYY-MM-DD (default: today)")
     output = argparse.ArgumentParser(add_help=False, parents=[lake])
     output.add_argument("--rows", type=int, default=50, help="the rows to print (default: 50)")
     output.add_argument("--output", help="write all rows to this new Parquet folder instead")
@@ -29,10 +36,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scorelake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    load = commands.add_parser("run", parents=[lake], help="take workbooks to a star schema")
-    load.add_argument("--source", required=True, help="the folder of .xlsx files")
-    load.add_argument("--run-id", help="default: a fresh UUID")
-    load.add_argument("--as-of", type=date.fromisoformat, help="YYYY-MM-DD (default: today)")
+    commands.add_parser("refresh", parents=[source], help="apply only what changed, keeping keys")
+    load = commands.add_parser("run", parents=[source], help="take workbooks to a star schema")
     load.add_argument("--stages", nargs="+", choices=ALL_STAGES, default=ALL_STAGES)
     load.add_argument("--resume", action="store_true", help="skip what this run id has finished")
     load.add_argument("--by-year", action="store_true", help="split facts by school year")
@@ -61,6 +66,8 @@ def _query(lake: Lake, options: argparse.Namespace) -> DataFrame:
     if options.command == "ledger":
         return RUNS.read(lake, options.run_id).orderBy("created_at", ascending=False)
     attach(lake)
+    if version := Version.latest(lake):
+        publish(version)
     lake.spark.catalog.setCurrentDatabase(lake.database)
     return lake.spark.sql(options.statement)
 
@@ -79,6 +86,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings = {"stages": options.stages, "resume": options.resume}
         lake = replace(lake, by_year=options.by_year)
         print(run(lake, options.source, options.run_id, options.as_of, **settings))
+    elif options.command == "refresh":
+        print(refresh(lake, options.source, options.run_id, options.as_of))
     elif options.command == "restore":
         restore(lake, options.run_id)
     elif options.output:

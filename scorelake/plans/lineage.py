@@ -8,7 +8,8 @@ from scorelake.model import TEST_DETAILS, TESTS
 from scorelake.operators.cleanse import SHEET_POSITION
 from scorelake.operators.frames import union_all
 from scorelake.operators.joins import lookup
-from scorelake.sheets import routing
+from scorelake.sheets.contents import MARKER, row_contents
+from scorelake.sheets.routing import USED
 from scorelake.storage.lake import Lake
 from scorelake.storage.scratch import materialize, scratch_scope
 from scorelake.warehouse import star
@@ -30,10 +31,10 @@ def trace_rows(lake: Lake, sheet_rows: DataFrame, run_id: str) -> DataFrame:
     stands for them, the ``gold_rows`` that were built from that, and the first of their keys.
     """
     with scratch_scope(lake.spark):
-        rows = materialize(_with_early_fate(sheet_rows))
-        reaching, kept = rows.where(F.col("fate").isNull()), F.col("kept")
-        firsts = reaching.groupBy("content").agg(F.min("position").alias("kept"))
-        followed = lookup(reaching, lookup(firsts, _gold_rows(lake), ["kept"]), ["content"]).select(
+        rows = materialize(row_contents(sheet_rows).where(F.col("fate") != MARKER).drop("texts"))
+        reaching, kept = rows.where(F.col("fate") == USED), F.col("kept")
+        firsts = reaching.groupBy("digest").agg(F.min("position").alias("kept"))
+        followed = lookup(reaching, lookup(firsts, _gold_rows(lake), ["kept"]), ["digest"]).select(
             "position.*",
             "entity",
             F.when(F.col("position") == kept, "kept").otherwise("repeat").alias("fate"),
@@ -43,28 +44,11 @@ def trace_rows(lake: Lake, sheet_rows: DataFrame, run_id: str) -> DataFrame:
             F.zeroifnull("gold_rows").alias("gold_rows"),
             "first_gold_key",
         )
-        lost = rows.where(F.col("fate").isNotNull()).select("position.*", "entity", "fate")
+        lost = rows.where(F.col("fate") != USED).select("position.*", "entity", "fate")
         traced = followed.unionByName(lost, allowMissingColumns=True)
         return lake.run_results(ROW_LINEAGE).replace(run_id, traced)
 
 
-def _with_early_fate(sheet_rows: DataFrame) -> DataFrame:
-    """Return each row's position, a digest of what it says, and its fate if that is not silver."""
-    texts = F.transform(
-        F.sort_array(F.array_distinct("names")),
-        lambda name: F.array(name, F.get("cells", routing.place_of(name))),
-    )
-    said = F.struct("entity", F.filter(texts, lambda pair: pair[1].isNotNull()))
-    fate = F.when(routing.lacks_id(), "rejected").otherwise(F.nullif("status", F.lit(routing.USED)))
-    data_rows = sheet_rows.where(routing.is_data_row()).select(*SHEET_POSITION, "cells")
-    return lookup(data_rows, routing.describe_sheets(sheet_rows), routing.SHEET_KEY).select(
-        F.struct(*SHEET_POSITION).alias("position"),
-        "entity",
-        fate.alias("fate"),
-        F.unhex(F.sha2(F.to_json(said), 256)).alias("content"),
-    )
-
-
 def _gold_rows(lake: Lake) -> DataFrame:
     """Return the position of each silver row that gold rows were built from, with their keys."""
 

@@ -1,13 +1,13 @@
 """Registering a lake's Parquet folders as catalog tables."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from scorelake.storage import files
 from scorelake.storage.lake import Lake
-from scorelake.storage.years import YEAR_LABEL
 
 
 def _identifier(name: str) -> str:
@@ -40,20 +40,32 @@ def create_table(lake: Lake, table: str, path: str, columns: str | None = None)
     )
 
 
-def point(lake: Lake, tables: Mapping[str, tuple[str, StructType]]) -> None:
-    """Make tables, given by name with a folder and its schema, read from those folders.
+class Place(NamedTuple):
+    """A table's folder and columns. One that is split by a column may name each value's folder."""
+
+    path: str
+    schema: StructType
+    split_by: str | None = None
+    folders: Mapping[int, str] | None = None
+
+
+def point(lake: Lake, tables: Mapping[str, Place]) -> None:
+    """Make tables, given by name, read from these places.
 
     All are first registered under other names, so that what remains is to swap names. The folders
     that they read until now are left as they are.
     """
     create_database(lake)
     sql, staged = lake.spark.sql, {table: table_name(lake, f"{table}__next") for table in tables}
-    for table, (path, schema) in tables.items():
-        split = f"PARTITIONED BY ({YEAR_LABEL})" if YEAR_LABEL in schema.names else ""
+    for table, (path, schema, split_by, folders) in tables.items():
+        split = f"PARTITIONED BY ({split_by})" if split_by else ""
         columns, location = schema.toNullable().toDDL(), _location(lake, path)
         sql(f"DROP TABLE IF EXISTS {staged[table]}")
         sql(f"CREATE TABLE {staged[table]} ({columns}) USING parquet {split} {location}")
-        if split:
+        if folders:
+            each = (f"PARTITION ({split_by} = {n}) {_location(lake, folders[n])}" for n in folders)
+            sql(f"ALTER TABLE {staged[table]} ADD {' '.join(each)}")
+        elif split_by and folders is None:
             sql(f"ALTER TABLE {staged[table]} RECOVER PARTITIONS")
     for table in tables:
         sql(f"DROP TABLE IF EXISTS {table_name(lake, table)}")

@@ -83,7 +83,7 @@ def build_fact_tests(
         tests.withColumns(position),
         list(position),
         "fact_test_key",
-        expand=lambda results: _with_matches(results, test_details, dim_grading_group),
+        expand=lambda results: with_matches(results, test_details, dim_grading_group),
         then_by=[DETAIL_POSITION, DIM_GRADING_GROUP.key],
     ).drop(*position)
 
@@ -101,7 +101,7 @@ def build_some_facts(
     """
     identity = [*position_columns(tests), DETAIL_POSITION, DIM_GRADING_GROUP.key]
     numbered = choose(build_fact_tests(tests, test_details, dim_grading_group))
-    chosen = _with_matches(choose(tests), test_details, dim_grading_group)
+    chosen = with_matches(choose(tests), test_details, dim_grading_group)
     keys = numbered.select(*map(column, identity), "fact_test_key")
     return lookup(chosen, keys, identity, "inner", match_nulls=True)
 
@@ -111,9 +111,10 @@ def _position_copies(tests: DataFrame) -> dict[str, Column]:
     return {f"_position_{at}": column(name) for at, name in enumerate(position_columns(tests))}
 
 
-def _with_matches(
+def with_matches(
     results: DataFrame, test_details: DataFrame, dim_grading_group: DataFrame
 ) -> DataFrame:
+    """Return the rows of `build_fact_tests` without keys of their own."""
     details = test_details.select(
         *map(column, data_columns(test_details)),
         F.struct(*map(column, position_columns(test_details))).alias(DETAIL_POSITION),
