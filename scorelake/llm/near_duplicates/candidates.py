@@ -7,10 +7,13 @@ however large. For the texts of the others, an exact filter finds the pairs that
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorelake.llm.frames import bit
 from scorelake.llm.near_duplicates.shingles import EPSILON, Similarity
 from scorelake.operators.joins import lookup
 from scorelake.storage.scratch import materialize
 
+_PARITIES = [f"parity_{word}" for word in range(8)]
+
 
 def bucket_members(sketches: DataFrame) -> DataFrame:
     """Return each ``node`` of each ``bucket`` that has several, with the bucket's ``leader``.
@@ -57,23 +60,12 @@ def remaining_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     more than each has left from the first that they share. That bounds the size of the partners for
     which a text has ``room`` at each shingle. Texts that merely share boilerplate have no room left
     when they get to it, so they are never paired.
+
+    Copies that were edited in different places do have room. They are told apart inside the join:
+    each bit in which their parities differ stands for a shingle that only one of them has.
     """
     threshold = similarity.threshold - EPSILON
-    units = texts.select("node", "root", similarity.units(F.col("text")).alias("units"))
-    units = units.select("node", "root", F.size("units").alias("size"), F.explode_outer("units"))
-    units = units.withColumnRenamed("col", "unit")
-
-    # Only a shingle that several classes have can add to the overlap of a pair that matters.
-    contested = (F.min("root") < F.max("root")).alias("contested")
-    spread = units.groupBy("unit").agg(F.count("*").alias("holders"), contested).where("contested")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "unit")
-    room = F.col("left") * (1 + threshold) / threshold - F.col("size")
-    prefixes = materialize(
-        lookup(units, spread, ["unit"], "inner")
-        .withColumn("left", F.row_number().over(commonest_first))
-        .where(F.col("left") >= threshold * F.col("size"))
-        .select("unit", "node", "root", "size", room.alias("room"))
-    )
+    prefixes = materialize(_prefixes(texts, similarity, threshold))
 
     # Every wanted pair has a text outside the class of the shingle's roomiest holder.
     slack = F.col("room") - F.col("size")
@@ -88,13 +80,50 @@ def remaining_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
         & (F.col("room") >= F.col("least_size"))
         & (F.col("size") <= F.col("most_room"))
     )
-    partners = prefixes.select("unit", F.struct("node", "root", "size", "room").alias("partner"))
     # Were both joins to share a shuffle, Spark could split a hot shingle in neither.
     outsiders = materialize(outsiders.select(prefixes.columns))
+
+    partner = F.col("partner")
+    unlike = sum(F.bit_count(F.col(name).bitwiseXOR(partner[name])) for name in _PARITIES)
+    allowed = (F.col("size") + partner["size"]) * (1 - threshold) / (1 + threshold)
+    partners = prefixes.select("unit", F.struct("*").alias("partner"))
     pairs = lookup(outsiders, partners, ["unit"], "inner").where(
-        (F.col("root") != F.col("partner.root"))
-        & (F.col("room") >= F.col("partner.size"))
-        & (F.col("size") <= F.col("partner.room"))
+        (F.col("root") != partner.root)
+        & (F.col("room") >= partner["size"])
+        & (F.col("size") <= partner.room)
+        & (F.col("private") + partner.private + unlike <= allowed)
     )
-    ends = ["node", "partner.node"]
+    ends = ["node", partner.node]
     return pairs.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other")).distinct()
+
+
+def _prefixes(texts: DataFrame, similarity: Similarity, threshold: float) -> DataFrame:
+    """Return the shingles of each text that can be the first that it shares with a partner.
+
+    Only a shingle that several classes have can add to the overlap of a pair that matters. Those
+    are hashed to the bits of the parities, and the others are counted as ``private``.
+    """
+    units = texts.select("node", "root", similarity.units(F.col("text")).alias("units")).select(
+        "node", "root", F.size("units").alias("size"), F.explode_outer("units").alias("unit")
+    )
+    contested = (F.min("root") < F.max("root")).alias("contested")
+    spread = units.groupBy("unit").agg(F.count("*").alias("holders"), contested).where("contested")
+
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "unit")
+    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word = F.pmod(F.shiftright("unit", 6), len(_PARITIES))
+    of_text = {
+        "left": F.row_number().over(commonest_first),
+        "private": F.col("size") - F.count("*").over(whole),
+        **{
+            name: F.bit_xor(F.when(word == at, bit(F.col("unit"))).otherwise(0)).over(whole)
+            for at, name in enumerate(_PARITIES)
+        },
+    }
+    room = F.col("left") * (1 + threshold) / threshold - F.col("size")
+    return (
+        lookup(units, spread, ["unit"], "inner")
+        .withColumns(of_text)
+        .where(F.col("left") >= threshold * F.col("size"))
+        .select("unit", "node", "root", "size", room.alias("room"), "private", *_PARITIES)
+    )

@@ -99,6 +99,19 @@ def test_the_exact_filter_keeps_all_links_but_no_pair_that_only_shares_boilerpla
     assert max(other for _, other in pairs) < len(tangled)
 
 
+def test_copies_that_are_each_just_too_far_from_the_others_are_not_all_paired(spark):
+    rng, texts = random.Random(0), []
+    for copy in range(300):
+        words = prose("lost original", 130).split()
+        for at in (rng.randrange(5, 60), rng.randrange(65, 125)):
+            words[at] = f"edit{copy}"
+        texts.append(" ".join(words))
+    nodes = frame(spark, list(enumerate(texts))).selectExpr("doc_id node", "doc_id root", "text")
+    pairs, links = set(rows_of(remaining_pairs(nodes, Similarity()))), naive_links(texts)
+    assert links and links <= pairs
+    assert len(pairs) < 0.05 * 300 * 299 / 2
+
+
 @pytest.mark.parametrize("scale", [0.01, 1, 500])
 def test_signatures_agree_as_often_as_weighted_sets_overlap(scale):
     rng = np.random.default_rng(0)
