@@ -1,5 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, on any file system Hadoop knows."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +57,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text as one file, without a Spark job."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """Return what `write_note` stored."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the dataset at ``path`` and return a scan of what was written."""
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
