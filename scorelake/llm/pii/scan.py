@@ -1,7 +1,7 @@
 """Applying the patterns and the tagger to whole documents, and masking what they find."""
 
-from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from scorelake.llm.arrays import expand
 from scorelake.llm.batches import text_function
 from scorelake.llm.columns import SPANS_TYPE, spare_name, whole_text
 from scorelake.llm.pii.examples import labelled_examples
-from scorelake.llm.pii.network import OUTSIDE, PADDING, Weights, emissions, encode, viterbi
+from scorelake.llm.pii.network import OUTSIDE, PADDING, TAGS, Weights, emissions, encode, viterbi
 from scorelake.llm.pii.patterns import KINDS, Span, in_order, is_plausible, pattern_spans
 from scorelake.llm.pii.training import train
 from scorelake.operators.frames import with_column_once
@@ -23,6 +23,7 @@ from scorelake.operators.frames import with_column_once
 CORE = 320
 MARGIN = 24
 
+_CERTAIN = 1e4
 _WINDOWS_AT_ONCE = 1024
 _CHUNK_BYTES = 4 << 20
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -105,32 +106,35 @@ def tagged_spans(weights: Weights, texts: pa.Array) -> list[list[Span]]:
         padded[base : base + end - start] = symbols[start:end]
     windows = sliding_window_view(padded, CORE + 2 * MARGIN)[bases[owners] + numbers * CORE]
 
+    tags = np.zeros((len(windows), CORE), np.int8)
+    seen, scores = _windows_with_tags(weights, windows)
+    # Beyond the end of its text, a window is outside any span.
+    beyond = np.arange(CORE)[:, None] >= (lengths[owners] - numbers * CORE)[seen]
+    scores[:, OUTSIDE] += _CERTAIN * beyond
+    firsts = np.flatnonzero((np.diff(seen, prepend=-2) > 1) | (numbers[seen] == 0))
+    sizes = np.diff(firsts, append=len(seen))
+    for size in np.unique(sizes):
+        runs = np.arange(size)[:, None] + firsts[sizes == size]
+        joined = np.concatenate([scores[:, :, members] for members in runs])
+        decoded = viterbi(joined, weights.transitions).reshape(size, CORE, -1)
+        tags[seen[runs]] = decoded.swapaxes(1, 2)
+
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
-    for first, scores in _runs_with_tags(weights, windows, numbers):
-        start = int(numbers[first]) * CORE
-        scores = scores[: lengths[owners[first]] - start, :, None]
-        tags = viterbi(scores, weights.transitions)[:, 0]
-        changes = np.flatnonzero(np.diff(tags, prepend=OUTSIDE, append=OUTSIDE)).tolist()
-        spans[owners[first]] += [
-            Span(KINDS[tags[left] - 1], start + left, start + right)
-            for left, right in zip(changes, changes[1:])
-            if tags[left] != OUTSIDE
-        ]
+    ends = counts.cumsum()
+    for text in np.unique(owners[seen]):
+        own = tags[ends[text] - counts[text] : ends[text]].ravel()
+        changes = np.flatnonzero(np.diff(own, prepend=OUTSIDE, append=OUTSIDE)).tolist()
+        stretches = (pair for pair in pairwise(changes) if own[pair[0]] != OUTSIDE)
+        spans[text] = [Span(KINDS[own[start] - 1], start, end) for start, end in stretches]
     return spans
 
 
-def _runs_with_tags(
-    weights: Weights, windows: np.ndarray, numbers: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield the first window of each run within a text, and the scores of the run's cores."""
-    first, cores = 0, []
+def _windows_with_tags(weights: Weights, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the windows whose own best path has a span, and the scores of their cores."""
+    seen, cores = [np.zeros(0, np.int64)], [np.zeros((CORE, TAGS, 0), np.float32)]
     for batch in range(0, len(windows), _WINDOWS_AT_ONCE):
         scores = emissions(weights, windows[batch : batch + _WINDOWS_AT_ONCE].T.copy())
-        for own in np.flatnonzero(viterbi(scores, weights.transitions).any(axis=0)):
-            if batch + own != first + len(cores) or numbers[batch + own] == 0:
-                if cores:
-                    yield first, np.concatenate(cores)
-                first, cores = batch + own, []
-            cores.append(scores[MARGIN:-MARGIN, :, own].copy())
-    if cores:
-        yield first, np.concatenate(cores)
+        own = np.flatnonzero(viterbi(scores, weights.transitions).any(axis=0))
+        seen.append(batch + own)
+        cores.append(scores[MARGIN:-MARGIN, :, own])
+    return np.concatenate(seen), np.concatenate(cores, axis=2)
