@@ -117,9 +117,10 @@ class AppendTable:
     def _part_folders(self, kind: str, parts: Collection[int] | None) -> dict[int, dict[int, str]]:
         """Return the finished folders of some or all parts, by part and then by number."""
         finished, folders = set(self._finished(kind)), defaultdict(dict)
-        for path in files.matching(self.spark, f"{self.path}/{kind}-*/{_PART}=*"):
+        wanted = "*" if parts is None else "{" + ",".join(map(str, parts)) + "}"
+        for path in files.matching(self.spark, f"{self.path}/{kind}-*/{_PART}={wanted}"):
             number, part = _last_numbers(path)
-            if number in finished and (parts is None or part in parts):
+            if number in finished:
                 folders[part][number] = path
         return folders
 
@@ -133,7 +134,7 @@ def _last_numbers(path: str) -> tuple[int, int]:
 class SnapshotTable(AppendTable):
     """A table that each commit replaces whole."""
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """Return the rows of the latest commit."""
         folders = [self._folder("commit", number) for number in self._finished("commit")[-1:]]
         return self._scan(folders).drop(_COMMIT_NO)
@@ -164,9 +165,10 @@ class KeyedTable(AppendTable):
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Insert or replace rows, with the guarantees of `AppendTable.commit`."""
         stored = super().commit(rows, number)
-        parts = self._live_folders(None).values()
+        latest = max(self._finished("commit"))
+        touched = files.matching(self.spark, f"{self._folder('commit', latest)}/{_PART}=*")
+        parts = self._live_folders([_last_numbers(path)[1] for path in touched]).values()
         if crowded := [path for own in parts if len(own) > self.compact_after for path in own]:
-            latest = max(self._finished("commit"))
             self._write(self._newest(self._scan(crowded)), self._folder("base", latest), latest)
         return stored
 

@@ -78,7 +78,8 @@ def build_fact_tests(
     the position of its result in the source, and that of its details as `DETAIL_POSITION`.
     """
     require_join_columns(tests, test_details, dim_grading_group)
-    position = _position_copies(tests)
+    # Copies of the position columns, which no clash with a detail column can rename.
+    position = {f"_position_{i}": column(name) for i, name in enumerate(position_columns(tests))}
     return number_rows(
         tests.withColumns(position),
         list(position),
@@ -99,16 +100,12 @@ def build_some_facts(
     All facts have to be numbered, but only their positions and the columns that ``choose`` reads
     are shuffled for that. The other columns are joined to the chosen facts alone.
     """
-    identity = [*position_columns(tests), DETAIL_POSITION, DIM_GRADING_GROUP.key]
+    tests = tests.withColumn("_result", F.struct(*map(column, position_columns(tests))))
+    identity = ["_result", DETAIL_POSITION, DIM_GRADING_GROUP.key]
     numbered = choose(build_fact_tests(tests, test_details, dim_grading_group))
     chosen = with_matches(choose(tests), test_details, dim_grading_group)
-    keys = numbered.select(*map(column, identity), "fact_test_key")
-    return lookup(chosen, keys, identity, "inner", match_nulls=True)
-
-
-def _position_copies(tests: DataFrame) -> dict[str, Column]:
-    """Return copies of the position columns, which no clash with a detail column can rename."""
-    return {f"_position_{at}": column(name) for at, name in enumerate(position_columns(tests))}
+    keys = numbered.select(*identity, "fact_test_key")
+    return lookup(chosen, keys, identity, "inner", match_nulls=True).drop("_result")
 
 
 def with_matches(

@@ -16,7 +16,17 @@ from scorelake.warehouse.results import with_exam_date
 from tests.answers import answers
 from tests.comparison import assert_same_rows, expected_rows, rows_of
 from tests.tables import result, sent
-from tests.tasks import SMALL_CLUSTER, largest_task_share
+
+# Makes small tables behave like large ones: nothing is broadcast, and partitions count as skewed.
+SMALL_CLUSTER = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "32k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
 
 
 def expected(data_dir: str, part: str) -> list[tuple]:
@@ -189,7 +199,19 @@ def test_courses_that_tie_at_an_end_of_the_scale_are_recommended_by_name(spark,
     ]
 
 
-def test_a_student_and_a_school_with_a_third_of_the_results_load_no_task(spark, lake, configure):
+def test_a_student_and_a_school_with_a_third_of_the_results_load_no_task(
+    spark, lake, configure, monkeypatch
+):
+    shares = []
+
+    def noting_store(rows):
+        """Store the result of a join, of which each task writes one file."""
+        stored = materialize(rows)
+        sizes = stored.groupBy("_metadata.file_name").count()
+        shares.append(sizes.agg(F.max("count") / F.sum("count")).first()[0])
+        return stored
+
+    monkeypatch.setattr(scores, "step_store", lambda _: noting_store)
     for setting in SMALL_CLUSTER.items():
         configure(*setting)
     history = materialize(
@@ -200,7 +222,5 @@ def test_a_student_and_a_school_with_a_third_of_the_results_load_no_task(spark,
         )
     )
     terms = [scores.SCHOOL, scores.STUDENT, scores.Term("both", ("school_id", "student_id"), 1)]
-    with largest_task_share(spark, 60_000) as share:
-        model = scores.ScoreModel.fit(history, lake.model("scores"), terms)
-        model.predict(history).write.format("noop").mode("append").save()
-    assert 0 < share() < 0.2
+    noting_store(scores.ScoreModel.fit(history, lake.model("scores"), terms).predict(history))
+    assert len(shares) == 3 and max(shares) < 0.2
