@@ -27,7 +27,6 @@ MIN_ROWS_PER_SLICE = 2_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
-_WHOLE = "_whole"
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -162,17 +161,13 @@ def with_running(
     Null is a value of ``group`` like any other, and sorts first in ``order``. Without any group
     columns, all rows form one group.
     """
-    if not group:
-        as_one = rows.withColumn(_WHOLE, F.lit(0))
-        return with_running(as_one, [_WHOLE], order, columns).drop(_WHOLE)
     slices = Slices(rows, [*group, *order])
     piece = [*group, _SLICE]
     carried = {name: f"_carried_{name}" for name in columns}
 
     # Only a group that holds a cut point spans slices, and each cut adds at most two pieces.
-    split_rows = lookup(
-        rows, F.broadcast(slices.cut_points().select(*group)), group, "semi", match_nulls=True
-    )
+    split_groups = F.broadcast(slices.cut_points().select(*group))
+    split_rows = lookup(rows, split_groups, group, "semi", match_nulls=True) if group else rows
     totals = (
         slices.assign(split_rows, _SLICE)
         .groupBy(*piece)
