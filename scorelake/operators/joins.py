@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +30,9 @@ def lookup(
     """
     if not match_nulls:
         table = table.where(all_present(*keys))
-    aliases = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
+    taken = {name.lower() for name in (*rows.columns, *table.columns)}
+    names = (f"_lookup_key_{index}" for index in count())
+    aliases = dict(zip(keys, (name for name in names if name not in taken)))
     equal = [column(key).eqNullSafe(column(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 

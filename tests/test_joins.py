@@ -15,6 +15,14 @@ def test_null_keys_match_only_on_request(spark):
     assert rows_of(matched) == [(None, 2, "null"), ("a", 1, "found")]
 
 
+def test_columns_named_like_the_working_keys_pass_through(spark):
+    rows = spark.sql("VALUES ('a', 1), ('b', 2) AS t(k, _lookup_key_0)")
+    table = spark.sql("VALUES ('a', 'found') AS t(k, _LOOKUP_KEY_1)")
+    joined = lookup(rows, table, ["k"])
+    assert joined.columns == ["k", "_lookup_key_0", "_LOOKUP_KEY_1"]
+    assert rows_of(joined) == [("a", 1, "found"), ("b", 2, None)]
+
+
 def test_enrich_multiplies_rows_and_keeps_both_sides_of_a_clash(spark):
     rows = spark.sql("VALUES ('a', 1, 0), ('b', 2, 0) AS t(k, `no.`, `no._x`)")
     table = spark.sql("VALUES ('a', 7), ('a', 8) AS t(k, `no.`)")
