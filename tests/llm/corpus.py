@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 # Names of working columns inside the operators, and one that needs quoting.
-CLASHING = ("_text", "_digest", "_FOUND", "_word", "_bits", "_place", "digest", "node", "a.`b")
+CLASHING = "_text _digest _FOUND _word _bits _place _lookup_key_0 digest node a.`b".split()
 
 _LETTERS = random.Random(0)
 VOCABULARY = [
