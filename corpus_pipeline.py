@@ -5,7 +5,9 @@ works on all that the stage before it kept. All but the last return the columns
 given, whatever those are named. A null text counts as empty, and no documents give no rows.
 """
 
-from collections.abc import Callable
+import argparse
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from scorelake.llm.pii.scan import find_personal_data
 from scorelake.llm.queries import TOKENIZER_FILE, is_held_out
 from scorelake.llm.tokenizer import Tokenizer
 from scorelake.llm.toxicity import model as toxicity
+from scorelake.session import build_session
+from scorelake.storage import files
 from scorelake.storage.scratch import step_store
 
 
@@ -69,26 +73,67 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to the documents of a folder, and return the packed pieces.
 
     Each stage's result is written as Parquet and read again. With ``output_dir`` all are kept
     there, in new folders named after the stages; the texts to train on are then those of
     ``personal_data``. Without it they go to the shared folder for the length of the application.
+
+    With ``resume``, a run on the same documents goes on after the stages that are finished in
+    ``output_dir``. Any other stage folder there raises before work begins; none is overwritten.
     """
-    docs, store = tables.read_documents(spark, sf_dir), step_store(spark)
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        if output_dir is None:
-            docs = store(result)
-        else:
-            result.write.parquet(f"{output_dir}/{name}")
-            docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
+    docs = tables.read_documents(spark, sf_dir)
+    if output_dir is None:
+        if resume:
+            raise ValueError("Only a run with an output folder can be resumed")
+        store = step_store(spark)
+        for _, stage in STAGES:
+            docs = store(stage(spark, docs, sf_dir))
+        return docs
+
+    waiting = list(STAGES)
+    while resume and waiting and files.is_complete(spark, f"{output_dir}/{waiting[0][0]}"):
+        name, _ = waiting.pop(0)
+        docs = spark.read.parquet(f"{output_dir}/{name}")
+    if taken := [name for name, _ in waiting if files.exists(spark, f"{output_dir}/{name}")]:
+        raise FileExistsError(f"{output_dir} already has folders for {', '.join(taken)}")
+    for name, stage in waiting:
+        docs = _publish(stage(spark, docs, sf_dir), output_dir, name)
     return docs
 
 
+def _publish(result: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Write a result aside and then move it into place, so that a failed write blocks no rerun."""
+    spark, attempt = result.sparkSession, f"{output_dir}/_attempt-{uuid.uuid4().hex}"
+    file_system, location = files.locate(spark, attempt)
+    try:
+        result.write.parquet(f"{attempt}/{name}")
+        files.move_into(spark, f"{attempt}/{name}", output_dir)
+    finally:
+        file_system.delete(location, True)
+    return spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
+
+
 def _same_columns(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run an operator with all extra columns renamed, so that its results overwrite none."""
     known = ("doc_id", "text", "n_chars")
     names = [name if name in known else f"extra_{at}" for at, name in enumerate(docs.columns)]
     return work(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Take raw documents to packed sequences.")
+    parser.add_argument("--source", required=True, help="the folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="the folder for each stage's result")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that are finished")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, options.source, options.output, options.resume)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,8 @@
 """The pipeline on a made-up corpus with a planted case for every stage."""
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from scorelake.llm.packing import sequence_costs
@@ -53,3 +55,29 @@ def test_every_stage_takes_odd_rows_and_keeps_columns_named_like_its_results(spa
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], {}, [])).count() == 0
+
+
+def test_a_run_resumes_at_the_stage_whose_write_failed(spark, tmp_path, monkeypatch):
+    source, output, calls = write_corpus(tmp_path, ["a", "b", "c"], {}, []), tmp_path / "out", []
+
+    def steady(spark, docs, sf_dir):
+        calls.append("steady")
+        return docs.where("doc_id > 0")
+
+    def flaky(spark, docs, sf_dir):
+        calls.append("flaky")
+        fails = calls.count("flaky") == 1
+        return docs.withColumn("text", F.upper(F.raise_error("disk full") if fails else "text"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("steady", steady), ("flaky", flaky)])
+    arguments = ["--source", source, "--output", str(output)]
+    with pytest.raises(Exception, match="disk full"):
+        corpus_pipeline.main(arguments)
+    assert [folder.name for folder in output.iterdir()] == ["steady"]
+    with pytest.raises(FileExistsError, match="steady"):
+        corpus_pipeline.main(arguments)
+
+    corpus_pipeline.main([*arguments, "--resume"])
+    result = corpus_pipeline.run(spark, source, str(output), resume=True)
+    assert rows_of(result.select("doc_id", "text")) == [(1, "B"), (2, "C")]
+    assert calls == ["steady", "flaky", "flaky"]
