@@ -49,11 +49,17 @@ class Weights(NamedTuple):
 
 
 def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return one symbol per code point of the texts, end to end, and the offsets between them."""
+    """Return one symbol per code point of the texts, end to end, and the offsets between them.
+
+    All digits are one symbol, so that the tagger goes by a number's shape. It would otherwise learn
+    that ones and twos mean an IP address, and miss the cards that are full of them.
+    """
     data, offsets = utf8(texts)
     continues = data & 0xC0 == 0x80
     skipped = np.searchsorted(np.flatnonzero(continues), offsets)
-    return np.minimum(data[~continues], BEYOND_ASCII), offsets - skipped
+    symbols = np.minimum(data[~continues], BEYOND_ASCII)
+    symbols[(symbols > ord("0")) & (symbols <= ord("9"))] = ord("0")
+    return symbols, offsets - skipped
 
 
 def lstm_steps(

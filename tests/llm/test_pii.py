@@ -94,6 +94,11 @@ def test_the_tagger_finds_held_out_spans(weights):
     assert right > 0.95 * sum(map(len, tagged))
 
 
+def test_a_number_is_tagged_by_its_shape_whatever_its_digits(weights):
+    texts = [f"pay with {'.'.join([digit * 4] * 4)} now" for digit in "0123456789"]
+    assert scan.tagged_spans(weights, pa.array(texts)) == [[("card", 9, 28)]] * 10
+
+
 def test_a_span_comes_out_whole_wherever_windows_cut_it(weights):
     starts = range(scan.CORE - scan.MARGIN - 20, scan.CORE + scan.MARGIN + 5)
     texts = [f"{prose(0, 99)[: start - 1]} (202) 555-0143 {prose(1, 99)}" for start in starts]
