@@ -48,11 +48,12 @@ def drop_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
     key, found, place = (spare_name(docs, label) for label in ("digest", "class", "place"))
     classes = _shared_classes(docs, similarity).toDF(key, found)
     likely, alone = screen(docs.withColumn(key, digest(whole_text())), classes, key)
-    group = F.coalesce(F.col(found).root.cast("string").cast("binary"), key)
-    grouped = lookup(likely, classes, [key]).withColumn(found, group)
-    order = [F.col("doc_id").asc_nulls_last(), F.col(key)]
-    firsts = top_per_group(grouped, [found], order, 1, place).drop(found, place)
-    return firsts.union(alone).drop(key)
+    matched = lookup(likely, classes, [key])
+    in_class = F.col(found).isNotNull()
+    # Only the rows that hold their class's lowest id are shuffled again, to break ties.
+    lowest = matched.where(in_class & F.col("doc_id").eqNullSafe(F.col(found).first_id))
+    firsts = top_per_group(lowest, [found], [F.col(key)], 1, place).drop(place)
+    return firsts.union(matched.where(~in_class)).drop(found).union(alone).drop(key)
 
 
 def _shared_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:

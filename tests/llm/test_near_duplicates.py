@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from scorelake.llm import frames
 from scorelake.llm.arrays import mix
 from scorelake.llm.near_duplicates.candidates import remaining_pairs
 from scorelake.llm.near_duplicates.classes import drop_duplicates, label_duplicates
@@ -86,6 +87,15 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert rows_of(kept.select("doc_id", "text")) == [rows[at] for at in (8, 1, 7, 3, 5)]
 
 
+def test_the_same_rows_stay_when_the_bloom_filter_is_full(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(frames, "FILTER_WORDS", 1)
+    rows = [(doc_id, prose(doc_id % 150, 40)) for doc_id in range(250)]
+    rows += [rows[0], (None, "only null ids"), (None, "only null ids"), (None, "nameless")]
+    kept = drop_duplicates(frame(spark, rows)).select("doc_id", "text")
+    assert Counter(rows_of(kept)) == Counter([*rows[:150], *rows[-2:]])
+
+
 def test_no_documents_give_no_rows(spark):
     assert label_duplicates(frame(spark, [])).count() == 0
 
