@@ -1,57 +1,48 @@
 """Ridge-penalised regression on crossed categorical factors, such as student and teacher.
 
 There is one effect per level of each factor, so the unknowns grow with the data. They are kept in
-a table and never collected. The solver is conjugate gradients with a diagonal preconditioner: each
-step joins the effects to the observations, sums per level, and hands back a few numbers.
+tables, and are neither collected nor broadcast. The observations are stored once, in blocks that
+each hold all rows of some levels of the first factor. Given the other effects, a block solves for
+those levels exactly, so they never move. A level with a large share of the rows is dealt over
+several blocks instead, and is shared by them as the levels of the other factors are.
 
-The observations are stored once, in buckets of the first factor, so its join moves only effects. A
-level with a large share of them is dealt over several buckets, to each of which its effect is sent.
+The shared effects are found by conjugate gradients with a diagonal preconditioner: each step sends
+them to the blocks in which they occur, sums per level, and hands back a few numbers.
 """
 
 import logging
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scorelake.functions.numbers import logistic
+from scorelake.operators import blocks
+from scorelake.operators.blocks import Block, Family
+from scorelake.operators.frames import no_rows
 from scorelake.operators.joins import lookup
 from scorelake.storage.scratch import bucketed, materialize, step_store
 
+cloudpickle.register_pickle_by_value(blocks)
+
 log = logging.getLogger(__name__)
 
-# A factor's effects are broadcast up to this many levels, of 24 bytes each, and shuffled beyond.
-MAX_BROADCAST_LEVELS = 5_000_000
+LINEAR, LOGISTIC = blocks.LINEAR, blocks.LOGISTIC
+
+# Up to this many levels of the first factor, their blocks are broadcast, once per fit.
+MAX_BROADCAST_LEVELS = 100_000
 MAX_STEPS = 1000
 MIN_ROWS_PER_BUCKET = 50_000
+ROWS_PER_BLOCK = 250_000
 
 # The gradient of a level with billions of observations is only known to this share of their weight.
 _PRECISION = 1e-9
-_PARTS_PER_BUCKET = 16
-_LEVEL_KEY = ["factor_no", "level_no"]
-
-
-@dataclass(frozen=True)
-class Family:
-    """How the sum of an observation's effects gives its expected outcome.
-
-    Attributes:
-        mean: the expected outcome for a sum of effects.
-        slope: the derivative of ``mean``, in terms of the mean.
-        longest_step: how far that sum may move in one step and still surely lower the loss.
-    """
-
-    mean: Callable[[Column], Column]
-    slope: Callable[[Column], Column]
-    longest_step: float
-
-
-LINEAR = Family(lambda total: total, lambda mean: F.lit(1.0), float("inf"))
-# Over a distance d the logistic curvature grows by at most e^d. So a Newton step descends as long
-# as e^d - d - 1 < d^2, which holds up to 1.79.
-LOGISTIC = Family(logistic, lambda mean: mean * (1 - mean), 1.75)
+_PARTS_PER_BLOCK = 16
+_BLOCKS_PER_BUCKET = 8
+_STATE_SCHEMA = "level string, blocks array<bigint>, effect double, direction double"
 
 
 def fit_effects(
@@ -66,36 +57,58 @@ def fit_effects(
 
     The effects minimise the negative log-likelihood (for `LINEAR`, half the squared errors) plus
     ``penalty`` / 2 times their squares. The factors must be non-null text, and that with the most
-    levels should come first.
+    levels should come first, that with the next most last.
 
     The fit ends when no gradient exceeds ``tolerance`` times the penalty. Effects of different
     factors can offset each other, and in those directions only the penalty bends the loss. So it is
     this ratio, not the size of the last step, that tells how far off an effect can still be.
     """
     spark = observations.sparkSession
-    totals = F.count("*").alias("weight"), F.sum(outcome.cast("double")).alias("outcome")
-    cells = materialize(observations.groupBy(*factors).agg(*totals))
-    cell_count, partitions = cells.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(1, min(partitions, cell_count // MIN_ROWS_PER_BUCKET))
-    levels = _number_levels(cells, factors, math.ceil(cell_count / buckets / _PARTS_PER_BUCKET))
-    level_counts = dict(levels.groupBy("factor_no").count().collect())
-    sizes = {factor: level_counts.get(no, 0) for no, factor in enumerate(factors)}
-
-    with bucketed(_encode(cells, levels, factors), [factors[0], "part"], buckets) as design:
-        differentiate = _derivatives(design, sizes, family, penalty)
-        longest_move = family.longest_step / len(factors)
-        solved = _descend(levels, differentiate, longest_move, penalty, tolerance)
-    return levels.join(solved, _LEVEL_KEY).select("factor", "level", "effect")
+    rows = materialize(observations.select(*factors, outcome.cast("double").alias("outcome")))
+    row_count, cores = rows.count(), spark.sparkContext.defaultParallelism
+    least = max(1, min(cores, row_count // MIN_ROWS_PER_BUCKET))
+    block_count = max(least, math.ceil(row_count / ROWS_PER_BLOCK))
+    buckets = max(least, block_count // _BLOCKS_PER_BUCKET)
+    part_size = max(1, math.ceil(row_count / block_count / _PARTS_PER_BLOCK))
+    dealt = _deal(rows, factors, block_count, part_size).repartition(buckets, "block")
+    packed = dealt.groupBy("block").applyInArrow(blocks.pack, blocks.BLOCK_SCHEMA)
+
+    # From here on, the first factor is known only by the blocks that its levels are in.
+    key = factors[0]
+    with bucketed(packed.withColumn(key, F.col("block")), [key], buckets) as design:
+
+        def visit(state: DataFrame, answer: Callable[[Block], pa.Table], schema: str) -> DataFrame:
+            def in_task(block: pa.Table, effects: pa.Table) -> pa.Table:
+                return answer(Block(block, effects, family, penalty))
+
+            sent = state.select(F.explode("blocks").alias(key), "level", "effect", "direction")
+            return design.groupBy(key).cogroup(sent.groupBy(key)).applyInArrow(in_task, schema)
+
+        def differentiate(state: DataFrame) -> DataFrame:
+            return _add_up(visit(state, Block.slopes, blocks.SLOPES_SCHEMA), penalty)
+
+        # A block's own level can move as far as all the other factors together.
+        longest_move = family.longest_step / max(1, 2 * (len(factors) - 1))
+        start = no_rows(spark, StructType.fromDDL(_STATE_SCHEMA))
+        shared = _descend(start, differentiate, longest_move, penalty, tolerance)
+        own = materialize(visit(shared, Block.own_effects, blocks.EFFECTS_SCHEMA))
+
+    tagged = F.split("level", ":", 2)
+    return own.unionByName(shared.select(*own.columns)).select(
+        F.get(F.lit(list(factors)), tagged[0].cast("int")).alias("factor"),
+        tagged[1].alias("level"),
+        "effect",
+    )
 
 
 def _descend(
-    levels: DataFrame,
+    state: DataFrame,
     differentiate: Callable[[DataFrame], DataFrame],
     longest_move: float,
     penalty: float,
     tolerance: float,
 ) -> DataFrame:
-    store = step_store(levels.sparkSession)
+    store = step_store(state.sparkSession)
     effect, direction = F.col("effect"), F.col("direction")
     gradient, curvature, response = F.col("gradient"), F.col("curvature"), F.col("response")
     least_bend = F.greatest(F.lit(penalty), curvature * _PRECISION)
@@ -108,8 +121,6 @@ def _descend(
         F.sum(response * response / curvature).alias("overlap_per_step"),
     ]
 
-    start = F.lit(0.0).alias("effect"), F.lit(0.0).alias("direction")
-    state = levels.select(*_LEVEL_KEY, "parts", *start)
     for step_no in range(MAX_STEPS):
         slopes = store(differentiate(state))
         totals = slopes.agg(*summary).first()
@@ -125,80 +136,58 @@ def _descend(
             if abs(step) < limit:
                 momentum = (totals.overlap + step * totals.overlap_per_step) / totals.bend
         state = slopes.select(
-            *_LEVEL_KEY,
-            "parts",
+            "level",
+            "blocks",
             (effect + step * direction).alias("effect"),
             (momentum * direction - (gradient + step * response) / curvature).alias("direction"),
         )
     raise ArithmeticError(f"The effects did not settle within {MAX_STEPS} steps")
 
 
-def _number_levels(cells: DataFrame, factors: Sequence[str], part_size: int) -> DataFrame:
-    """Give each level a number, which is cheaper to join on, and the ``parts`` that its cells fill.
+def _deal(rows: DataFrame, factors: Sequence[str], block_count: int, part_size: int) -> DataFrame:
+    """Give stored rows the columns that `blocks.pack` takes, each level led by its factor's number.
 
-    Storing the numbers fixes them.
+    A level of the first factor goes to the block of the least hash among its levels of the last.
+    So students with the same teachers tend to meet, and a teacher's effect travels to few blocks.
     """
-    levels = cells.select(F.posexplode(F.array(*factors)).alias("factor_no", "level"))
-    return materialize(
-        levels.groupBy("factor_no", "level")
-        .agg(F.ceil(F.count("*") / part_size).alias("parts"))
-        .withColumn("factor", F.get(F.lit(list(factors)), "factor_no"))
-        .withColumn("level_no", F.monotonically_increasing_id())
-    )
-
-
-def _encode(cells: DataFrame, levels: DataFrame, factors: Sequence[str]) -> DataFrame:
-    design = cells
-    for factor in factors:
-        numbers = levels.where(F.col("factor") == factor).select(
-            F.col("level").alias(factor), "level_no", "parts"
+    first = factors[0]
+    homes = materialize(
+        rows.groupBy(first).agg(
+            F.pmod(F.min(F.xxhash64(factors[-1])), block_count).alias("near"),
+            F.count("*").alias("size"),
         )
-        design = lookup(design, numbers, [factor])
-        if factor == factors[0]:
-            design = design.withColumn("part", F.pmod(F.xxhash64(*factors), F.col("parts")))
-        design = design.drop(factor, "parts").withColumnRenamed("level_no", factor)
-    return design
-
-
-def _derivatives(
-    design: DataFrame, factors: Mapping[str, int], family: Family, penalty: float
-) -> Callable[[DataFrame], DataFrame]:
-    """Return one pass over the observations, as a function of the effects and the direction.
+    )
+    # Where too many levels would meet, they are spread over the following blocks.
+    spans = homes.groupBy("near").agg(
+        F.ceil(F.sum("size") / (2 * part_size * _PARTS_PER_BLOCK)).alias("crowding")
+    )
+    span = F.when(F.col("crowding") > 1, F.col("crowding") * _PARTS_PER_BLOCK).otherwise(1)
+    places = homes.join(F.broadcast(spans), "near").select(
+        first,
+        (F.col("near") + F.pmod(F.xxhash64(first), span)).alias("home"),
+        F.ceil(F.col("size") / part_size).alias("parts"),
+    )
+    if homes.count() <= MAX_BROADCAST_LEVELS:
+        places = F.broadcast(places)
+    # Positions in a scan of stored rows are the same on every attempt of a task.
+    numbered = rows.withColumn("position", F.monotonically_increasing_id())
+    block = F.pmod(F.col("home") + F.pmod(F.xxhash64("position"), F.col("parts")), block_count)
+    return lookup(numbered, places, [first]).select(
+        block.alias("block"),
+        (F.col("parts") == 1).alias("is_own"),
+        "outcome",
+        *(F.concat(F.lit(f"{no}:"), name).alias(name) for no, name in enumerate(factors)),
+    )
 
-    It adds each level's gradient, its curvature, and the gradient's response to the direction.
-    ``factors`` gives each factor's number of levels.
-    """
-    mean = family.mean(sum(F.col(f"{factor}_effect") for factor in factors))
-    move = sum(F.col(f"{factor}_direction") for factor in factors)
-    of_observation = [
-        F.array(*factors).alias("level_nos"),
-        (F.col("weight") * mean - F.col("outcome")).alias("gradient"),
-        (F.col("weight") * family.slope(mean)).alias("curvature"),
-        (F.col("weight") * family.slope(mean) * move).alias("response"),
-    ]
-    of_penalty = {
-        "gradient": penalty * F.col("effect"),
-        "curvature": F.lit(float(penalty)),
-        "response": penalty * F.col("direction"),
-    }
-    sums = [F.sum(name).alias(name) for name in ("parts", "effect", "direction", *of_penalty)]
-    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-
-    def differentiate(state: DataFrame) -> DataFrame:
-        rows = design
-        for factor_no, (factor, level_count) in enumerate(factors.items()):
-            side = state.where(F.col("factor_no") == factor_no).select(
-                F.col("level_no").alias(factor),
-                *(F.col(name).alias(f"{factor}_{name}") for name in ("effect", "direction")),
-                *([] if factor_no else [each_part]),
-            )
-            if level_count <= MAX_BROADCAST_LEVELS:
-                side = F.broadcast(side)
-            rows = rows.join(side, [factor] if factor_no else [factor, "part"])
-        terms = rows.select(*of_observation).select(
-            F.posexplode("level_nos").alias(*_LEVEL_KEY), *of_penalty
-        )
-        both = state.withColumns(of_penalty).unionByName(terms, allowMissingColumns=True)
-        return both.groupBy(*_LEVEL_KEY).agg(*sums)
 
-    return differentiate
+def _add_up(shares: DataFrame, penalty: float) -> DataFrame:
+    """Return each shared level's gradient, curvature and response to the direction, penalised."""
+    effect, direction = F.max("effect"), F.max("direction")
+    return shares.groupBy("level").agg(
+        F.collect_list("block").alias("blocks"),
+        effect.alias("effect"),
+        direction.alias("direction"),
+        (F.sum("gradient") + penalty * effect).alias("gradient"),
+        (F.sum("curvature") + penalty).alias("curvature"),
+        (F.sum("response") + penalty * direction).alias("response"),
+    )
