@@ -37,3 +37,10 @@ def test_a_fit_over_many_blocks_broadcasts_no_effects(spark, monkeypatch, steps)
         levels = list(zip(factors, own))
         gradients.update(dict.fromkeys(levels, sum(map(found.get, levels)) - score))
     assert len(found) == 310 and max(map(abs, gradients.values())) <= 5e-3
+
+
+def test_abilities_are_solved_without_being_stored_at_every_step(spark, steps):
+    attempts = spark.range(900).selectExpr("string(id % 300) s", "string(id % 7) p", "id > 200 ok")
+    fitted = effects.fit_effects(attempts, ["s", "p"], F.col("ok"), effects.LOGISTIC, 1.0, 5e-3)
+    assert {size for _, size in steps} == {7}
+    assert fitted.count() == 307
