@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.functions.names import standard_header
-from scorelake.model import ENTITIES, HEADER_ALIASES, Entity
+from scorelake.model import ENTITIES, HEADER_ALIASES, TESTS, Entity
 from scorelake.operators.cleanse import (
     LINEAGE_COLUMNS,
     TABLE_LINEAGE,
@@ -69,7 +69,7 @@ def clean_table(rows: DataFrame, entity: Entity, lineage: Sequence[str] = TABLE_
     names = {name: extra.get(header, header) for name, header in data.items()}
     rows = rename_columns(rows, lambda name: names.get(name, name))
     valid, rejected = split_valid(rows, [entity.id_column] if entity.id_column else [])
-    return Cleaned(kept=drop_repeats(valid, lineage), rejected=rejected)
+    return Cleaned(kept=drop_repeats(valid, lineage, sift=entity is TESTS), rejected=rejected)
 
 
 def clean_tables(tables: Mapping[str, DataFrame]) -> dict[str, Cleaned]:

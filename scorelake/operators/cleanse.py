@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.names import column
 from scorelake.operators.frames import all_present, union_all
+from scorelake.operators.sieve import Sieve
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +86,11 @@ def split_valid(rows: DataFrame, required: Sequence[str]) -> tuple[DataFrame, Da
 
 
 def drop_repeats(
-    rows: DataFrame, lineage: Sequence[str] = TABLE_LINEAGE, *, count_as: str | None = None
+    rows: DataFrame,
+    lineage: Sequence[str] = TABLE_LINEAGE,
+    *,
+    count_as: str | None = None,
+    sift: bool = False,
 ) -> DataFrame:
     """Keep the first of the rows that are equal in all columns but ``lineage``, null equal to null.
 
@@ -94,8 +99,18 @@ def drop_repeats(
 
     This is an aggregation rather than a window, so copies collapse before the shuffle and a row
     that was sent a billion times costs no more than any other.
+
+    With ``sift``, rows that surely have no copy pass by the aggregation and are never shuffled or
+    held in memory. That takes three scans, which pays for a large stored table.
     """
     lineage = [name for name in lineage if name in rows.columns]
+    if sift:
+        sieve = Sieve([name for name in rows.columns if name not in lineage], rows)
+        single = sieve.single(rows)
+        if count_as:
+            single = single.withColumn(count_as, F.lit(1).cast("bigint"))
+        return single.union(drop_repeats(sieve.others(rows), lineage, count_as=count_as))
+
     content = [column(name) for name in rows.columns if name not in lineage]
     if lineage[:1] == list(TABLE_POSITION):
         first = column(*TABLE_POSITION)

@@ -3,7 +3,7 @@
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -71,9 +71,15 @@ def read_note(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def compressed(rows: DataFrame) -> DataFrameWriter:
+    """Return a writer with the Parquet codec that the session names, or else with Zstandard."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.option("compression", codec)
+
+
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the dataset at ``path`` and return a scan of what was written."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    compressed(rows).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

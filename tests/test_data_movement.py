@@ -5,8 +5,33 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from scorelake import cleaning
+from scorelake.model import TESTS
 from scorelake.operators import effects
+from scorelake.operators.cleanse import drop_repeats
 from tests.comparison import plan_of, rows_of
+from tests.tables import result, sent
+
+# Two hundred results of as many students, and a repeat of the first.
+RESULTS = [result(row_id, student_id=f"S{row_id % 200}") for row_id in range(201)]
+
+
+def shuffled_rows(rows, *names: str) -> int:
+    """Compute a frame, and count the rows that were shuffled with all of these columns."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        total = sum(below(children.apply(at)) for at in range(children.size()))
+        if node.nodeName() == "Exchange" and set(names) <= set(node.schema().fieldNames()):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        return total
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
 
 
 @pytest.fixture
@@ -44,3 +69,23 @@ def test_abilities_are_solved_without_being_stored_at_every_step(spark, steps):
     fitted = effects.fit_effects(attempts, ["s", "p"], F.col("ok"), effects.LOGISTIC, 1.0, 5e-3)
     assert {size for _, size in steps} == {7}
     assert fitted.count() == 307
+
+
+def test_cleaning_shuffles_only_the_repeated_results(spark):
+    kept = cleaning.clean_table(sent(spark, *RESULTS), TESTS).kept
+    assert shuffled_rows(kept, "student_id") == 2
+    assert rows_of(kept.select("row_id")) == [(row_id,) for row_id in range(200)]
+
+
+@pytest.mark.parametrize("word_bits", [0, 20])
+def test_sifting_keeps_the_same_rows_even_with_a_full_filter(spark, monkeypatch, word_bits):
+    monkeypatch.setattr("scorelake.operators.sieve.WORD_BITS", word_bits)
+    rows = spark.range(900).selectExpr(
+        "id row_id",
+        "nullif(id % 601, 0) a",
+        "array(0D, -0D, double('NaN'), double('NaN'), NULL, NULL)[int(id % 6)] b",
+    )
+    sifted = drop_repeats(rows, count_as="copies", sift=True)
+    plain = drop_repeats(rows, count_as="copies")
+    assert sifted.dtypes == plain.dtypes
+    assert rows_of(sifted.drop("b")) == rows_of(plain.drop("b"))
