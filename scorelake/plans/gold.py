@@ -4,18 +4,19 @@ Each stage publishes its tables as one release, so a failed build leaves readers
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.audit.ledger import GOLD_STAGE, REPORTING_STAGE, Ledger, Outcome
 from scorelake.model import GRADING_GROUPS, TEST_DETAILS, TESTS
-from scorelake.operators.frames import count_all
+from scorelake.operators.frames import count_all, union_all
 from scorelake.plans.quality import check_datasets
 from scorelake.plans.silver import read_silver
 from scorelake.plans.validation import validate_run
-from scorelake.quality.rules import LINKED, foreign_key, key_rules, linked
-from scorelake.quality.summary import expectation_results, validate
+from scorelake.quality.rules import LINKED, Rule, flag_rows, foreign_key, linked, not_null, unique
+from scorelake.quality.summary import expectation_results, tally
 from scorelake.session import map_together, run_together
 from scorelake.storage.lake import Lake
 from scorelake.storage.scratch import scratch_scope
@@ -79,14 +80,21 @@ def check_constraints(lake: Lake) -> DataFrame:
     """Return how many rows break each primary and foreign key of the reporting tables.
 
     Null foreign keys break no constraint. The expectation ``linked`` counts them, and always holds.
+    Each key column is counted by value first, so the facts themselves are never joined.
     """
-    tables = {dim.table: read_gold(lake, dim.table) for dim in star.RESULT_DIMENSIONS}
-    rules = {dim.table: key_rules(dim.key) for dim in star.RESULT_DIMENSIONS}
-    rules[star.FACT_TEST_RESULTS] = [
-        *key_rules("test_result_key"),
-        *(linked(dim.key) for dim in star.RESULT_DIMENSIONS),
-        *(foreign_key(dim.key, tables[dim.table]) for dim in star.RESULT_DIMENSIONS),
-    ]
-    tables[star.FACT_TEST_RESULTS] = read_gold(lake, star.FACT_TEST_RESULTS)
-    results = expectation_results(validate(tables, rules))
+    primary_keys = {dim.table: dim.key for dim in star.RESULT_DIMENSIONS}
+    primary_keys[star.FACT_TEST_RESULTS] = "test_result_key"
+    tables = {table: read_gold(lake, table) for table in primary_keys}
+
+    def check(table: str, key: str, *rules: Rule) -> DataFrame:
+        return tally(table, flag_rows(tables[table].groupBy(key).count(), rules), rules, "count")
+
+    def counted_once(key: str) -> Rule:
+        return replace(unique(key), broken=F.col("count") > 1, prepare=None)
+
+    tallies = [check(t, key, not_null(key), counted_once(key)) for t, key in primary_keys.items()]
+    for dim in star.RESULT_DIMENSIONS:
+        listed = foreign_key(dim.key, tables[dim.table])
+        tallies.append(check(star.FACT_TEST_RESULTS, dim.key, linked(dim.key), listed))
+    results = expectation_results(union_all(tallies))
     return results.withColumn("success", F.col("success") | (F.col("expectation") == LINKED))

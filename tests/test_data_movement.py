@@ -9,6 +9,8 @@ from scorelake import cleaning
 from scorelake.model import TESTS
 from scorelake.operators import effects
 from scorelake.operators.cleanse import drop_repeats
+from scorelake.plans import gold
+from scorelake.warehouse import star
 from tests.comparison import plan_of, rows_of
 from tests.tables import result, sent
 
@@ -89,3 +91,21 @@ def test_sifting_keeps_the_same_rows_even_with_a_full_filter(spark, monkeypatch,
     plain = drop_repeats(rows, count_as="copies")
     assert sifted.dtypes == plain.dtypes
     assert rows_of(sifted.drop("b")) == rows_of(plain.drop("b"))
+
+
+def test_constraints_are_checked_without_shuffling_whole_facts(spark, lake, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = {dim.table: spark.range(3).toDF(dim.key) for dim in star.RESULT_DIMENSIONS}
+    keys = (f"nullif(id % 5, 0) {dim.key}" for dim in star.RESULT_DIMENSIONS)
+    own_key = "if(id < 2, NULL, least(id, 97)) test_result_key"
+    tables[star.FACT_TEST_RESULTS] = spark.range(100).selectExpr(own_key, *keys)
+    monkeypatch.setattr(gold, "read_gold", lambda _, table: tables[table])
+    checked = gold.check_constraints(lake)
+    assert shuffled_rows(checked, "student_key", "teacher_key") == 0
+    of_facts = [row for row in checked.collect() if row.dataset == star.FACT_TEST_RESULTS]
+    assert {(row.expectation, row.element_count, row.unexpected_count) for row in of_facts} == {
+        ("not_null", 100, 2),
+        ("unique", 100, 5),
+        ("linked", 100, 20),
+        ("foreign_key", 100, 40),
+    }
