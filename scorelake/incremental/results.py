@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from scorelake.audit.ledger import Ledger, Outcome
 from scorelake.functions.dates import parse_day_first
-from scorelake.functions.digests import row_digest
 from scorelake.model import LEVEL_ID, TESTS
 from scorelake.operators.cleanse import drop_repeats, nan_to_null, split_valid
+from scorelake.operators.joins import lookup
 from scorelake.operators.ordering import number_rows
+from scorelake.operators.sieve import Sieve
 from scorelake.session import run_together
 from scorelake.sources.tables import raw_schema
 from scorelake.storage.commits import CURRENT, AppendTable, KeyedTable, by_month
@@ -22,7 +23,7 @@ SITTING = ["student_id", "assessment_type", "exam_date"]
 
 def appended_results(lake: Lake) -> AppendTable:
     """Return the table of all distinct results, each with the key that it got on arrival."""
-    schema = f"result_key bigint, load_year int, {raw_schema(TESTS)}, digest binary"
+    schema = f"result_key bigint, load_year int, {raw_schema(TESTS)}"
     part = by_month(parse_day_first(F.col("assessment_date")))
     return AppendTable(lake.spark, lake.gold("appended_results"), schema, part, "result_key")
 
@@ -30,19 +31,19 @@ def appended_results(lake: Lake) -> AppendTable:
 def append_results(lake: Lake, batch: DataFrame, load_year: int, run_id: str) -> Outcome:
     """Append the results that the table does not hold yet, continuing its keys, and audit them.
 
-    Stored results are recognised by a digest, so the check reads only that column, and only of the
-    batch's exam months. It first narrows those to the batch's digests, which for a small batch
-    needs no shuffle.
+    The check reads only the batch's exam months. Of those and of the batch it shuffles short
+    hashes, and compares in full just the rows that may have an equal in either.
     """
     with Ledger(lake, run_id).stage(APPEND_STAGE) as outcome:
-        table = appended_results(lake)
-        distinct = drop_repeats(nan_to_null(batch).select("row_id", "received_at", *TESTS.columns))
-        digested = distinct.withColumn("digest", row_digest(distinct, list(TESTS.columns)))
+        table, content = appended_results(lake), list(TESTS.columns)
+        typed = (F.col(name).cast(data_type) for name, data_type in TESTS.columns.items())
+        incoming = nan_to_null(batch).select("row_id", "received_at", *typed)
         with scratch_scope(lake.spark):
-            incoming = materialize(digested)
-            stored = table.read(near=incoming).select("digest")
-            known = materialize(stored.join(incoming, "digest", "semi"))
-            new = incoming.join(known, "digest", "anti")
+            stored = table.read(near=incoming).select(*content)
+            sieve = Sieve(content, incoming, stored)
+            doubtful, known = sieve.others(incoming), sieve.others(stored)
+            unknown = drop_repeats(lookup(doubtful, known, content, "anti", match_nulls=True))
+            new = materialize(sieve.single(incoming).unionByName(unknown))
             keyed = number_rows(new, ["row_id"], "result_key", start=table.next_key())
             added = table.commit(keyed.withColumn("load_year", F.lit(load_year)))
         outcome.row_count = added.count()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorelake import cleaning
+from scorelake.incremental import results
 from scorelake.model import TESTS
 from scorelake.operators import effects
 from scorelake.operators.cleanse import drop_repeats
@@ -109,3 +110,17 @@ def test_constraints_are_checked_without_shuffling_whole_facts(spark, lake, monk
         ("linked", 100, 20),
         ("foreign_key", 100, 40),
     }
+
+
+def test_appending_compares_only_results_that_may_be_known(spark, lake, monkeypatch):
+    results.append_results(lake, sent(spark, *RESULTS[1:50]), 2024, "first")
+    moved, store = [], results.materialize
+
+    def noting_store(rows):
+        moved.append(shuffled_rows(rows, "student_id"))
+        return store(rows)
+
+    monkeypatch.setattr(results, "materialize", noting_store)
+    batch = sent(spark, RESULTS[0], *RESULTS[49:])
+    assert results.append_results(lake, batch, 2024, "second").row_count == 151
+    assert 0 < sum(moved) < 10
