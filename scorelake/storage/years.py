@@ -38,7 +38,7 @@ def write_by_year(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     labelled = rows.withColumn(YEAR_LABEL, year_label(F.col("school_year")))
-    writer = labelled.write.option("partitionOverwriteMode", "static")
+    writer = files.compressed(labelled).option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=YEAR_LABEL)
     if not files.matching(spark, f"{path}/{YEAR_LABEL}=*"):
         # Without rows there would be no file to tell readers the columns.

@@ -1,6 +1,7 @@
 """What jobs shuffle, broadcast and hold in memory. All rows and files are made up for the tests."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from scorelake.model import TESTS
 from scorelake.operators import effects
 from scorelake.operators.cleanse import drop_repeats
 from scorelake.plans import gold
+from scorelake.storage.years import write_by_year
 from scorelake.warehouse import star
 from tests.comparison import plan_of, rows_of
 from tests.tables import result, sent
@@ -124,3 +126,15 @@ def test_appending_compares_only_results_that_may_be_known(spark, lake, monkeypa
     batch = sent(spark, RESULTS[0], *RESULTS[49:])
     assert results.append_results(lake, batch, 2024, "second").row_count == 151
     assert 0 < sum(moved) < 10
+
+
+def codecs(folder: Path) -> set[str]:
+    return {path.suffixes[-2] for path in folder.rglob("part-*.parquet")}
+
+
+def test_years_are_packed_tightly_unless_the_session_names_a_codec(spark, tmp_path, configure):
+    write_by_year(sent(spark, *RESULTS), str(tmp_path))
+    assert codecs(tmp_path) == {".zstd"}
+    configure("spark.sql.parquet.compression.codec", "snappy")
+    write_by_year(sent(spark, *RESULTS), str(tmp_path))
+    assert codecs(tmp_path) == {".snappy"}
