@@ -9,6 +9,7 @@ cheap to derive from one and gives the same rows each time.
 """
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -23,6 +24,8 @@ from scorelake.operators.joins import lookup
 
 MAX_SLICES = 32_768
 MIN_ROWS_PER_SLICE = 2_000
+# Larger tables get more tasks than there are shuffle partitions, so that sorts stay in memory.
+MAX_ROWS_PER_TASK = 1_000_000
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
@@ -47,6 +50,7 @@ class Slices:
         self._order = order
         row_count = rows.count()
         partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(partitions, math.ceil(row_count / MAX_ROWS_PER_TASK))
         if count is None:
             count = min(partitions * _SLICES_PER_TASK, row_count // MIN_ROWS_PER_SLICE)
         self.count = max(2, min(count, MAX_SLICES))

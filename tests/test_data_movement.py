@@ -11,6 +11,7 @@ from scorelake.incremental import results
 from scorelake.model import TESTS
 from scorelake.operators import effects
 from scorelake.operators.cleanse import drop_repeats
+from scorelake.operators.ordering import number_rows
 from scorelake.plans import gold
 from scorelake.storage.years import write_by_year
 from scorelake.warehouse import star
@@ -138,3 +139,11 @@ def test_years_are_packed_tightly_unless_the_session_names_a_codec(spark, tmp_pa
     configure("spark.sql.parquet.compression.codec", "snappy")
     write_by_year(sent(spark, *RESULTS), str(tmp_path))
     assert codecs(tmp_path) == {".snappy"}
+
+
+def test_numbering_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr("scorelake.operators.ordering.MAX_ROWS_PER_TASK", 500)
+    numbered = number_rows(spark.range(10_000), ["id"], "key", start=0)
+    placed = rows_of(numbered.withColumn("task", F.spark_partition_id()))
+    assert all(position == key for position, key, _ in placed)
+    assert max(Counter(task for *_, task in placed).values()) < 1000
