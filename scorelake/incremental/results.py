@@ -87,17 +87,14 @@ def _changed_sittings(rows: DataFrame, table: KeyedTable) -> DataFrame:
         "first_row_id": F.col("row_id"),
         "first_score": F.col("standard_score"),
     }
-    incoming = (
-        rows.withColumns(as_stored)
-        .groupBy(*SITTING)
-        .agg(F.max(latest).alias("latest"), F.min(earliest).alias("earliest"))
-    )
+    incoming = rows.withColumns(as_stored).select(*SITTING, latest, earliest)
+    ends = F.max("latest").alias("latest"), F.min("earliest").alias("earliest")
     merged = F.struct(
         F.greatest("latest", f"{CURRENT}.latest").alias("latest"),
         F.least("earliest", f"{CURRENT}.earliest").alias("earliest"),
     )
     return (
-        table.with_current(incoming, latest, earliest)
+        table.with_current(incoming, latest, earliest, combine=ends)
         .withColumn("merged", merged)
         .where(~F.col("merged").eqNullSafe(F.col(CURRENT)))
         .select(*SITTING, "merged.latest.*", "merged.earliest.*")

@@ -7,7 +7,7 @@ a batch reads only the parts that its own rows fall into.
 
 import re
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from scorelake.functions.names import column
 from scorelake.operators.frames import no_rows
 from scorelake.operators.joins import lookup
+from scorelake.operators.sieve import Sieve
 from scorelake.storage import files
 
 CURRENT = "current"
@@ -93,7 +94,7 @@ class AppendTable:
             stamped = stamped.withColumn(_PART, F.lit(0))
         else:
             stamped = stamped.withColumn(_PART, self.part).hint("rebalance", _PART)
-        writer = stamped.write.option("partitionOverwriteMode", "static")
+        writer = files.compressed(stamped).option("partitionOverwriteMode", "static")
         writer.parquet(folder, mode="overwrite", partitionBy=_PART)
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -174,7 +175,9 @@ class KeyedTable(AppendTable):
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """Return the current row of every key, or of those in the parts of the rows ``near``."""
-        return self._newest(self.read_versions(near))
+        stored = self.read_versions(near)
+        sieve = Sieve(self.keys, stored)
+        return sieve.single(stored).drop(_COMMIT_NO).union(self._newest(sieve.others(stored)))
 
     def read_versions(self, near: DataFrame | None = None) -> DataFrame:
         """Return the rows of `read` along with outdated ones. This is a plain scan."""
@@ -189,11 +192,27 @@ class KeyedTable(AppendTable):
         stored = self.read_versions(near=wanted)
         return self._newest(lookup(stored, wanted, wanted.columns, "semi", match_nulls=True))
 
-    def with_current(self, rows: DataFrame, *values: str | Column) -> DataFrame:
-        """Add the struct ``current`` with these values of each row's key; null for a new key."""
-        known = self.read_matching(rows.select(*self.keys))
-        known = known.select(*self.keys, F.struct(*values).alias(CURRENT))
-        return lookup(rows, known, self.keys, match_nulls=True)
+    def with_current(
+        self, rows: DataFrame, *values: str | Column, combine: Sequence[Column] = ()
+    ) -> DataFrame:
+        """Add the struct ``current`` with these values of each row's key; null for a new key.
+
+        With ``combine``, the rows of one key first become one. It has an aggregate for each other
+        column, which must leave a single row as it is. Only keys that may be repeated or already
+        stored are then shuffled, at the price of reading ``rows`` several times.
+        """
+        current = [*self.keys, F.struct(*values).alias(CURRENT)]
+        if not combine:
+            known = self.read_matching(rows.select(*self.keys)).select(*current)
+            return lookup(rows, known, self.keys, match_nulls=True)
+
+        rows = rows.withColumns({k: column(k).cast(self.schema[k].dataType) for k in self.keys})
+        stored = self.read_versions(near=rows)
+        sieve = Sieve(self.keys, rows, stored)
+        combined = sieve.others(rows).groupBy(*self.keys).agg(*combine)
+        known = self._newest(sieve.others(stored)).select(*current)
+        matched = lookup(combined, known, self.keys, match_nulls=True)
+        return matched.unionByName(sieve.single(rows), allowMissingColumns=True)
 
     def superseded(self) -> list[str]:
         """Return the folders that no new reader needs, for a retention job to remove.

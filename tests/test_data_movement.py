@@ -13,6 +13,7 @@ from scorelake.operators import effects
 from scorelake.operators.cleanse import drop_repeats
 from scorelake.operators.ordering import number_rows
 from scorelake.plans import gold
+from scorelake.storage.commits import KeyedTable
 from scorelake.storage.years import write_by_year
 from scorelake.warehouse import star
 from tests.comparison import plan_of, rows_of
@@ -147,3 +148,24 @@ def test_numbering_takes_more_tasks_for_more_rows(spark, monkeypatch):
     placed = rows_of(numbered.withColumn("task", F.spark_partition_id()))
     assert all(position == key for position, key, _ in placed)
     assert max(Counter(task for *_, task in placed).values()) < 1000
+
+
+@pytest.fixture
+def moved_by_commits(monkeypatch) -> list[int]:
+    """How many rows with a student were shuffled to work out each commit of a keyed table."""
+    moved, commit = [], KeyedTable.commit
+
+    def noting_commit(table, rows, number=None):
+        moved.append(shuffled_rows(rows, "student_id"))
+        return commit(table, rows, number)
+
+    monkeypatch.setattr(KeyedTable, "commit", noting_commit)
+    return moved
+
+
+def test_merging_and_reading_shuffle_only_repeated_sittings(spark, lake, moved_by_commits):
+    results.merge_corrections(lake, sent(spark, *RESULTS[:100]), "first")
+    results.merge_corrections(lake, sent(spark, *RESULTS[100:]), "second")
+    current = results.current_results(lake).read()
+    assert sum(moved_by_commits) + shuffled_rows(current, "student_id") < 10
+    assert rows_of(current.select("row_id")) == [(row_id,) for row_id in range(1, 201)]
