@@ -33,6 +33,10 @@ FACT_TEST_RESULTS = "fact_test_results"
 FACT_COUNT = "fact_count"
 DETAIL_POSITION = "detail_position"
 
+# A dimension's ids and keys are broadcast up to this size, which spares the facts a shuffle.
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_KEY = 40
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -150,15 +154,19 @@ def build_fact_test_results(
     facts = lookup(reporting_columns(fact_tests), groups, [DIM_GRADING_GROUP.key])
     own_key, *attributes = facts.drop(DIM_GRADING_GROUP.key).columns
     for dimension in RESULT_DIMENSIONS:
-        first_keys = (
-            dimensions[dimension.table]
-            .groupBy(dimension.natural_id)
-            .agg(F.min(dimension.key).alias(dimension.key))
-        )
+        first_keys = _first_keys(dimensions[dimension.table], dimension)
         facts = lookup(facts, first_keys, [dimension.natural_id])
     return facts.select(own_key, *(dimension.key for dimension in RESULT_DIMENSIONS), *attributes)
 
 
+def _first_keys(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Return the smallest key of each id, marked for broadcast if they are measured to fit."""
+    ids = dimension.natural_id
+    keys = rows.groupBy(ids).agg(F.min(dimension.key).alias(dimension.key))
+    (size,) = keys.agg(F.sum(F.octet_length(column(ids).cast("string")) + _BYTES_PER_KEY)).first()
+    return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
+
+
 def counted_facts(
     tests: DataFrame, test_details: DataFrame, grading_groups: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -169,3 +169,20 @@ def test_merging_and_reading_shuffle_only_repeated_sittings(spark, lake, moved_b
     current = results.current_results(lake).read()
     assert sum(moved_by_commits) + shuffled_rows(current, "student_id") < 10
     assert rows_of(current.select("row_id")) == [(row_id,) for row_id in range(1, 201)]
+
+
+@pytest.mark.parametrize(("limit", "shuffles"), [(star.MAX_BROADCAST_BYTES, 0), (0, 1)])
+def test_facts_are_shuffled_only_for_large_dimensions(
+    spark, monkeypatch, configure, limit, shuffles
+):
+    monkeypatch.setattr(star, "MAX_BROADCAST_BYTES", limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    levels = spark.sql("SELECT 1L grading_group_key, 'good' grading_group")
+    tables = {star.DIM_GRADING_GROUP.table: levels} | {
+        dim.table: spark.sql(f"VALUES ('S1', 4L), ('S1', 3L) AS t({dim.natural_id}, {dim.key})")
+        for dim in star.RESULT_DIMENSIONS
+    }
+    keys = "row_id fact_test_key", "row_id grading_group_key", "note test_id"
+    facts = star.build_fact_test_results(sent(spark, *RESULTS[:2]).selectExpr("*", *keys), tables)
+    assert plan_of(facts).count("hashpartitioning(coalesce(student_id") == shuffles
+    assert rows_of(facts.select("test_result_key", "student_key")) == [(0, None), (1, 3)]
