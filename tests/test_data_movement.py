@@ -16,8 +16,9 @@ from scorelake.plans import gold
 from scorelake.storage.commits import KeyedTable
 from scorelake.storage.years import write_by_year
 from scorelake.warehouse import star
+from scorelake.warehouse.queries import declared_tables_load
 from tests.comparison import plan_of, rows_of
-from tests.tables import result, sent
+from tests.tables import result, sent, write_tables
 
 # Two hundred results of as many students, and a repeat of the first.
 RESULTS = [result(row_id, student_id=f"S{row_id % 200}") for row_id in range(201)]
@@ -186,3 +187,17 @@ def test_facts_are_shuffled_only_for_large_dimensions(
     facts = star.build_fact_test_results(sent(spark, *RESULTS[:2]).selectExpr("*", *keys), tables)
     assert plan_of(facts).count("hashpartitioning(coalesce(student_id") == shuffles
     assert rows_of(facts.select("test_result_key", "student_key")) == [(0, None), (1, 3)]
+
+
+@pytest.mark.parametrize("query", [declared_tables_load])
+def test_queries_clean_results_without_shuffling_them_all(spark, tmp_path, monkeypatch, query):
+    cleaned = []
+
+    def noting_drop(*arguments, **options):
+        cleaned.append(kept := drop_repeats(*arguments, **options))
+        return kept
+
+    monkeypatch.setattr(cleaning, "drop_repeats", noting_drop)
+    query(spark, write_tables(tmp_path, raw_tests=RESULTS))
+    (kept,) = (rows for rows in cleaned if "standard_score" in rows.columns)
+    assert shuffled_rows(kept, "student_id") == 1
