@@ -117,7 +117,8 @@ def link_waiting_results(lake: Lake, results: DataFrame, listings: DataFrame) ->
     """
     table = pending_results(lake)
     held = table.read()
-    candidates = drop_repeats(held.unionByName(nan_to_null(results).select(*held.columns)))
+    arrived = nan_to_null(results).select(*held.columns)
+    candidates = drop_repeats(held.unionByName(arrived), sift=True)
     first_listings = listings.groupBy("student_id").agg(
         F.min(F.struct(*ARRIVAL_ORDER)).alias("listing")
     )

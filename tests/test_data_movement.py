@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scorelake import cleaning
 from scorelake.incremental import results
+from scorelake.incremental.students import link_waiting_results
 from scorelake.model import TESTS
 from scorelake.operators import effects
 from scorelake.operators.cleanse import drop_repeats
@@ -201,3 +202,11 @@ def test_queries_clean_results_without_shuffling_them_all(spark, tmp_path, monke
     query(spark, write_tables(tmp_path, raw_tests=RESULTS))
     (kept,) = (rows for rows in cleaned if "standard_score" in rows.columns)
     assert shuffled_rows(kept, "student_id") == 1
+
+
+def test_waiting_results_are_not_shuffled_to_drop_repeats(spark, lake, monkeypatch):
+    monkeypatch.setattr("scorelake.incremental.students.materialize", lambda rows: rows)
+    late_listing = sent(spark, result(1, 2025))
+    waited = link_waiting_results(lake, sent(spark, *RESULTS), late_listing)
+    assert shuffled_rows(waited, "standard_score") == 2
+    assert Counter(row.status for row in waited.collect()) == {"pending": 199, "linked": 1}
