@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scorelake import cleaning
 from scorelake.incremental import results
+from scorelake.incremental.silver import _moves
 from scorelake.incremental.students import link_waiting_results
 from scorelake.model import TESTS
 from scorelake.operators import effects
@@ -210,3 +211,18 @@ def test_waiting_results_are_not_shuffled_to_drop_repeats(spark, lake, monkeypat
     waited = link_waiting_results(lake, sent(spark, *RESULTS), late_listing)
     assert shuffled_rows(waited, "standard_score") == 2
     assert Counter(row.status for row in waited.collect()) == {"pending": 199, "linked": 1}
+
+
+def test_first_suppliers_are_sought_only_for_rows_with_several(spark):
+    def supplied(workbook_id: int, start: int, end: int):
+        return spark.range(start, end).selectExpr(
+            f"named_struct('workbook_id', {workbook_id}, 'row_no', id) position",
+            *("'students' entity", "'used' fate", "map('student_id', string(id)) texts"),
+            *("binary(string(id)) digest", "0L _part"),
+        )
+
+    moves = _moves(supplied(1, 0, 100), supplied(2, 99, 200), supplied(3, 199, 300))
+    assert shuffled_rows(moves, "digest") == 4
+    ends = "before.position.workbook_id was", "after.position.workbook_id now"
+    workbooks = rows_of(moves.selectExpr(*ends))
+    assert Counter(workbooks) == {(1, None): 99, (1, 2): 1, (None, 3): 100}
