@@ -1,8 +1,10 @@
 """What jobs shuffle, broadcast and hold in memory. All rows and files are made up for the tests."""
 
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,12 +17,14 @@ from scorelake.operators import effects
 from scorelake.operators.cleanse import drop_repeats
 from scorelake.operators.ordering import number_rows
 from scorelake.plans import gold
+from scorelake.sources import xlsx
 from scorelake.storage.commits import KeyedTable
 from scorelake.storage.years import write_by_year
 from scorelake.warehouse import star
 from scorelake.warehouse.queries import declared_tables_load
 from tests.comparison import plan_of, rows_of
 from tests.tables import result, sent, write_tables
+from tests.workbooks import text_rows, workbook
 
 # Two hundred results of as many students, and a repeat of the first.
 RESULTS = [result(row_id, student_id=f"S{row_id % 200}") for row_id in range(201)]
@@ -226,3 +230,27 @@ def test_first_suppliers_are_sought_only_for_rows_with_several(spark):
     ends = "before.position.workbook_id was", "after.position.workbook_id now"
     workbooks = rows_of(moves.selectExpr(*ends))
     assert Counter(workbooks) == {(1, None): 99, (1, 2): 1, (None, 3): 100}
+
+
+def test_a_large_sheet_is_decoded_without_holding_its_cells_or_texts(monkeypatch):
+    monkeypatch.setattr(xlsx, "_CELLS_PER_BATCH", 100)
+    size = 10_000
+    shared = "".join(f"<si><t>{no:0400}</t></si>" for no in range(size))
+    rows = [f'<row r="{no + 1}"><c t="s"><v>{no}</v></c></row>' for no in range(size)]
+    files = pa.record_batch({"content": [workbook([("Tests", "".join(rows[::-1]))], shared)]})
+    seen, arrow_bytes = 0, pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for batch in xlsx.row_batches(iter([files])):
+            assert batch["cells"].to_pylist() == [[f"{seen + n:0400}"] for n in range(len(batch))]
+            assert pa.total_allocated_bytes() - arrow_bytes < 1_000_000
+            seen += len(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert seen == size and peak < 2_000_000
+
+
+def test_a_large_sheet_gives_nothing_if_a_later_one_is_damaged(monkeypatch):
+    monkeypatch.setattr(xlsx, "_CELLS_PER_BATCH", 2)
+    assert xlsx.read_sheets(workbook([("a", text_rows([["x"]] * 9)), ("b", "<row>")])) == []
