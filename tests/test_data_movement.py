@@ -13,6 +13,7 @@ from scorelake.incremental import results
 from scorelake.incremental.silver import _moves
 from scorelake.incremental.students import link_waiting_results
 from scorelake.model import TESTS
+from scorelake.modeling.queries import score_prediction
 from scorelake.operators import effects
 from scorelake.operators.cleanse import drop_repeats
 from scorelake.operators.ordering import number_rows
@@ -195,7 +196,7 @@ def test_facts_are_shuffled_only_for_large_dimensions(
     assert rows_of(facts.select("test_result_key", "student_key")) == [(0, None), (1, 3)]
 
 
-@pytest.mark.parametrize("query", [declared_tables_load])
+@pytest.mark.parametrize("query", [declared_tables_load, score_prediction])
 def test_queries_clean_results_without_shuffling_them_all(spark, tmp_path, monkeypatch, query):
     cleaned = []
 
