@@ -18,6 +18,7 @@ from scorelake.operators import effects
 from scorelake.operators.cleanse import drop_repeats
 from scorelake.operators.ordering import number_rows
 from scorelake.plans import gold
+from scorelake.plans.queries import gold_build
 from scorelake.sources import xlsx
 from scorelake.storage.commits import KeyedTable
 from scorelake.storage.years import write_by_year
@@ -196,7 +197,7 @@ def test_facts_are_shuffled_only_for_large_dimensions(
     assert rows_of(facts.select("test_result_key", "student_key")) == [(0, None), (1, 3)]
 
 
-@pytest.mark.parametrize("query", [declared_tables_load, score_prediction])
+@pytest.mark.parametrize("query", [declared_tables_load, score_prediction, gold_build])
 def test_queries_clean_results_without_shuffling_them_all(spark, tmp_path, monkeypatch, query):
     cleaned = []
 
