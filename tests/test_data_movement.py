@@ -26,7 +26,7 @@ from scorelake.warehouse import star
 from scorelake.warehouse.queries import declared_tables_load
 from tests.comparison import plan_of, rows_of
 from tests.tables import result, sent, write_tables
-from tests.workbooks import text_rows, workbook
+from tests.workbooks import text_rows, text_workbook, workbook
 
 # Two hundred results of as many students, and a repeat of the first.
 RESULTS = [result(row_id, student_id=f"S{row_id % 200}") for row_id in range(201)]
@@ -256,3 +256,10 @@ def test_a_large_sheet_is_decoded_without_holding_its_cells_or_texts(monkeypatch
 def test_a_large_sheet_gives_nothing_if_a_later_one_is_damaged(monkeypatch):
     monkeypatch.setattr(xlsx, "_CELLS_PER_BATCH", 2)
     assert xlsx.read_sheets(workbook([("a", text_rows([["x"]] * 9)), ("b", "<row>")])) == []
+
+
+def test_a_failing_local_disk_does_not_make_a_workbook_count_as_damaged(monkeypatch, tmp_path):
+    monkeypatch.setattr(xlsx, "_CELLS_PER_BATCH", 2)
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path / "absent"))
+    with pytest.raises(xlsx.SpoolError):
+        xlsx.read_sheets(text_workbook({"Tests": [["x"]] * 9}))
