@@ -42,7 +42,7 @@ def features_at(delivered: DataFrame, cutoff: date) -> DataFrame:
     """
     score, day = F.col("standard_score"), F.col("exam_date")
     return (
-        with_exam_date(drop_repeats(delivered.where(F.col("received_at") < cutoff)))
+        with_exam_date(drop_repeats(delivered.where(F.col("received_at") < cutoff), sift=True))
         .where(all_present("student_id") & is_history(cutoff))
         .groupBy("student_id")
         .agg(

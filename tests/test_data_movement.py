@@ -13,6 +13,7 @@ from scorelake.incremental import results
 from scorelake.incremental.silver import _moves
 from scorelake.incremental.students import link_waiting_results
 from scorelake.model import TESTS
+from scorelake.modeling.history import CUTOFF, features_at
 from scorelake.modeling.queries import score_prediction
 from scorelake.operators import effects
 from scorelake.operators.cleanse import drop_repeats
@@ -263,3 +264,9 @@ def test_a_failing_local_disk_does_not_make_a_workbook_count_as_damaged(monkeypa
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path / "absent"))
     with pytest.raises(xlsx.SpoolError):
         xlsx.read_sheets(text_workbook({"Tests": [["x"]] * 9}))
+
+
+def test_features_do_not_group_all_results_to_drop_repeats(spark):
+    features = features_at(sent(spark, *RESULTS), CUTOFF)
+    assert shuffled_rows(features, "note") == 2
+    assert [row.result_count for row in features.collect()] == [1] * 200
