@@ -24,7 +24,7 @@ from scorelake.sources import xlsx
 from scorelake.storage.commits import KeyedTable
 from scorelake.storage.years import write_by_year
 from scorelake.warehouse import star
-from scorelake.warehouse.queries import declared_tables_load
+from scorelake.warehouse.queries import declared_tables_load, fact_tests
 from tests.comparison import plan_of, rows_of
 from tests.tables import result, sent, write_tables
 from tests.workbooks import text_rows, text_workbook, workbook
@@ -198,7 +198,7 @@ def test_facts_are_shuffled_only_for_large_dimensions(
     assert rows_of(facts.select("test_result_key", "student_key")) == [(0, None), (1, 3)]
 
 
-@pytest.mark.parametrize("query", [declared_tables_load, score_prediction, gold_build])
+@pytest.mark.parametrize("query", [declared_tables_load, score_prediction, gold_build, fact_tests])
 def test_queries_clean_results_without_shuffling_them_all(spark, tmp_path, monkeypatch, query):
     cleaned = []
 
