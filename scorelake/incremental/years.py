@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorelake.model import TESTS
 from scorelake.sources.tables import raw_schema
-from scorelake.storage.files import write_parquet
+from scorelake.storage.files import compressed, write_parquet
 from scorelake.storage.years import YEAR_LABEL, label_of, of_years, write_by_year, year_label
 
 
@@ -34,7 +34,7 @@ class ResultsByYear:
             write_parquet(rows.limit(0), folder)
         else:
             labelled = rows.withColumn(YEAR_LABEL, year_label(F.col("school_year")))
-            writer = labelled.write.option("partitionOverwriteMode", "dynamic")
+            writer = compressed(labelled).option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, mode="overwrite", partitionBy=YEAR_LABEL)
 
     def read(self, *school_years: str | None) -> DataFrame:

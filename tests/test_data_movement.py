@@ -12,6 +12,7 @@ from scorelake import cleaning
 from scorelake.incremental import results
 from scorelake.incremental.silver import _moves
 from scorelake.incremental.students import link_waiting_results
+from scorelake.incremental.years import ResultsByYear
 from scorelake.model import TESTS
 from scorelake.modeling.history import CUTOFF, features_at
 from scorelake.modeling.queries import score_prediction
@@ -270,3 +271,9 @@ def test_features_do_not_group_all_results_to_drop_repeats(spark):
     features = features_at(sent(spark, *RESULTS), CUTOFF)
     assert shuffled_rows(features, "note") == 2
     assert [row.result_count for row in features.collect()] == [1] * 200
+
+
+def test_a_reloaded_year_is_packed_tightly(spark, tmp_path):
+    table = ResultsByYear(spark, str(tmp_path))
+    table.reload(sent(spark, *RESULTS), "2023/24")
+    assert codecs(tmp_path) == {".zstd"} and table.read().count() == 201
