@@ -24,6 +24,7 @@ from scorelake.plans.queries import gold_build
 from scorelake.sources import xlsx
 from scorelake.storage.commits import KeyedTable
 from scorelake.storage.years import write_by_year
+from scorelake.streaming.results import _update_sittings
 from scorelake.warehouse import star
 from scorelake.warehouse.queries import declared_tables_load, fact_tests
 from tests.comparison import plan_of, rows_of
@@ -277,3 +278,12 @@ def test_a_reloaded_year_is_packed_tightly(spark, tmp_path):
     table = ResultsByYear(spark, str(tmp_path))
     table.reload(sent(spark, *RESULTS), "2023/24")
     assert codecs(tmp_path) == {".zstd"} and table.read().count() == 201
+
+
+def test_a_stream_shuffles_only_repeated_sittings_to_match_them(spark, lake, moved_by_commits):
+    sitting = "school_id", "student_id", "assessment_type", "assessment_date"
+    latest = "struct(received_at, row_id, 1 AS passed) latest"
+    _update_sittings(lake, sent(spark, *RESULTS[:100]).selectExpr(*sitting, latest), 0)
+    changes = _update_sittings(lake, sent(spark, *RESULTS[100:]).selectExpr(*sitting, latest), 1)
+    assert sum(moved_by_commits) < 10
+    assert Counter(row.more_sittings for row in changes.collect()) == {1: 100, 0: 1}
