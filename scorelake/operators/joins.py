@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorelake.functions.names import column
 from scorelake.operators.frames import all_present
@@ -11,6 +12,14 @@ from scorelake.operators.frames import all_present
 LEFT_SUFFIX = "_x"
 RIGHT_SUFFIX = "_y"
 
+_BYTES_PER_KEY = 40
+
+
+def broadcast_size(table: DataFrame, keys: Sequence[str]) -> int:
+    """Measure about how many bytes a table of one number per key would take as a broadcast."""
+    lengths = (F.octet_length(column(key).cast("string")) for key in keys)
+    return table.agg(F.sum(sum(lengths, F.lit(_BYTES_PER_KEY)))).first()[0] or 0
+
 
 def lookup(
     rows: DataFrame,

@@ -4,21 +4,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.digests import as_text
+from scorelake.functions.names import column
 from scorelake.operators.cleanse import nan_to_null
 from scorelake.operators.frames import one_row
 
+_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
-def _frequencies(rows: DataFrame) -> DataFrame:
-    """Return each column's values as text, with their frequency. Null is listed even if absent."""
+
+def _frequencies(rows: DataFrame, pack_integers: bool = False) -> DataFrame:
+    """Return each column's values as text, with their frequency. Null is listed even if absent.
+
+    With ``pack_integers``, a row stands for a range of 64 integers, and ``seen`` has a bit for each
+    that occurs. A column of surrogate keys then no longer costs a row per row of the table.
+    """
 
     def entry(name: str, data_type: str) -> Column:
-        return F.struct(F.lit(name).alias("column_name"), as_text(name, data_type).alias("value"))
+        value, bit = as_text(name, data_type), F.lit(1).cast("bigint")
+        if pack_integers and data_type in _INTEGER_TYPES:
+            number = column(name).cast("bigint")
+            value = F.shiftright(number, 6).cast("string")
+            bit = F.call_function("shiftleft", bit, number.bitwiseAND(63).cast("int"))
+        return F.struct(F.lit(name).alias("column_name"), value.alias("value"), bit.alias("bit"))
 
     found = (
         nan_to_null(rows)
         .select(F.inline(F.array(*(entry(*field) for field in rows.dtypes))))
         .groupBy("column_name", "value")
-        .agg(F.count("*").alias("frequency"))
+        .agg(F.count("*").alias("frequency"), F.bit_or("bit").alias("seen"))
     )
     nulls = one_row(rows.sparkSession, frequency=0).withColumn(
         "column_name", F.explode(F.lit(rows.columns))
@@ -27,16 +39,17 @@ def _frequencies(rows: DataFrame) -> DataFrame:
 
 
 def _counts() -> list[Column]:
+    values = F.when(F.col("value").isNotNull(), F.bit_count("seen"))
     return [
         F.sum("frequency").alias("row_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("frequency"))).alias("null_count"),
-        F.count("value").alias("distinct_count"),
+        F.zeroifnull(F.sum(values)).alias("distinct_count"),
     ]
 
 
 def count_values(rows: DataFrame) -> DataFrame:
     """Return one row per column with its number of rows, nulls and distinct values."""
-    return _frequencies(rows).groupBy("column_name").agg(*_counts())
+    return _frequencies(rows, pack_integers=True).groupBy("column_name").agg(*_counts())
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

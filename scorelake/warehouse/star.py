@@ -23,7 +23,7 @@ from scorelake.model import (
     Entity,
 )
 from scorelake.operators.cleanse import OnMissing, data_columns, has_columns, position_columns
-from scorelake.operators.joins import LEFT_SUFFIX, RIGHT_SUFFIX, enrich, lookup
+from scorelake.operators.joins import LEFT_SUFFIX, RIGHT_SUFFIX, broadcast_size, enrich, lookup
 from scorelake.operators.ordering import number_rows
 
 FACT_TESTS = "fact_tests"
@@ -35,7 +35,6 @@ DETAIL_POSITION = "detail_position"
 
 # A dimension's ids and keys are broadcast up to this size, which spares the facts a shuffle.
 MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_KEY = 40
 
 
 @dataclass(frozen=True)
@@ -149,22 +148,24 @@ def build_fact_test_results(
     """Return the reporting fact: one row per fact, with keys into four dimensions, given by name.
 
     An id on several rows of a dimension resolves to its smallest key, so no rows are added.
+
+    The smallest dimensions are looked up first. If a reader wants only the keys, their ids are then
+    gone before a large dimension makes the facts shuffle.
     """
     groups = dimensions[DIM_GRADING_GROUP.table].select(DIM_GRADING_GROUP.key, "grading_group")
     facts = lookup(reporting_columns(fact_tests), groups, [DIM_GRADING_GROUP.key])
     own_key, *attributes = facts.drop(DIM_GRADING_GROUP.key).columns
-    for dimension in RESULT_DIMENSIONS:
-        first_keys = _first_keys(dimensions[dimension.table], dimension)
-        facts = lookup(facts, first_keys, [dimension.natural_id])
+    first_keys = {d.natural_id: _first_keys(dimensions[d.table], d) for d in RESULT_DIMENSIONS}
+    sizes = {ids: broadcast_size(keys, [ids]) for ids, keys in first_keys.items()}
+    for ids in sorted(sizes, key=sizes.get):
+        keys, fits = first_keys[ids], sizes[ids] <= MAX_BROADCAST_BYTES
+        facts = lookup(facts, F.broadcast(keys) if fits else keys, [ids])
     return facts.select(own_key, *(dimension.key for dimension in RESULT_DIMENSIONS), *attributes)
 
 
 def _first_keys(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """Return the smallest key of each id, marked for broadcast if they are measured to fit."""
-    ids = dimension.natural_id
-    keys = rows.groupBy(ids).agg(F.min(dimension.key).alias(dimension.key))
-    (size,) = keys.agg(F.sum(F.octet_length(column(ids).cast("string")) + _BYTES_PER_KEY)).first()
-    return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
+    """Return the smallest key of each id."""
+    return rows.groupBy(dimension.natural_id).agg(F.min(dimension.key).alias(dimension.key))
 
 
 def counted_facts(
