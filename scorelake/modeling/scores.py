@@ -12,12 +12,15 @@ from scorelake.functions.numbers import clamp, repeatable_sum
 from scorelake.model import MAX_SCORE, MIN_SCORE, PASS_MARK
 from scorelake.modeling.history import is_history
 from scorelake.operators.frames import all_present
-from scorelake.operators.joins import lookup
+from scorelake.operators.joins import broadcast_size, lookup
 from scorelake.operators.ordering import number_rows, sum_before, top_per_group, with_running
 from scorelake.storage.files import write_parquet
 from scorelake.storage.scratch import materialize, scratch_scope, step_store
 from scorelake.warehouse.results import is_on_scale, with_course, with_exam_date
 
+# Effects that many students share are broadcast up to this size, so that results stay in place.
+MAX_BROADCAST_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class Term:
@@ -71,7 +74,10 @@ class ScoreModel:
                 )
                 if ids := sorted({key for later in terms[done:] for key in later.keys}):
                     left = (residual - F.zeroifnull("effect")).alias("residual")
-                    rows = store(lookup(rows, model.effects[term], term.keys).select(*ids, left))
+                    effects = model.effects[term]
+                    if model._can_broadcast(term):
+                        effects = F.broadcast(effects)
+                    rows = store(lookup(rows, effects, term.keys).select(*ids, left))
         return model
 
     @classmethod
@@ -86,12 +92,21 @@ class ScoreModel:
         return self._expected(rows).withColumn("predicted_score", predicted).drop("expected")
 
     def _expected(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("expected", F.lit(self.overall_mean))
-        for term, effects in self.effects.items():
-            if set(term.keys) <= set(rows.columns):
-                total = F.col("expected") + F.zeroifnull("effect")
-                rows = lookup(rows, effects, term.keys).withColumn("expected", total).drop("effect")
-        return rows
+        """Add the sum of all effects. The joins that may shuffle come first, on narrow rows."""
+        terms = [term for term in self.effects if set(term.keys) <= set(rows.columns)]
+        names = {term: f"_effect_{number}" for number, term in enumerate(terms)}
+        is_small = {term: self._can_broadcast(term) for term in terms}
+        for term in sorted(terms, key=is_small.get):
+            effects = self.effects[term].withColumnRenamed("effect", names[term])
+            rows = lookup(rows, F.broadcast(effects) if is_small[term] else effects, term.keys)
+        total = sum(map(F.zeroifnull, names.values()), F.lit(self.overall_mean))
+        return rows.withColumn("expected", total).drop(*names.values())
+
+    def _can_broadcast(self, term: Term) -> bool:
+        """Tell whether a term is measured to be small. Those per student grow with the results."""
+        if "student_id" in term.keys:
+            return False
+        return broadcast_size(self.effects[term], term.keys) <= MAX_BROADCAST_BYTES
 
 
 def model_input(results: DataFrame, test_details: DataFrame) -> DataFrame:
