@@ -81,15 +81,17 @@ def build_fact_tests(
     the position of its result in the source, and that of its details as `DETAIL_POSITION`.
     """
     require_join_columns(tests, test_details, dim_grading_group)
-    # Copies of the position columns, which no clash with a detail column can rename.
-    position = {f"_position_{i}": column(name) for i, name in enumerate(position_columns(tests))}
+    order, copies = position_columns(tests), {}
+    if order == data_columns(tests):
+        # Unlike lineage, these can be renamed by a clash with a detail column. Their copies cannot.
+        copies = {f"_position_{i}": column(name) for i, name in enumerate(order)}
     return number_rows(
-        tests.withColumns(position),
-        list(position),
+        tests.withColumns(copies),
+        list(copies) or order,
         "fact_test_key",
         expand=lambda results: with_matches(results, test_details, dim_grading_group),
         then_by=[DETAIL_POSITION, DIM_GRADING_GROUP.key],
-    ).drop(*position)
+    ).drop(*copies)
 
 
 def build_some_facts(
