@@ -10,6 +10,7 @@ cheap to derive from one and gives the same rows each time.
 
 import json
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -26,6 +27,9 @@ MAX_SLICES = 32_768
 MIN_ROWS_PER_SLICE = 2_000
 # Larger tables get more tasks than there are shuffle partitions, so that sorts stay in memory.
 MAX_ROWS_PER_TASK = 1_000_000
+# Whole-number positions are counted in ranges of 2^14 values, of which some sixteen fill a slice.
+RANGE_BITS = 14
+MAX_RANGES = 16 * MAX_SLICES
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
@@ -44,11 +48,22 @@ class Slices:
     correctness.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], count: int | None = None):
-        """Cut ``rows`` into ``count`` slices; by default, a few per shuffle partition."""
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        count: int | None = None,
+        ranges: Mapping[int | None, int] | None = None,
+    ):
+        """Cut ``rows`` into ``count`` slices; by default, a few per shuffle partition.
+
+        Given the ``ranges`` of `_count_ranges`, the cuts fall between those. No rows are then read,
+        and ``sizes`` has the exact number of rows by slice.
+        """
         self._spark = rows.sparkSession
         self._order = order
-        row_count = rows.count()
+        self.sizes: dict[int, int] | None = None
+        row_count = rows.count() if ranges is None else sum(ranges.values())
         partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = max(partitions, math.ceil(row_count / MAX_ROWS_PER_TASK))
         if count is None:
@@ -58,6 +73,12 @@ class Slices:
 
         keys = rows.select(F.struct(*map(column, order)).alias("key"))
         self._key_type = keys.schema["key"].dataType
+        if ranges is not None:
+            merged = _merge_ranges(ranges, self.count - 1)
+            self._cuts = [json.dumps({order[0]: first}) for first in merged]
+            self.sizes = dict(enumerate(merged.values(), start=1))
+            return
+
         fraction = min(1.0, self.count * _SAMPLES_PER_SLICE / max(row_count, 1))
         in_order = F.sort_array(F.collect_list("key")).alias("keys")
         sample = keys.sample(fraction, seed=0).agg(in_order)
@@ -91,6 +112,33 @@ class Slices:
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._key_type), _EXACT_TIMES)
 
 
+def _count_ranges(rows: DataFrame, order: Sequence[str]) -> dict[int | None, int] | None:
+    """Count the rows in each range of a whole-number order, by its first value and in that order.
+
+    Returns None for any other order, and if the ranges are too many or one is too full for a slice.
+    """
+    if len(order) != 1 or dict(rows.dtypes).get(order[0]) not in ("int", "bigint"):
+        return None
+    counts = rows.groupBy(F.shiftright(column(order[0]), RANGE_BITS).alias("range")).count()
+    counts = counts.select(F.shiftleft("range", RANGE_BITS), "count")
+    sizes = dict(counts.limit(MAX_RANGES + 1).collect())
+    fullest = max(sizes.values(), default=0)
+    if len(sizes) > MAX_RANGES or fullest > MAX_ROWS_PER_TASK // _SLICES_PER_TASK:
+        return None
+    return {at: sizes[at] for at in sorted(sizes, key=lambda at: -math.inf if at is None else at)}
+
+
+def _merge_ranges(ranges: Mapping[int | None, int], count: int) -> dict[int | None, int]:
+    """Merge neighbouring ranges into at most ``count`` that have about equally many rows."""
+    total, before = sum(ranges.values()), 0
+    starts, merged = {}, Counter()
+    for first, size in ranges.items():
+        start = starts.setdefault(before * count // total, first)
+        merged[start] += size
+        before += size
+    return merged
+
+
 def number_rows(
     rows: DataFrame,
     order: Sequence[str],
@@ -105,10 +153,14 @@ def number_rows(
     The numbers do not depend on how the input is split. To number the result of joins with small
     tables, pass the joins as ``expand`` and the order of one row's matches as ``then_by``. The rows
     are then shuffled before the joins widen and multiply them.
+
+    If the order is a whole-number position, one scan finds both the slices and their sizes. Other
+    orders, and positions that are scattered very thinly, take a count, a sample and a third scan.
     """
-    slices = Slices(rows, order)
-    sliced = slices.assign(rows, _SLICE)
-    sizes = dict(expand(sliced).groupBy(_SLICE).count().collect())  # At most MAX_SLICES rows.
+    slices = Slices(rows, order, ranges=_count_ranges(expand(rows), order))
+    sliced, sizes = slices.assign(rows, _SLICE), slices.sizes
+    if sizes is None:
+        sizes = dict(expand(sliced).groupBy(_SLICE).count().collect())  # At most MAX_SLICES rows.
     offsets = list(accumulate((sizes.get(i, 0) for i in range(slices.count)), initial=start - 1))
     offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), _SLICE)
     within_slice = Window.partitionBy(_SLICE).orderBy(*map(column, [*order, *then_by]))

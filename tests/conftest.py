@@ -39,6 +39,7 @@ def fine_slices() -> Iterator[None]:
     """Cut even the small tables of the tests into many slices, as large tables would be."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordering, "MIN_ROWS_PER_SLICE", 1)
+        patch.setattr(ordering, "RANGE_BITS", 2)
         yield
 
 

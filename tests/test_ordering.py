@@ -49,7 +49,9 @@ def test_numbering_no_rows(skewed):
     assert number_rows(skewed.limit(0), ["position"], "key").count() == 0
 
 
-def test_numbering_with_as_many_slices_as_a_large_cluster_would_use(skewed, monkeypatch):
+@pytest.mark.parametrize("ranges", [0, ordering.MAX_RANGES])
+def test_numbering_with_as_many_slices_as_a_large_cluster_would_use(skewed, monkeypatch, ranges):
+    monkeypatch.setattr(ordering, "MAX_RANGES", ranges)
     monkeypatch.setattr(ordering, "Slices", partial(Slices, count=1_000_000))
     numbered = number_rows(skewed.select("position"), ["position"], "key")
     assert [key for _, key in rows_of(numbered)] == list(range(1, 5001))
