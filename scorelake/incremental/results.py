@@ -33,20 +33,24 @@ def append_results(lake: Lake, batch: DataFrame, load_year: int, run_id: str) ->
 
     The check reads only the batch's exam months. Of those and of the batch it shuffles short
     hashes, and compares in full just the rows that may have an equal in either.
+
+    The batch is computed once, as it may be a small share of a backlog that is costly to scan.
     """
     with Ledger(lake, run_id).stage(APPEND_STAGE) as outcome:
         table, content = appended_results(lake), list(TESTS.columns)
         typed = (F.col(name).cast(data_type) for name, data_type in TESTS.columns.items())
-        incoming = nan_to_null(batch).select("row_id", "received_at", *typed)
+        first_key = table.next_key()
         with scratch_scope(lake.spark):
+            incoming = materialize(nan_to_null(batch).select("row_id", "received_at", *typed))
             stored = table.read(near=incoming).select(*content)
             sieve = Sieve(content, incoming, stored)
             doubtful, known = sieve.others(incoming), sieve.others(stored)
             unknown = drop_repeats(lookup(doubtful, known, content, "anti", match_nulls=True))
             new = materialize(sieve.single(incoming).unionByName(unknown))
-            keyed = number_rows(new, ["row_id"], "result_key", start=table.next_key())
-            added = table.commit(keyed.withColumn("load_year", F.lit(load_year)))
-        outcome.row_count = added.count()
+            keyed = number_rows(new, ["row_id"], "result_key", start=first_key)
+            table.commit(keyed.withColumn("load_year", F.lit(load_year)))
+        # Keys have no gaps, and the commit has read the highest one from the stored files.
+        outcome.row_count = table.next_key() - first_key
     return outcome
 
 

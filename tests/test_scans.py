@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from scorelake.incremental.results import append_results, appended_results
+from scorelake.model import TESTS
 from scorelake.operators import ordering
 from scorelake.operators.ordering import number_rows
 from scorelake.warehouse import star
@@ -58,3 +60,20 @@ def test_a_range_that_is_too_full_is_still_split_over_tasks(spark, monkeypatch):
     numbered = number_rows(spark.range(4000), ["id"], "key")
     placed = rows_of(numbered.withColumn("task", F.spark_partition_id()))
     assert max(Counter(task for *_, task in placed).values()) < 1000
+
+
+def test_appending_reads_its_batch_once(spark, lake):
+    append_results(lake, sent(spark, result(1)), 2023, "first")
+    batch, read = metered(sent(spark, result(2), result(3, note="a"), result(4, note="b")))
+    assert append_results(lake, batch, 2024, "second").row_count == 2
+    assert read.value == 3
+
+
+def test_appending_counts_empty_batches_null_rows_and_repeated_ids(spark, lake):
+    blank = dict.fromkeys(TESTS.columns)
+    odd = [result(1, **blank), result(2, **blank), result(3), result(3), result(3, note="")]
+    batches = [], odd, [], [*odd, result(9, student_id=None)]
+    added = [append_results(lake, sent(spark, *rows), 2024, "run").row_count for rows in batches]
+    assert added == [0, 3, 0, 1]
+    stored = appended_results(lake).read().select("result_key", "row_id")
+    assert rows_of(stored) == [(1, 1), (2, 3), (3, 3), (4, 9)]
