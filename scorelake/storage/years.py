Write school years without sorting a task's rows first

Symptom: partitioned_year_reports held all rows of a task in memory in each of its three writes by year, so larger tasks spill.
Evidence: Spark sorted the rows by year label before writing; at ten times sf0.1 the largest task took 209 MB for silver tests, 419 MB for fact_tests (with its numbering sort) and 245 MB for fact_test_results.
Fix: write_by_year keeps a file open per year, up to 16 that share one row group's worth of buffer, and sorts only the rows that come after that limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3245 -> 2785 s, shuffle 7.07 -> 7.07 GB, spill 1.64 -> 0.00 GB, read 5.72 -> 5.60 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 936 -> 538 MB; at 6 GB of input CPU 13833 -> 12258 s, shuffle 54.96 -> 54.94 GB, spill 23.20 -> 11.58 GB, read 32.97 -> 32.54 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 1344 -> 1174 MB; with hot keys, at 1 GB of input CPU 2609 -> 2806 s, shuffle 7.08 -> 7.08 GB, spill 1.71 -> 0.00 GB, read 5.95 -> 5.85 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 929 -> 537 MB.

@@ -1,5 +1,8 @@
 """Datasets in one folder per school year, so that a year can be read alone."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,11 @@ YEAR_LABEL = "school_year_label"
 _NO_YEAR = "none"
 _LONGEST_LABEL = 100
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 16
+# Each open file buffers a row group. Together they get what Parquet gives one file by default.
+_ROW_GROUP_BYTES = (128 << 20) // _OPEN_FILES
+
 
 def year_label(school_year: Column) -> Column:
     """Return a distinct folder name for each year, such as ``y2024~2F25`` for 2024/25.
@@ -34,18 +42,37 @@ def label_of(spark: SparkSession, school_year: str | None) -> str:
 def write_by_year(rows: DataFrame, path: str) -> DataFrame:
     """Replace the dataset at ``path`` and return a scan of it, which has the label as a column.
 
-    Rows are not shuffled by year, so tasks share a large one.
+    Rows are not shuffled by year, so tasks share a large one. Nor are they sorted by year, which
+    would hold all of a task's rows: each goes straight to its year's file.
     """
     spark = rows.sparkSession
     labelled = rows.withColumn(YEAR_LABEL, year_label(F.col("school_year")))
     writer = files.compressed(labelled).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=YEAR_LABEL)
+    writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+    with _several_open_files(spark):
+        writer.parquet(path, mode="overwrite", partitionBy=YEAR_LABEL)
     if not files.matching(spark, f"{path}/{YEAR_LABEL}=*"):
         # Without rows there would be no file to tell readers the columns.
         rows.limit(0).write.parquet(f"{path}/{YEAR_LABEL}={_NO_YEAR}")
     return spark.read.schema(labelled.schema).parquet(path)
 
 
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to several folders at once, unless the session sets a limit of its own.
+
+    A task that reaches the limit sorts its remaining rows, so any number of folders is safe.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def of_years(rows: DataFrame, *school_years: str | None) -> DataFrame:
     """Return the rows of these years, or of all if none is given, without the label.
 
